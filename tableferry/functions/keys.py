@@ -1,4 +1,4 @@
-"""Expressions over an integer key: its shard, its range, and whether it lies within bounds."""
+"""Expressions over an integer key: its shard, and whether it lies within bounds."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ HIGHEST_KEY = 2**63 - 1
 
 def shard_of(key: str, shards: int) -> Column:
     """The key's non-negative remainder, so that negative keys have a shard too."""
-    return F.expr(_shard_sql(key, shards))
+    return F.expr(shard_sql(key, shards))
 
 
 def shard_value(key: str, shards: int, values: Mapping[int, int | None]) -> Column:
@@ -38,18 +38,6 @@ def up_to(key: str, shards: int, highest: Mapping[int, int]) -> Column:
     return _within(key, shards, "<=", highest, max(highest.values(), default=LOWEST_KEY))
 
 
-def range_of(key: str, cuts: Sequence[int]) -> Column:
-    """How many of the ascending ``cuts`` lie below the key."""
-    return F.expr(_search_sql(key, _array_sql(cuts), len(cuts)))
-
-
-def shard_range_of(key: str, shards: int, cuts: Mapping[int, Sequence[int]]) -> Column:
-    """Like :func:`range_of`, with separate cuts for each shard."""
-    arrays = ", ".join(_array_sql(cuts.get(shard, ())) for shard in range(shards))
-    own = f"get(array({arrays}), {_shard_sql(key, shards)})"
-    return F.expr(_search_sql(key, own, max(map(len, cuts.values()), default=0)))
-
-
 def _within(key: str, shards: int, test: str, bounds: Mapping[int, int], loosest: int) -> Column:
     """The loosest bound is also stated on its own, so that it is pushed down to the scan."""
     condition = f"{quote(key)} {test} {loosest}L"
@@ -58,25 +46,14 @@ def _within(key: str, shards: int, test: str, bounds: Mapping[int, int], loosest
     return F.expr(condition)
 
 
-def _shard_sql(key: str, shards: int) -> str:
+def shard_sql(key: str, shards: int) -> str:
     return f"CAST(pmod({quote(key)}, {shards}) AS int)"
 
 
 def _shard_value_sql(key: str, shards: int, values: Mapping[int, int | None]) -> str:
-    return f"get({_array_sql(map(values.get, range(shards)))}, {_shard_sql(key, shards)})"
+    return f"get({array_sql(map(values.get, range(shards)))}, {shard_sql(key, shards)})"
 
 
-def _array_sql(values: Iterable[int | None]) -> str:
+def array_sql(values: Iterable[int | None]) -> str:
     items = ", ".join("NULL" if value is None else f"{value}L" for value in values)
     return f"CAST(array({items}) AS array<bigint>)"
-
-
-def _search_sql(key: str, cuts_sql: str, length: int) -> str:
-    """A binary search: steps of falling powers of two, each taken if it stays below the key."""
-    if length == 0:
-        return "0"
-    steps = ", ".join(str(2**bit) for bit in reversed(range(length.bit_length())))
-    return (
-        f"aggregate(array({steps}), 0, (_found, _step) ->"
-        f" IF(get({cuts_sql}, _found + _step - 1) < {quote(key)}, _found + _step, _found))"
-    )

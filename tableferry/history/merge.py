@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.progress import state_after
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
-from tableferry.workspace import observe
+from tableferry.workspace import observe, side_by_side
 
 # Per job, the commits that have set its state, cursor and start time. A late commit is weighed
 # against them, so the outcome does not depend on which merge a commit happens to be part of.
@@ -16,7 +16,7 @@ _DECIDERS = {"last_state": "greatest", "last_cursor": "greatest", "first_start":
 
 
 def commit_effects(commits: DataFrame) -> DataFrame:
-    """Fold distinct commits into one row per job. No order is needed, so it also works on streams."""
+    """Fold distinct commits into one row per job, by aggregates that need no order."""
     return (
         commits.withColumn("state", state_after("step"))
         .groupBy("job_id")
@@ -75,30 +75,36 @@ class JobTable:
         return self._latest_jobs().drop(*_DECIDERS)
 
     def set_aside(self) -> DataFrame | None:
-        """The commits of unknown jobs; None before the first merge."""
-        folders = [str(merge / "set_aside") for merge in self._merges()]
+        """The commits of unknown jobs; None if no commit has been merged yet."""
+        folders = _parts(self._merges(), "set_aside")
         return self._spark.read.parquet(*folders) if folders else None
 
-    def merge(self, commits: DataFrame) -> bool:
-        """Apply the commits that no earlier merge has seen. Returns whether there were any."""
-        merges, jobs = self._merges(), self._latest_jobs()
-        fresh = commits.distinct()
+    def merge(self, commits: DataFrame) -> int:
+        """Apply the commits that no earlier merge has seen, and return their number."""
+        merges = self._merges()
         if merges:
-            seen = [str(merge / "seen") for merge in merges]
-            seen_ids = self._spark.read.schema("commit_id bigint").parquet(*seen)
-            fresh = fresh.join(seen_ids, "commit_id", "left_anti")
+            seen = self._spark.read.schema("commit_id bigint").parquet(*_parts(merges, "seen"))
+            commits = commits.join(seen, "commit_id", "left_anti")
         with self._path.draft_folder() as draft:
             folder = draft / "merge"
-            observed, observation = observe(fresh)
+            observed, observation = observe(commits.distinct())
             observed.write.parquet(str(folder / "seen"))
-            if merges and observation.get["n_rows"] == 0:
-                return False
-            fresh = self._spark.read.schema(commits.schema).parquet(str(folder / "seen"))
-            apply_effects(jobs, commit_effects(fresh)).write.parquet(str(folder / "jobs"))
-            unknown = fresh.select("job_id").distinct().join(jobs, "job_id", "left_anti")
-            lookup(fresh, unknown, ["job_id"], "left_semi").write.parquet(str(folder / "set_aside"))
-            folder.move_to(self._path / f"merge_{len(merges) + 1:09d}")
-        return observation.get["n_rows"] > 0
+            if n_fresh := observation.get["n_rows"]:
+                fresh = self._spark.read.schema(commits.schema).parquet(str(folder / "seen"))
+                self._apply(fresh, folder)
+                folder.move_to(self._path / f"merge_{len(merges) + 1:09d}")
+        return n_fresh
+
+    def _apply(self, fresh: DataFrame, folder: SharedPath) -> None:
+        jobs = self._latest_jobs()
+        merged = apply_effects(jobs, commit_effects(fresh))
+        unknown = fresh.select("job_id").distinct().join(jobs, "job_id", "left_anti")
+
+        def set_aside() -> None:
+            strays = lookup(fresh, unknown, ["job_id"], "left_semi").select(fresh.columns)
+            strays.write.parquet(str(folder / "set_aside"))
+
+        side_by_side(self._spark, lambda: merged.write.parquet(str(folder / "jobs")), set_aside)
 
     def _merges(self) -> list[SharedPath]:
         return [self._path / name for name in self._path.names()]
@@ -108,6 +114,10 @@ class JobTable:
         return self._spark.read.parquet(str(merges[-1] / "jobs")) if merges else self._initial
 
 
+def _parts(merges: list[SharedPath], name: str) -> list[str]:
+    return [str(merge / name) for merge in merges]
+
+
 def _plus(total: str, addition: str) -> str:
     """A total stays as it is, even null, unless there is something to add."""
     return f"IF({addition} IS NULL, {total}, nvl({total}, 0) + {addition})"

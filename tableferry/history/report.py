@@ -79,8 +79,8 @@ def straggler_shards(jobs: DataFrame) -> DataFrame:
     ``slowdown`` compares its time with the exact median, and ``row_share`` tells whether it simply
     had more rows. The median is found from running counts, so no load's jobs are gathered.
     """
-    timed = jobs.where((F.col("job_state") == COMPLETED) & (F.col("elapsed_s") > 0)).withColumn(
-        "micros", F.expr("CAST(elapsed_s * 1000000 AS bigint)")
+    timed = jobs.where(f"job_state = '{COMPLETED}' AND elapsed_s > 0").selectExpr(
+        "*", "CAST(elapsed_s * 1000000 AS bigint) AS micros", "1L AS n_jobs"
     )
     times = timed.groupBy(*LOAD, "micros").agg(
         F.count("*").alias("n_jobs"),
@@ -92,6 +92,7 @@ def straggler_shards(jobs: DataFrame) -> DataFrame:
         LOAD,
         "micros",
         spread_like=timed,
+        totals_like=timed,
         faster=before("sum", "n_jobs"),
         slower=after("sum", "n_jobs"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.history.report import stage_report
 from tableferry.loading.ledger import Ledger
-from tableferry.operators.frames import literal_frame
+from tableferry.operators.frames import literal_frame, snapshot_reader
 from tableferry.targets.folder import LOAD_BATCH, LOAD_ID, FolderTarget
 
 _RULE = """struct<source: string, target: string, key: string, priority: double, shards: int,
@@ -16,7 +16,7 @@ _JOB = f"""struct<commit_no: bigint, job_id: bigint, stage_id: bigint, load_toke
     shard: int, rule: {_RULE}, lastseq: bigint, job_state: string, rows_done: bigint,
     rows_set_aside: bigint, rows_total: bigint, elapsed_s: decimal(18,6),
     started_at: timestamp_ntz, call_no: int, batch_no: int, error_code: string,
-    error_text: string>"""
+    error_text: string, open_batch: struct<batch_no: int>>"""
 _STAGE = f"stage_id bigint, created_at timestamp_ntz, jobs array<{_JOB}>"
 _COMMIT = f"""step string, committed_at timestamp_ntz, n_rows bigint, first_key bigint,
     last_key bigint, elapsed_s decimal(18,6), load_id string, job {_JOB}"""
@@ -51,16 +51,17 @@ class Audit:
     def jobs(self) -> DataFrame:
         """Each job's cursor, counters, state and last error."""
         versions = self._planned().unionByName(self._read("commits", _COMMIT).select("job"))
-        latest = versions.groupBy("job.job_id").agg(F.max_by("job", "job.commit_no").alias("job"))
-        return _job_columns(latest)
+        # Grouping by the target too lets a filter on it through to the files.
+        by_job = versions.groupBy("job.job_id", F.col("job.rule.target").alias("target_id"))
+        return _job_columns(by_job.agg(F.max_by("job", "job.commit_no").alias("job")))
 
     def planned_jobs(self) -> DataFrame:
         """The jobs as they were before their first commit."""
-        return _job_columns(self._planned())
+        return _job_columns(self._planned().selectExpr("job", "job.rule.target AS target_id"))
 
     def commits(self) -> DataFrame:
         """The steps of all jobs: ``start``, ``count``, ``batch``, ``complete`` and ``fail``."""
-        steps = self._read("commits", _COMMIT).where("step <> 'open_batch'")
+        steps = self._read("commits", _COMMIT).where("step NOT IN ('queue_batches', 'open_batch')")
         return steps.selectExpr(
             f"job.job_id * {_COMMITS_PER_JOB} + job.commit_no AS commit_id",
             "job.job_id",
@@ -120,13 +121,15 @@ class Audit:
         spark, folder = self._ledger.spark, self._ledger.path / name
         if not folder.exists():
             return literal_frame(spark, [], schema)
-        return spark.read.json(str(folder), schema, recursiveFileLookup=True, mode="FAILFAST")
+        reader = snapshot_reader(spark)
+        return reader.json(str(folder), schema, recursiveFileLookup=True, mode="FAILFAST")
 
 
 def _job_columns(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr(
         "job.*",
-        "job.rule.target AS target_id",
+        "target_id",
+        "job.open_batch IS NOT NULL AS is_in_doubt",
         "job.rule.shards",
         "job.rule.truncate AS truncate_first",
-    ).drop("rule", "load_token", "commit_no")
+    ).drop("rule", "load_token", "commit_no", "open_batch")

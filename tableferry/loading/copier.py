@@ -54,14 +54,15 @@ class TableCopy:
         )
         writer = BatchWriter(self._progress, selection, fitting, quarantine)
 
-        writer.settle()
+        writer.committer.recover()
         if rule.truncate:
             self._empty_once(fitting.target)
-        if rule.key is None and self._progress[0].batch_no > 0:
-            # Without a cursor, copying again would repeat every row.
+        # Without a cursor, copying a second time would repeat every row.
+        if not self._progress.running_shards or rule.key is None and self._progress[0].batch_no > 0:
             return
 
-        selection = replace(selection, cursors={j.shard: j.lastseq for j in self._progress.jobs})
+        cursors = {shard: self._progress[shard].lastseq for shard in self._progress.running_shards}
+        selection = replace(selection, cursors=cursors)
         pending = tables.source(rule.source).select(self._spark, selection)
         backlog = self._count(pending, selection, began)
         limit = BATCHES_PER_WRITE.of(self._spark)

@@ -18,7 +18,8 @@ def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[
 
     History before a target's last refresh is ignored, since those rows are gone. If the number of
     shards has changed, the old cursors fit none of the new shards, so all of them start at the
-    highest. That skips no rows only if the last stage completed; otherwise it is refused.
+    highest. That skips no rows only if the last stage completed; otherwise it is refused. So is a
+    target whose cursor is uncertain, because a job was killed in the middle of a commit.
     """
     history = defaultdict(list)
     for row in _shard_history(jobs, [rule.target for rule in rules]).collect():
@@ -44,11 +45,14 @@ def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
             F.max("lastseq").alias("lastseq"),
             F.max("stage_id").alias("stage_id"),
             F.max_by("job_state", "stage_id").alias("job_state"),
+            F.max(F.when(F.col("is_in_doubt"), F.col("job_id"))).alias("job_in_doubt"),
         )
     )
 
 
 def _continue(rule: Rule, history: list[Row]) -> dict[int, int]:
+    if in_doubt := [row.job_in_doubt for row in history if row.job_in_doubt is not None]:
+        raise InvalidRule(f"{rule.target}: jobs {in_doubt} stopped during a commit; call them first")
     last_stage_id = max(row.stage_id for row in history)
     last_stage = [row for row in history if row.stage_id == last_stage_id]
     cursors = {row.shard: row.lastseq for row in last_stage if row.lastseq is not None}

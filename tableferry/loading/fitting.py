@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from tableferry.errors import LoadError, failing_as
 from tableferry.functions.casts import storage_type
@@ -129,6 +129,15 @@ class Fitting:
         """``rows`` ready to append to the target, failing that write if one of them offends."""
         return self.apply(rows).guarded().select(columns(self.target.schema.names))
 
+    def keeps(self, key: str | None) -> bool:
+        """Whether the target stores this integer column of the source unchanged."""
+        schema = self.target.schema
+        return (
+            key in schema.names
+            and key not in self.templates
+            and isinstance(schema[key].dataType, (IntegralType, DecimalType))
+        )
+
     def _constraints(self, coerced: DataFrame) -> list[Constraint]:
         """Those that the columns imply, unless declared under another name, then the declared."""
         declared = self.target.constraints

@@ -11,18 +11,21 @@ from tableferry.targets.base import BatchLabel
 
 
 @dataclass(frozen=True)
-class OpenBatch:
-    """A batch that is about to be committed, saved first so that a crash can be sorted out.
+class PreparedBatch:
+    """A batch that is ready to be committed, and the ``seconds`` that went into preparing it.
 
-    ``count_before`` is the target's ``count_near`` at that moment.
+    ``count_before`` is the target's ``count_near`` just before the commit.
     """
 
+    batch_no: int
     n_rows: int
     first_key: int | None
     last_key: int | None
-    count_before: int
+    seconds: float
+    folder: str | None = None
     n_set_aside: int = 0
     set_aside_folder: str | None = None
+    count_before: int = 0
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,8 @@ class Job:
     """A shard's progress, with the rule as it was when the stage was planned.
 
     ``lastseq`` is the cursor: the highest key copied or inherited. ``load_token`` is common to the
-    jobs of one target in one stage, and unique beyond this ledger.
+    jobs of one target in one stage, and unique beyond this ledger. ``open_batch`` is the batch being
+    committed, and ``queue_file`` lists the staged batches that wait behind it.
     """
 
     job_id: int
@@ -50,11 +54,12 @@ class Job:
     commit_no: int = 0
     error_code: str | None = None
     error_text: str | None = None
-    open_batch: OpenBatch | None = None
+    open_batch: PreparedBatch | None = None
+    queue_file: str | None = None
 
     @classmethod
     def from_record(cls, record: dict) -> Job:
-        open_batch = record["open_batch"] and OpenBatch(**record["open_batch"])
+        open_batch = record["open_batch"] and PreparedBatch(**record["open_batch"])
         return cls(**{**record, "rule": Rule(**record["rule"]), "open_batch": open_batch})
 
     def to_record(self) -> dict:

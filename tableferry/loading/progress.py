@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from tableferry.errors import LoadError
 from tableferry.functions.progress import COMPLETED, FAILED, RUNNING
-from tableferry.loading.job import Job, OpenBatch
+from tableferry.loading.job import Job, PreparedBatch
 from tableferry.loading.ledger import Ledger, utc_now
 
 _log = logging.getLogger("tableferry")
@@ -52,13 +52,16 @@ class Progress:
         counted = replace(job, rows_total=total, elapsed_s=_later(job, seconds))
         self._save(counted, "count", n_rows=total - (job.rows_total or 0), elapsed_s=seconds)
 
-    def open_batch(self, shard: int, batch: OpenBatch) -> None:
+    def queue_batches(self, shard: int, queue_file: str) -> None:
+        self._save(replace(self[shard], queue_file=queue_file), "queue_batches")
+
+    def open_batch(self, shard: int, batch: PreparedBatch) -> None:
         self._save(replace(self[shard], open_batch=batch), "open_batch")
 
     def close_batch(self, shard: int, n_rows: int, seconds: float) -> None:
         """The open batch is in the target: move the cursor behind it."""
-        job, seconds = self[shard], round(seconds, 6)
-        batch = job.open_batch
+        job, batch = self[shard], self[shard].open_batch
+        seconds = round(batch.seconds + seconds, 6)
         moved = replace(
             job,
             lastseq=job.lastseq if batch.last_key is None else batch.last_key,

@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.keys import above_cursors, shard_range_of, shard_value, up_to
+from tableferry.functions.keys import above_cursors, shard_value, up_to
 from tableferry.functions.names import columns
 from tableferry.operators.batching import Batch
 from tableferry.operators.constraints import VERDICT
+from tableferry.operators.ranges import with_shard_range_no
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.workspace import observe
@@ -45,17 +46,16 @@ def covering(batches: Sequence[Batch], selection: Selection) -> Column:
 
 def rows_of(pending: DataFrame, batches: Sequence[Batch], selection: Selection) -> DataFrame:
     """The rows of these batches, which are in shard and key order, with the arrival columns."""
-    slot = F.lit(0)
-    if len(batches) > 1:
-        first_slots, ends = {}, defaultdict(list)
-        for position, batch in enumerate(batches):
-            first_slots.setdefault(batch.shard, position)
-            ends[batch.shard].append(batch.last_key)
-        cuts = {shard: keys[:-1] for shard, keys in ends.items()}
-        key, shards = selection.key, selection.shards
-        slot = shard_value(key, shards, first_slots) + shard_range_of(key, shards, cuts)
-    rows = pending.where(covering(batches, selection))
-    return rows.withColumns({SLOT: slot, KEY: selection.key_value})
+    rows = pending.where(covering(batches, selection)).withColumn(KEY, selection.key_value)
+    if len(batches) == 1:
+        return rows.withColumn(SLOT, F.lit(0))
+    first_slots, ends = {}, defaultdict(list)
+    for slot, batch in enumerate(batches):
+        first_slots.setdefault(batch.shard, slot)
+        ends[batch.shard].append(batch.last_key)
+    cuts = {shard: keys[:-1] for shard, keys in ends.items()}
+    placed = with_shard_range_no(rows, SLOT, KEY, selection.shards, cuts)
+    return placed.withColumn(SLOT, shard_value(KEY, selection.shards, first_slots) + F.col(SLOT))
 
 
 def stage_batches(

@@ -1,35 +1,30 @@
-"""Write batches to a target so that each is there exactly once, whatever fails or crashes."""
+"""Write batches to a target, keeping a failure to the one batch and shard that cause it."""
 
 from __future__ import annotations
 
 import time
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql import DataFrame
 
 from tableferry.errors import SPARK_ERRORS, LoadError, as_load_error
 from tableferry.functions.names import columns
+from tableferry.loading.committer import Committer
 from tableferry.loading.fitting import Fitted, Fitting
-from tableferry.loading.job import OpenBatch
+from tableferry.loading.job import PreparedBatch
 from tableferry.loading.progress import Progress
 from tableferry.loading.staging import ARRIVAL, StagedBatch, covering, rows_of, stage_batches
 from tableferry.operators.batching import Batch
+from tableferry.operators.constraints import RowConstraint
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
-from tableferry.targets.base import BatchLabel
 from tableferry.targets.folder import FolderTarget
 
 
 class BatchWriter:
-    """Commits batches one by one, in key order within each shard.
-
-    A target and the ledger cannot commit together. So a batch is first saved as open, then added
-    to the target in one step, and then saved as done. :meth:`settle` finds out how far that got.
-    """
+    """Prepares many batches with one Spark write, then commits them in key order per shard."""
 
     def __init__(
         self,
@@ -40,18 +35,8 @@ class BatchWriter:
     ):
         self._progress, self._selection = progress, selection
         self._fitting, self._target, self._quarantine = fitting, fitting.target, quarantine
-
-    def settle(self) -> None:
-        """Close or forget the batches that an earlier call has left open."""
-        for job in self._progress.jobs:
-            if (left := job.open_batch) is None:
-                continue
-            batch = Batch(job.shard, left.n_rows, left.first_key, left.last_key)
-            landed = self._target.count_near(job.next_label, self._scope([batch])) - left.count_before
-            if landed > 0 or left.n_rows == 0:
-                self._close(job.shard, max(landed, 0), seconds=0)
-            else:
-                self._progress.forget_batch(job.shard)
+        self._in_target = selection if fitting.keeps(selection.key) else Selection()
+        self.committer = Committer(progress, self._target, quarantine, self._in_target)
 
     def write(self, pending: DataFrame, batches: Sequence[Batch]) -> None:
         """Commit these batches. A batch that cannot be written fails its shard from there on.
@@ -73,95 +58,71 @@ class BatchWriter:
                 self._progress.fail((batch.shard for batch in batches), error)
 
     def _write_together(self, pending: DataFrame, batches: Sequence[Batch]) -> None:
-        began = time.monotonic()
-        key_scope = (self._selection.key, self._scope(batches)) if self._keeps_key() else None
+        began, key = time.monotonic(), self._in_target.key
+        key_scope = None if key is None else (key, covering(batches, self._in_target))
         fitted = self._fitting.apply(rows_of(pending, batches, self._selection), ARRIVAL, key_scope)
         if len(batches) == 1 and not self._target.takes_over_files and self._quarantine is None:
             self._write_directly(fitted, batches[0], time.monotonic() - began)
             return
         with ExitStack() as drafts:
-            kept, set_aside = self._stage(fitted, batches, drafts)
-            seconds, turns = time.monotonic() - began, Counter(batch.shard for batch in batches)
-            for batch, staged, aside in zip(batches, kept, set_aside):
-                if staged.verdicts:
-                    self._progress.fail([batch.shard], fitted.error_for(staged.verdicts))
-                elif not self._progress[batch.shard].has_failed:
-                    self._commit_staged(batch, staged, aside, seconds / turns[batch.shard])
+            draft = drafts.enter_context(self._target.staging_area().draft_folder())
+            staged = self._stage(fitted, batches, draft, drafts)
+            queues, faults = self._queue_up(fitted, batches, staged, time.monotonic() - began)
+            # A verdict that depends on other tables may no longer hold after a restart.
+            if all(isinstance(each, RowConstraint) for each in fitted.constraints):
+                self.committer.save_queues(queues, draft)
+            for shard, queue in queues.items():
+                self.committer.commit_staged(shard, queue)
+            for shard, fault in faults.items():
+                self._progress.fail([shard], fault)
 
-    def _stage(
-        self, fitted: Fitted, batches: Sequence[Batch], drafts: ExitStack
-    ) -> tuple[list[StagedBatch], list[StagedBatch | None]]:
-        def draft_in(area: SharedPath) -> SharedPath:
-            return drafts.enter_context(area.draft_folder()) / "batches"
+    def _write_directly(self, fitted: Fitted, batch: Batch, seconds: float) -> None:
+        batch_no = self._progress[batch.shard].batch_no + 1
+        prepared = PreparedBatch(batch_no, batch.n_rows, batch.first_key, batch.last_key, seconds)
+        rows = fitted.guarded().select(columns(self._target.schema.names))
+        try:
+            self.committer.commit(batch.shard, prepared, rows)
+        except LoadError as error:
+            self._progress.fail([batch.shard], fitted.explain(error))
 
+    def _stage(
+        self, fitted: Fitted, batches: Sequence[Batch], draft: SharedPath, drafts: ExitStack
+    ) -> list[tuple[StagedBatch, StagedBatch | None]]:
+        """Per batch, the staged rows for the target and those for the quarantine."""
         rows, sizes = fitted.rows, [batch.n_rows for batch in batches]
         set_aside = [None] * len(batches)
         if (quarantine := self._quarantine) is not None:
             offending = fitted.set_aside(quarantine.schema, ARRIVAL)
-            folder = draft_in(quarantine.staging_area())
+            folder = drafts.enter_context(quarantine.staging_area().draft_folder()) / "batches"
             set_aside = stage_batches(offending, quarantine.schema.names, [0] * len(sizes), folder)
             rows = fitted.accepted()
             sizes = [size - aside.n_rows for size, aside in zip(sizes, set_aside)]
-        folder = draft_in(self._target.staging_area())
-        return stage_batches(rows, self._target.schema.names, sizes, folder), set_aside
+        kept = stage_batches(rows, self._target.schema.names, sizes, draft / "batches")
+        return list(zip(kept, set_aside))
 
-    def _write_directly(self, fitted: Fitted, batch: Batch, seconds: float) -> None:
-        rows = fitted.guarded().select(columns(self._target.schema.names))
-        if error := self._commit(batch, None, seconds, lambda label: self._target.append(rows, label)):
-            self._progress.fail([batch.shard], fitted.explain(error))
-
-    def _commit_staged(
-        self, batch: Batch, staged: StagedBatch, aside: StagedBatch | None, seconds: float
-    ) -> None:
-        def append(label: BatchLabel) -> int:
-            if staged.n_rows:
-                self._target.append_staged(staged.folder, label)
-            return staged.n_rows
-
-        if error := self._commit(batch._replace(n_rows=staged.n_rows), aside, seconds, append):
-            self._progress.fail([batch.shard], error)
-
-    def _commit(
+    def _queue_up(
         self,
-        batch: Batch,
-        aside: StagedBatch | None,
+        fitted: Fitted,
+        batches: Sequence[Batch],
+        staged: list[tuple[StagedBatch, StagedBatch | None]],
         seconds: float,
-        append: Callable[[BatchLabel], int],
-    ) -> LoadError | None:
-        """Take one batch through its three steps. Returns the error if the target refuses it."""
-        began, label = time.monotonic(), self._progress[batch.shard].next_label
-        opened = OpenBatch(
-            batch.n_rows,
-            batch.first_key,
-            batch.last_key,
-            count_before=self._target.count_near(label, self._scope([batch])),
-            n_set_aside=aside.n_rows if aside else 0,
-            set_aside_folder=str(aside.folder) if aside else None,
-        )
-        self._progress.open_batch(batch.shard, opened)
-        try:
-            n_rows = append(label)
-        except (LoadError, *SPARK_ERRORS) as error:
-            return as_load_error(error)
-        self._close(batch.shard, n_rows, seconds + time.monotonic() - began)
-        return None
-
-    def _close(self, shard: int, n_rows: int, seconds: float) -> None:
-        job = self._progress[shard]
-        if job.open_batch.n_set_aside and not self._quarantine.holds(job.next_label):
-            folder = SharedPath(self._target.spark, job.open_batch.set_aside_folder)
-            self._quarantine.append_staged(folder, job.next_label)
-        self._progress.close_batch(shard, n_rows, seconds)
-
-    def _keeps_key(self) -> bool:
-        """Whether the target stores the source's key unchanged."""
-        key, schema = self._selection.key, self._target.schema
-        return (
-            key in schema.names
-            and key not in self._fitting.templates
-            and isinstance(schema[key].dataType, (IntegralType, DecimalType))
-        )
-
-    def _scope(self, batches: Sequence[Batch]) -> Column:
-        """The narrowest known filter on the target that covers the rows of these batches."""
-        return covering(batches, self._selection) if self._keeps_key() else F.lit(True)
+    ) -> tuple[dict[int, list[PreparedBatch]], dict[int, LoadError]]:
+        """Per shard, its batches up to the first that breaks a constraint, and that one's error."""
+        queues, faults = defaultdict(list), {}
+        turns = Counter(batch.shard for batch in batches)
+        for (shard, _, first_key, last_key), (kept, aside) in zip(batches, staged):
+            if kept.verdicts:
+                faults.setdefault(shard, fitted.error_for(kept.verdicts))
+            if shard not in faults:
+                prepared = PreparedBatch(
+                    batch_no=self._progress[shard].batch_no + len(queues[shard]) + 1,
+                    n_rows=kept.n_rows,
+                    first_key=first_key,
+                    last_key=last_key,
+                    seconds=seconds / turns[shard],
+                    folder=str(kept.folder),
+                    n_set_aside=aside.n_rows if aside else 0,
+                    set_aside_folder=str(aside.folder) if aside else None,
+                )
+                queues[shard].append(prepared)
+        return queues, faults

@@ -34,10 +34,14 @@ def key_positions(pending: DataFrame, selection: Selection) -> DataFrame:
 
     Only keys are shuffled, each once however often it repeats, and no shard is sorted by one task.
     """
-    keys = pending.select(selection.shard, selection.key_value.alias("key"))
-    counts = keys.groupBy("shard", "key").agg(F.count("*").alias("n_rows"))
+    keys = pending.select(selection.shard, selection.key_value.alias("key"), F.expr("1L AS n_rows"))
     return with_running(
-        counts, ["shard"], "key", spread_like=keys, rows_before=before("sum", "n_rows")
+        keys.groupBy("shard", "key").agg(F.count("*").alias("n_rows")),
+        ["shard"],
+        "key",
+        spread_like=keys,
+        totals_like=keys,
+        rows_before=before("sum", "n_rows"),
     )
 
 

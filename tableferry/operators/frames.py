@@ -6,10 +6,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.paths import unique_name
+
 
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as column definitions, such as ``id bigint NOT NULL``."""
@@ -26,3 +28,12 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = as_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def snapshot_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for a folder that grows.
+
+    Spark takes two reads of one folder for the same data, even if files were added in between, and
+    answers one with the other's shuffle or cache. An option of its own keeps each read apart.
+    """
+    return spark.read.option("snapshot", unique_name("read"))

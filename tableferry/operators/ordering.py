@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.functions.names import column
+from tableferry.operators.frames import literal_frame
 from tableferry.operators.skew import measure_spread
 from tableferry.workspace import working_folder
 
@@ -35,18 +37,15 @@ def read_numbered(
 ) -> DataFrame:
     """Read the files of one write, numbering the rows from 1 in file name and stored order.
 
-    Only the files' row counts are shuffled and broadcast: one row per task of that write.
+    Only the files' row counts are gathered and broadcast: one row per task of that write.
     """
     stored = spark.read.schema(schema).parquet(str(path))
     placed = stored.selectExpr(
         f"_metadata.row_index AS {name}", f"_metadata.file_name AS {_FILE}", "*"
     )
-    earlier_files = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy(_FILE)
-        .count()
-        .select(_FILE, F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias(_OFFSET))
-    )
+    sizes = dict(sorted(placed.groupBy(_FILE).count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = literal_frame(spark, starts, f"{_FILE} string, {_OFFSET} bigint")
     return (
         placed.join(F.broadcast(offsets), _FILE)
         .withColumn(name, F.expr(f"{_OFFSET} + {name} + 1"))

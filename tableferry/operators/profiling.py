@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.functions.keys import range_of
 from tableferry.functions.names import column, quote
 from tableferry.operators.frames import literal_frame, union_all
+from tableferry.operators.ranges import with_range_no
 from tableferry.operators.skew import quantiles
 
 # The integer types of a target database, narrowest first, with their number of bits.
@@ -165,8 +165,10 @@ def key_ranges(rows: DataFrame, key: str, n_ranges: int) -> DataFrame:
     keys = rows.select(column(key).cast("bigint").alias("key")).where("key IS NOT NULL")
     n_keys, (cuts,) = quantiles(keys, ["key"], n_ranges)
     bounds = enumerate([*cuts, None] if n_keys else [], start=1)
-    sizes = keys.groupBy((range_of("key", cuts) + 1).alias("range_no")).agg(
-        F.count("*").alias("n_rows"), F.max("key").alias("highest")
+    sizes = (
+        with_range_no(keys, "cuts_below", "key", cuts)
+        .groupBy(F.expr("cuts_below + 1 AS range_no"))
+        .agg(F.count("*").alias("n_rows"), F.max("key").alias("highest"))
     )
     return (
         literal_frame(rows.sparkSession, bounds, "range_no int, cut bigint")

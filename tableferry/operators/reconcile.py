@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, names_where
-from tableferry.operators.running import before, with_running
+from tableferry.operators.skew import lookup
 
 _SOURCE, _TARGET = "_ferry_source", "_ferry_target"
 
@@ -33,7 +33,7 @@ def diff(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         .otherwise("missed")
     )
     return (
-        _side_by_side(source, target, key)
+        _paired(source, target, key)
         .withColumn("difference", difference)
         .where("difference IS NOT NULL")
         .select(
@@ -58,7 +58,7 @@ def merge_actions(source: DataFrame, target: DataFrame, key: str, name: str) ->
     values = (
         column(key) if each == key else F.col(_SOURCE)[each].alias(each) for each in target.columns
     )
-    return _side_by_side(source, target, key).select(*values, action.alias(name))
+    return _paired(source, target, key).select(*values, action.alias(name))
 
 
 def rows_behind_cursor(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -67,35 +67,34 @@ def rows_behind_cursor(source: DataFrame, target: DataFrame, key: str) -> DataFr
     return behind.join(target.select(column(key)), key, "left_anti")
 
 
-def missed_by_nightly_load(source: DataFrame, key: str, arrived_at: str) -> DataFrame:
+def missed_by_nightly_load(arrivals: DataFrame) -> DataFrame:
     """The keys that a load at the end of each day skips, because its cursor has passed them.
 
-    Returns ``key_value``, ``arrived_on``, ``cursor_met`` and ``reason``. The source is reduced to
-    one row per day, and only the missed keys are shuffled after that.
+    ``arrivals`` has ``table_name``, ``key_value`` and the date ``arrived_on``; the result adds
+    ``cursor_met`` and ``reason``. Apart from one row per table and day, only missed keys are
+    shuffled, and the calendar bounds the window over those days.
     """
-    arrivals = source.select(
-        column(key).cast("bigint").alias("key_value"),
-        F.unix_date(column(arrived_at).cast("date")).alias("day"),
+    day = ["table_name", "arrived_on"]
+    earlier_days = (
+        Window.partitionBy("table_name")
+        .orderBy("arrived_on")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = arrivals.groupBy("day").agg(F.max("key_value").alias("highest"))
-    cursors = with_running(days, [], "day", reached=before("max", "highest")).selectExpr(
-        "day", "greatest(reached, 0) AS cursor_met"
+    cursors = (
+        arrivals.groupBy(*day)
+        .agg(F.max("key_value").alias("highest"))
+        .select(*day, F.greatest(F.max("highest").over(earlier_days), F.lit(0)).alias("cursor_met"))
     )
-    # The calendar bounds the number of days, whatever the size of the source.
     return (
-        arrivals.join(F.broadcast(cursors), "day")
+        lookup(arrivals, cursors, day)
         .where("key_value <= cursor_met")
+        .select("table_name", "key_value", "arrived_on", "cursor_met")
         .distinct()
-        .selectExpr(
-            "key_value",
-            "date_from_unix_date(day) AS arrived_on",
-            "cursor_met",
-            "IF(key_value <= 0, 'not_positive', 'late') AS reason",
-        )
+        .withColumn("reason", F.expr("IF(key_value <= 0, 'not_positive', 'late')"))
     )
 
 
-def _side_by_side(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def _paired(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(column(key), F.struct(*columns(target.columns)).alias(side))
 

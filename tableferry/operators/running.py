@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.keys import range_of
+from tableferry.operators.ranges import with_range_no
 from tableferry.operators.skew import measure_spread
 
 _BLOCK, _PLACE, _CARRIED = "_ferry_block", "_ferry_place", "_ferry_carried"
@@ -59,6 +59,7 @@ def with_running(
     order: str,
     *,
     spread_like: DataFrame | None = None,
+    totals_like: DataFrame | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """Add running aggregates. An empty sum is 0; an empty minimum or maximum is null.
@@ -67,8 +68,9 @@ def with_running(
     there is no grouping, are cut into blocks by ranges of it. Each block has a window of its own,
     and a small table carries the totals of the other blocks in.
 
-    ``spread_like`` is a cheaper frame to look for heavy groups in, such as ``rows`` before an
-    aggregation. It affects the balance of the work only.
+    Two cheaper frames may stand in for ``rows``. ``spread_like`` is searched for heavy groups, which
+    affects only the balance of the work. ``totals_like`` must give the same totals over every range
+    of a group, as the rows do from which ``rows`` was summed up.
     """
     spread = measure_spread(rows if spread_like is None else spread_like, by, order)
     is_split = spread.is_heavy if by else F.lit(True)
@@ -77,13 +79,15 @@ def with_running(
             {name: running.over(running.value, by, order) for name, running in aggregates.items()}
         )
 
-    blocks = rows.withColumn(_BLOCK, F.when(is_split, range_of(order, spread.cuts)))
+    blocks = with_range_no(rows, _BLOCK, order, spread.cuts)
+    blocks = blocks.withColumn(_BLOCK, F.when(is_split, F.col(_BLOCK)))
     block_key = [*by, _BLOCK]
     within = blocks.withColumns(
         {name: running.over(running.value, block_key, order) for name, running in aggregates.items()}
     )
+    heavy = (rows if totals_like is None else totals_like).where(is_split)
     # One row per heavy group and block; both numbers are capped whatever the size of the data.
-    carried = _carried_totals(blocks.where(F.col(_BLOCK).isNotNull()), by, aggregates)
+    carried = _carried_totals(with_range_no(heavy, _BLOCK, order, spread.cuts), by, aggregates)
     combined = {
         name: running.combine(F.col(name), F.col(_CARRIED)[name])
         for name, running in aggregates.items()

@@ -13,7 +13,7 @@ from tableferry.operators.ordering import numbered
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.plans.validation import RULE, with_own_problems
-from tableferry.workspace import save, write_tables
+from tableferry.workspace import save, side_by_side, write_tables
 
 _JOB_COLUMNS = (
     "job_id",
@@ -57,8 +57,9 @@ def plan_stage(
     ``rejected``. ``run_rank`` orders the jobs by priority and filter, and job ids follow it.
     """
     spark = rules.sparkSession
-    stage_id, last_job_id = _next_ids(jobs, stages)
-    judged = with_own_problems(rules)
+    (stage_id, last_job_id), judged = side_by_side(
+        spark, lambda: _next_ids(jobs, stages), lambda: with_own_problems(rules)
+    )
     rejected = judged.where("size(problems) > 0").select(*RULE, "problems")
     sound = judged.where("size(problems) = 0").drop("problems")
     planned = save(
@@ -97,6 +98,9 @@ def _jobs_of(rules: DataFrame, earlier_jobs: DataFrame) -> DataFrame:
 def _in_running_order(jobs: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``position``, unique from 1, and ``run_rank``, which equally placed rules share."""
     turn = F.expr("struct(priority, row_filter IS NULL AS is_unfiltered, row_filter) AS turn")
-    ranks = numbered(rules.select(turn).distinct(), ["turn"], "run_rank")
-    placed = numbered(jobs.select("*", turn), ["turn", "target_id", "shard"], "position")
+    ranks, placed = side_by_side(
+        rules.sparkSession,
+        lambda: save(numbered(rules.select(turn).distinct(), ["turn"], "run_rank")),
+        lambda: numbered(jobs.select("*", turn), ["turn", "target_id", "shard"], "position"),
+    )
     return lookup(placed, ranks, ["turn"]).drop("turn")

@@ -17,12 +17,13 @@ _CURSOR_SQL = "(SELECT coalesce(max(account_id), 0) FROM dst_accounts)"
 
 def missed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and postings that a nightly incremental load would never copy."""
-
-    def missed(table: str, key: str) -> DataFrame:
-        keys = reconcile.missed_by_nightly_load(read_table(spark, data_dir, table), key, "arrived_at")
-        return keys.select(F.lit(table).alias("table_name"), "*")
-
-    return union_all(missed(table, key) for table, key in _KEYS.items())
+    arrivals = union_all(
+        read_table(spark, data_dir, table).selectExpr(
+            f"'{table}' AS table_name", f"{key} AS key_value", "date(arrived_at) AS arrived_on"
+        )
+        for table, key in _KEYS.items()
+    )
+    return reconcile.missed_by_nightly_load(arrivals)
 
 
 MISSED_ROWS_AUDIT_SQL = " UNION ALL ".join(

@@ -14,10 +14,10 @@ def _cells_sql(tables: tuple[str, ...]) -> str:
     """DuckDB SQL for every cell of these tables as text, with its column's position and type."""
     return " UNION ALL ".join(
         f"""
-        SELECT '{table}' AS table_name, column_name, cid, type, cell
+        SELECT '{table}' AS table_name, name AS column_name, cid, type, found, cell
         FROM (SELECT CAST(COLUMNS(*) AS varchar) FROM {table})
-             UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-        JOIN pragma_table_info('{table}') ON name = column_name
+             UNPIVOT INCLUDE NULLS (cell FOR found IN (COLUMNS(*)))
+        RIGHT JOIN pragma_table_info('{table}') ON name = found
         """
         for table in tables
     )
@@ -30,8 +30,8 @@ def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_DISCOVERY_SQL = f"""
 WITH counted AS (
-    SELECT table_name, column_name, cid, count(*) AS n_rows, count(*) - count(cell) AS n_nulls,
-           count(DISTINCT cell) AS n_distinct, count(DISTINCT cell) = count(*) AS is_candidate
+    SELECT table_name, column_name, cid, count(found) AS n_rows, n_rows - count(cell) AS n_nulls,
+           count(DISTINCT cell) AS n_distinct, n_rows > 0 AND n_distinct = n_rows AS is_candidate
     FROM ({_cells_sql(_KEYLESS_TABLES)})
     WHERE type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
     GROUP BY ALL
@@ -54,7 +54,7 @@ WITH sizes AS (
     FROM ({_cells_sql(BILLING_SOURCES)})
     WHERE type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'VARCHAR')
 )
-SELECT table_name, column_name, count(*) - count(size) AS n_nulls, min(size) AS lowest,
+SELECT table_name, column_name, count(found) - count(size) AS n_nulls, min(size) AS lowest,
        max(size) AS highest,
        CASE WHEN highest IS NULL THEN NULL
             WHEN type = 'VARCHAR' THEN 'varchar(' || greatest(highest, 1) || ')'

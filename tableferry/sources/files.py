@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import UnknownTable
+from tableferry.operators.frames import snapshot_reader
 from tableferry.paths import SharedPath, unique_name
 from tableferry.sources.base import Source
 
@@ -34,7 +35,7 @@ class FileSource(Source):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._open(spark, spark.read)
+        return self._open(spark, snapshot_reader(spark))
 
     def stream(self, spark: SparkSession, files_per_delivery: int | None = None) -> DataFrame:
         """The files of the folder as they arrive. This needs a declared schema."""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,29 +15,56 @@ from tableferry.targets.folder import LOAD_BATCH, FolderTarget
 class LiveTable:
     """Each delivery appends only the rows it has changed, and a key's latest row is its value.
 
-    The table belongs to one stream and its checkpoint.
+    Every ``compact_every`` deliveries the outdated rows are left behind in an old version of the
+    folder. The table belongs to one stream and its checkpoint.
     """
 
     def __init__(
-        self, spark: SparkSession, path: object, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: object,
+        schema: StructType | str,
+        key: Sequence[str],
+        compact_every: int = 100,
     ):
         self._changes = FolderTarget(spark, path, schema).create()
-        self._key = list(key)
+        self._key, self._compact_every = list(key), compact_every
+        self._values = [name for name in self._changes.schema.names if name not in key]
 
     def upsert(self, rows: DataFrame, delivery_no: int) -> None:
         """Insert or update these rows. Doing so again for the same delivery changes nothing."""
         label = BatchLabel("changes", delivery_no + 1)
         if self._changes.holds(label):
-            # Spark commits a stream's state only when all rows of the delivery have been consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._changes.append(rows, label)
+            return
+        if delivery_no > 0 and delivery_no % self._compact_every == 0:
+            self._changes.replace(self.read(), F.lit("compacted"))
+        self._changes.append(rows, label)
 
-    def changed_by(self, delivery_no: int) -> DataFrame:
-        """The rows that one delivery has inserted or updated."""
-        changes = self._changes.read_labelled().where(F.col(LOAD_BATCH) == delivery_no + 1)
-        return changes.select(self._changes.schema.names)
+    def accumulate(
+        self, additions: DataFrame, delivery_no: int, **folds: Callable[[Column, Column], Column]
+    ) -> None:
+        """Add one row per key to that key's values, or combine them as ``folds`` says."""
+        stored = self._changes.read_labelled().select(*self._key, LOAD_BATCH, self._packed("old"))
+        both = stored.unionByName(
+            additions.select(*self._key, self._packed("new")), allowMissingColumns=True
+        )
+        paired = both.groupBy(*self._key).agg(
+            F.max_by("old", LOAD_BATCH).alias("old"), F.max("new").alias("new")
+        )
+        values = (
+            folds.get(name, _plus)(F.col("old")[name], F.col("new")[name]).alias(name)
+            for name in self._values
+        )
+        self.upsert(paired.where("new IS NOT NULL").select(*self._key, *values), delivery_no)
 
     def read(self) -> DataFrame:
-        row = F.max_by(F.struct(*self._changes.schema.names), LOAD_BATCH).alias("row")
-        return self._changes.read_labelled().groupBy(*self._key).agg(row).select("row.*")
+        latest = F.max_by(F.struct(*self._values), LOAD_BATCH).alias("latest")
+        rows = self._changes.read_labelled().groupBy(*self._key).agg(latest)
+        return rows.select(*self._key, "latest.*")
+
+    def _packed(self, name: str) -> Column:
+        return F.struct(*self._values).alias(name)
+
+
+def _plus(old: Column, new: Column) -> Column:
+    return F.zeroifnull(old) + F.zeroifnull(new)

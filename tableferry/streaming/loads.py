@@ -44,7 +44,7 @@ def stream_load(
         if target.holds(label):
             return
         if skip_repeats_of is not None:
-            rows = _unseen(rows, target.read(), skip_repeats_of)
+            rows = unseen_rows(rows, target.read(), skip_repeats_of)
         if quarantine is None:
             target.append(fitting.checked(rows), label)
             return
@@ -57,7 +57,7 @@ def stream_load(
     return selected.writeStream.foreachBatch(load_delivery).option("checkpointLocation", str(folder))
 
 
-def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row per key that the target lacks, and all rows without a key.
 
     Only the delivery's key range is read from the target.

@@ -1,9 +1,7 @@
 """Live views of running loads, fed by the stream of job commits.
 
-Commits may come late, out of order and more than once, with no known limit on the delay. So no
-watermark drops anything, and the streams' state keeps every commit id or job it has seen; give them
-the RocksDB state store when that outgrows memory. Each monitor keeps its checkpoint and its tables
-under one folder.
+Commits may come late, out of order and more than once, with no known limit on the delay, so no
+watermark drops anything. Each monitor keeps its checkpoint and its tables under one folder.
 """
 
 from __future__ import annotations
@@ -22,7 +20,9 @@ from tableferry.history.report import LOAD
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.streaming.live_table import LiveTable
-from tableferry.targets.folder import FolderTarget
+from tableferry.streaming.loads import unseen_rows
+from tableferry.targets.base import BatchLabel
+from tableferry.targets.folder import LOAD_BATCH, FolderTarget
 from tableferry.workspace import save
 
 
@@ -37,22 +37,21 @@ class ThroughputMonitor:
         self._hours = LiveTable(spark, self._folder / "hours", self._HOURS, ["hour_start"])
 
     def follow(self, commits: DataFrame) -> DataStreamWriter:
-        totals = (
-            commits.select("commit_id", "committed_at", "step", "n_rows")
-            .dropDuplicates(["commit_id"])
-            .groupBy(hour_start(F.col("committed_at")).alias("hour_start"))
-            .agg(
-                F.expr("count_if(step = 'batch') AS n_batches"),
-                F.expr("nvl(sum(n_rows) FILTER (WHERE step = 'batch'), 0) AS rows_copied"),
-                F.expr("count_if(step = 'complete') AS n_completed"),
-                F.expr("count_if(step = 'fail') AS n_failed"),
-            )
-        )
-        return _on_changes(totals, self._hours.upsert, self._folder)
+        needed = commits.select("commit_id", "committed_at", "step", "n_rows")
+        return _on_new_commits(needed, self._update, self._folder)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
+    def _update(self, commits: DataFrame, delivery_no: int) -> None:
+        additions = commits.groupBy(hour_start(F.col("committed_at")).alias("hour_start")).agg(
+            F.expr("count_if(step = 'batch') AS n_batches"),
+            F.expr("sum(n_rows) FILTER (WHERE step = 'batch') AS rows_copied"),
+            F.expr("count_if(step = 'complete') AS n_completed"),
+            F.expr("count_if(step = 'fail') AS n_failed"),
+        )
+        self._hours.accumulate(additions, delivery_no)
+
 
 class ProgressMonitor:
     """State, rows and progress of each stage and target that has had a commit.
@@ -60,7 +59,8 @@ class ProgressMonitor:
     ``jobs`` gives every job as it was before the stream began; commits of other jobs are ignored.
     """
 
-    _EFFECTS = "job_id bigint, rows_copied bigint, rows_counted bigint, state string"
+    _EFFECTS = """job_id bigint, rows_copied bigint, rows_counted bigint,
+        last_state struct<commit_id: bigint, state: string>"""
 
     def __init__(self, path: object, jobs: DataFrame):
         spark = jobs.sparkSession
@@ -70,17 +70,15 @@ class ProgressMonitor:
         self._loads = LiveTable(spark, self._folder / "loads", schema, LOAD)
 
     def follow(self, commits: DataFrame) -> DataStreamWriter:
-        effects = commit_effects(commits.drop("error_text").dropDuplicates(["commit_id"]))
-        changes = effects.select("job_id", "rows_copied", "rows_counted", "last_state.state")
-        return _on_changes(changes, self._update, self._folder)
+        return _on_new_commits(commits.drop("error_code", "error_text"), self._update, self._folder)
 
     def read(self) -> DataFrame:
         return self._loads.read()
 
-    def _update(self, changed: DataFrame, delivery_no: int) -> None:
+    def _update(self, commits: DataFrame, delivery_no: int) -> None:
         """Add up anew only the loads that have a changed job."""
-        self._effects.upsert(changed, delivery_no)
-        moved = self._jobs.join(self._effects.changed_by(delivery_no), "job_id", "left_semi")
+        self._effects.accumulate(commit_effects(commits), delivery_no, last_state=F.greatest)
+        moved = self._jobs.join(commits.select("job_id").distinct(), "job_id", "left_semi")
         affected = lookup(self._jobs, moved.select(LOAD).distinct(), LOAD, "left_semi")
         self._loads.upsert(_progress_of(affected, self._effects.read()), delivery_no)
 
@@ -88,7 +86,8 @@ class ProgressMonitor:
 class StallMonitor:
     """The jobs that have not ended, yet have been silent for longer than ``patience``.
 
-    Time is the stream's own: the latest commit time seen from any job.
+    Time is the stream's own: the latest commit time seen from any job. The streaming state holds
+    one row per job.
     """
 
     _WATCHED = """job_id bigint, last_step string, last_commit_at timestamp_ntz,
@@ -107,7 +106,8 @@ class StallMonitor:
         changes = latest.selectExpr(
             "job_id", "last.step AS last_step", "last.committed_at AS last_commit_at", "latest_micros"
         )
-        return _on_changes(changes, self._update, self._folder)
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._update)
+        return writer.option("checkpointLocation", str(self._folder / "checkpoint"))
 
     def read(self) -> DataFrame:
         stalled = self._watched.read().where("is_stalled")
@@ -145,8 +145,19 @@ def _progress_of(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     )
 
 
-def _on_changes(
-    aggregated: DataFrame, update: Callable[[DataFrame, int], None], folder: SharedPath
+def _on_new_commits(
+    commits: DataFrame, update: Callable[[DataFrame, int], None], folder: SharedPath
 ) -> DataStreamWriter:
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(update)
+    """Hand ``update`` the commits of each delivery that have not come before.
+
+    The commits seen so far are kept as a table. As streaming state they would grow without bound.
+    """
+    seen = FolderTarget(commits.sparkSession, folder / "seen", commits.schema).create()
+
+    def take_delivery(rows: DataFrame, delivery_no: int) -> None:
+        label = BatchLabel("commits", delivery_no + 1)
+        if seen.holds(label) or seen.append(unseen_rows(rows, seen.read(), "commit_id"), label):
+            update(seen.read_labelled().where(F.col(LOAD_BATCH) == label.batch_no), delivery_no)
+
+    writer = commits.writeStream.foreachBatch(take_delivery)
     return writer.option("checkpointLocation", str(folder / "checkpoint"))

@@ -13,7 +13,7 @@ from tableferry.errors import UnknownTable
 from tableferry.functions.casts import storage_type
 from tableferry.functions.names import columns
 from tableferry.operators.constraints import Constraint
-from tableferry.operators.frames import as_schema
+from tableferry.operators.frames import as_schema, snapshot_reader
 from tableferry.paths import SharedPath
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.workspace import observe
@@ -70,7 +70,7 @@ class FolderTarget(Target):
     def read_labelled(self) -> DataFrame:
         """The rows as of now, each with the label of its batch. Later loads do not show in it."""
         schema = storage_type(self.schema).add(LOAD_ID, "string").add(LOAD_BATCH, "long")
-        return self.spark.read.schema(schema).parquet(str(self.current_version()))
+        return snapshot_reader(self.spark).schema(schema).parquet(str(self.current_version()))
 
     def empty(self) -> None:
         if self.current_version().names():
