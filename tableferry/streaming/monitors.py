@@ -137,7 +137,7 @@ def _progress_of(jobs: DataFrame, effects: DataFrame) -> DataFrame:
         jobs.join(effects, "job_id", "left")
         .groupBy(*LOAD)
         .agg(
-            overall_state("nvl(state, job_state)").alias("job_state"),
+            overall_state("nvl(last_state.state, job_state)").alias("job_state"),
             F.expr("sum(rows_done + nvl(rows_copied, 0)) AS rows_done"),
             F.expr("sum(nvl(rows_total, 0) + nvl(rows_counted, 0)) AS rows_total"),
         )
