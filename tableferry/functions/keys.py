@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def shard_of(key: str, shards: int) -> Column:
 
 def shard_value(key: str, shards: int, values: Mapping[int, int | None]) -> Column:
     """The entry of ``values`` for the key's shard; null if it has none."""
-    return F.expr(_shard_value_sql(key, shards, values))
+    return F.expr(shard_value_sql(key, shards, values))
 
 
 def above_cursors(key: str, shards: int, cursors: Mapping[int, int | None]) -> Column:
@@ -42,7 +42,7 @@ def _within(key: str, shards: int, test: str, bounds: Mapping[int, int], loosest
     """The loosest bound is also stated on its own, so that it is pushed down to the scan."""
     condition = f"{quote(key)} {test} {loosest}L"
     if len(bounds) < shards or set(bounds.values()) != {loosest}:
-        condition += f" AND {quote(key)} {test} {_shard_value_sql(key, shards, bounds)}"
+        condition += f" AND {quote(key)} {test} {shard_value_sql(key, shards, bounds)}"
     return F.expr(condition)
 
 
@@ -50,7 +50,7 @@ def shard_sql(key: str, shards: int) -> str:
     return f"CAST(pmod({quote(key)}, {shards}) AS int)"
 
 
-def _shard_value_sql(key: str, shards: int, values: Mapping[int, int | None]) -> str:
+def shard_value_sql(key: str, shards: int, values: Mapping[int, int | None]) -> str:
     return f"get({array_sql(map(values.get, range(shards)))}, {shard_sql(key, shards)})"
 
 

@@ -26,10 +26,11 @@ def overall_state(state: str) -> Column:
     return F.expr(f"get({_STATE_ARRAY}, CAST({rank} AS int) - 1)")
 
 
-def state_after(step: str) -> Column:
-    """The state that a step leads to; null for steps that leave it as it is."""
-    cases = " ".join(f"WHEN '{name}' THEN '{state}'" for name, state in STATE_AFTER_STEP.items())
-    return F.expr(f"CASE {step} {cases} END")
+def state_after(step: str, order: str) -> Column:
+    """Aggregate: the state that the last of these steps to set one leads to; null if none does."""
+    cases = (f"WHEN '{name}' THEN {STATES.index(state)}" for name, state in STATE_AFTER_STEP.items())
+    rank = f"CASE {step} {' '.join(cases)} END"
+    return F.expr(f"get({_STATE_ARRAY}, max_by({rank}, IF({rank} IS NULL, NULL, {order})))")
 
 
 def job_rate(rows: str, elapsed_s: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The difference as a decimal, microseconds included."""
@@ -13,8 +15,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """A bigint that sorts as the timestamp does."""
-    seconds = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
-    return (seconds * 1_000_000).cast("bigint")
+    return (seconds_between(F.expr(_EPOCH), moment) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
 def hour_start(moment: Column) -> Column:

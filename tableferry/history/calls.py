@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.times import epoch_micros, seconds_between
-from tableferry.operators.running import Running, after, before, with_running
+from tableferry.functions.times import epoch_micros, from_epoch_micros, seconds_between
+from tableferry.operators.running import Running, after, before, running_totals
 
 _IS_START = "IF(step = 'start', 1L, 0L)"
 _PERCENTILE_ACCURACY = 10_000
@@ -43,27 +43,26 @@ def peak_concurrency(commits: DataFrame) -> DataFrame:
 
     Starts and ends are counted per instant and summed along time, so calls are never paired up.
     """
-    steps = _by_call(commits)
-    calls = steps.groupBy("job_id", "call_no").agg(
-        F.min_by("committed_at", "commit_id").alias("started_at"),
-        F.max("committed_at").alias("ended_at"),
-    )
-    instants = (
-        calls.selectExpr("stack(2, started_at, 1, 0, ended_at, 0, 1) AS (instant, starts, ends)")
-        .groupBy("instant")
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-        .withColumn("micros", epoch_micros(F.col("instant")))
+    calls = (
+        _by_call(commits)
+        .groupBy("job_id", "call_no")
+        .agg(
+            epoch_micros(F.min_by("committed_at", "commit_id")).alias("start"),
+            epoch_micros(F.max("committed_at")).alias("end"),
+        )
     )
-    swept = with_running(
-        instants,
-        [],
-        "micros",
+    instants = running_totals(
+        calls.selectExpr("stack(2, start, 1, 0, end, 0, 1) AS (micros, starts, ends)"),
+        by=[],
+        order="micros",
+        measures=[F.sum("starts").alias("starts"), F.sum("ends").alias("ends")],
         spread_like=commits.select(epoch_micros(F.col("committed_at")).alias("micros")),
         running=before("sum", "starts - ends"),
     )
     return (
-        swept.where("starts > 0")
-        .groupBy(F.to_date("instant").alias("run_day"))
+        instants.where("starts > 0")
+        .withColumn("instant", from_epoch_micros(F.col("micros")))
+        .groupBy(F.col("instant").cast("date").alias("run_day"))
         .agg(
             F.sum("starts").alias("n_calls"),
             F.expr("max(running + starts) AS peak"),
@@ -75,11 +74,10 @@ def peak_concurrency(commits: DataFrame) -> DataFrame:
 def failure_recovery(commits: DataFrame) -> DataFrame:
     """Per error code: how many failures there were, and how soon their jobs next completed."""
     endings = commits.where("step IN ('fail', 'complete')")
-    followed = with_running(
-        once_each(endings, "job_id", "step", "committed_at", "error_code"),
-        ["job_id"],
-        "commit_id",
-        spread_like=endings,
+    followed = running_totals(
+        endings.select("commit_id", "job_id", "step", "committed_at", "error_code"),
+        by=["job_id"],
+        order="commit_id",
         recovery=after("min", "IF(step = 'complete', struct(commit_id, committed_at), NULL)"),
     )
     seconds = seconds_between(F.col("committed_at"), F.col("recovery.committed_at"))
@@ -121,11 +119,10 @@ def rate_percentiles(commits: DataFrame) -> DataFrame:
 
 def _by_call(commits: DataFrame, *names: str, **aggregates: Running) -> DataFrame:
     """Each commit from its job's first ``start`` on, with ``call_no``."""
-    counted = with_running(
-        once_each(commits, "job_id", "step", "committed_at", *names),
-        ["job_id"],
-        "commit_id",
-        spread_like=commits,
+    counted = running_totals(
+        commits.select("commit_id", "job_id", "step", "committed_at", *names),
+        by=["job_id"],
+        order="commit_id",
         earlier_calls=before("sum", _IS_START),
         **aggregates,
     )

@@ -5,23 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.running import before, with_running
-
-_SETTINGS = ("shards", "truncate_first", "batch_size", "row_filter")
+from tableferry.operators.running import before, running_totals
 
 # The frozen filter of a sharded job is its shard test, then this separator and the rule's filter.
 _SEPARATOR = " AND "
 
+_FIRST_FILTER = "min_by(row_filter, job_id)"
+_OWN_FILTER = f"""substring(
+    {_FIRST_FILTER}, nullif(instr({_FIRST_FILTER}, '{_SEPARATOR}'), 0) + {len(_SEPARATOR)})"""
+
+# Each setting, as an aggregate over the jobs of one target in one stage.
+_SETTINGS = {
+    "shards": "count(*)",
+    "truncate_first": "min_by(truncate_first, job_id)",
+    "batch_size": "min_by(batch_size, job_id)",
+    "row_filter": f"IF(count(*) > 1, {_OWN_FILTER}, {_FIRST_FILTER})",
+}
+
 
 def rule_changes(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """One row per setting that differs from the target's previous stage, with both values."""
-    settings = ", ".join(_SETTINGS)
-    compared = with_running(
-        _settings_per_load(jobs, tasks),
-        ["target_id"],
-        "stage_id",
+    compared = running_totals(
+        jobs.select("job_id", "target_id", "stage_id").join(tasks.drop("target_id"), "job_id"),
+        by=["target_id"],
+        order="stage_id",
+        measures=[F.expr(f"CAST({sql} AS string) AS {name}") for name, sql in _SETTINGS.items()],
         spread_like=jobs,
-        previous=before("max", f"struct(stage_id, {settings})"),
+        previous=before("max", f"struct(stage_id, {', '.join(_SETTINGS)})"),
     )
     pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in _SETTINGS)
     return (
@@ -34,25 +44,3 @@ def rule_changes(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
         )
         .where("old_value IS DISTINCT FROM new_value")
     )
-
-
-def _settings_per_load(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
-    separator_at = f"nullif(instr(task.row_filter, '{_SEPARATOR}'), 0)"
-    own_filter = f"substring(task.row_filter, {separator_at} + {len(_SEPARATOR)})"
-    return (
-        jobs.select("job_id", "target_id", "stage_id")
-        .join(tasks.drop("target_id"), "job_id")
-        .groupBy("target_id", "stage_id")
-        .agg(
-            F.count("*").alias("n_jobs"),
-            F.min(F.struct("job_id", "truncate_first", "batch_size", "row_filter")).alias("task"),
-        )
-        .selectExpr(
-            "target_id",
-            "stage_id",
-            "CAST(n_jobs AS string) AS shards",
-            "CAST(task.truncate_first AS string) AS truncate_first",
-            "CAST(task.batch_size AS string) AS batch_size",
-            f"IF(n_jobs > 1, {own_filter}, task.row_filter) AS row_filter",
-        )
-    )

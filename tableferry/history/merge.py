@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.progress import state_after
+from tableferry.functions.progress import STATE_AFTER_STEP, state_after
+from tableferry.history.calls import once_each
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.workspace import observe, side_by_side
@@ -14,26 +15,31 @@ from tableferry.workspace import observe, side_by_side
 # against them, so the outcome does not depend on which merge a commit happens to be part of.
 _DECIDERS = {"last_state": "greatest", "last_cursor": "greatest", "first_start": "least"}
 
+_EFFECTIVE_COLUMNS = ("job_id", "step", "committed_at", "n_rows", "last_key", "elapsed_s")
+
 
 def commit_effects(commits: DataFrame) -> DataFrame:
-    """Fold distinct commits into one row per job, by aggregates that need no order."""
-    return (
-        commits.withColumn("state", state_after("step"))
-        .groupBy("job_id")
-        .agg(
-            F.expr("sum(nvl(n_rows, 0)) FILTER (WHERE step = 'batch') AS rows_copied"),
-            F.expr("sum(nvl(n_rows, 0)) FILTER (WHERE step = 'count') AS rows_counted"),
-            F.expr("sum(nvl(elapsed_s, 0)) FILTER (WHERE step IN ('count', 'batch')) AS seconds"),
-            F.expr("max(struct(commit_id, state)) FILTER (WHERE state IS NOT NULL) AS last_state"),
-            F.expr(
-                "max(struct(commit_id, last_key))"
-                " FILTER (WHERE step = 'batch' AND last_key IS NOT NULL) AS last_cursor"
-            ),
-            F.expr(
-                "min(struct(commit_id, committed_at))"
-                " FILTER (WHERE step IN ('start', 'fail')) AS first_start"
-            ),
-        )
+    """Fold distinct commits into one row per job, by aggregates that need no order or sort."""
+
+    def ids_of(is_wanted: Column) -> Column:
+        return F.when(is_wanted, F.col("commit_id"))
+
+    def decider(commit_id: Column, value: Column) -> Column:
+        return F.when(commit_id.isNotNull(), F.struct(commit_id.alias("commit_id"), value))
+
+    states = ids_of(F.col("step").isin(*STATE_AFTER_STEP))
+    cursors = ids_of(F.expr("step = 'batch' AND last_key IS NOT NULL"))
+    starts = ids_of(F.expr("step IN ('start', 'fail')"))
+    deciders = {
+        "last_state": decider(F.max(states), state_after("step", "commit_id").alias("state")),
+        "last_cursor": decider(F.max(cursors), F.max_by("last_key", cursors).alias("last_key")),
+        "first_start": decider(F.min(starts), F.min_by("committed_at", starts).alias("started_at")),
+    }
+    return commits.groupBy("job_id").agg(
+        F.expr("sum(IF(step = 'batch', nvl(n_rows, 0), NULL)) AS rows_copied"),
+        F.expr("sum(IF(step = 'count', nvl(n_rows, 0), NULL)) AS rows_counted"),
+        F.expr("sum(IF(step IN ('count', 'batch'), nvl(elapsed_s, 0), NULL)) AS seconds"),
+        *(value.alias(name) for name, value in deciders.items()),
     )
 
 
@@ -51,7 +57,7 @@ def apply_effects(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     values = {
         "job_state": "nvl(last_state.state, job_state)",
         "lastseq": "nvl(last_cursor.last_key, lastseq)",
-        "started_at": "nvl(first_start.committed_at, started_at)",
+        "started_at": "nvl(first_start.started_at, started_at)",
         "rows_done": _plus("rows_done", "new.rows_copied"),
         "rows_total": _plus("rows_total", "new.rows_counted"),
         "elapsed_s": f"CAST({_plus('elapsed_s', 'new.seconds')} AS decimal(18,6))",
@@ -87,22 +93,22 @@ class JobTable:
             commits = commits.join(seen, "commit_id", "left_anti")
         with self._path.draft_folder() as draft:
             folder = draft / "merge"
-            observed, observation = observe(commits.distinct())
+            observed, observation = observe(once_each(commits, *_EFFECTIVE_COLUMNS))
             observed.write.parquet(str(folder / "seen"))
             if n_fresh := observation.get["n_rows"]:
-                fresh = self._spark.read.schema(commits.schema).parquet(str(folder / "seen"))
-                self._apply(fresh, folder)
+                fresh = self._spark.read.schema(observed.schema).parquet(str(folder / "seen"))
+                self._apply(fresh, commits, folder)
                 folder.move_to(self._path / f"merge_{len(merges) + 1:09d}")
         return n_fresh
 
-    def _apply(self, fresh: DataFrame, folder: SharedPath) -> None:
+    def _apply(self, fresh: DataFrame, delivered: DataFrame, folder: SharedPath) -> None:
         jobs = self._latest_jobs()
         merged = apply_effects(jobs, commit_effects(fresh))
         unknown = fresh.select("job_id").distinct().join(jobs, "job_id", "left_anti")
 
         def set_aside() -> None:
-            strays = lookup(fresh, unknown, ["job_id"], "left_semi").select(fresh.columns)
-            strays.write.parquet(str(folder / "set_aside"))
+            strays = lookup(delivered, unknown, ["job_id"], "left_semi").select(delivered.columns)
+            strays.distinct().write.parquet(str(folder / "set_aside"))
 
         side_by_side(self._spark, lambda: merged.write.parquet(str(folder / "jobs")), set_aside)
 

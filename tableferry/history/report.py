@@ -13,7 +13,7 @@ from tableferry.functions.progress import (
     overall_state,
     progress,
 )
-from tableferry.operators.running import after, before, with_running
+from tableferry.operators.running import after, before, running_totals
 from tableferry.operators.skew import lookup
 
 LOAD = ["stage_id", "target_id"]
@@ -79,40 +79,28 @@ def straggler_shards(jobs: DataFrame) -> DataFrame:
     ``slowdown`` compares its time with the exact median, and ``row_share`` tells whether it simply
     had more rows. The median is found from running counts, so no load's jobs are gathered.
     """
-    timed = jobs.where(f"job_state = '{COMPLETED}' AND elapsed_s > 0").selectExpr(
-        "*", "CAST(elapsed_s * 1000000 AS bigint) AS micros", "1L AS n_jobs"
-    )
-    times = timed.groupBy(*LOAD, "micros").agg(
-        F.count("*").alias("n_jobs"),
-        F.sum("rows_done").alias("rows_done"),
-        F.min(F.struct("job_id", "shard", "elapsed_s", "rows_done")).alias("job"),
-    )
-    ranked = with_running(
-        times,
-        LOAD,
-        "micros",
-        spread_like=timed,
-        totals_like=timed,
+    timed = jobs.where(f"job_state = '{COMPLETED}' AND elapsed_s > 0")
+    of_job = ("job_id", "shard", "elapsed_s", "rows_done")
+    times = running_totals(
+        timed.withColumn("micros", F.expr("CAST(elapsed_s * 1000000 AS bigint)")),
+        by=LOAD,
+        order="micros",
+        measures=[
+            F.count("*").alias("n_jobs"),
+            F.sum("rows_done").alias("n_rows"),
+            *(F.min_by(name, "job_id").alias(name) for name in of_job),
+        ],
         faster=before("sum", "n_jobs"),
         slower=after("sum", "n_jobs"),
     )
+    median = F.expr("avg(IF(abs(faster - slower) <= n_jobs, micros, NULL))")
     return (
-        ranked.groupBy(*LOAD)
+        times.groupBy(*LOAD)
         .agg(
             F.sum("n_jobs").alias("n_jobs"),
-            F.sum("rows_done").alias("rows_done"),
-            F.max_by("job", "micros").alias("job"),
-            F.max("micros").alias("longest"),
-            F.expr("avg(IF(abs(faster - slower) <= n_jobs, micros, NULL)) AS median"),
+            *(F.max_by(name, "micros").alias(name) for name in ("job_id", "shard", "elapsed_s")),
+            (F.max("micros") / median).alias("slowdown"),
+            F.expr("try_divide(max_by(rows_done, micros), sum(n_rows)) AS row_share"),
         )
         .where("n_jobs > 1")
-        .selectExpr(
-            *LOAD,
-            "n_jobs",
-            "job.job_id",
-            "job.shard",
-            "job.elapsed_s",
-            "longest / median AS slowdown",
-            "try_divide(job.rows_done, rows_done) AS row_share",
-        )
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.history.report import stage_report
 from tableferry.loading.ledger import Ledger
 from tableferry.operators.frames import literal_frame, snapshot_reader
 from tableferry.targets.folder import LOAD_BATCH, LOAD_ID, FolderTarget
@@ -20,8 +19,8 @@ _JOB = f"""struct<commit_no: bigint, job_id: bigint, stage_id: bigint, load_toke
 _STAGE = f"stage_id bigint, created_at timestamp_ntz, jobs array<{_JOB}>"
 _COMMIT = f"""step string, committed_at timestamp_ntz, n_rows bigint, first_key bigint,
     last_key bigint, elapsed_s decimal(18,6), load_id string, job {_JOB}"""
-_REPAIR = """target_id string, kind string, repaired_at timestamp_ntz, rows_inserted bigint,
-    rows_updated bigint, rows_deleted bigint"""
+_WRITE = """target_id string, kind string, written_at timestamp_ntz, rows_inserted bigint,
+    rows_updated bigint, rows_deleted bigint, rows_set_aside bigint"""
 
 # Commit ids order the commits of a job and are unique across jobs.
 _COMMITS_PER_JOB = 10**9
@@ -92,13 +91,9 @@ class Audit:
             "job.rows_total",
         )
 
-    def repairs(self) -> DataFrame:
-        """The numbers of rows that each backfill and merge has changed."""
-        return self._read("repairs", _REPAIR)
-
-    def report(self) -> DataFrame:
-        """State, volume, speed, progress and estimated finish per stage and target."""
-        return stage_report(self.jobs())
+    def other_writes(self) -> DataFrame:
+        """The numbers of rows that each backfill, merge and load of a hierarchy has changed."""
+        return self._read("writes", _WRITE).fillna(0)
 
     def trace(self, target: FolderTarget) -> DataFrame:
         """A target's rows with the job, stage, shard, call and batch that brought each of them."""

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from tableferry.errors import SPARK_ERRORS, LoadError, as_load_error
 from tableferry.loading.job import PreparedBatch
 from tableferry.loading.progress import Progress
-from tableferry.loading.staging import covering
-from tableferry.operators.batching import Batch
+from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.base import Target
@@ -40,12 +39,11 @@ class Committer:
 
     def recover(self) -> None:
         """Finish what a killed call has left: its open batch, and the staged ones behind it."""
-        for job in self._progress.jobs:
-            self._settle(job.shard)
-            if job.queue_file is not None and (queue_file := self._path(job.queue_file)).exists():
-                queue = [PreparedBatch(**record) for record in json.loads(queue_file.read_text())]
-                done = self._progress[job.shard].batch_no
-                self.commit_staged(job.shard, [batch for batch in queue if batch.batch_no > done])
+        for shard in self._progress.running_shards:
+            with self._progress.failing_alone(shard):
+                self._settle(shard)
+                for batch in self._saved_queue(shard):
+                    self.commit(shard, batch)
 
     def save_queues(self, queues: Mapping[int, Sequence[PreparedBatch]], draft: SharedPath) -> None:
         """List staged batches beside their files, so that a restart need not write them again."""
@@ -55,14 +53,6 @@ class Committer:
                 queue_file.create_text(json.dumps([asdict(batch) for batch in queue]))
                 self._progress.queue_batches(shard, str(queue_file))
 
-    def commit_staged(self, shard: int, queue: Sequence[PreparedBatch]) -> None:
-        """Commit a shard's staged batches in turn. If the target refuses one, the shard fails."""
-        try:
-            for batch in queue:
-                self.commit(shard, batch)
-        except LoadError as error:
-            self._progress.fail([shard], error)
-
     def commit(self, shard: int, batch: PreparedBatch, rows: DataFrame | None = None) -> None:
         """Commit one batch from its staged files, or from ``rows`` if it has none."""
         began, label = time.monotonic(), self._progress[shard].next_label
@@ -73,19 +63,33 @@ class Committer:
                 self._target.append_staged(self._path(batch.folder), label)
         except (LoadError, *SPARK_ERRORS) as error:
             # If the target cannot be asked now either, the batch stays open for the next call.
-            with suppress(*SPARK_ERRORS):
+            with suppress(LoadError, *SPARK_ERRORS):
                 self._settle(shard)
             raise as_load_error(error) from error
         self._close(shard, n_rows, time.monotonic() - began)
 
+    def _saved_queue(self, shard: int) -> list[PreparedBatch]:
+        job = self._progress[shard]
+        if job.queue_file is None or not (queue_file := self._path(job.queue_file)).exists():
+            return []
+        queue = (PreparedBatch(**record) for record in json.loads(queue_file.read_text()))
+        return [batch for batch in queue if batch.batch_no > job.batch_no]
+
     def _settle(self, shard: int) -> None:
+        """Close the open batch if all of it is in the target, and forget it if none is."""
         if (batch := self._progress[shard].open_batch) is None:
             return
-        landed = max(self._count(shard, batch) - batch.count_before, 0)
-        if landed > 0 or batch.n_rows == 0:
+        landed = self._count(shard, batch) - batch.count_before
+        if landed == batch.n_rows:
             self._close(shard, landed, seconds=0)
-        else:
+        elif landed == 0:
             self._progress.forget_batch(shard)
+        else:
+            raise LoadError(
+                "partial_batch",
+                f"the target has gained {landed} rows during a batch of {batch.n_rows} with the"
+                f" keys {batch.first_key} to {batch.last_key}; remove them or plan a refresh",
+            )
 
     def _close(self, shard: int, n_rows: int, seconds: float) -> None:
         batch, label = self._progress[shard].open_batch, self._progress[shard].next_label
@@ -94,9 +98,8 @@ class Committer:
         self._progress.close_batch(shard, n_rows, seconds)
 
     def _count(self, shard: int, batch: PreparedBatch) -> int:
-        keys = Batch(shard, batch.n_rows, batch.first_key, batch.last_key)
-        label = self._progress[shard].next_label
-        return self._target.count_near(label, covering([keys], self._in_target))
+        keys = KeyRange(shard, batch.n_rows, batch.first_key, batch.last_key)
+        return self._target.count_near(self._progress[shard].next_label, keys, self._in_target)
 
     def _path(self, text: str) -> SharedPath:
         return SharedPath(self._target.spark, text)

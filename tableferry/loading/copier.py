@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,12 +15,15 @@ from tableferry.loading.ledger import Ledger
 from tableferry.loading.progress import Progress
 from tableferry.loading.tables import Tables
 from tableferry.loading.writer import BatchWriter
-from tableferry.operators.batching import Batch, BatchCutter
+from tableferry.operators.cutting import BatchCutter
+from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection, shard_sizes
-from tableferry.settings import BATCHES_PER_WRITE, EMPTYING_WAIT_SECONDS
+from tableferry.settings import EMPTYING_WAIT_SECONDS, ROWS_PER_WRITE
 from tableferry.targets.base import Target
 
 _POLL_SECONDS = 0.1
+_WRITES_PER_CALL = 16
+_MOST_BATCHES_PER_WRITE = 16_384
 
 
 class TableCopy:
@@ -63,20 +67,24 @@ class TableCopy:
 
         cursors = {shard: self._progress[shard].lastseq for shard in self._progress.running_shards}
         selection = replace(selection, cursors=cursors)
-        pending = tables.source(rule.source).select(self._spark, selection)
+        wanted = None if quarantine else fitting.target.schema.names
+        pending = tables.source(rule.source).select(self._spark, selection, wanted)
         backlog = self._count(pending, selection, began)
-        limit = BATCHES_PER_WRITE.of(self._spark)
-        with BatchCutter(pending, selection, backlog, rule.batch_size) as cutter:
-            while batches := cutter.take(self._progress.running_shards, limit):
-                writer.write(pending, batches)
+        cutter = BatchCutter(pending, selection, backlog, rule.batch_size)
+        limit = self._batches_per_write(sum(whole.n_rows for whole in backlog))
+        while batches := cutter.take(self._progress.running_shards, limit):
+            writer.write(pending, batches)
+
+    def _batches_per_write(self, n_pending: int) -> int:
+        n_rows = max(ROWS_PER_WRITE.of(self._spark), n_pending // _WRITES_PER_CALL, 1)
+        return min(math.ceil(n_rows / (self.rule.batch_size or n_rows)), _MOST_BATCHES_PER_WRITE)
 
     def _empty_once(self, target: Target) -> None:
         """The first job to get here empties the target, and other workers wait until it has."""
         job = self._progress.jobs[0]
         if self._ledger.is_emptied(job):
             return
-        if children := self._tables.children_of(self.rule.target):
-            raise LoadError("referenced", f"cannot empty a target that {children} refer to")
+        self._tables.require_unreferenced(self.rule.target)
         owner = self._ledger.claim_emptying(job)
         if any(each.job_id == owner for each in self._progress.jobs):
             target.empty()
@@ -89,14 +97,13 @@ class TableCopy:
                 raise LoadError("not_emptied", f"job {owner} has yet to empty the target; call it")
             time.sleep(_POLL_SECONDS)
 
-    def _count(self, pending: DataFrame, selection: Selection, began: float) -> dict[int, Batch]:
+    def _count(self, pending: DataFrame, selection: Selection, began: float) -> list[KeyRange]:
         """Each shard's whole backlog. Its highest key bounds this call, should the source grow."""
-        sizes = shard_sizes(pending, selection).collect()
-        backlog = {row.shard: Batch(*row) for row in sizes}
+        backlog = {row.shard: KeyRange(*row) for row in shard_sizes(pending, selection).collect()}
         if None in backlog:
             n_rows = backlog[None].n_rows
             raise LoadError("null_key", f"{n_rows} rows have no value in {selection.key!r}")
         seconds = time.monotonic() - began
         for shard in self._progress.running_shards:
             self._progress.count(shard, backlog[shard].n_rows if shard in backlog else 0, seconds)
-        return backlog
+        return list(backlog.values())

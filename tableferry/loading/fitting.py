@@ -30,12 +30,11 @@ from tableferry.operators.constraints import (
 )
 from tableferry.operators.frames import as_schema
 from tableferry.targets.base import Target
-from tableferry.workspace import save
 
 # The column of a quarantine table that names the broken constraint.
 REASON = "reason"
 
-_RAW, _ROW_ID = "_ferry_raw", "_ferry_row_id"
+_RAW = "_ferry_raw"
 
 
 def quarantine_schema(source_schema: StructType | str) -> StructType:
@@ -93,6 +92,11 @@ class Fitting:
     sets_aside: bool = False
     replaces_content: bool = False
 
+    def __post_init__(self) -> None:
+        # A row could pass on the strength of a parent that is set aside in the same write.
+        if self.sets_aside and any(parent is self.target for parent in self.parents.values()):
+            raise LoadError("bad_target", "the target refers to itself; use load_hierarchy")
+
     def apply(
         self,
         rows: DataFrame,
@@ -106,10 +110,6 @@ class Fitting:
         """
         schema = self.target.schema
         raw_names = [name for name in rows.columns if name not in arrival]
-        if self.sets_aside and self._unique_constraints():
-            # Even identical rows need telling apart, by an id that a second scan would repeat.
-            rows = save(rows.withColumn(_ROW_ID, F.monotonically_increasing_id())).rows
-            arrival = [*arrival, _ROW_ID]
         keep = list(arrival)
         if self.sets_aside:
             rows = rows.withColumn(_RAW, F.struct(*columns(raw_names)))
@@ -122,7 +122,8 @@ class Fitting:
         with failing_as("bad_type"):
             coerced = assignment_cast(align_columns(converted, schema, keep), schema)
         constraints = self._constraints(coerced)
-        around = Surroundings(self._stored(key_scope), self._parent_rows(coerced), arrival)
+        stored, parents = self._stored(key_scope), self._parent_rows(coerced)
+        around = Surroundings(stored, parents, arrival, breaks_ties=self.sets_aside)
         return Fitted(screen(coerced, constraints, around), constraints)
 
     def checked(self, rows: DataFrame) -> DataFrame:
@@ -150,11 +151,9 @@ class Fitting:
         ]
         return [each for each in implied if (type(each), each.column) not in named] + declared
 
-    def _unique_constraints(self) -> list[Unique]:
-        return [each for each in self.target.constraints if isinstance(each, Unique)]
-
     def _stored(self, key_scope: tuple[str, Column] | None) -> DataFrame | None:
-        if self.replaces_content or not (uniques := self._unique_constraints()):
+        uniques = [each for each in self.target.constraints if isinstance(each, Unique)]
+        if self.replaces_content or not uniques:
             return None
         if key_scope and all(key_scope[0] in unique.columns for unique in uniques):
             return self.target.read().where(key_scope[1])

@@ -19,25 +19,31 @@ _NODE, _FATE = "_ferry_node", "_ferry_fate"
 def load_hierarchy(
     migration: Migration, source: str, target: str, quarantine: str, key: str, parent: str
 ) -> DataFrame:
-    """Append the rows whose ancestry reaches a root, and set the others aside with their fate.
+    """Refresh ``target`` with the rows whose ancestry reaches a root, and set the others aside.
 
     Parents and children are committed as one batch, so the target never holds a row without its
     parent, however deep the tree is. Returns the ancestry as ``trace_ancestry`` gives it.
     """
-    rows = migration.tables.source(source).read(migration.ledger.spark)
+    tables = migration.tables
+    tables.require_unreferenced(target)
+    rows = tables.source(source).read(migration.ledger.spark)
     ancestry = trace_ancestry(rows, key, parent)
-    fates = ancestry.select(F.col("node").alias(_NODE), F.col("fate").alias(_FATE))
-    judged = rows.join(fates, column(key) == F.col(_NODE))
-    is_rooted = F.col(_FATE) == ROOTED
+    broken = ancestry.where(F.col("fate") != ROOTED).select("node", "fate").toDF(_NODE, _FATE)
+    is_broken = column(key) == F.col(_NODE)
     label = BatchLabel(unique_name("hierarchy"), 1)
 
-    def append(fitting: Fitting, chosen: DataFrame) -> int:
+    def refresh(fitting: Fitting, chosen: DataFrame) -> int:
+        fitting.target.empty()
         return fitting.target.append(fitting.checked(chosen), label)
 
-    broken = judged.where(~is_rooted).withColumn(REASON, F.col(_FATE))
-    side_by_side(
+    rooted = rows.join(broken, is_broken, "left_anti")
+    unrooted = rows.join(broken, is_broken).withColumn(REASON, F.col(_FATE))
+    n_loaded, n_set_aside = side_by_side(
         rows.sparkSession,
-        lambda: append(migration.tables.fitting(source, target), judged.where(is_rooted)),
-        lambda: append(Fitting(migration.tables.target(quarantine)), broken),
+        lambda: refresh(tables.fitting(source, target), rooted),
+        lambda: refresh(Fitting(tables.target(quarantine)), unrooted),
+    )
+    migration.ledger.record_write(
+        target, "hierarchy", rows_inserted=n_loaded, rows_set_aside=n_set_aside
     )
     return ancestry

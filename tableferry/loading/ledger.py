@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from itertools import count
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +32,11 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = SharedPath(spark, path)
+        self._stages = self.path / "stages"
 
-    def has_stages(self) -> bool:
-        return self._last_stage_id() > 0
+    def last_stage_id(self) -> int:
+        """The id of the latest stage; 0 if there is none."""
+        return _last_number(self._stages)
 
     def open_stage(self, rules: Sequence[Rule], cursors: Mapping[str, Mapping[int, int]]) -> Stage:
         """Record the next stage with a pending job per rule and shard, numbered in running order.
@@ -43,45 +45,51 @@ class Ledger:
         rule without any shard gets one job all the same, on which its failure can be recorded.
         """
         while True:
-            previous = self._last_stage_id()
-            last_job_id = self._stage_record(previous)["last_job_id"] if previous else 0
-            stage = Stage(previous + 1, [])
-            job_ids = count(last_job_id + 1)
+            stage = Stage(self.last_stage_id() + 1, [])
+            job_id = self._planned(stage.stage_id - 1)["last_job_id"] if stage.stage_id > 1 else 0
             for rule in sorted(rules, key=lambda rule: rule.running_order):
                 token = unique_name(f"stage{stage.stage_id}")
                 for shard in range(max(rule.shards, 1)):
+                    job_id += 1
                     cursor = cursors.get(rule.target, {}).get(shard, rule.start_after)
-                    stage.jobs.append(Job(next(job_ids), stage.stage_id, token, shard, rule, cursor))
+                    stage.jobs.append(Job(job_id, stage.stage_id, token, shard, rule, cursor))
             record = {
                 "stage_id": stage.stage_id,
                 "created_at": utc_now(),
-                "last_job_id": last_job_id + len(stage.jobs),
+                "last_job_id": job_id,
                 "jobs": [job.to_record() for job in stage.jobs],
             }
-            if _create(self._stage_file(stage.stage_id), record):
+            # If another planner has just taken this number, the stage follows that one.
+            if _create(_numbered(self._stages, stage.stage_id), record):
                 return stage
 
     def stage(self, stage_id: int) -> Stage:
         """A stage with its jobs as they stand now."""
-        if not self._stage_file(stage_id).exists():
+        if not _numbered(self._stages, stage_id).exists():
             raise UnknownJob(f"stage {stage_id} not found")
-        return Stage(stage_id, [self._current(job) for job in self._stage_record(stage_id)["jobs"]])
+        return Stage(stage_id, [self._current(job) for job in self._planned(stage_id)["jobs"]])
 
     def job(self, job_id: int) -> Job:
         """A job as it stands now."""
-        stage_ids = range(1, self._last_stage_id() + 1)
-        index = bisect_left(stage_ids, job_id, key=lambda s: self._stage_record(s)["last_job_id"])
-        planned = self._stage_record(stage_ids[index])["jobs"] if index < len(stage_ids) else []
-        for record in planned:
-            if record["job_id"] == job_id:
-                return self._current(record)
-        raise UnknownJob(f"job {job_id} not found")
+        return self.jobs([job_id])[0]
+
+    def jobs(self, job_ids: Iterable[int]) -> list[Job]:
+        """These jobs as they stand now, in running order."""
+        stage_ids, planned = range(1, self.last_stage_id() + 1), cache(self._planned)
+        jobs = []
+        for job_id in sorted(set(job_ids)):
+            index = bisect_left(stage_ids, job_id, key=lambda each: planned(each)["last_job_id"])
+            if job_id < 1 or index == len(stage_ids):
+                raise UnknownJob(f"job {job_id} not found")
+            records = planned(stage_ids[index])["jobs"]
+            jobs.append(self._current(records[job_id - records[0]["job_id"]]))
+        return jobs
 
     def commit(self, job: Job, step: str, **details: object) -> Job:
         """Save a step of a job together with the job's new state, and return the job as saved."""
         saved = replace(job, commit_no=job.commit_no + 1)
         record = {"step": step, "committed_at": utc_now(), **details, "job": saved.to_record()}
-        if not _create(self._commits(job.job_id) / f"{saved.commit_no:09d}.json", record):
+        if not _create(_numbered(self._commits(job.job_id), saved.commit_no), record):
             raise FerryError(f"job {job.job_id} has been taken over by another worker")
         return saved
 
@@ -96,28 +104,33 @@ class Ledger:
     def is_emptied(self, job: Job) -> bool:
         return (self.path / "marks" / f"{job.load_token}.emptied").exists()
 
-    def record_repair(self, target: str, kind: str, **counts: int) -> None:
-        """Save how many rows a backfill or merge has changed."""
-        record = {"target_id": target, "kind": kind, "repaired_at": utc_now(), **counts}
-        _create(self.path / "repairs" / f"{unique_name(kind)}.json", record)
+    def record_write(self, target: str, kind: str, **counts: int) -> None:
+        """Save how many rows a write outside any stage, such as a merge, has changed."""
+        record = {"target_id": target, "kind": kind, "written_at": utc_now(), **counts}
+        _create(self.path / "writes" / f"{unique_name(kind)}.json", record)
 
     def _current(self, planned: dict) -> Job:
         folder = self._commits(planned["job_id"])
-        names = folder.names()
-        return Job.from_record(_read(folder / names[-1])["job"] if names else planned)
+        commit_no = _last_number(folder)
+        return Job.from_record(_read(_numbered(folder, commit_no))["job"] if commit_no else planned)
 
     def _commits(self, job_id: int) -> SharedPath:
         return self.path / "commits" / job_id
 
-    def _last_stage_id(self) -> int:
-        names = (self.path / "stages").names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+    def _planned(self, stage_id: int) -> dict:
+        return _read(_numbered(self._stages, stage_id))
 
-    def _stage_file(self, stage_id: int) -> SharedPath:
-        return self.path / "stages" / f"{stage_id:09d}.json"
 
-    def _stage_record(self, stage_id: int) -> dict:
-        return _read(self._stage_file(stage_id))
+def _numbered(folder: SharedPath, number: int) -> SharedPath:
+    return folder / f"{number:09d}.json"
+
+
+def _last_number(folder: SharedPath) -> int:
+    """Records are numbered from 1 without gaps, so the last is found without listing them all."""
+    beyond = 1
+    while _numbered(folder, beyond).exists():
+        beyond *= 8
+    return bisect_left(range(1, beyond), True, key=lambda no: not _numbered(folder, no).exists())
 
 
 def _create(path: SharedPath, record: object) -> bool:

@@ -8,8 +8,10 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidRule, JobsFailed
+from tableferry.history.report import stage_report
 from tableferry.loading.audit import Audit
 from tableferry.loading.copier import TableCopy
 from tableferry.loading.cursors import inherited_cursors
@@ -42,7 +44,7 @@ class Migration:
         chosen = [rule for rule in rules if not wanted or rule.target in wanted]
         self._validate(chosen)
         incremental = [rule for rule in chosen if not rule.truncate and rule.key is not None]
-        has_history = incremental and self.ledger.has_stages()
+        has_history = incremental and self.ledger.last_stage_id() > 0
         cursors = inherited_cursors(self.audit.jobs(), incremental) if has_history else {}
         return self.ledger.open_stage(chosen, cursors)
 
@@ -60,7 +62,7 @@ class Migration:
         A job that has been called before continues from its cursor and never empties its target
         again. That resumes it after a crash, retries it after a failure and catches up after growth.
         """
-        jobs = self._call([self.ledger.job(job_id) for job_id in sorted(set(job_ids))], workers=1)
+        jobs = self._call(self.ledger.jobs(job_ids), workers=1)
         if failed := [job for job in jobs if job.has_failed]:
             raise JobsFailed(failed)
         return jobs
@@ -72,9 +74,10 @@ class Migration:
             raise JobsFailed(stage.failed_jobs)
         return stage
 
-    def report(self) -> DataFrame:
-        """State, volume, speed, progress and estimated finish per stage and target."""
-        return self.audit.report()
+    def report(self, stage_id: int | None = None) -> DataFrame:
+        """State, volume, speed, progress and estimated finish per target, of one stage or all."""
+        jobs = self.audit.jobs()
+        return stage_report(jobs if stage_id is None else jobs.where(F.col("stage_id") == stage_id))
 
     def _validate(self, rules: Sequence[Rule]) -> None:
         uses = Counter(rule.target for rule in rules)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from tableferry.errors import LoadError
@@ -86,10 +87,18 @@ class Progress:
         self._jobs[shard] = replace(self[shard], open_batch=None)
 
     def fail(self, shards: Iterable[int], error: LoadError) -> None:
+        failure = {"job_state": FAILED, "error_code": error.code, "error_text": str(error)}
         for shard in sorted(set(shards).intersection(self.running_shards)):
-            job = replace(self[shard], job_state=FAILED, error_code=error.code, error_text=str(error))
-            self._save(job, "fail")
-            _log.warning("%s", job.describe())
+            self._save(replace(self[shard], **failure), "fail")
+            _log.warning("%s", self[shard].describe())
+
+    @contextmanager
+    def failing_alone(self, shard: int) -> Iterator[None]:
+        """Record an error of the block as this shard's failure, and let the others go on."""
+        try:
+            yield
+        except LoadError as error:
+            self.fail([shard], error)
 
     def complete(self) -> None:
         for shard in self.running_shards:

@@ -25,9 +25,7 @@ def backfill(migration: Migration, source: str, target: str, key: str) -> BatchL
     missing = rows_behind_cursor(rows, stored.read(), key)
     label = BatchLabel(unique_name("backfill"), 1)
     n_rows = stored.append(migration.tables.fitting(source, target).checked(missing), label)
-    migration.ledger.record_repair(
-        target, "backfill", rows_inserted=n_rows, rows_updated=0, rows_deleted=0
-    )
+    migration.ledger.record_write(target, "backfill", rows_inserted=n_rows)
     return label
 
 
@@ -46,5 +44,5 @@ def merge(migration: Migration, source: str, target: str, key: str) -> dict[str,
     )
     stored.replace(merged.where(F.col(_ACTION) != "deleted"), F.col(_ACTION))
     counts = {f"rows_{change}": observation.get[change] for change in _CHANGES}
-    migration.ledger.record_repair(target, "merge", **counts)
+    migration.ledger.record_write(target, "merge", **counts)
     return counts

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.keys import above_cursors, shard_value, up_to
 from tableferry.functions.names import columns
-from tableferry.operators.batching import Batch
 from tableferry.operators.constraints import VERDICT
-from tableferry.operators.ranges import with_shard_range_no
+from tableferry.operators.ranges import KeyRange, spanning, with_position
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.workspace import observe
@@ -34,56 +31,38 @@ class StagedBatch(NamedTuple):
     verdicts: list[str]
 
 
-def covering(batches: Sequence[Batch], selection: Selection) -> Column:
-    """A filter for the rows of these batches, which are consecutive within each shard."""
-    if selection.key is None:
-        return F.lit(True)
-    below = {batch.shard: batch.first_key - 1 for batch in reversed(batches)}
-    highest = {batch.shard: batch.last_key for batch in batches}
-    key, shards = selection.key, selection.shards
-    return above_cursors(key, shards, below) & up_to(key, shards, highest)
-
-
-def rows_of(pending: DataFrame, batches: Sequence[Batch], selection: Selection) -> DataFrame:
+def rows_of(pending: DataFrame, batches: Sequence[KeyRange], selection: Selection) -> DataFrame:
     """The rows of these batches, which are in shard and key order, with the arrival columns."""
-    rows = pending.where(covering(batches, selection)).withColumn(KEY, selection.key_value)
-    if len(batches) == 1:
-        return rows.withColumn(SLOT, F.lit(0))
-    first_slots, ends = {}, defaultdict(list)
-    for slot, batch in enumerate(batches):
-        first_slots.setdefault(batch.shard, slot)
-        ends[batch.shard].append(batch.last_key)
-    cuts = {shard: keys[:-1] for shard, keys in ends.items()}
-    placed = with_shard_range_no(rows, SLOT, KEY, selection.shards, cuts)
-    return placed.withColumn(SLOT, shard_value(KEY, selection.shards, first_slots) + F.col(SLOT))
+    rows = pending.where(spanning(batches, selection)).withColumn(KEY, selection.key_value)
+    return with_position(rows, SLOT, batches, selection)
 
 
 def stage_batches(
-    rows: DataFrame, names: Sequence[str], expected: Sequence[int], folder: SharedPath
+    rows: DataFrame, names: Sequence[str], expected: Sequence[KeyRange], folder: SharedPath
 ) -> list[StagedBatch]:
-    """Write the columns ``names`` into a folder per slot, every file in key order.
+    """Write the columns ``names`` into a folder per batch, every file in key order.
 
     Sizes and verdicts are observed during the write. If the total is not the ``expected`` one, the
     sizes are read from the footers of the files.
     """
-    n_slots = len(expected)
-    if n_slots > _FILES_PER_TASK:
+    if len(expected) > _FILES_PER_TASK:
         rows = rows.hint("rebalance", SLOT)
     verdict = VERDICT if VERDICT in rows.columns else "CAST(NULL AS string)"
     fault = f"IF({verdict} IS NULL, NULL, named_struct('slot', {SLOT}, 'verdict', {verdict}))"
     observed, observation = observe(rows, faults=F.expr(f"collect_set({fault})"))
-    ordered = observed.sortWithinPartitions(*ARRIVAL)
-    if n_slots == 1:
-        ordered.select(columns(names)).write.parquet(str(folder / f"{SLOT}=0"))
+    if expected[0].last_key is not None:
+        observed = observed.sortWithinPartitions(*ARRIVAL)
+    if len(expected) == 1:
+        observed.select(columns(names)).write.parquet(str(folder / f"{SLOT}=0"))
     else:
-        ordered.select(*columns(names), SLOT).write.partitionBy(SLOT).parquet(str(folder))
+        observed.select(*columns(names), SLOT).write.partitionBy(SLOT).parquet(str(folder))
 
     metrics = observation.get
-    sizes = [metrics["n_rows"]] if n_slots == 1 else expected
+    sizes = [metrics["n_rows"]] if len(expected) == 1 else [each.n_rows for each in expected]
     if sum(sizes) != metrics["n_rows"]:
-        written = rows.sparkSession.read.schema(f"{SLOT} bigint").parquet(str(folder))
+        written = rows.sparkSession.read.schema(f"{SLOT} int").parquet(str(folder))
         counted = dict(written.groupBy(SLOT).count().collect())
-        sizes = [counted.get(slot, 0) for slot in range(n_slots)]
+        sizes = [counted.get(slot, 0) for slot in range(len(expected))]
     staged = [StagedBatch(folder / f"{SLOT}={slot}", size, []) for slot, size in enumerate(sizes)]
     for slot, name in metrics["faults"]:
         staged[slot].verdicts.append(name)

@@ -39,10 +39,8 @@ class Tables(NamedTuple):
         parents = {parent: self.target(parent) for parent in stored.parents}
         return Fitting(stored, self.source(source).templates, parents, **settings)
 
-    def children_of(self, name: str) -> list[str]:
-        """The other targets that have a foreign key to this one."""
-        return [
-            child
-            for child, target in self.targets.items()
-            if child != name and name in target.parents
-        ]
+    def require_unreferenced(self, name: str) -> None:
+        """Refuse to empty a target that another one has a foreign key to, even an empty one."""
+        others = ((child, target) for child, target in self.targets.items() if child != name)
+        if children := [child for child, target in others if name in target.parents]:
+            raise LoadError("referenced", f"cannot empty a target that {children} refer to")

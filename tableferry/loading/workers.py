@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from tableferry.loading.job import Stage
 from tableferry.loading.migration import Migration
 
 
-@contextmanager
-def shard_workers(migration: Migration, stage: Stage, pause_s: float = 60) -> Iterator[None]:
-    """Call each job again and again, ``pause_s`` apart, for as long as the block lasts.
+def watch_load(
+    migration: Migration, stage: Stage, arrivals: Iterable[object]
+) -> Iterator[DataFrame]:
+    """Yield the live report while independent workers copy what ``arrivals`` announces.
 
-    The workers share nothing but the ledger, so ``migration.report()`` shows their progress live.
-    When the block ends each makes one last call, and any failure among them is raised.
+    Each item of ``arrivals`` means that the source may have grown. Every idle worker then calls its
+    job again, and the report is taken as soon as one call has ended, with the others under way. The
+    first report is from before any call, and the last from after a final call of every job. The
+    workers share nothing but the ledger. A failure among them ends the watch with ``JobsFailed``.
     """
-    closing = threading.Event()
+    in_session = inheritable_thread_target(migration.ledger.spark)
+    calls: dict[int, Future] = {}
 
-    def work(job_id: int) -> None:
-        while not closing.is_set():
-            migration.copy(job_id)
-            closing.wait(pause_s)
-        migration.copy(job_id)
+    def call_again(job_id: int) -> None:
+        if job_id in calls:
+            calls[job_id].result()
+        calls[job_id] = pool.submit(in_session(migration.copy), job_id)
 
-    in_session = inheritable_thread_target(migration.ledger.spark)
+    yield migration.report(stage.stage_id)
     with ThreadPoolExecutor(max(1, len(stage.jobs))) as pool:
-        workers = [pool.submit(in_session(work), job_id) for job_id in stage.job_ids]
-        try:
-            yield
-        finally:
-            closing.set()
-    for worker in workers:
-        worker.result()
+        for _ in arrivals:
+            for job_id in stage.job_ids:
+                if job_id not in calls or calls[job_id].done():
+                    call_again(job_id)
+            wait(calls.values(), return_when=FIRST_COMPLETED)
+            yield migration.report(stage.stage_id)
+        for job_id in stage.job_ids:
+            call_again(job_id)
+        for call in calls.values():
+            call.result()
+    yield migration.report(stage.stage_id)

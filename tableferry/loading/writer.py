@@ -15,9 +15,9 @@ from tableferry.loading.committer import Committer
 from tableferry.loading.fitting import Fitted, Fitting
 from tableferry.loading.job import PreparedBatch
 from tableferry.loading.progress import Progress
-from tableferry.loading.staging import ARRIVAL, StagedBatch, covering, rows_of, stage_batches
-from tableferry.operators.batching import Batch
+from tableferry.loading.staging import ARRIVAL, StagedBatch, rows_of, stage_batches
 from tableferry.operators.constraints import RowConstraint
+from tableferry.operators.ranges import KeyRange, spanning
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.folder import FolderTarget
@@ -38,7 +38,7 @@ class BatchWriter:
         self._in_target = selection if fitting.keeps(selection.key) else Selection()
         self.committer = Committer(progress, self._target, quarantine, self._in_target)
 
-    def write(self, pending: DataFrame, batches: Sequence[Batch]) -> None:
+    def write(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
         """Commit these batches. A batch that cannot be written fails its shard from there on.
 
         If a row makes the write itself raise, as a template may, the batches are halved until that
@@ -57,9 +57,9 @@ class BatchWriter:
             else:
                 self._progress.fail((batch.shard for batch in batches), error)
 
-    def _write_together(self, pending: DataFrame, batches: Sequence[Batch]) -> None:
+    def _write_together(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
         began, key = time.monotonic(), self._in_target.key
-        key_scope = None if key is None else (key, covering(batches, self._in_target))
+        key_scope = None if key is None else (key, spanning(batches, self._in_target))
         fitted = self._fitting.apply(rows_of(pending, batches, self._selection), ARRIVAL, key_scope)
         if len(batches) == 1 and not self._target.takes_over_files and self._quarantine is None:
             self._write_directly(fitted, batches[0], time.monotonic() - began)
@@ -72,11 +72,13 @@ class BatchWriter:
             if all(isinstance(each, RowConstraint) for each in fitted.constraints):
                 self.committer.save_queues(queues, draft)
             for shard, queue in queues.items():
-                self.committer.commit_staged(shard, queue)
+                with self._progress.failing_alone(shard):
+                    for batch in queue:
+                        self.committer.commit(shard, batch)
             for shard, fault in faults.items():
                 self._progress.fail([shard], fault)
 
-    def _write_directly(self, fitted: Fitted, batch: Batch, seconds: float) -> None:
+    def _write_directly(self, fitted: Fitted, batch: KeyRange, seconds: float) -> None:
         batch_no = self._progress[batch.shard].batch_no + 1
         prepared = PreparedBatch(batch_no, batch.n_rows, batch.first_key, batch.last_key, seconds)
         rows = fitted.guarded().select(columns(self._target.schema.names))
@@ -86,24 +88,27 @@ class BatchWriter:
             self._progress.fail([batch.shard], fitted.explain(error))
 
     def _stage(
-        self, fitted: Fitted, batches: Sequence[Batch], draft: SharedPath, drafts: ExitStack
+        self, fitted: Fitted, batches: Sequence[KeyRange], draft: SharedPath, drafts: ExitStack
     ) -> list[tuple[StagedBatch, StagedBatch | None]]:
         """Per batch, the staged rows for the target and those for the quarantine."""
-        rows, sizes = fitted.rows, [batch.n_rows for batch in batches]
-        set_aside = [None] * len(batches)
+        rows, set_aside = fitted.rows, [None] * len(batches)
         if (quarantine := self._quarantine) is not None:
             offending = fitted.set_aside(quarantine.schema, ARRIVAL)
             folder = drafts.enter_context(quarantine.staging_area().draft_folder()) / "batches"
-            set_aside = stage_batches(offending, quarantine.schema.names, [0] * len(sizes), folder)
+            none_expected = [batch._replace(n_rows=0) for batch in batches]
+            set_aside = stage_batches(offending, quarantine.schema.names, none_expected, folder)
             rows = fitted.accepted()
-            sizes = [size - aside.n_rows for size, aside in zip(sizes, set_aside)]
-        kept = stage_batches(rows, self._target.schema.names, sizes, draft / "batches")
+            batches = [
+                batch._replace(n_rows=batch.n_rows - aside.n_rows)
+                for batch, aside in zip(batches, set_aside)
+            ]
+        kept = stage_batches(rows, self._target.schema.names, batches, draft / "batches")
         return list(zip(kept, set_aside))
 
     def _queue_up(
         self,
         fitted: Fitted,
-        batches: Sequence[Batch],
+        batches: Sequence[KeyRange],
         staged: list[tuple[StagedBatch, StagedBatch | None]],
         seconds: float,
     ) -> tuple[dict[int, list[PreparedBatch]], dict[int, LoadError]]:

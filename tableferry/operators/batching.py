@@ -1,46 +1,26 @@
-"""Cut shards into key ranges of one batch each. Rows with equal keys always stay together."""
+"""Page through shards in key order. Rows with equal keys always stay together."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Collection, Mapping
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.errors import LoadError
 from tableferry.functions.keys import shard_value, up_to
-from tableferry.operators.running import before, with_running
+from tableferry.operators.running import before, running_totals
 from tableferry.operators.slicing import Selection, pending_rows
 from tableferry.settings import WINDOW_LIMIT_ROWS
 
-# How far, in rows, ties may push a batch's end before the positions must be looked up again.
-_DRIFT_ROWS = 256
-
-
-class Batch(NamedTuple):
-    """The ``n_rows`` rows of a shard from ``first_key`` to ``last_key``; no keys if keyless."""
-
-    shard: int
-    n_rows: int
-    first_key: int | None
-    last_key: int | None
-
 
 def key_positions(pending: DataFrame, selection: Selection) -> DataFrame:
     """Per ``shard`` and ``key``: its ``n_rows``, and ``rows_before`` it in the shard's key order.
 
-    Only keys are shuffled, each once however often it repeats, and no shard is sorted by one task.
+    Only keys are shuffled, and no shard is sorted by one task.
     """
-    keys = pending.select(selection.shard, selection.key_value.alias("key"), F.expr("1L AS n_rows"))
-    return with_running(
-        keys.groupBy("shard", "key").agg(F.count("*").alias("n_rows")),
-        ["shard"],
-        "key",
-        spread_like=keys,
-        totals_like=keys,
+    return running_totals(
+        pending.select(selection.shard, selection.key_value.alias("key")),
+        by=["shard"],
+        order="key",
+        measures=[F.count("*").alias("n_rows")],
         rows_before=before("sum", "n_rows"),
     )
 
@@ -79,95 +59,3 @@ def keyset_page(source: DataFrame, selection: Selection, size: int) -> DataFrame
     next_cursor = shard_value(selection.key, selection.shards, ends)
     page = pending.where(up_to(selection.key, selection.shards, ends))
     return page.select(selection.shard, "*", next_cursor.alias("next_cursor"))
-
-
-class BatchCutter:
-    """Hands out the batches of a load: the next ``size`` rows, and all rows tied with the last.
-
-    Each batch starts where ties made the previous one end, so the cuts cannot be computed
-    independently. They stay near the multiples of ``size``, though. One lookup fetches the keys
-    around those positions and usually settles every batch that was asked for; after a long run of
-    ties the next lookup starts from the last certain cut.
-    """
-
-    def __init__(
-        self,
-        pending: DataFrame,
-        selection: Selection,
-        backlog: Mapping[int, Batch],
-        size: int | None,
-    ):
-        self._selection, self._backlog, self._size = selection, backlog, size
-        self._rows_cut = dict.fromkeys(backlog, 0)
-        self._positions = None
-        if size is not None and any(whole.n_rows > size for whole in backlog.values()):
-            self._positions = key_positions(pending, selection).persist()
-
-    def __enter__(self) -> BatchCutter:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        if self._positions is not None:
-            self._positions.unpersist()
-
-    def take(self, shards: Collection[int], limit: int) -> list[Batch]:
-        """The next batches of these shards in shard and key order, about ``limit`` at most."""
-        unfinished = [shard for shard in self._backlog if shard in shards and self._rows_left(shard)]
-        if self._positions is None:
-            self._rows_cut.update({shard: self._backlog[shard].n_rows for shard in unfinished})
-            return sorted(self._backlog[shard] for shard in unfinished)
-
-        each = max(1, limit // max(1, len(unfinished)))
-        taken: dict[int, list[Batch]] = {shard: [] for shard in sorted(unfinished)}
-        while short := [s for s in taken if len(taken[s]) < each and self._rows_left(s)]:
-            nearby = self._keys_near_cuts(short, each)
-            for shard in short:
-                if (batch := self._cut(shard, nearby[shard])) is None:
-                    raise LoadError("source_changed", "rows were removed after they were counted")
-                taken[shard].append(batch)
-                while len(taken[shard]) < each and (batch := self._cut(shard, nearby[shard])):
-                    taken[shard].append(batch)
-        return [batch for batches in taken.values() for batch in batches]
-
-    def _rows_left(self, shard: int) -> int:
-        return self._backlog[shard].n_rows - self._rows_cut[shard]
-
-    def _keys_near_cuts(self, shards: list[int], n_batches: int) -> dict[int, list[Row]]:
-        """At most ``_DRIFT_ROWS + 1`` keys at each of the next multiples of the batch size."""
-        offsets = {shard: self._rows_cut[shard] for shard in shards}
-        reach = n_batches * self._size + _DRIFT_ROWS
-        near = (
-            self._positions.where(f"rows_before < {max(offsets.values()) + reach}")
-            .withColumn("offset", shard_value("key", self._selection.shards, offsets))
-            .selectExpr("*", "rows_before - offset AS passed")
-            .where(f"passed >= 0 AND passed < {reach}")
-            .where(f"passed < (passed + n_rows) div {self._size} * {self._size} + {_DRIFT_ROWS}")
-            .select("shard", "rows_before", "n_rows", "key")
-        )
-        nearby = defaultdict(list)
-        for row in sorted(near.collect()):
-            nearby[row.shard].append(row)
-        return nearby
-
-    def _cut(self, shard: int, nearby: list[Row]) -> Batch | None:
-        """Cut the shard's next batch, unless it is finished or the keys at hand fall short."""
-        whole, start = self._backlog[shard], self._rows_cut[shard]
-        first = _key_at(nearby, start)
-        if first is None or start >= whole.n_rows:
-            return None
-        if start + self._size >= whole.n_rows:
-            end, last_key = whole.n_rows, whole.last_key
-        elif last := _key_at(nearby, start + self._size - 1):
-            end, last_key = min(last.rows_before + last.n_rows, whole.n_rows), last.key
-        else:
-            return None
-        self._rows_cut[shard] = end
-        return Batch(shard, end - start, first.key, last_key)
-
-
-def _key_at(nearby: list[Row], position: int) -> Row | None:
-    """The key of the row at this position, counted from 0, if it is among those fetched."""
-    index = bisect_right(nearby, position, key=lambda row: row.rows_before) - 1
-    if index >= 0 and position < nearby[index].rows_before + nearby[index].n_rows:
-        return nearby[index]
-    return None

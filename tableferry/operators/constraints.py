@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns, quote
 from tableferry.operators.columns import misfit_flags
 from tableferry.operators.skew import lookup
+from tableferry.workspace import save
 
 # The name of the first constraint that a row breaks; null if it breaks none.
 VERDICT = "_ferry_verdict"
 
-_FOUND = "_ferry_found"
+_FOUND, _ROW_ID = "_ferry_found", "_ferry_row_id"
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,14 @@ class Surroundings:
     """What incoming rows are checked against.
 
     ``stored`` is the target's present content and ``parents`` holds the tables that foreign keys
-    name. Of incoming rows that share a unique value, the one with the lowest ``arrival`` passes;
-    if several are lowest, none does.
+    name. Of incoming rows that share a unique value, the one with the lowest ``arrival`` passes. If
+    several are lowest none does, or with ``breaks_ties`` exactly one.
     """
 
     stored: DataFrame | None = None
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
     arrival: Sequence[str] = ()
+    breaks_ties: bool = False
 
 
 class Constraint(ABC):
@@ -109,24 +111,36 @@ class Unique(Constraint):
     code: ClassVar[str] = "duplicate_key"
 
     def mark(self, rows: DataFrame, around: Surroundings) -> DataFrame:
-        on = key_names(self.columns)
+        """Whole rows are never shuffled, and only those with a contested value are ranked."""
+        unjudged = rows.where(F.col(VERDICT).isNull())
+        clashes = save(clashing_keys(unjudged, self.columns, around.stored))
+        if clashes.n_rows == 0:
+            return rows
+
+        on, best = key_names(self.columns), F.col(_FOUND)
         rank = F.struct(*columns([*self.keep_lowest, *around.arrival]) or [F.lit(0)])
-        keyed = with_key(rows, self.columns)
-        claims = (
-            complete_keys(keyed.where(F.col(VERDICT).isNull()), on)
-            .groupBy(*on, rank.alias("rank"))
-            .agg(F.count("*").alias("n_rows"))
+        claims = with_key(unjudged, self.columns).select(*on, rank.alias("rank"))
+        best_claims = save(
+            lookup(claims, clashes, on, "inner")
+            .groupBy(*on, "in_target", "rank")
+            .agg(F.expr("count(*) > 1 AND NOT in_target AS is_tied"))
             .groupBy(*on)
-            .agg(F.min(F.struct("rank", "n_rows")).alias("best"), F.sum("n_rows").alias("n_rows"))
+            .agg(F.min(F.struct("in_target", "rank", "is_tied")).alias(_FOUND)),
+            n_tied=F.count_if(best["is_tied"]),
         )
-        clashes = (
-            with_presence(claims, around.stored, self.columns, "is_taken")
-            .where("is_taken OR n_rows > 1")
-            .select(*on, F.struct("is_taken", "best.*").alias(_FOUND))
-        )
-        found = F.col(_FOUND)
-        is_broken = found["is_taken"] | (found["n_rows"] > 1) | (rank != found["rank"])
-        return self._judge(lookup(keyed, clashes, on), is_broken).drop(*on, _FOUND)
+        compared = lookup(with_key(rows, self.columns), best_claims, on)
+        judged = self._judge(compared, best["in_target"] | (rank != best["rank"]))
+        if not (around.breaks_ties and best_claims.metrics["n_tied"]):
+            return self._judge(judged, best["is_tied"]).drop(*on, _FOUND)
+
+        is_tied = F.col(VERDICT).isNull() & best["is_tied"].eqNullSafe(True)
+        others, tied = (judged.where(test).drop(*on, _FOUND) for test in (~is_tied, is_tied))
+        return others.unionByName(self._pass_one_each(tied))
+
+    def _pass_one_each(self, tied: DataFrame) -> DataFrame:
+        """Even identical rows need telling apart, by an id that is saved so that it never varies."""
+        numbered = save(tied.withColumn(_ROW_ID, F.monotonically_increasing_id())).rows
+        return self.mark(numbered, Surroundings(arrival=[_ROW_ID])).drop(_ROW_ID)
 
 
 @dataclass(frozen=True)
@@ -140,8 +154,11 @@ class ForeignKey(Constraint):
     code: ClassVar[str] = "orphan"
 
     def mark(self, rows: DataFrame, around: Surroundings) -> DataFrame:
+        absent = orphan_keys(rows, self, around.parents[self.parent])
+        orphans = save(absent.withColumn(_FOUND, F.lit(True)))
+        if orphans.n_rows == 0:
+            return rows
         on = key_names(self.columns)
-        orphans = orphan_keys(rows, self, around.parents[self.parent]).withColumn(_FOUND, F.lit(True))
         found = lookup(with_key(rows, self.columns), orphans, on)
         return self._judge(found, F.col(_FOUND)).drop(*on, _FOUND)
 
@@ -156,6 +173,16 @@ def screen(
     return screened
 
 
+def clashing_keys(
+    incoming: DataFrame, key_columns: Sequence[str], stored: DataFrame | None
+) -> DataFrame:
+    """The keys that repeat in ``incoming`` or are in ``stored``: ``n_incoming``, ``in_target``."""
+    keyed = with_key(complete_keys(incoming, key_columns), key_columns)
+    counts = keyed.groupBy(key_names(key_columns)).agg(F.count("*").alias("n_incoming"))
+    compared = with_presence(counts, stored, key_columns, "in_target")
+    return compared.where("n_incoming > 1 OR in_target")
+
+
 def orphan_keys(child: DataFrame, foreign_key: ForeignKey, parent: DataFrame) -> DataFrame:
     """The distinct keys that the parent lacks. A heavily used key meets the parent only once."""
     wanted = distinct_keys(child, foreign_key.columns)

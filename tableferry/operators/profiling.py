@@ -170,10 +170,12 @@ def key_ranges(rows: DataFrame, key: str, n_ranges: int) -> DataFrame:
         .groupBy(F.expr("cuts_below + 1 AS range_no"))
         .agg(F.count("*").alias("n_rows"), F.max("key").alias("highest"))
     )
+    # The last range is empty if the last cut is the highest key already.
+    upper_key = F.coalesce("cut", "highest", F.lit(max(cuts, default=None)))
     return (
         literal_frame(rows.sparkSession, bounds, "range_no int, cut bigint")
         .join(sizes, "range_no", "left")
-        .selectExpr("range_no", "coalesce(cut, highest) AS upper_key", "nvl(n_rows, 0) AS n_rows")
+        .select("range_no", upper_key.alias("upper_key"), F.expr("nvl(n_rows, 0) AS n_rows"))
     )
 
 

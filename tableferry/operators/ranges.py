@@ -1,37 +1,81 @@
-"""Place each row in one of many key ranges, without a range join."""
+"""Key ranges of shards, and placing each row in one of many without a range join."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.keys import array_sql, shard_sql
+from tableferry.functions.keys import above_cursors, array_sql, shard_sql, shard_value_sql, up_to
 from tableferry.functions.names import quote
+from tableferry.operators.slicing import Selection
 
+_CUTS = "_ferry_cuts"
 
-def with_range_no(rows: DataFrame, name: str, key: str, cuts: Sequence[int]) -> DataFrame:
-    """Add the column ``name``: how many of the ascending ``cuts`` lie below the key."""
-    return _search(rows, name, key, array_sql(cuts), len(cuts))
+
+class KeyRange(NamedTuple):
+    """The ``n_rows`` rows of a shard from ``first_key`` to ``last_key``; no keys if keyless."""
+
+    shard: int
+    n_rows: int
+    first_key: int | None
+    last_key: int | None
+
+    @property
+    def is_one_key(self) -> bool:
+        return self.first_key == self.last_key
+
+
+def spanning(ranges: Sequence[KeyRange], selection: Selection) -> Column:
+    """A filter for each shard's keys from the first of its ascending ``ranges`` to the last."""
+    if selection.key is None:
+        return F.lit(True)
+    below = {each.shard: each.first_key - 1 for each in reversed(ranges)}
+    highest = {each.shard: each.last_key for each in ranges}
+    key, shards = selection.key, selection.shards
+    return above_cursors(key, shards, below) & up_to(key, shards, highest)
 
 
-def with_shard_range_no(
-    rows: DataFrame, name: str, key: str, shards: int, cuts: Mapping[int, Sequence[int]]
+def with_position(
+    rows: DataFrame, name: str, ranges: Sequence[KeyRange], selection: Selection
 ) -> DataFrame:
-    """Like :func:`with_range_no`, with separate cuts for each shard."""
-    arrays = ", ".join(array_sql(cuts.get(shard, ())) for shard in range(shards))
+    """Add the column ``name``: the position of the row's range among ``ranges``.
+
+    These must be in shard and key order. A key between two ranges is placed in the higher one.
+    """
+    if len(ranges) == 1:
+        return rows.withColumn(name, F.lit(0))
+    firsts, ends = {}, defaultdict(list)
+    for position, each in enumerate(ranges):
+        firsts.setdefault(each.shard, position)
+        ends[each.shard].append(each.last_key)
+    key, shards = selection.key, selection.shards
+    arrays = ", ".join(array_sql(ends[shard][:-1]) for shard in range(shards))
     own_cuts = f"get(array({arrays}), {shard_sql(key, shards)})"
-    return _search(rows, name, key, own_cuts, max(map(len, cuts.values()), default=0))
+    longest = max(map(len, ends.values())) - 1
+    return _search(rows, name, key, own_cuts, longest, shard_value_sql(key, shards, firsts))
+
+
+def with_range_no(rows: DataFrame, name: str, key: str, cuts: Sequence[int]) -> DataFrame:
+    """Add the column ``name``: how many of the ascending ``cuts`` lie below the key."""
+    return _search(rows, name, key, array_sql(cuts), len(cuts))
 
 
-def _search(rows: DataFrame, name: str, key: str, cuts_sql: str, length: int) -> DataFrame:
+def _search(
+    rows: DataFrame, name: str, key: str, cuts_sql: str, n_cuts: int, offset_sql: str = "0"
+) -> DataFrame:
     """A binary search in steps of falling powers of two, each taken if it stays below the key.
 
-    Every step is a projection of its own, so the search is compiled and stays small.
+    Every step is a column of its own, so the search is compiled and stays small.
     """
-    found = rows.withColumn(name, F.lit(0))
-    for step in (2**bit for bit in reversed(range(length.bit_length()))):
-        is_below = f"get({cuts_sql}, {name} + {step - 1}) < {quote(key)}"
-        found = found.withColumn(name, F.expr(f"{name} + IF({is_below}, {step}, 0)"))
-    return found
+    steps, passed = {_CUTS: cuts_sql}, "0"
+    for bit in reversed(range(n_cuts.bit_length())):
+        is_below = f"get({_CUTS}, {passed} + {2**bit - 1}) < {quote(key)}"
+        steps[f"{_CUTS}_{bit}"] = f"{passed} + IF({is_below}, {2**bit}, 0)"
+        passed = f"{_CUTS}_{bit}"
+    helpers = (f"{sql} AS {helper}" for helper, sql in steps.items())
+    found = f"CAST({offset_sql} + {passed} AS int) AS {quote(name)}"
+    return rows.selectExpr("*", *helpers, found).drop(*steps)

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
-from tableferry.functions.names import column, columns, names_where
+from tableferry.functions.keys import LOWEST_KEY
+from tableferry.functions.names import column, columns, names_where, quote
 from tableferry.operators.skew import lookup
 
 _SOURCE, _TARGET = "_ferry_source", "_ferry_target"
+_EXACT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "y-M-d H:m:s.SSSSSS")
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -44,6 +47,33 @@ def diff(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     )
 
 
+def range_checksums(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
+    """Compare two tables in ranges of ``width`` keys, by row counts and sums of row hashes.
+
+    Returns ``range_start``, ``n_source``, ``n_target`` and ``is_equal``. No row is shuffled, so this
+    is the cheap way to verify a large load, and to find the few ranges worth a :func:`diff`. Keys
+    may repeat. The source must have the target's columns with the same types.
+    """
+    row_hash = F.xxhash64(*(part for field in target.schema for part in _hashed_parts(field)))
+    start = F.expr(f"try_subtract(bigint({quote(key)}), pmod(bigint({quote(key)}), {width}L))")
+    # The range around the lowest bigint would start below it.
+    start = F.when(column(key).isNotNull(), F.coalesce(start, F.lit(LOWEST_KEY)))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(start, F.lit(sign), row_hash).toDF("range_start", "sign", "hash")
+
+    return (
+        signed(source, 1)
+        .unionByName(signed(target, -1))
+        .groupBy("range_start")
+        .agg(
+            F.expr("count_if(sign > 0) AS n_source"),
+            F.expr("count_if(sign < 0) AS n_target"),
+            F.expr("sum(sign) = 0 AND sum(sign * CAST(hash AS decimal(19,0))) = 0 AS is_equal"),
+        )
+    )
+
+
 def merge_actions(source: DataFrame, target: DataFrame, key: str, name: str) -> DataFrame:
     """Every key of either side with the source's values, and in the column ``name`` its fate.
 
@@ -94,6 +124,14 @@ def missed_by_nightly_load(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _hashed_parts(field: StructField) -> list[Column]:
+    """Spark's hash passes over nulls, so their places are spelled out, also within nested values."""
+    value = column(field.name)
+    if isinstance(field.dataType, AtomicType):
+        return [value, value.isNull()]
+    return [F.to_json(value, _EXACT_TIMES), value.isNull()]
+
+
 def _paired(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(column(key), F.struct(*columns(target.columns)).alias(side))

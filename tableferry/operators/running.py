@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,60 +53,62 @@ def after(kind: str, value: str) -> Running:
     return Running(kind, F.expr(value), looks_back=False)
 
 
-def with_running(
+def running_totals(
     rows: DataFrame,
+    *,
     by: Sequence[str],
     order: str,
-    *,
+    measures: Sequence[Column] = (),
     spread_like: DataFrame | None = None,
-    totals_like: DataFrame | None = None,
     **aggregates: Running,
 ) -> DataFrame:
-    """Add running aggregates. An empty sum is 0; an empty minimum or maximum is null.
+    """One row per group and value of the integer column ``order``, with running aggregates.
 
-    ``order`` is an integer column that is unique within a group. Heavy groups, or all rows if
-    there is no grouping, are cut into blocks by ranges of it. Each block has a window of its own,
-    and a small table carries the totals of the other blocks in.
+    Rows that share both are summed up by ``measures``; without any they must be copies, and count
+    once. An empty running sum is 0, and an empty minimum or maximum is null.
 
-    Two cheaper frames may stand in for ``rows``. ``spread_like`` is searched for heavy groups, which
-    affects only the balance of the work. ``totals_like`` must give the same totals over every range
-    of a group, as the rows do from which ``rows`` was summed up.
+    Heavy groups, or all rows if there is no grouping, are cut into blocks by ranges of ``order``.
+    Each block has a window of its own, and a small table carries in the totals of the others.
+    ``spread_like`` is a cheaper frame to search for heavy groups, which affects only the balance.
     """
     spread = measure_spread(rows if spread_like is None else spread_like, by, order)
     is_split = spread.is_heavy if by else F.lit(True)
-    if is_split is None:
-        return rows.withColumns(
-            {name: running.over(running.value, by, order) for name, running in aggregates.items()}
-        )
-
-    blocks = with_range_no(rows, _BLOCK, order, spread.cuts)
-    blocks = blocks.withColumn(_BLOCK, F.when(is_split, F.col(_BLOCK)))
-    block_key = [*by, _BLOCK]
-    within = blocks.withColumns(
-        {name: running.over(running.value, block_key, order) for name, running in aggregates.items()}
+    window_key = list(by)
+    if is_split is not None:
+        rows = with_range_no(rows, _BLOCK, order, spread.cuts)
+        rows = rows.withColumn(_BLOCK, F.when(is_split, F.col(_BLOCK)))
+        window_key.append(_BLOCK)
+    if not spread.has_heavy_ties:
+        # Nothing needs summing up ahead of the shuffle, so one shuffle serves the window as well.
+        rows = rows.repartition(*window_key)
+    steps = rows.groupBy(*window_key, order).agg(*measures) if measures else rows.distinct()
+    within = steps.withColumns(
+        {name: each.over(each.value, window_key, order) for name, each in aggregates.items()}
     )
-    heavy = (rows if totals_like is None else totals_like).where(is_split)
-    # One row per heavy group and block; both numbers are capped whatever the size of the data.
-    carried = _carried_totals(with_range_no(heavy, _BLOCK, order, spread.cuts), by, aggregates)
+    if is_split is None:
+        return within
+
     combined = {
-        name: running.combine(F.col(name), F.col(_CARRIED)[name])
-        for name, running in aggregates.items()
+        name: each.combine(F.col(name), F.col(_CARRIED)[name]) for name, each in aggregates.items()
     }
     return (
-        within.withColumn(_PLACE, F.struct(*block_key))
-        .join(F.broadcast(carried), _PLACE, "left")
+        within.withColumn(_PLACE, F.struct(*window_key))
+        .join(F.broadcast(_totals_of_other_blocks(steps, by, aggregates)), _PLACE, "left")
         .withColumns(combined)
         .drop(_BLOCK, _PLACE, _CARRIED)
     )
 
 
-def _carried_totals(
-    blocks: DataFrame, by: Sequence[str], aggregates: dict[str, Running]
+def _totals_of_other_blocks(
+    steps: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    totals = blocks.groupBy(*by, _BLOCK).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
-    )
-    carried = (
-        running.over(F.col(name), by, _BLOCK).alias(name) for name, running in aggregates.items()
+    """One row per heavy group and block. Both numbers are capped, whatever the size of the data."""
+    totals = (each.aggregate(each.value).alias(name) for name, each in aggregates.items())
+    carried = (each.over(F.col(name), by, _BLOCK).alias(name) for name, each in aggregates.items())
+    return (
+        steps.groupBy(*by, _BLOCK)
+        .agg(F.count(_BLOCK).alias("n_in_block"), *totals)
+        # Leaving the light groups out only now lets this branch read the window's own shuffle.
+        .where("n_in_block > 0")
+        .select(F.struct(*by, _BLOCK).alias(_PLACE), F.struct(*carried).alias(_CARRIED))
     )
-    return totals.select(F.struct(*by, _BLOCK).alias(_PLACE), F.struct(*carried).alias(_CARRIED))

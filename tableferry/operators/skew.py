@@ -22,11 +22,13 @@ class Spread(NamedTuple):
     """How rows are spread over groups and over an integer column.
 
     ``is_heavy`` is true for the rows of groups that would overload a task, and None if there is no
-    such group. ``cuts`` split the integer column into ranges of about equal size.
+    such group. ``cuts`` split the integer column into ranges of about equal size, as far as it can
+    be split: ``has_heavy_ties`` tells if one of its values fills a whole range.
     """
 
     is_heavy: Column | None
     cuts: list[int]
+    has_heavy_ties: bool
 
 
 def quantiles(rows: DataFrame, values: Sequence[str], parts: int) -> tuple[int, list[list[int]]]:
@@ -56,7 +58,8 @@ def measure_spread(rows: DataFrame, by: Sequence[str], order: str | None = None)
     parts = min(max(2 * SHUFFLE_PARTITIONS.of(spark), _FEWEST_PARTS), _MOST_PARTS)
     group_hash = f"xxhash64({', '.join(map(quote, by)) or 0})"
     values = [group_hash] if order is None else [group_hash, f"CAST({quote(order)} AS bigint)"]
-    n_rows, (hashes, *cuts) = quantiles(rows, values, parts)
+    n_rows, (hashes, *by_order) = quantiles(rows, values, parts)
+    cuts = by_order[0] if by_order else []
     limit = GROUP_ROWS.of(spark)
     heavy = ", ".join(
         f"{value}L"
@@ -64,7 +67,7 @@ def measure_spread(rows: DataFrame, by: Sequence[str], order: str | None = None)
         if times > 1 and n_rows * times / parts > limit
     )
     is_heavy = F.expr(f"{group_hash} IN ({heavy})") if heavy else None
-    return Spread(is_heavy, sorted(set(*cuts)))
+    return Spread(is_heavy, sorted(set(cuts)), has_heavy_ties=len(set(cuts)) < len(cuts))
 
 
 def lookup(

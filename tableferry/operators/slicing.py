@@ -51,7 +51,7 @@ def pending_rows(source: DataFrame, selection: Selection) -> DataFrame:
     """The selected rows. It is one filter, with no join, and the lowest cursor reaches the scan."""
     rows = source
     if selection.key is not None:
-        _require_integer_key(source, selection.key)
+        require_integer_key(source, selection.key)
         keyed = above_cursors(selection.key, selection.shards, selection.cursors)
         if selection.with_null_keys:
             keyed = keyed | column(selection.key).isNull()
@@ -96,7 +96,8 @@ def estimate_pending(
     )
 
 
-def _require_integer_key(source: DataFrame, key: str) -> None:
+def require_integer_key(source: DataFrame, key: str) -> None:
+    """Refuse a key that the source lacks, or that cannot serve as a cursor."""
     if key not in source.columns:
         raise LoadError("bad_key", f"the source has no column {key!r}")
     kind = source.schema[key].dataType

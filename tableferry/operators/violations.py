@@ -14,7 +14,7 @@ from tableferry.operators.constraints import (
     RowConstraint,
     Surroundings,
     Unique,
-    complete_keys,
+    clashing_keys,
     key_names,
     orphan_keys,
     with_key,
@@ -34,14 +34,8 @@ def unique_violations(
     incoming: DataFrame, unique: Unique, stored: DataFrame | None = None
 ) -> DataFrame:
     """The keys that repeat in ``incoming`` or are in ``stored``: ``n_incoming``, ``in_target``."""
-    on = key_names(unique.columns)
-    keyed = with_key(complete_keys(incoming, unique.columns), unique.columns)
-    counts = keyed.groupBy(*on).agg(F.count("*").alias("n_incoming"))
-    return (
-        with_presence(counts, stored, unique.columns, "in_target")
-        .where("n_incoming > 1 OR in_target")
-        .withColumnsRenamed(dict(zip(on, unique.columns)))
-    )
+    own_names = dict(zip(key_names(unique.columns), unique.columns))
+    return clashing_keys(incoming, unique.columns, stored).withColumnsRenamed(own_names)
 
 
 def foreign_key_violations(

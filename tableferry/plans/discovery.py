@@ -105,12 +105,39 @@ def boolean_templates(tables: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def attach_templates(columns: DataFrame, templates: DataFrame) -> DataFrame:
-    """The column catalog with these templates in place of their columns' comments."""
-    comments = templates.selectExpr("source_id AS rel_id", "column_name", "new_comment")
+def key_options(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> DataFrame:
+    """The source columns that feed a primary key, with ``wrapper_options`` that mark them as key.
+
+    The mark lets a connector fetch a batch through the remote index. It replaces any other value of
+    that option, and ``is_new`` tells whether the column lacked it.
+    """
+    parts = primary_key_columns(columns, keys).selectExpr("rel_id AS target_id", "column_name")
+    others = "filter(nvl(wrapper_options, array()), option -> NOT startswith(option, 'key='))"
+    return (
+        live_columns(columns)
+        .withColumnRenamed("rel_id", "source_id")
+        .join(table_pairs(tables), "source_id")
+        .join(parts, ["target_id", "column_name"], "left_semi")
+        .selectExpr(
+            "source_id",
+            "column_name",
+            "target_id",
+            f"array_contains(wrapper_options, '{_KEY_OPTION}') IS NOT TRUE AS is_new",
+            f"array_append({others}, '{_KEY_OPTION}') AS wrapper_options",
+        )
+    )
+
+
+def update_columns(columns: DataFrame, changes: DataFrame, **new_values: str) -> DataFrame:
+    """The column catalog with ``changes`` made to source columns.
+
+    ``new_values`` names, for each attribute to set, the column of ``changes`` that holds its value.
+    """
+    new = F.struct(*(F.col(value).alias(name) for name, value in new_values.items())).alias("new")
+    keyed = changes.select(F.col("source_id").alias("rel_id"), "column_name", new)
     return (
-        columns.join(comments, ["rel_id", "column_name"], "left")
-        .withColumn("column_comment", F.coalesce("new_comment", "column_comment"))
+        columns.join(keyed, ["rel_id", "column_name"], "left")
+        .withColumns({name: F.coalesce(f"new.{name}", name) for name in new_values})
         .select(columns.columns)
     )
 

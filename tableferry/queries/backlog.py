@@ -9,7 +9,7 @@ from tableferry.history.cursors import shard_cursors
 from tableferry.operators import batching, ordering, slicing
 from tableferry.operators.slicing import Selection
 from tableferry.queries.data import read_table, read_tables
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 _TARGET_NAME, _KEY, _SHARDS = "ledger_postings", "posting_id", 4
 _PAGE_ROWS = 200
@@ -91,7 +91,7 @@ GROUP BY ALL
 def key_ordered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the postings as files in key order, and read them back with their stored positions."""
     postings = read_table(spark, data_dir, "src_postings").select(_KEY, "account_id", "amount")
-    folder = working_folder(spark, "ordered_postings")
+    folder = output_folder(spark, "ordered_postings")
     ordering.write_key_ordered(postings, _KEY, folder)
     return ordering.read_numbered(spark, folder, postings.schema)
 

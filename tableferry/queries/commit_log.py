@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.history import calls
 from tableferry.history.merge import JobTable
 from tableferry.queries.data import read_table, read_tables
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 _CALLS_SQL = """
 WITH steps AS (
@@ -25,10 +25,9 @@ WITH steps AS (
 
 
 def job_record_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into the job table. A second merge of the same log finds nothing to apply."""
+    """Merge the log into a job table that remembers its commits, and set unknown jobs' aside."""
     jobs, commits = read_tables(spark, data_dir, "copy_jobs", "copy_commits")
-    table = JobTable(spark, working_folder(spark, "job_table"), jobs)
-    table.merge(commits)
+    table = JobTable(spark, output_folder(spark, "job_table"), jobs)
     table.merge(commits)
     return table.jobs()
 

@@ -12,7 +12,7 @@ from tableferry.loading.migration import Migration
 from tableferry.operators.constraints import Constraint
 from tableferry.sources import FileSource, FrameSource
 from tableferry.targets import BatchLabel, FolderTarget
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 SCHEMAS = {
     "src_accounts": """account_id bigint, parent_id bigint, member_no bigint, branch_no int,
@@ -71,7 +71,7 @@ class BillingMigration(Migration):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark, self._data_dir = spark, data_dir
-        self.folder = working_folder(spark, "migration")
+        self.folder = output_folder(spark, "migration")
         sources = {name: table_source(data_dir, name) for name in BILLING_SOURCES}
         super().__init__(Ledger(spark, self.folder / "ledger"), sources, {})
 

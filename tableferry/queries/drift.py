@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.keys import LOWEST_KEY
 from tableferry.loading import repair
 from tableferry.operators import reconcile
 from tableferry.operators.frames import union_all
@@ -12,6 +13,7 @@ from tableferry.queries.data import BillingMigration, read_table, read_tables
 from tableferry.targets.folder import LOAD_ID
 
 _KEYS = {"src_accounts": "account_id", "src_postings": "posting_id"}
+_RANGE_WIDTH = 100
 _CURSOR_SQL = "(SELECT coalesce(max(account_id), 0) FROM dst_accounts)"
 
 
@@ -76,6 +78,26 @@ FROM src_accounts ANTI JOIN dst_accounts USING (account_id)
 """
 
 
+def range_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of account ids in which the target equals the source, found without a join."""
+    source, target = read_tables(spark, data_dir, "src_accounts", "dst_accounts")
+    return reconcile.range_checksums(source, target, "account_id", _RANGE_WIDTH)
+
+
+RANGE_CHECKSUM_AUDIT_SQL = f"""
+WITH compared AS (
+    SELECT CAST(account_id AS hugeint) AS id, s.account_id AS in_source, t.account_id AS in_target,
+           difference
+    FROM src_accounts s FULL JOIN dst_accounts t USING (account_id)
+    LEFT JOIN ({SOURCE_TARGET_DIFF_SQL}) USING (account_id)
+)
+SELECT CAST(greatest(id - (id % {_RANGE_WIDTH} + {_RANGE_WIDTH}) % {_RANGE_WIDTH}, {LOWEST_KEY})
+            AS bigint) AS range_start,
+       count(in_source) AS n_source, count(in_target) AS n_target, count(difference) = 0 AS is_equal
+FROM compared GROUP BY range_start
+"""
+
+
 def drift_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current accounts into the stale ones, and tell what was done to each."""
     migration = BillingMigration(spark, data_dir)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType
 
 from tableferry.errors import JobsFailed
+from tableferry.history.calls import job_calls
 from tableferry.operators.constraints import ForeignKey, NotNull
 from tableferry.operators.frames import as_schema, union_all
 from tableferry.plans.rule import Rule
 from tableferry.queries.data import POSTINGS, SCHEMAS, BillingMigration
 from tableferry.queries.increments import tied_batches_sql
 
+_VOID_OVERFLOW = "try_cast(%I AS smallint)"
+
 _UNITS_OVERFLOW_SQL = "units NOT BETWEEN -32768 AND 32767"
 _FIRST_OVERFLOW_SQL = f"""
 (SELECT min(posting_id) FROM src_postings WHERE posting_id > 0 AND {_UNITS_OVERFLOW_SQL})
@@ -58,7 +61,7 @@ def retry_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = migration.plan([Rule("src_postings", "units", key="posting_id", batch_size=size)])
     with suppress(JobsFailed):
         migration.copy(*stage.job_ids)
-    migration.set_templates("src_postings", units="try_cast(%I AS smallint)")
+    migration.set_templates("src_postings", units=_VOID_OVERFLOW)
     migration.copy(*stage.job_ids)
     return migration.audit.trace(units).select(*units.schema.names, "call_no")
 
@@ -97,6 +100,29 @@ FROM shards
 """
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the shards that have overflowed, and rebuild every call from the load's own ledger."""
+    migration = BillingMigration(spark, data_dir)
+    migration.add_target("units", "posting_id bigint, units smallint")
+    stage = migration.plan([Rule("src_postings", "units", key="posting_id", shards=4)])
+    failed = migration.run(stage.stage_id).failed_jobs
+    migration.set_templates("src_postings", units=_VOID_OVERFLOW)
+    migration.copy(*(job.job_id for job in failed))
+    shards = migration.audit.planned_jobs().select("job_id", "shard")
+    calls = job_calls(migration.audit.commits()).join(shards, "job_id")
+    return calls.select("shard", "call_no", "n_batches", "rows_copied", "outcome")
+
+
+LOAD_AUDIT_SQL = f"""
+WITH shards AS ({SHARD_FAILURE_ISOLATION_SQL})
+SELECT shard, 1 AS call_no, CAST(rows_done > 0 AS bigint) AS n_batches, rows_done AS rows_copied,
+       job_state AS outcome
+FROM shards
+UNION ALL
+SELECT shard, 2, 1, rows_total, 'completed' FROM shards WHERE job_state = 'failed'
+"""
+
+
 def table_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run five tables in priority order, three of which are apt to fail for different reasons."""
     migration = BillingMigration(spark, data_dir)

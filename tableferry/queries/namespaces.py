@@ -16,14 +16,14 @@ from tableferry.plans.rule import Rule
 from tableferry.queries.data import BILLING_SOURCES, read_table, table_source
 from tableferry.sources import CatalogSource
 from tableferry.targets import CatalogTarget
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 _MIRRORED = (*BILLING_SOURCES, "orders", "lineitem")
 
 
 def nested_values_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the accounts' lists, structs, long notes and scores from one named table to another."""
-    folder = working_folder(spark, "named_tables")
+    folder = output_folder(spark, "named_tables")
     rows = read_table(spark, data_dir, "src_accounts")
     layout = rows.select("account_id", "tag_list", "address", "notes", "risk_score", "arrived_at")
     legacy = _source_namespace(spark, folder, data_dir, {"src_accounts": rows.schema})
@@ -42,7 +42,7 @@ SELECT account_id, tag_list, address, notes, risk_score, arrived_at FROM src_acc
 
 def mirror_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror a namespace into one whose columns are in reverse order, and describe the outcome."""
-    folder = working_folder(spark, "mirror")
+    folder = output_folder(spark, "mirror")
     offered = {name: read_table(spark, data_dir, name).schema for name in (*_MIRRORED, "nation")}
     stale_accounts = read_table(spark, data_dir, "dst_accounts")
     wanted = {name: StructType(offered[name].fields[::-1]) for name in _MIRRORED}

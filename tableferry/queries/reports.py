@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.history import changes, cursors, purge, report
 from tableferry.queries.data import read_table, read_tables
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 _PURGE_BEFORE = datetime(2024, 7, 1)
 
@@ -157,7 +157,7 @@ QUALIFY previous_stage_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
 def history_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history without the stages of the first half-year that hold no live cursor."""
     history = read_tables(spark, data_dir, "copy_stages", "copy_jobs", "copy_tasks")
-    return purge.purge_history(*history, _PURGE_BEFORE, working_folder(spark, "purged_history"))
+    return purge.purge_history(*history, _PURGE_BEFORE, output_folder(spark, "purged_history"))
 
 
 HISTORY_PURGE_SQL = f"""

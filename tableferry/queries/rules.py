@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.functions.conversions import BOOLEAN_TEMPLATE
 from tableferry.plans import discovery, validation
 from tableferry.queries.data import read_tables
-from tableferry.workspace import save, working_folder
+from tableferry.workspace import output_folder, save
 
 _CATALOG_SQL = """
 WITH pairs AS (
@@ -84,8 +85,8 @@ def boolean_template_assignment(spark: SparkSession, data_dir: str) -> DataFrame
     """Write a column catalog in which every source of a boolean column has a template."""
     tables, columns = read_tables(spark, data_dir, "catalog_tables", "catalog_columns")
     templates = save(discovery.boolean_templates(tables, columns)).rows
-    catalog = discovery.attach_templates(columns, templates)
-    catalog.write.parquet(str(working_folder(spark, "catalog_columns")))
+    catalog = discovery.update_columns(columns, templates, column_comment="new_comment")
+    catalog.write.parquet(str(output_folder(spark, "catalog_columns")))
     return templates
 
 
@@ -98,6 +99,29 @@ JOIN live s ON s.rel_id = source_id AND s.column_name = t.column_name
 """
 
 
+def key_option_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a column catalog in which every source of a primary key column is marked as key."""
+    names = ("catalog_tables", "catalog_columns", "catalog_keys")
+    tables, columns, keys = read_tables(spark, data_dir, *names)
+    marked = save(discovery.key_options(tables, columns, keys)).rows
+    changes = marked.where("is_new")
+    catalog = discovery.update_columns(columns, changes, wrapper_options="wrapper_options")
+    catalog.write.parquet(str(output_folder(spark, "catalog_columns")))
+    return marked.withColumn("wrapper_options", F.array_join("wrapper_options", ","))
+
+
+KEY_OPTION_ASSIGNMENT_SQL = f"""{_CATALOG_SQL}
+SELECT source_id, column_name, target_id,
+       list_contains(s.wrapper_options, 'key=true') IS NOT TRUE AS is_new,
+       array_to_string(list_concat([o FOR o IN s.wrapper_options IF NOT prefix(o, 'key=')],
+                                   ['key=true']), ',') AS wrapper_options
+FROM pairs JOIN live s ON s.rel_id = source_id
+WHERE EXISTS (FROM catalog_columns t JOIN catalog_keys k USING (rel_id)
+              WHERE t.rel_id = target_id AND t.column_name = s.column_name AND key_kind = 'p'
+                AND list_contains(column_nos, t.column_no))
+"""
+
+
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem that would keep one of the fleet's rules from running correctly."""
     stored = read_tables(spark, data_dir, "copy_rules", "catalog_tables", "catalog_columns")
@@ -148,5 +172,5 @@ def _configure(rules: DataFrame, proposed: DataFrame, is_accepted: str) -> DataF
     """Write the rule table with the accepted proposals added, and return all proposals."""
     proposed = save(proposed).rows
     extended = discovery.add_rules(rules, proposed.where(is_accepted))
-    extended.write.parquet(str(working_folder(rules.sparkSession, "copy_rules")))
+    extended.write.parquet(str(output_folder(rules.sparkSession, "copy_rules")))
     return proposed

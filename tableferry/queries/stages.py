@@ -21,12 +21,12 @@ from tableferry.queries.data import (
     read_tables,
     table_source,
 )
-from tableferry.workspace import working_folder
+from tableferry.workspace import output_folder
 
 
 def configured_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stored rule whose source is a billing table, and give each rule's outcome."""
-    folder = working_folder(spark, "configured_stage")
+    folder = output_folder(spark, "configured_stage")
     stored = read_tables(
         spark, data_dir, "copy_rules", "copy_jobs", "catalog_tables", "catalog_columns"
     )
@@ -38,7 +38,7 @@ def configured_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the fleet's next stage, and give its pending jobs with their rules and cursors."""
     rules, jobs, stages = read_tables(spark, data_dir, "copy_rules", "copy_jobs", "copy_stages")
-    plan = planning.plan_stage(rules, jobs, working_folder(spark, "stage_plan"), stages)
+    plan = planning.plan_stage(rules, jobs, output_folder(spark, "stage_plan"), stages)
     return plan.jobs.select(
         *("target_id", "shard", "job_id", "run_rank", "source_id", "key_column"),
         *("truncate_first", "row_filter", "batch_size", "start_cursor", "job_state"),

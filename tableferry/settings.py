@@ -27,8 +27,9 @@ GROUP_ROWS = Setting("spark.tableferry.groupRows", 50_000)
 # A connected part of a graph with up to this many edges may be walked by one task.
 GRAPH_EDGES = Setting("spark.tableferry.graphEdges", 200_000)
 
-# How many batches one Spark write prepares. It bounds the work that a crash can lose.
-BATCHES_PER_WRITE = Setting("spark.tableferry.batchesPerWrite", 1024)
+# One Spark write prepares batches of about this many rows in all, or a sixteenth of a larger load.
+# That bounds both the work that a crash can lose and how often a source is scanned.
+ROWS_PER_WRITE = Setting("spark.tableferry.rowsPerWrite", 1_000_000_000)
 
 # How long a worker waits for another one to finish emptying their common target.
 EMPTYING_WAIT_SECONDS = Setting("spark.tableferry.emptyingWaitSeconds", 600)

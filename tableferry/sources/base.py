@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.functions.names import columns
 from tableferry.operators.slicing import Selection, pending_rows
 from tableferry.workspace import save
 
@@ -28,10 +29,24 @@ class Source(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Raises ``UnknownTable`` if the source does not exist."""
 
-    def select(self, spark: SparkSession, selection: Selection) -> DataFrame:
-        """The rows that one call of a load has to copy."""
+    def select(
+        self, spark: SparkSession, selection: Selection, wanted: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows that one call of a load has to copy into the ``wanted`` columns."""
         rows = pending_rows(self._scan(spark, selection), selection)
-        return save(rows).rows if self.snapshot else rows
+        if not self.snapshot:
+            return rows
+        needed = [
+            name
+            for name in rows.columns
+            if wanted is None or name in (selection.key, *wanted) or self._feeds_a_template(name)
+        ]
+        return save(rows.select(columns(needed or rows.columns))).rows
+
+    def _feeds_a_template(self, name: str) -> bool:
+        """Errs on the safe side: any mention of the name in a template's text counts."""
+        mention = name.replace("`", "``").lower()
+        return name in self.templates or mention in " ".join(self.templates.values()).lower()
 
     def _scan(self, spark: SparkSession, selection: Selection) -> DataFrame:
         """Rows that include the selected ones. A source may use the selection to read less."""

@@ -1,6 +1,6 @@
 """Structured Streaming: loads from sources that keep receiving files, and live monitoring.
 
-Every function here returns a ``DataStreamWriter`` whose checkpoint is set. Call ``start()`` on it to
-keep running, or ``trigger(availableNow=True).start()`` to catch up and stop. Starting it again over
-the same checkpoint continues where it stopped and repeats nothing.
+Every function here starts a query and returns it. Its ``trigger`` takes the arguments of Spark's
+``DataStreamWriter.trigger``, such as ``{"availableNow": True}`` to catch up and stop. Starting it
+again over the same folder continues where it stopped and repeats nothing.
 """

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,42 +29,26 @@ class LiveTable:
     ):
         self._changes = FolderTarget(spark, path, schema).create()
         self._key, self._compact_every = list(key), compact_every
-        self._values = [name for name in self._changes.schema.names if name not in key]
 
     def upsert(self, rows: DataFrame, delivery_no: int) -> None:
         """Insert or update these rows. Doing so again for the same delivery changes nothing."""
-        label = BatchLabel("changes", delivery_no + 1)
-        if self._changes.holds(label):
+        if self._changes.holds(_label(delivery_no)):
+            # A stream saves its state only while the rows of a delivery are being read.
+            rows.write.format("noop").mode("append").save()
             return
         if delivery_no > 0 and delivery_no % self._compact_every == 0:
             self._changes.replace(self.read(), F.lit("compacted"))
-        self._changes.append(rows, label)
+        self._changes.append(rows, _label(delivery_no))
 
-    def accumulate(
-        self, additions: DataFrame, delivery_no: int, **folds: Callable[[Column, Column], Column]
-    ) -> None:
-        """Add one row per key to that key's values, or combine them as ``folds`` says."""
-        stored = self._changes.read_labelled().select(*self._key, LOAD_BATCH, self._packed("old"))
-        both = stored.unionByName(
-            additions.select(*self._key, self._packed("new")), allowMissingColumns=True
-        )
-        paired = both.groupBy(*self._key).agg(
-            F.max_by("old", LOAD_BATCH).alias("old"), F.max("new").alias("new")
-        )
-        values = (
-            folds.get(name, _plus)(F.col("old")[name], F.col("new")[name]).alias(name)
-            for name in self._values
-        )
-        self.upsert(paired.where("new IS NOT NULL").select(*self._key, *values), delivery_no)
+    def changed_by(self, delivery_no: int) -> DataFrame:
+        """The rows that a delivery since the last compaction has inserted or updated."""
+        return self._changes.read_batch(_label(delivery_no))
 
     def read(self) -> DataFrame:
-        latest = F.max_by(F.struct(*self._values), LOAD_BATCH).alias("latest")
-        rows = self._changes.read_labelled().groupBy(*self._key).agg(latest)
-        return rows.select(*self._key, "latest.*")
+        values = (name for name in self._changes.schema.names if name not in self._key)
+        latest = (F.max_by(name, LOAD_BATCH).alias(name) for name in values)
+        return self._changes.read_labelled().groupBy(*self._key).agg(*latest)
 
-    def _packed(self, name: str) -> Column:
-        return F.struct(*self._values).alias(name)
 
-
-def _plus(old: Column, new: Column) -> Column:
-    return F.zeroifnull(old) + F.zeroifnull(new)
+def _label(delivery_no: int) -> BatchLabel:
+    return BatchLabel("changes", delivery_no + 1)

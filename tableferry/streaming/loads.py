@@ -6,11 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import NumericType
 
 from tableferry.functions.names import column
 from tableferry.loading.fitting import Fitting
 from tableferry.paths import SharedPath, unique_name
+from tableferry.settings import BROADCAST_ROWS
+from tableferry.streaming.runner import Trigger, start_stream
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.targets.folder import FolderTarget
 
@@ -25,14 +28,16 @@ def stream_load(
     parents: Mapping[str, Target | DataFrame] | None = None,
     quarantine: FolderTarget | None = None,
     skip_repeats_of: str | None = None,
-) -> DataStreamWriter:
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
     """Filter, convert and check each delivery, and append it to ``target`` exactly once.
 
     A row that breaks a constraint goes to ``quarantine``, or stops the stream if there is none.
     ``parents`` holds the tables that the target's foreign keys name.
 
     With ``skip_repeats_of``, a row whose value in that column has come before is left out, however
-    long ago that was. The target itself serves as the memory, so there is no state to outgrow.
+    long ago that was. The target itself serves as the memory, so there is no state to outgrow, and
+    rows that a batch load has brought are recognised as well.
     """
     folder = SharedPath(stream.sparkSession, checkpoint)
     (folder / "load_id").create_text(unique_name("stream"))
@@ -54,18 +59,22 @@ def stream_load(
         target.append(fitted.accepted(), label)
 
     selected = stream if condition is None else stream.where(condition)
-    return selected.writeStream.foreachBatch(load_delivery).option("checkpointLocation", str(folder))
+    return start_stream(selected, load_delivery, folder, trigger)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row per key that the target lacks, and all rows without a key.
 
-    Only the delivery's key range is read from the target.
+    Only the delivery's key range is read from the target. A delivery that is counted to be small
+    sends its keys to that scan, so that the target's are not shuffled.
     """
     value = column(key)
-    lowest, highest, n_keyless = rows.agg(
-        F.min(value), F.max(value), F.count_if(value.isNull())
+    lowest, highest, n_keyed, n_rows = rows.agg(
+        F.min(value), F.max(value), F.count(value), F.count("*")
     ).first()
     known = stored.where(value.between(lowest, highest)).select(value)
+    is_narrow = isinstance(rows.schema[key].dataType, NumericType)
+    if is_narrow and n_keyed <= BROADCAST_ROWS.of(rows.sparkSession):
+        known = known.join(F.broadcast(rows.select(value).dropna()), key, "left_semi")
     new = rows.where(value.isNotNull()).dropDuplicates([key]).join(known, key, "left_anti")
-    return new.unionByName(rows.where(value.isNull())) if n_keyless else new
+    return new if n_keyed == n_rows else new.unionByName(rows.where(value.isNull()))

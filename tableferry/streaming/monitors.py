@@ -6,12 +6,11 @@ watermark drops anything. Each monitor keeps its checkpoint and its tables under
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.progress import overall_state, progress
 from tableferry.functions.times import epoch_micros, hour_start
@@ -20,9 +19,8 @@ from tableferry.history.report import LOAD
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.streaming.live_table import LiveTable
-from tableferry.streaming.loads import unseen_rows
-from tableferry.targets.base import BatchLabel
-from tableferry.targets.folder import LOAD_BATCH, FolderTarget
+from tableferry.streaming.runner import Trigger, start_stream
+from tableferry.targets.folder import FolderTarget
 from tableferry.workspace import save
 
 
@@ -36,22 +34,22 @@ class ThroughputMonitor:
         self._folder = SharedPath(spark, path)
         self._hours = LiveTable(spark, self._folder / "hours", self._HOURS, ["hour_start"])
 
-    def follow(self, commits: DataFrame) -> DataStreamWriter:
-        needed = commits.select("commit_id", "committed_at", "step", "n_rows")
-        return _on_new_commits(needed, self._update, self._folder)
+    def follow(self, commits: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        hours = (
+            commits.dropDuplicates(["commit_id"])
+            .groupBy(hour_start(F.col("committed_at")).alias("hour_start"))
+            .agg(
+                F.expr("count_if(step = 'batch') AS n_batches"),
+                F.expr("nvl(sum(IF(step = 'batch', n_rows, NULL)), 0) AS rows_copied"),
+                F.expr("count_if(step = 'complete') AS n_completed"),
+                F.expr("count_if(step = 'fail') AS n_failed"),
+            )
+        )
+        return start_stream(hours, self._hours.upsert, self._folder / "checkpoint", trigger)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
-    def _update(self, commits: DataFrame, delivery_no: int) -> None:
-        additions = commits.groupBy(hour_start(F.col("committed_at")).alias("hour_start")).agg(
-            F.expr("count_if(step = 'batch') AS n_batches"),
-            F.expr("sum(n_rows) FILTER (WHERE step = 'batch') AS rows_copied"),
-            F.expr("count_if(step = 'complete') AS n_completed"),
-            F.expr("count_if(step = 'fail') AS n_failed"),
-        )
-        self._hours.accumulate(additions, delivery_no)
-
 
 class ProgressMonitor:
     """State, rows and progress of each stage and target that has had a commit.
@@ -59,26 +57,27 @@ class ProgressMonitor:
     ``jobs`` gives every job as it was before the stream began; commits of other jobs are ignored.
     """
 
-    _EFFECTS = """job_id bigint, rows_copied bigint, rows_counted bigint,
-        last_state struct<commit_id: bigint, state: string>"""
+    _EFFECTS = "job_id bigint, rows_copied bigint, rows_counted bigint, state string"
 
-    def __init__(self, path: object, jobs: DataFrame):
-        spark = jobs.sparkSession
+    def __init__(self, spark: SparkSession, path: object, jobs: DataFrame):
         self._folder, self._jobs = SharedPath(spark, path), jobs
         self._effects = LiveTable(spark, self._folder / "jobs", self._EFFECTS, ["job_id"])
         schema = _progress_of(jobs, self._effects.read()).schema
         self._loads = LiveTable(spark, self._folder / "loads", schema, LOAD)
 
-    def follow(self, commits: DataFrame) -> DataStreamWriter:
-        return _on_new_commits(commits.drop("error_code", "error_text"), self._update, self._folder)
+    def follow(self, commits: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        effects = commit_effects(commits.dropDuplicates(["commit_id"])).select(
+            "job_id", "rows_copied", "rows_counted", "last_state.state"
+        )
+        return start_stream(effects, self._update, self._folder / "checkpoint", trigger)
 
     def read(self) -> DataFrame:
         return self._loads.read()
 
-    def _update(self, commits: DataFrame, delivery_no: int) -> None:
+    def _update(self, changed: DataFrame, delivery_no: int) -> None:
         """Add up anew only the loads that have a changed job."""
-        self._effects.accumulate(commit_effects(commits), delivery_no, last_state=F.greatest)
-        moved = self._jobs.join(commits.select("job_id").distinct(), "job_id", "left_semi")
+        self._effects.upsert(changed, delivery_no)
+        moved = self._jobs.join(self._effects.changed_by(delivery_no), "job_id", "left_semi")
         affected = lookup(self._jobs, moved.select(LOAD).distinct(), LOAD, "left_semi")
         self._loads.upsert(_progress_of(affected, self._effects.read()), delivery_no)
 
@@ -98,24 +97,21 @@ class StallMonitor:
         self._patience_micros = patience // timedelta(microseconds=1)
         self._watched = FolderTarget(spark, self._folder / "jobs", self._WATCHED).create()
 
-    def follow(self, commits: DataFrame) -> DataStreamWriter:
+    def follow(self, commits: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         latest = commits.groupBy("job_id").agg(
-            F.expr("max(struct(commit_id, step, committed_at)) AS last"),
-            F.max(epoch_micros(F.col("committed_at"))).alias("latest_micros"),
-        )
-        changes = latest.selectExpr(
-            "job_id", "last.step AS last_step", "last.committed_at AS last_commit_at", "latest_micros"
+            F.max_by("step", "commit_id").alias("last_step"),
+            F.max_by("committed_at", "commit_id").alias("last_commit_at"),
+            epoch_micros(F.max("committed_at")).alias("latest_micros"),
         )
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._update)
-        return writer.option("checkpointLocation", str(self._folder / "checkpoint"))
+        return start_stream(latest, self._update, self._folder / "checkpoint", trigger)
 
     def read(self) -> DataFrame:
         stalled = self._watched.read().where("is_stalled")
         return stalled.select("job_id", "last_step", "last_commit_at", "silent_s")
 
     def _update(self, changed: DataFrame, delivery_no: int) -> None:
-        """Keep the open jobs, and the job that holds the clock, and judge them by the new clock."""
-        latest = F.expr("max(latest_micros)")
+        """Keep the open jobs and the job that holds the clock, and judge them by the new clock."""
+        latest = F.max("latest_micros")
         changes, earlier = save(changed, clock=latest), self._watched.read().select(changed.columns)
         if changes.n_rows == 0:
             return
@@ -137,27 +133,9 @@ def _progress_of(jobs: DataFrame, effects: DataFrame) -> DataFrame:
         jobs.join(effects, "job_id", "left")
         .groupBy(*LOAD)
         .agg(
-            overall_state("nvl(last_state.state, job_state)").alias("job_state"),
+            overall_state("nvl(state, job_state)").alias("job_state"),
             F.expr("sum(rows_done + nvl(rows_copied, 0)) AS rows_done"),
             F.expr("sum(nvl(rows_total, 0) + nvl(rows_counted, 0)) AS rows_total"),
         )
         .withColumn("progress", progress("rows_done", "rows_total"))
     )
-
-
-def _on_new_commits(
-    commits: DataFrame, update: Callable[[DataFrame, int], None], folder: SharedPath
-) -> DataStreamWriter:
-    """Hand ``update`` the commits of each delivery that have not come before.
-
-    The commits seen so far are kept as a table. As streaming state they would grow without bound.
-    """
-    seen = FolderTarget(commits.sparkSession, folder / "seen", commits.schema).create()
-
-    def take_delivery(rows: DataFrame, delivery_no: int) -> None:
-        label = BatchLabel("commits", delivery_no + 1)
-        if seen.holds(label) or seen.append(unseen_rows(rows, seen.read(), "commit_id"), label):
-            update(seen.read_labelled().where(F.col(LOAD_BATCH) == label.batch_no), delivery_no)
-
-    writer = commits.writeStream.foreachBatch(take_delivery)
-    return writer.option("checkpointLocation", str(folder / "checkpoint"))

@@ -6,11 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.functions.casts import storage_type
 from tableferry.operators.constraints import Constraint, ForeignKey
+from tableferry.operators.ranges import KeyRange, spanning
+from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.workspace import shared_root
 
@@ -61,12 +63,12 @@ class Target(ABC):
         """Commit a batch that was written to the staging area."""
         self.append(self.spark.read.schema(storage_type(self.schema)).parquet(str(folder)), label)
 
-    def count_near(self, label: BatchLabel, scope: Column) -> int:
-        """A count that committing this batch raises by its size. ``scope`` covers its rows.
+    def count_near(self, label: BatchLabel, keys: KeyRange, selection: Selection) -> int:
+        """A count that committing the batch with this label and these keys raises by its size.
 
         Taken before a commit and after a crash, it tells whether the commit happened.
         """
-        return self.read().where(scope).count()
+        return self.read().where(spanning([keys], selection)).count()
 
     def drop_constraint(self, name: str) -> None:
         self.constraints = [each for each in self.constraints if each.name != name]

@@ -14,6 +14,8 @@ from tableferry.functions.casts import storage_type
 from tableferry.functions.names import columns
 from tableferry.operators.constraints import Constraint
 from tableferry.operators.frames import as_schema, snapshot_reader
+from tableferry.operators.ranges import KeyRange
+from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.workspace import observe
@@ -29,7 +31,7 @@ class FolderTarget(Target):
 
     The highest version folder is the content. A batch is committed by renaming its folder into
     place, and the target is emptied or replaced by starting the next version. Nothing stored is
-    ever deleted, so readers are never disturbed; retiring old versions is left to their owner.
+    ever deleted, so no reader is disturbed. :meth:`old_versions` lists what the owner may remove.
     """
 
     takes_over_files = True
@@ -64,6 +66,10 @@ class FolderTarget(Target):
             raise UnknownTable(f"target {self.path} does not exist")
         return self._version(version_no)
 
+    def old_versions(self) -> list[SharedPath]:
+        """The folders that hold the target's content from before it was emptied or replaced."""
+        return [self._version(version_no) for version_no in self._version_nos()[:-1]]
+
     def read(self) -> DataFrame:
         return self.read_labelled().drop(LOAD_ID, LOAD_BATCH)
 
@@ -72,6 +78,13 @@ class FolderTarget(Target):
         schema = storage_type(self.schema).add(LOAD_ID, "string").add(LOAD_BATCH, "long")
         return snapshot_reader(self.spark).schema(schema).parquet(str(self.current_version()))
 
+    def read_batch(self, label: BatchLabel) -> DataFrame:
+        """The rows of one batch; none if it has not been committed."""
+        schema, folder = storage_type(self.schema), self._batch_folder(label)
+        if not folder.exists():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(str(folder))
+
     def empty(self) -> None:
         if self.current_version().names():
             self._next_version().make_folder()
@@ -103,16 +116,18 @@ class FolderTarget(Target):
     def append_staged(self, folder: SharedPath, label: BatchLabel) -> None:
         folder.move_to(self._batch_folder(label))
 
-    def count_near(self, label: BatchLabel, scope: Column) -> int:
-        folder = self._batch_folder(label)
-        return self.spark.read.parquet(str(folder)).count() if folder.exists() else 0
+    def count_near(self, label: BatchLabel, keys: KeyRange, selection: Selection) -> int:
+        return self.read_batch(label).count() if self.holds(label) else 0
 
     def _batch_folder(self, label: BatchLabel) -> SharedPath:
         return self.current_version() / f"{LOAD_ID}={label.load_id}/{LOAD_BATCH}={label.batch_no}"
 
-    def _version_no(self) -> int:
+    def _version_nos(self) -> list[int]:
         matches = map(_VERSION.fullmatch, self.path.names())
-        return max((int(match[1]) for match in matches if match), default=0)
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _version_no(self) -> int:
+        return max(self._version_nos(), default=0)
 
     def _version(self, version_no: int) -> SharedPath:
         return self.path / f"v{version_no:06d}"

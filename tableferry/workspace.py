@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +18,8 @@ from tableferry.errors import FerryError
 from tableferry.paths import SharedPath, unique_name
 from tableferry.settings import BROADCAST_BYTES, BROADCAST_ROWS
 
+_log = logging.getLogger("tableferry")
+
 
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -35,6 +38,13 @@ def working_folder(spark: SparkSession, label: str) -> SharedPath:
     return shared_root(spark) / unique_name(label)
 
 
+def output_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A working folder for results that outlive the job. Its path is logged."""
+    folder = working_folder(spark, label)
+    _log.info("writing to %s", folder)
+    return folder
+
+
 class Saved(NamedTuple):
     """An intermediate result that was written once and survives the loss of any executor."""
 
