@@ -42,6 +42,10 @@ class InvalidRule(FerryError):
     """A rule cannot be planned as it stands."""
 
 
+class InvalidConfig(FerryError):
+    """A configuration file cannot be read or understood."""
+
+
 class LoadError(FerryError):
     """A step of a load failed. ``code`` is a short cause, such as ``overflow``."""
 

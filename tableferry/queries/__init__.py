@@ -4,3 +4,24 @@ Each takes a Spark session and the folder that holds the tables of :mod:`tablefe
 and returns a DataFrame. That folder is only read: a job that writes gets a new working folder under
 ``spark.checkpoint.dir``. A constant ending in ``_SQL`` states the same result for DuckDB.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package by its name."""
+    modules = (import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
