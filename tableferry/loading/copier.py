@@ -85,6 +85,8 @@ class TableCopy:
         if self._ledger.is_emptied(job):
             return
         self._tables.require_unreferenced(self.rule.target)
+        # Opening the source first keeps the target's rows if there is nothing to replace them with.
+        self._tables.source(self.rule.source).read(self._spark)
         owner = self._ledger.claim_emptying(job)
         if any(each.job_id == owner for each in self._progress.jobs):
             target.empty()

@@ -18,8 +18,8 @@ def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[
 
     History before a target's last refresh is ignored, since those rows are gone. If the number of
     shards has changed, the old cursors fit none of the new shards, so all of them start at the
-    highest. That skips no rows only if the last stage completed; otherwise it is refused. So is a
-    target whose cursor is uncertain, because a job was killed in the middle of a commit.
+    highest. Unless the last stage that ran has completed, that would skip rows and is refused. So
+    is a target whose cursor is uncertain, because a job was killed in the middle of a commit.
     """
     history = defaultdict(list)
     for row in _shard_history(jobs, [rule.target for rule in rules]).collect():
@@ -36,6 +36,7 @@ def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
         .groupBy("target_id")
         .agg(F.max("stage_id").alias("refreshed_in"))
     )
+    ran_in = F.expr("IF(call_no > 0, stage_id, NULL)")
     return (
         own.where("NOT truncate_first OR rows_total IS NOT NULL")
         .join(F.broadcast(refreshes), "target_id", "left")
@@ -43,23 +44,25 @@ def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
         .groupBy("target_id", "shards", "shard")
         .agg(
             F.max("lastseq").alias("lastseq"),
-            F.max("stage_id").alias("stage_id"),
-            F.max_by("job_state", "stage_id").alias("job_state"),
-            F.max(F.when(F.col("is_in_doubt"), F.col("job_id"))).alias("job_in_doubt"),
+            F.max(ran_in).alias("ran_in"),
+            F.max_by("job_state", ran_in).alias("job_state"),
+            F.expr("max(IF(is_in_doubt, job_id, NULL)) AS job_in_doubt"),
         )
     )
 
 
 def _continue(rule: Rule, history: list[Row]) -> dict[int, int]:
-    if in_doubt := [row.job_in_doubt for row in history if row.job_in_doubt is not None]:
-        raise InvalidRule(f"{rule.target}: jobs {in_doubt} stopped during a commit; call them first")
-    last_stage_id = max(row.stage_id for row in history)
-    last_stage = [row for row in history if row.stage_id == last_stage_id]
-    cursors = {row.shard: row.lastseq for row in last_stage if row.lastseq is not None}
-    if last_stage[0].shards == rule.shards:
+    if unsure := [row.job_in_doubt for row in history if row.job_in_doubt is not None]:
+        raise InvalidRule(f"{rule.target}: jobs {unsure} stopped during a commit; call them first")
+    last = max(history, key=lambda row: row.ran_in or 0)
+    if last.ran_in is None:
+        return {}
+    shards = [row for row in history if row.shards == last.shards]
+    cursors = {row.shard: row.lastseq for row in shards if row.lastseq is not None}
+    if last.shards == rule.shards:
         return cursors
-    if any(row.job_state != COMPLETED for row in last_stage):
+    if any((row.ran_in, row.job_state) != (last.ran_in, COMPLETED) for row in shards):
         raise InvalidRule(
-            f"{rule.target}: complete stage {last_stage_id} before changing the number of shards"
+            f"{rule.target}: complete stage {last.ran_in} before changing the number of shards"
         )
     return dict.fromkeys(range(rule.shards), max(cursors.values())) if cursors else {}

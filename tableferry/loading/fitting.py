@@ -94,9 +94,13 @@ class Fitting:
 
     def __post_init__(self) -> None:
         # A row could pass on the strength of a parent that is set aside in the same write.
-        if self.sets_aside and any(parent is self.target for parent in self.parents.values()):
+        if self.sets_aside and self.refers_to_itself:
             raise LoadError("bad_target", "the target refers to itself; use load_hierarchy")
 
+    @property
+    def refers_to_itself(self) -> bool:
+        return any(parent is self.target for parent in self.parents.values())
+
     def apply(
         self,
         rows: DataFrame,

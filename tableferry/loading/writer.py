@@ -42,21 +42,28 @@ class BatchWriter:
         """Commit these batches. A batch that cannot be written fails its shard from there on.
 
         If a row makes the write itself raise, as a template may, the batches are halved until that
-        row's batch stands alone, so that it takes no other down with it.
+        row's batch stands alone, so that it takes no other down with it. A table that refers to
+        itself is written batch by batch, so that no row counts on a parent that is yet to come.
         """
         running = set(self._progress.running_shards)
         if not (batches := [batch for batch in batches if batch.shard in running]):
             return
+        if len(batches) > 1 and self._fitting.refers_to_itself:
+            self._write_halves(pending, batches)
+            return
         try:
             self._write_together(pending, batches)
         except SPARK_ERRORS as raised:
             error = as_load_error(raised)
-            if error.is_caused_by_rows and len(batches) > 1:
-                self.write(pending, batches[: len(batches) // 2])
-                self.write(pending, batches[len(batches) // 2 :])
+            if len(batches) > 1 and error.is_caused_by_rows:
+                self._write_halves(pending, batches)
             else:
                 self._progress.fail((batch.shard for batch in batches), error)
 
+    def _write_halves(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
+        self.write(pending, batches[: len(batches) // 2])
+        self.write(pending, batches[len(batches) // 2 :])
+
     def _write_together(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
         began, key = time.monotonic(), self._in_target.key
         key_scope = None if key is None else (key, spanning(batches, self._in_target))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -45,8 +46,8 @@ class Source(ABC):
 
     def _feeds_a_template(self, name: str) -> bool:
         """Errs on the safe side: any mention of the name in a template's text counts."""
-        mention = name.replace("`", "``").lower()
-        return name in self.templates or mention in " ".join(self.templates.values()).lower()
+        mention = re.compile(rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)", re.IGNORECASE)
+        return name in self.templates or any(map(mention.search, self.templates.values()))
 
     def _scan(self, spark: SparkSession, selection: Selection) -> DataFrame:
         """Rows that include the selected ones. A source may use the selection to read less."""
