@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions.conversions import text_to_boolean
 
-# Decimal digits needed to hold every value of each integer type.
-_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+_INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 _BOUNDED_TEXT = (T.VarcharType, T.CharType)
 # Spark reports a bounded text column as a string and keeps its declared type under this key.
 _DECLARED_TYPE_KEY = "__CHAR_VARCHAR_TYPE_STRING"
@@ -85,15 +84,16 @@ def _always_fits(source: T.DataType, target: T.DataType) -> bool:
 def _whole_digits(number: T.DataType) -> int:
     if isinstance(number, T.DecimalType):
         return number.precision - number.scale
-    return _INTEGER_DIGITS[type(number)]
+    return len(str(2 ** (_INTEGER_BITS[type(number)] - 1)))
 
 
 def _narrow(value: Column, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(target, _BOUNDED_TEXT):
-        text = value.cast("string")
-        padded = isinstance(target, T.CharType)
-        cut = F.rpad(text, target.length, " ") if padded else F.substring(text, 1, target.length)
-        return F.when(F.length(F.rtrim(text)) <= target.length, cut)
+        return _bounded_text(value.cast("string"), target)
+    if isinstance(source, T.IntegralType) and isinstance(target, T.IntegralType):
+        # A cast that fails costs an exception for each row.
+        bound = 2 ** (_INTEGER_BITS[type(target)] - 1)
+        return F.when(value.between(-bound, bound - 1), value.cast(target))
     if isinstance(source, T.StringType) and isinstance(target, T.BooleanType):
         return text_to_boolean(value)
     if isinstance(source, T.DecimalType) and isinstance(target, T.IntegralType):
@@ -107,6 +107,15 @@ def _narrow(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(storage_type(target))
 
 
+def _bounded_text(text: Column, target: T.VarcharType | T.CharType) -> Column:
+    fits = F.length(F.rtrim(text)) <= target.length
+    if isinstance(target, T.CharType):
+        return F.when(fits, F.rpad(text, target.length, " "))
+    # Most text is short enough in bytes already, which spares counting its characters.
+    is_short = F.octet_length(text) <= target.length
+    return F.when(is_short, text).when(fits, F.substring(text, 1, target.length))
+
+
 def _coerce_array(value: Column, source: T.DataType, target: T.DataType) -> Coerced:
     converted = F.transform(value, lambda item: coerce(item, source, target).value)
     if coerce(value, source, target).misfit is None:

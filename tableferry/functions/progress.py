@@ -28,7 +28,7 @@ def overall_state(state: str) -> Column:
 
 def state_after(step: str, order: str) -> Column:
     """Aggregate: the state that the last of these steps to set one leads to; null if none does."""
-    cases = (f"WHEN '{name}' THEN {STATES.index(state)}" for name, state in STATE_AFTER_STEP.items())
+    cases = (f"WHEN '{name}' THEN {STATES.index(new)}" for name, new in STATE_AFTER_STEP.items())
     rank = f"CASE {step} {' '.join(cases)} END"
     return F.expr(f"get({_STATE_ARRAY}, max_by({rank}, IF({rank} IS NULL, NULL, {order})))")
 
@@ -36,23 +36,21 @@ def state_after(step: str, order: str) -> Column:
 def job_rate(rows: str, elapsed_s: str) -> Column:
     """Rows per second to two decimals, halves away from zero; null if no time has passed.
 
-    Spark rounds a decimal quotient itself. To avoid rounding twice, half a hundredth is added and
-    the quotient is cut.
+    Spark would round a decimal quotient itself. Cutting it to three decimals instead leaves the one
+    rounding that follows exact.
     """
-    half = f"{elapsed_s} * IF(({rows} < 0) = ({elapsed_s} < 0), 0.5, -0.5)"
-    hundredths = _quotient_sql(f"CAST({rows} AS decimal(19,0)) * 100 + {half}", elapsed_s)
-    return F.expr(f"CAST({hundredths} * 0.01 AS decimal(28,2))")
+    thousandths = _quotient_sql(rows, 10**9, f"CAST({elapsed_s} * 1000000 AS bigint)")
+    return F.expr(f"CAST({thousandths} * 0.001 AS decimal(28,2))")
 
 
 def progress(rows: str, total: str) -> Column:
     """The share of rows copied, cut to two decimals; null without a total."""
-    hundredths = _quotient_sql(f"CAST({rows} AS decimal(19,0)) * 100", total)
-    return F.expr(f"CAST({hundredths} * 0.01 AS decimal(22,2))")
+    return F.expr(f"CAST({_quotient_sql(rows, 100, total)} * 0.01 AS decimal(22,2))")
 
 
 def estimated_seconds(total: str, rate: str) -> Column:
     """The whole duration of a load at this rate; null without a rate."""
-    units = _quotient_sql(total, f"{rate} * {ESTIMATE_UNIT_SECONDS}")
+    units = _quotient_sql(total, 100, f"{rate} * {100 * ESTIMATE_UNIT_SECONDS}")
     return F.expr(f"try_cast({units} * {ESTIMATE_UNIT_SECONDS} AS bigint)")
 
 
@@ -62,7 +60,12 @@ def estimated_finish(start: str, seconds: str) -> Column:
     return F.expr(f"IF({seconds} <= {room}, {start} + CAST({seconds} AS interval second), NULL)")
 
 
-def _quotient_sql(dividend: str, divisor: str) -> str:
-    """A quotient cut to a whole number. Unlike ``div`` it may exceed 64 bits."""
-    remainder = f"try_mod({dividend}, {divisor})"
-    return f"CAST(try_divide(({dividend}) - {remainder}, {divisor}) AS decimal(30,0))"
+def _quotient_sql(count: str, factor: int, divisor: str) -> str:
+    """``count`` times ``factor`` over a whole ``divisor``, cut; null if the divisor is 0.
+
+    Slow decimal arithmetic is used only where the product exceeds 64 bits.
+    """
+    limit, divisor = (2**63 - 1) // factor, f"nullif({divisor}, 0)"
+    narrow, wide = f"bigint({count}) * {factor}", f"CAST({count} AS decimal(19,0)) * {factor}"
+    return f"""IF({count} BETWEEN {-limit} AND {limit}, {narrow} div {divisor},
+        CAST(({wide} - {wide} % {divisor}) / {divisor} AS decimal(30,0)))"""

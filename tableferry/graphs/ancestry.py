@@ -13,7 +13,7 @@ ROOTED, ORPHAN, CIRCLE = "rooted", "orphan", "circle"
 
 
 def trace_ancestry(rows: DataFrame, key: str, parent: str) -> DataFrame:
-    """Per unique key, as ``node``: its ``fate``, and if that is ``rooted`` its ``root`` and ``depth``.
+    """Per unique key, as ``node``: its ``fate``, and if it is rooted its ``root`` and ``depth``.
 
     A root has no parent or is its own. An ``orphan``'s chain reaches a key that is absent, and a
     chain that never ends is a ``circle``. Each pass jumps to where the ancestor had got to, so it

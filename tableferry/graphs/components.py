@@ -32,21 +32,23 @@ def simple_edges(edges: DataFrame) -> Saved:
 def connected_components(edges: Saved) -> DataFrame:
     """For each ``node`` that has an edge, the lowest node connected to it, as ``component``.
 
-    Each pass lets tasks shrink their batches of edges to stars. Only the centres of stars that share
-    a node go on to the next pass, so even long chains vanish in a few. Ranges of both ends keep
-    neighbouring ids together and still split the edges of a hub.
+    Each pass lets tasks shrink their batches of edges to stars. Only the centres of stars that
+    share a node go on to the next pass, so even long chains vanish in a few. Ranges of both ends
+    keep neighbouring ids together and still split the edges of a hub.
     """
     levels, remaining = [], edges.rows
     while not levels or levels[-1].metrics["n_shared"]:
         both_ways = remaining.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         batches = both_ways.orderBy("src", "dst")
-        stars = save(batches.mapInArrow(walks.contract, "node bigint, root bigint")).rows
+        stars = save(batches.mapInArrow(walks.shrink_to_stars, "node bigint, root bigint")).rows
         lowest = stars.groupBy("node").agg(
             F.min("root").alias("component"), F.expr("min(root) < max(root) AS is_shared")
         )
         levels.append(save(lowest, n_shared=F.count_if("is_shared")))
         if levels[-1].metrics["n_shared"]:
-            links = lookup(stars, levels[-1], ["node"]).selectExpr("root AS src", "component AS dst")
+            links = lookup(stars, levels[-1], ["node"]).selectExpr(
+                "root AS src", "component AS dst"
+            )
             remaining = simple_edges(links).rows
 
     labels = levels.pop().rows.select("node", "component")

@@ -15,13 +15,14 @@ _EDGES_PER_SHARE = 2_000
 
 
 def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per distinct ``start``, each other ``node`` that leads to it and the fewest ``hops`` it takes.
+    """Per distinct ``start``, each other ``node`` that leads to it, in the fewest ``hops``.
 
     Small components are searched inside tasks and large ones by joins. Either way the search begins
     at the starts, so the work follows the size of the result.
     """
     small, large = divide(simple_edges(edges))
-    shares = f"least(n_edges div {_EDGES_PER_SHARE} + 1, {SHUFFLE_PARTITIONS.of(edges.sparkSession)})"
+    most_shares = SHUFFLE_PARTITIONS.of(edges.sparkSession)
+    shares = f"least(n_edges div {_EDGES_PER_SHARE} + 1, {most_shares})"
     searched = (
         small.join(starts.selectExpr("start AS dst", "true AS is_start"), "dst", "left")
         .selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS share")

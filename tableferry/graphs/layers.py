@@ -20,7 +20,8 @@ def layers(edges: DataFrame) -> DataFrame:
     """
     small, large = divide(simple_edges(edges))
     schema = "node bigint, wave int, on_circle boolean"
-    walked = small.groupBy("bundle").applyInArrow(walks.layer, schema).where("wave IS NULL OR wave > 0")
+    every_node = small.groupBy("bundle").applyInArrow(walks.layer, schema)
+    walked = every_node.where("wave IS NULL OR wave > 0")
     return walked if large is None else walked.unionByName(_layers_by_joins(large))
 
 
@@ -58,8 +59,8 @@ def _peel(edges: Saved, both_ends: bool) -> list[Saved]:
 def _nodes_on_circles(edges: Saved) -> DataFrame:
     """Colour each node by the lowest node it reaches and the lowest that reaches it.
 
-    An edge between different colours is on no circle. An edge whose colour is one node twice is on a
-    circle through that node. The other edges are peeled and coloured again.
+    An edge between different colours is on no circle. An edge whose colour is one node twice is on
+    a circle through that node. The other edges are peeled and coloured again.
     """
     found = [edges.rows.selectExpr("src AS node").limit(0)]
     while (core := _peel(edges, both_ends=True)[-1]).n_rows:

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shrink_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map each node of a batch of edges to the lowest node that those edges connect it to."""
     for batch in batches:
         ends = np.concatenate([batch["src"].to_numpy(), batch["dst"].to_numpy()])
@@ -38,7 +38,8 @@ def layer(edges: pa.Table) -> pa.Table:
         waves.update(dict.fromkeys(ready, wave))
         sorter.done(*ready)
         wave += 1
-    on_circle = _on_circles(parents, _neighbours(edges, "dst", "src"), parents.keys() - waves.keys())
+    children = _neighbours(edges, "dst", "src")
+    on_circle = _on_circles(parents, children, parents.keys() - waves.keys())
     nodes = list(parents.keys() | waves.keys())
     return pa.table(
         {

@@ -7,29 +7,27 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.running import before, running_totals
 
-# The frozen filter of a sharded job is its shard test, then this separator and the rule's filter.
-_SEPARATOR = " AND "
-
-_FIRST_FILTER = "min_by(row_filter, job_id)"
-_OWN_FILTER = f"""substring(
-    {_FIRST_FILTER}, nullif(instr({_FIRST_FILTER}, '{_SEPARATOR}'), 0) + {len(_SEPARATOR)})"""
+_SETTINGS = ("shards", "truncate_first", "batch_size", "row_filter")
 
-# Each setting, as an aggregate over the jobs of one target in one stage.
-_SETTINGS = {
-    "shards": "count(*)",
-    "truncate_first": "min_by(truncate_first, job_id)",
-    "batch_size": "min_by(batch_size, job_id)",
-    "row_filter": f"IF(count(*) > 1, {_OWN_FILTER}, {_FIRST_FILTER})",
-}
+# What stands between a job's shard test and the filter of its rule.
+_SEPARATOR = " AND "
 
 
 def rule_changes(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
-    """One row per setting that differs from the target's previous stage, with both values."""
+    """One row per setting that differs from the target's previous stage, with both values.
+
+    Unless ``tasks`` has a ``shard`` column, the filter of a sharded job begins with its shard test.
+    """
+    settings = {name: f"min_by({name}, job_id)" for name in _SETTINGS} | {"shards": "count(*)"}
+    if "shard" not in tasks.columns:
+        text = settings["row_filter"]
+        own = f"substring({text}, nullif(instr({text}, '{_SEPARATOR}'), 0) + {len(_SEPARATOR)})"
+        settings["row_filter"] = f"IF(count(*) > 1, {own}, {text})"
     compared = running_totals(
         jobs.select("job_id", "target_id", "stage_id").join(tasks.drop("target_id"), "job_id"),
         by=["target_id"],
         order="stage_id",
-        measures=[F.expr(f"CAST({sql} AS string) AS {name}") for name, sql in _SETTINGS.items()],
+        measures=[F.expr(f"CAST({sql} AS string) AS {name}") for name, sql in settings.items()],
         spread_like=jobs,
         previous=before("max", f"struct(stage_id, {', '.join(_SETTINGS)})"),
     )

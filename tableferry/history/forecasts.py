@@ -54,7 +54,8 @@ def forecast_durations(
     overhead, width_power = _fit_work(examples.where("is_training"))
     log_work = _log_rows(F.lit(overhead)) + width_power * F.col("log_width")
     scored = _nested_means(examples.withColumn("label", F.log("elapsed_s") - log_work))
-    return scored.select("job_id", "elapsed_s", F.exp(log_work + F.col("mean")).alias("predicted_s"))
+    predicted = F.exp(log_work + F.col("mean"))
+    return scored.select("job_id", "elapsed_s", predicted.alias("predicted_s"))
 
 
 def forecast_failures(

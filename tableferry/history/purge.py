@@ -28,7 +28,8 @@ def purge_history(
         .distinct()
     )
     old = stages.where(f"created_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
-    purged = save(old.join(holders, "stage_id", "left_anti").selectExpr("stage_id", "true AS purged"))
+    unneeded = old.join(holders, "stage_id", "left_anti")
+    purged = save(unneeded.selectExpr("stage_id", "true AS purged"))
     marked_stages = lookup(stages, purged, ["stage_id"]).fillna({"purged": False})
     marked_jobs = lookup(jobs, purged, ["stage_id"]).fillna({"purged": False})
     removed_jobs = marked_jobs.where("purged").select("job_id", "stage_id")

@@ -54,7 +54,8 @@ def tuning_advice(
         "advised_shards": f"""CAST(CASE WHEN key_column IS NULL THEN 1
                    WHEN basis <> 'history' THEN greatest(shards, 1)
                    ELSE least(ceil(typical_work_s / {goal_s}D), {max_shards}) END AS int)""",
-        "best_batch": f"round(least(greatest({best_batch}, {_SMALLEST_BATCH}), {_LARGEST_BATCH}), -3)",
+        "bounded_batch": f"least(greatest({best_batch}, {_SMALLEST_BATCH}), {_LARGEST_BATCH})",
+        "best_batch": "round(bounded_batch, -3)",
         "advised_batch_size": """CAST(CASE WHEN key_column IS NULL THEN NULL
                    WHEN basis = 'no_history' THEN IF(batch_size > 0, batch_size, NULL)
                    WHEN best_batch < typical_rows / advised_shards THEN best_batch END AS int)""",

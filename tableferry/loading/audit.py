@@ -45,6 +45,8 @@ class Audit:
             "job.rule.truncate AS truncate_first",
             "job.rule.condition AS row_filter",
             "job.rule.batch_size",
+            "job.rule.shards",
+            "job.shard",
         )
 
     def jobs(self) -> DataFrame:

@@ -73,7 +73,8 @@ def run_configured_stage(
         target = FolderTarget(
             spark, target_folder / rule.target, _target_schema(columns[row.target_id], layout)
         )
-        migration.tables.sources[rule.source] = replace(sources[row.table_name], templates=templates)
+        source = replace(sources[row.table_name], templates=templates)
+        migration.tables.sources[rule.source] = source
         migration.tables.targets[rule.target] = target.create()
         cursors[rule.target] = {} if rule.truncate else saved_cursors[row.target_id]
         rules.append(rule)
@@ -99,25 +100,23 @@ def catalog_type(name: str | None) -> T.DataType | None:
 def _settings_for(
     configuration: Configuration, table_names: list[str]
 ) -> tuple[list[Row], dict[int, list[Row]], dict[int, dict[int, int]]]:
-    """Narrow the fleet's tables down to the rules of this stage, their columns and their cursors."""
+    """The rules of this stage, and the columns and cursors that they need."""
     available = configuration.tables.where(F.col("table_name").isin(table_names))
-    rules = configuration.rules.join(
-        available.selectExpr("rel_id AS source_id", "table_name"), "source_id"
-    )
-    relations = rules.selectExpr("explode(array(source_id, target_id)) AS rel_id")
-    incremental = rules.where("NOT truncate_first")
-    rule_rows, column_rows, cursor_rows = side_by_side(
-        rules.sparkSession,
-        rules.collect,
-        live_columns(configuration.columns).join(relations, "rel_id", "left_semi").collect,
-        highest_cursors(configuration.jobs.join(incremental, "target_id", "left_semi")).collect,
+    sources = available.selectExpr("rel_id AS source_id", "table_name")
+    rules = configuration.rules.join(sources, "source_id").collect()
+    relations = {rel_id for rule in rules for rel_id in (rule.source_id, rule.target_id)}
+    incremental = {rule.target_id for rule in rules if not rule.truncate_first}
+    column_rows, cursor_rows = side_by_side(
+        sources.sparkSession,
+        live_columns(configuration.columns).where(F.col("rel_id").isin(relations)).collect,
+        highest_cursors(configuration.jobs.where(F.col("target_id").isin(incremental))).collect,
     )
     columns, cursors = defaultdict(list), defaultdict(dict)
     for row in sorted(column_rows, key=lambda row: row.column_no):
         columns[row.rel_id].append(row)
     for row in cursor_rows:
         cursors[row.target_id][row.shard] = row.lastseq
-    return rule_rows, columns, cursors
+    return rules, columns, cursors
 
 
 def _rule(row: Row) -> Rule:

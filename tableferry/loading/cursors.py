@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidRule
@@ -29,18 +29,14 @@ def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[
 
 def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
     """One row per target, number of shards and shard, however many stages there have been."""
-    own = jobs.where(F.col("target_id").isin(targets))
-    # A refresh counts its rows right after it has emptied the target, and not before.
-    refreshes = (
-        own.where("truncate_first AND rows_total IS NOT NULL")
-        .groupBy("target_id")
-        .agg(F.max("stage_id").alias("refreshed_in"))
-    )
     ran_in = F.expr("IF(call_no > 0, stage_id, NULL)")
+    refresh = F.expr("IF(truncate_first, stage_id, 0)")
     return (
-        own.where("NOT truncate_first OR rows_total IS NOT NULL")
-        .join(F.broadcast(refreshes), "target_id", "left")
-        .where("refreshed_in IS NULL OR stage_id >= refreshed_in")
+        jobs.where(F.col("target_id").isin(targets))
+        # A refresh counts its rows right after it has emptied the target, and not before.
+        .where("NOT truncate_first OR rows_total IS NOT NULL")
+        .withColumn("refreshed_in", F.max(refresh).over(Window.partitionBy("target_id")))
+        .where("stage_id >= refreshed_in")
         .groupBy("target_id", "shards", "shard")
         .agg(
             F.max("lastseq").alias("lastseq"),

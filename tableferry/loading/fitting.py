@@ -1,4 +1,4 @@
-"""Turn source rows into rows of a target, and judge each against the target's constraints."""
+"""Turn source rows into rows of a target, and check each against the target's constraints."""
 
 from __future__ import annotations
 
@@ -146,7 +146,8 @@ class Fitting:
     def _constraints(self, coerced: DataFrame) -> list[Constraint]:
         """Those that the columns imply, unless declared under another name, then the declared."""
         declared = self.target.constraints
-        named = {(type(each), each.column) for each in declared if isinstance(each, (Fits, NotNull))}
+        of_columns = (each for each in declared if isinstance(each, (Fits, NotNull)))
+        named = {(type(each), each.column) for each in of_columns}
         implied = [Fits(f"{name}_fits", name) for name in misfit_flags(coerced)]
         implied += [
             NotNull(f"{each.name}_required", each.name)

@@ -29,7 +29,9 @@ class Migration:
     Any process that builds a migration over the same ledger and tables can run or resume its jobs.
     """
 
-    def __init__(self, ledger: Ledger, sources: Mapping[str, Source], targets: Mapping[str, Target]):
+    def __init__(
+        self, ledger: Ledger, sources: Mapping[str, Source], targets: Mapping[str, Target]
+    ):
         self.ledger = ledger
         self.audit = Audit(ledger)
         self.tables = Tables(dict(sources), dict(targets))
@@ -60,7 +62,7 @@ class Migration:
         """Call these jobs, and raise ``JobsFailed`` if any of them fails.
 
         A job that has been called before continues from its cursor and never empties its target
-        again. That resumes it after a crash, retries it after a failure and catches up after growth.
+        again. That resumes it after a crash, retries it after a failure, and catches it up.
         """
         jobs = self._call(self.ledger.jobs(job_ids), workers=1)
         if failed := [job for job in jobs if job.has_failed]:
@@ -108,7 +110,8 @@ class Migration:
                 name = table_copy.rule.target
                 parents = self.tables.targets[name].parents if name in self.tables.targets else ()
                 wait([started[parent] for parent in parents if parent in started])
-                while len(busy := [each for each in started.values() if not each.done()]) >= workers:
+                busy = [each for each in started.values() if not each.done()]
+                if len(busy) >= workers:
                     wait(busy, return_when=FIRST_COMPLETED)
                 table_copy.start()
                 started[name] = pool.submit(in_session(table_copy.finish))

@@ -33,7 +33,7 @@ def merge(migration: Migration, source: str, target: str, key: str) -> dict[str,
     """Insert, update and delete on a unique key until a folder target equals its source.
 
     The target is never empty in between, and keeps its old content if the merge stops midway. Each
-    row's load id afterwards is ``inserted``, ``updated`` or ``kept``. Returns the numbers of changes.
+    row's load id afterwards is ``inserted``, ``updated`` or ``kept``. Returns the row counts.
     """
     stored = migration.tables.folder_target(target)
     rows = migration.tables.source(source).read(migration.ledger.spark)

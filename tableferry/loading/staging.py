@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import columns
 from tableferry.operators.constraints import VERDICT
+from tableferry.operators.ordering import partition_by_key
 from tableferry.operators.ranges import KeyRange, spanning, with_position
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
-from tableferry.workspace import observe
+from tableferry.workspace import OPEN_FILES, observe, write_partitioned
 
 # A row's batch, as a position in the list of batches being written, and its source key.
 SLOT, KEY = "_ferry_slot", "_ferry_key"
 ARRIVAL = (SLOT, KEY)
 
-# Up to this many batches are written without a shuffle, each task making a file for each of them.
-_FILES_PER_TASK = 16
-
 
 class StagedBatch(NamedTuple):
     """The files of one batch, and the constraints that rows of it break."""
@@ -38,24 +36,31 @@ def rows_of(pending: DataFrame, batches: Sequence[KeyRange], selection: Selectio
 
 
 def stage_batches(
-    rows: DataFrame, names: Sequence[str], expected: Sequence[KeyRange], folder: SharedPath
+    rows: DataFrame,
+    names: Sequence[str],
+    expected: Sequence[KeyRange],
+    folder: SharedPath,
+    ordered: bool = False,
 ) -> list[StagedBatch]:
-    """Write the columns ``names`` into a folder per batch, every file in key order.
+    """Write the columns ``names`` into a folder per batch; if ``ordered``, in key order.
 
+    Otherwise rows are shuffled only if there are so many batches that their files would be tiny.
     Sizes and verdicts are observed during the write. If the total is not the ``expected`` one, the
     sizes are read from the footers of the files.
     """
-    if len(expected) > _FILES_PER_TASK:
+    if ordered:
+        rows = partition_by_key(rows, KEY, within=[SLOT])
+    elif len(expected) > OPEN_FILES:
         rows = rows.hint("rebalance", SLOT)
     verdict = VERDICT if VERDICT in rows.columns else "CAST(NULL AS string)"
     fault = f"IF({verdict} IS NULL, NULL, named_struct('slot', {SLOT}, 'verdict', {verdict}))"
     observed, observation = observe(rows, faults=F.expr(f"collect_set({fault})"))
-    if expected[0].last_key is not None:
+    if ordered:
         observed = observed.sortWithinPartitions(*ARRIVAL)
     if len(expected) == 1:
         observed.select(columns(names)).write.parquet(str(folder / f"{SLOT}=0"))
     else:
-        observed.select(*columns(names), SLOT).write.partitionBy(SLOT).parquet(str(folder))
+        write_partitioned(observed.select(*columns(names), SLOT), folder, SLOT)
 
     metrics = observation.get
     sizes = [metrics["n_rows"]] if len(expected) == 1 else [each.n_rows for each in expected]

@@ -36,6 +36,8 @@ class BatchWriter:
         self._progress, self._selection = progress, selection
         self._fitting, self._target, self._quarantine = fitting, fitting.target, quarantine
         self._in_target = selection if fitting.keeps(selection.key) else Selection()
+        self._is_ordered = progress.jobs[0].rule.ordered
+        self._needs_staging = self._target.takes_over_files or self._is_ordered or bool(quarantine)
         self.committer = Committer(progress, self._target, quarantine, self._in_target)
 
     def write(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
@@ -68,7 +70,7 @@ class BatchWriter:
         began, key = time.monotonic(), self._in_target.key
         key_scope = None if key is None else (key, spanning(batches, self._in_target))
         fitted = self._fitting.apply(rows_of(pending, batches, self._selection), ARRIVAL, key_scope)
-        if len(batches) == 1 and not self._target.takes_over_files and self._quarantine is None:
+        if len(batches) == 1 and not self._needs_staging:
             self._write_directly(fitted, batches[0], time.monotonic() - began)
             return
         with ExitStack() as drafts:
@@ -109,7 +111,8 @@ class BatchWriter:
                 batch._replace(n_rows=batch.n_rows - aside.n_rows)
                 for batch, aside in zip(batches, set_aside)
             ]
-        kept = stage_batches(rows, self._target.schema.names, batches, draft / "batches")
+        names = self._target.schema.names
+        kept = stage_batches(rows, names, batches, draft / "batches", self._is_ordered)
         return list(zip(kept, set_aside))
 
     def _queue_up(

@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.keys import shard_value, up_to
-from tableferry.operators.running import before, running_totals
+from tableferry.operators.running import ranked
 from tableferry.operators.slicing import Selection, pending_rows
 from tableferry.settings import WINDOW_LIMIT_ROWS
 
 
 def key_positions(pending: DataFrame, selection: Selection) -> DataFrame:
-    """Per ``shard`` and ``key``: its ``n_rows``, and ``rows_before`` it in the shard's key order.
+    """``shard``, ``key``, ``n_rows``, and in ``rows_before`` the shard's rows with lower keys.
 
     Only keys are shuffled, and no shard is sorted by one task.
     """
-    return running_totals(
-        pending.select(selection.shard, selection.key_value.alias("key")),
-        by=["shard"],
-        order="key",
-        measures=[F.count("*").alias("n_rows")],
-        rows_before=before("sum", "n_rows"),
-    )
+    keys = pending.select(selection.shard, selection.key_value.alias("key"))
+    return ranked(keys, by=["shard"], order="key")
 
 
 def batch_boundaries(source: DataFrame, selection: Selection, size: int) -> DataFrame:

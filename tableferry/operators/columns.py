@@ -26,8 +26,9 @@ def convert_columns(rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
         raise LoadError("bad_template", f"the source has no columns {unknown} to convert")
     if not templates:
         return rows
+    every_template = dict.fromkeys(rows.columns, "%I") | dict(templates)
     return rows.select(
-        [F.expr(fill_template(templates.get(name, "%I"), name)).alias(name) for name in rows.columns]
+        *(F.expr(fill_template(text, name)).alias(name) for name, text in every_template.items())
     )
 
 

@@ -138,7 +138,7 @@ class Unique(Constraint):
         return others.unionByName(self._pass_one_each(tied))
 
     def _pass_one_each(self, tied: DataFrame) -> DataFrame:
-        """Even identical rows need telling apart, by an id that is saved so that it never varies."""
+        """Even identical rows need telling apart, by an id that is saved so that it stays put."""
         numbered = save(tied.withColumn(_ROW_ID, F.monotonically_increasing_id())).rows
         return self.mark(numbered, Surroundings(arrival=[_ROW_ID])).drop(_ROW_ID)
 

@@ -9,27 +9,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.names import column
-from tableferry.operators.frames import literal_frame
+from tableferry.functions.names import column, columns
+from tableferry.operators.frames import literal_frame, union_all
 from tableferry.operators.skew import measure_spread
+from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import working_folder
 
 _TIE_BREAK, _FILE, _OFFSET = "_ferry_tie_break", "_ferry_file", "_ferry_offset"
 
 
-def write_key_ordered(rows: DataFrame, key: str, path: object) -> None:
-    """Write Parquet files that ascend by ``key``, within each file and from name to name.
+def partition_by_key(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows into ascending ranges of ``within`` and ``key``, one range to a partition.
 
-    The files' key ranges do not overlap, so a reader of a key range skips all other files. The one
-    exception is a key too heavy for one task, which continues over neighbouring files.
+    A key that is too heavy for one task continues over neighbouring partitions.
     """
+    order = columns([*within, key])
     is_heavy = measure_spread(rows, [key]).is_heavy
     if is_heavy is None:
-        ordered = rows.orderBy(column(key))
-    else:
-        salted = rows.withColumn(_TIE_BREAK, F.when(is_heavy, F.spark_partition_id()))
-        ordered = salted.orderBy(column(key), _TIE_BREAK).drop(_TIE_BREAK)
-    ordered.write.parquet(str(path))
+        return rows.repartitionByRange(*order)
+    # Unlike a random number, a round-robin partition stays the same when a task is run again.
+    dealt = rows.where(is_heavy).repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession))
+    both = union_all([rows.where(~is_heavy), dealt.withColumn(_TIE_BREAK, F.spark_partition_id())])
+    return both.repartitionByRange(*order, _TIE_BREAK).drop(_TIE_BREAK)
+
+
+def write_key_ordered(rows: DataFrame, key: str, path: object) -> None:
+    """Write Parquet files that ascend by ``key``, within each file and from name to name.
+
+    The files' key ranges do not overlap, except in a heavy key at their ends, so a reader of a key
+    range skips all other files.
+    """
+    partition_by_key(rows, key).sortWithinPartitions(column(key)).write.parquet(str(path))
 
 
 def read_numbered(

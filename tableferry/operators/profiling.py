@@ -26,41 +26,36 @@ def discover_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Test every integer column for being unique and complete, and choose each table's first.
 
     Returns ``table_name``, ``column_name``, ``n_rows``, ``n_nulls``, ``n_distinct``,
-    ``is_candidate`` and ``is_chosen``. All tables share one shuffle of their distinct values.
+    ``is_candidate`` and ``is_chosen``. The counts are exact. All tables share one shuffle, in which
+    64 neighbouring values travel as the bits of one word.
     """
-    values = [_no_rows(tables, "table_no int, column_no int, value bigint")]
-    names = []
-    for table_no, (table_name, table) in enumerate(tables.items()):
-        fields = _fields_of(table, T.IntegralType)
-        names += [(table_no, no, table_name, field.name) for no, field in enumerate(fields)]
-        if fields:
+    values, names = [_no_rows(tables, "column_id int, value bigint")], []
+    for table_name, table in tables.items():
+        if fields := _fields_of(table, T.IntegralType):
             numbers = F.array(*(column(field.name).cast("bigint") for field in fields))
-            values.append(
-                table.select(
-                    F.lit(table_no).alias("table_no"),
-                    F.posexplode(numbers).alias("column_no", "value"),
-                )
-            )
+            cells = table.select(F.posexplode(numbers).alias("place", "value"))
+            values.append(cells.selectExpr(f"place + {len(names)} AS column_id", "value"))
+            names += [(no, table_name, each.name) for no, each in enumerate(fields, len(names))]
     counts = (
         union_all(values)
-        .groupBy("table_no", "column_no", "value")
-        .count()
-        .groupBy("table_no", "column_no")
+        .groupBy("column_id", F.expr("shiftright(value, 6) AS word_no"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("bit_or(shiftleft(1L, int(value & 63))) AS word"))
+        .groupBy("column_id")
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS n_nulls"),
-            F.count("value").alias("n_distinct"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(IF(word_no IS NULL, n_rows, 0)) AS n_nulls"),
+            F.expr("sum(bit_count(word)) AS n_distinct"),
         )
     )
-    schema = "table_no int, column_no int, table_name string, column_name string"
-    first = F.expr("min(IF(is_candidate, column_no, NULL))").over(Window.partitionBy("table_no"))
+    schema = "column_id int, table_name string, column_name string"
+    first = F.expr("min(IF(is_candidate, column_id, NULL))").over(Window.partitionBy("table_name"))
     return (
         literal_frame(_session(tables), names, schema)
-        .join(counts, ["table_no", "column_no"], "left")
+        .join(counts, "column_id", "left")
         .fillna(0)
         .withColumn("is_candidate", F.expr("n_rows > 0 AND n_distinct = n_rows"))
-        .withColumn("is_chosen", F.col("column_no").eqNullSafe(first))
-        .drop("table_no", "column_no")
+        .withColumn("is_chosen", F.col("column_id").eqNullSafe(first))
+        .drop("column_id")
     )
 
 
@@ -119,7 +114,8 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"count({quote(field.name)}) AS n_filled",
         ]
 
-    return _per_column(tables, T.DataType, measures, "column_no int, n_rows bigint, n_filled bigint")
+    schema = "column_no int, n_rows bigint, n_filled bigint"
+    return _per_column(tables, T.DataType, measures, schema)
 
 
 def shard_balance(rows: DataFrame, keys: Sequence[str], shard_counts: Sequence[int]) -> DataFrame:
@@ -134,7 +130,7 @@ def shard_balance(rows: DataFrame, keys: Sequence[str], shard_counts: Sequence[i
         .groupBy("key_no", "key")
         .count()
         .withColumn("shards", F.explode(F.lit(list(shard_counts))))
-        .groupBy("key_no", "shards", F.expr("CAST(coalesce(pmod(key, shards), -1) AS int) AS shard"))
+        .groupBy("key_no", "shards", F.expr("int(nvl(pmod(key, shards), -1)) AS shard"))
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("key").alias("n_keys"),
@@ -189,8 +185,8 @@ def _per_column(
     profiles = [_no_rows(tables, f"table_name string, column_name string, {measured_schema}")]
     for table_name, table in tables.items():
         entries = [
-            F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, measures(field, position)))
-            for position, field in enumerate(table.schema, start=1)
+            F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, measures(field, place)))
+            for place, field in enumerate(table.schema, start=1)
             if isinstance(field.dataType, kinds)
         ]
         if entries:

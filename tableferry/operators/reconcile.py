@@ -50,9 +50,9 @@ def diff(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 def range_checksums(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """Compare two tables in ranges of ``width`` keys, by row counts and sums of row hashes.
 
-    Returns ``range_start``, ``n_source``, ``n_target`` and ``is_equal``. No row is shuffled, so this
-    is the cheap way to verify a large load, and to find the few ranges worth a :func:`diff`. Keys
-    may repeat. The source must have the target's columns with the same types.
+    Returns ``range_start``, ``n_source``, ``n_target`` and ``is_equal``. No row is shuffled, so
+    this is the cheap way to verify a large load, and to find the few ranges worth a :func:`diff`.
+    Keys may repeat. The source must have the target's columns with the same types.
     """
     row_hash = F.xxhash64(*(part for field in target.schema for part in _hashed_parts(field)))
     start = F.expr(f"try_subtract(bigint({quote(key)}), pmod(bigint({quote(key)}), {width}L))")
@@ -125,7 +125,7 @@ def missed_by_nightly_load(arrivals: DataFrame) -> DataFrame:
 
 
 def _hashed_parts(field: StructField) -> list[Column]:
-    """Spark's hash passes over nulls, so their places are spelled out, also within nested values."""
+    """Spark's hash passes over nulls, so their places are spelled out, also in nested values."""
     value = column(field.name)
     if isinstance(field.dataType, AtomicType):
         return [value, value.isNull()]

@@ -1,4 +1,8 @@
-"""Running aggregates within groups, where one group may be far too large for one task."""
+"""Running aggregates within groups, where one group may be far too large for one task.
+
+Heavy groups, or all rows if there is no grouping, are cut into blocks by ranges of their order.
+Each block has a window of its own, and a small table carries in the totals of the other blocks.
+"""
 
 from __future__ import annotations
 
@@ -65,50 +69,70 @@ def running_totals(
     """One row per group and value of the integer column ``order``, with running aggregates.
 
     Rows that share both are summed up by ``measures``; without any they must be copies, and count
-    once. An empty running sum is 0, and an empty minimum or maximum is null.
+    once. An empty running sum is 0, and an empty minimum or maximum is null. ``spread_like`` is a
+    cheaper frame to search for heavy groups, which affects only the balance of the work.
+    """
+    blocks = _Blocks(rows, by, order, spread_like)
+    # Unless ties need summing up ahead of the shuffle, one shuffle serves the window as well.
+    placed = blocks.rows if blocks.has_heavy_ties else blocks.rows.repartition(*blocks.key)
+    steps = placed.groupBy(*blocks.key, order).agg(*measures) if measures else placed.distinct()
+    within = {name: each.over(each.value, blocks.key, order) for name, each in aggregates.items()}
+    return blocks.carry_in(steps.withColumns(within), steps, aggregates)
+
 
-    Heavy groups, or all rows if there is no grouping, are cut into blocks by ranges of ``order``.
-    Each block has a window of its own, and a small table carries in the totals of the others.
-    ``spread_like`` is a cheaper frame to search for heavy groups, which affects only the balance.
+def ranked(rows: DataFrame, *, by: Sequence[str], order: str) -> DataFrame:
+    """These columns with ``rows_before``, the number of the group's rows that are lower in order.
+
+    Each result row stands for ``n_rows`` rows, as ties are merged if some would overload a task.
     """
-    spread = measure_spread(rows if spread_like is None else spread_like, by, order)
-    is_split = spread.is_heavy if by else F.lit(True)
-    window_key = list(by)
-    if is_split is not None:
-        rows = with_range_no(rows, _BLOCK, order, spread.cuts)
-        rows = rows.withColumn(_BLOCK, F.when(is_split, F.col(_BLOCK)))
-        window_key.append(_BLOCK)
-    if not spread.has_heavy_ties:
-        # Nothing needs summing up ahead of the shuffle, so one shuffle serves the window as well.
-        rows = rows.repartition(*window_key)
-    steps = rows.groupBy(*window_key, order).agg(*measures) if measures else rows.distinct()
-    within = steps.withColumns(
-        {name: each.over(each.value, window_key, order) for name, each in aggregates.items()}
-    )
-    if is_split is None:
-        return within
-
-    combined = {
-        name: each.combine(F.col(name), F.col(_CARRIED)[name]) for name, each in aggregates.items()
-    }
-    return (
-        within.withColumn(_PLACE, F.struct(*window_key))
-        .join(F.broadcast(_totals_of_other_blocks(steps, by, aggregates)), _PLACE, "left")
-        .withColumns(combined)
-        .drop(_BLOCK, _PLACE, _CARRIED)
-    )
-
-
-def _totals_of_other_blocks(
-    steps: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    """One row per heavy group and block. Both numbers are capped, whatever the size of the data."""
-    totals = (each.aggregate(each.value).alias(name) for name, each in aggregates.items())
-    carried = (each.over(F.col(name), by, _BLOCK).alias(name) for name, each in aggregates.items())
-    return (
-        steps.groupBy(*by, _BLOCK)
-        .agg(F.count(_BLOCK).alias("n_in_block"), *totals)
-        # Leaving the light groups out only now lets this branch read the window's own shuffle.
-        .where("n_in_block > 0")
-        .select(F.struct(*by, _BLOCK).alias(_PLACE), F.struct(*carried).alias(_CARRIED))
-    )
+    blocks = _Blocks(rows.select(*by, order), by, order)
+    single, rows_before = blocks.rows.withColumn("n_rows", F.expr("1L")), before("sum", "n_rows")
+    if blocks.has_heavy_ties:
+        steps = single.groupBy(*blocks.key, order).agg(F.sum("n_rows").alias("n_rows"))
+        within = rows_before.over(rows_before.value, blocks.key, order)
+    else:
+        steps = single
+        within = F.rank().over(Window.partitionBy(*blocks.key).orderBy(order)).cast("bigint") - 1
+    aggregates = {"rows_before": rows_before}
+    return blocks.carry_in(steps.withColumn("rows_before", within), single, aggregates)
+
+
+class _Blocks:
+    """``rows`` with a ``key`` under which no window partition is too large for a task."""
+
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], order: str, spread_like: DataFrame | None = None
+    ):
+        spread = measure_spread(rows if spread_like is None else spread_like, by, order)
+        self.rows, self.key, self._by = rows, list(by), list(by)
+        self.has_heavy_ties = spread.has_heavy_ties
+        if (is_split := spread.is_heavy if by else F.lit(True)) is not None:
+            placed = with_range_no(rows, _BLOCK, order, spread.cuts)
+            self.rows = placed.withColumn(_BLOCK, F.when(is_split, F.col(_BLOCK)))
+            self.key.append(_BLOCK)
+
+    def carry_in(
+        self, within: DataFrame, totals_from: DataFrame, aggregates: Mapping[str, Running]
+    ) -> DataFrame:
+        """Extend aggregates that have run ``within`` each block to the block's whole group."""
+        if _BLOCK not in self.key:
+            return within
+        totals = (each.aggregate(each.value).alias(name) for name, each in aggregates.items())
+        carried = (
+            each.over(F.col(name), self._by, _BLOCK).alias(name)
+            for name, each in aggregates.items()
+        )
+        # One row per heavy group and block; both numbers are capped whatever the size of the data.
+        other_blocks = (
+            totals_from.groupBy(*self.key)
+            .agg(F.count(_BLOCK).alias("n_in_block"), *totals)
+            # Leaving the light groups out only now lets this branch share the window's shuffle.
+            .where("n_in_block > 0")
+            .select(F.struct(*self.key).alias(_PLACE), F.struct(*carried).alias(_CARRIED))
+        )
+        joined = within.withColumn(_PLACE, F.struct(*self.key)).join(
+            F.broadcast(other_blocks), _PLACE, "left"
+        )
+        for name, each in aggregates.items():
+            joined = joined.withColumn(name, each.combine(F.col(name), F.col(_CARRIED)[name]))
+        return joined.drop(_BLOCK, _PLACE, _CARRIED)

@@ -29,7 +29,7 @@ class SharedPath:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         # The raw local file system writes no checksum file beside each small record.
-        self._system = system.getRaw() if system.getUri().getScheme() == "file" else system
+        self._system = system.getRaw() if "getRaw" in dir(system) else system
 
     def __str__(self) -> str:
         return self._text

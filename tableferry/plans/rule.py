@@ -17,6 +17,8 @@ class Rule:
     :param batch_size: rows per commit and shard; None copies each shard in one batch.
     :param start_after: the cursor of a shard without history. With None every key is copied, zero
         and negative ones too, and a null key fails the load instead of being skipped.
+    :param ordered: also sort each batch by key, from file to file, so that later reads of a key
+        range touch little data. This costs a shuffle.
     :param quarantine: the name of a folder target that receives the rows breaking a constraint,
         with their raw values and a ``reason``. Without it such a row fails its batch.
     """
@@ -30,15 +32,17 @@ class Rule:
     condition: str | None = None
     batch_size: int | None = None
     start_after: int | None = 0
+    ordered: bool = False
     quarantine: str | None = None
 
     @property
     def problems(self) -> list[str]:
         """What keeps the rule from being run; empty if it is sound."""
+        uses_key = self.shards > 1 or self.batch_size is not None or self.ordered
         found = {
             "bad_shards": self.shards < 1,
             "bad_batch_size": self.batch_size is not None and self.batch_size < 1,
-            "needs_key": self.key is None and (self.shards > 1 or self.batch_size is not None),
+            "needs_key": self.key is None and uses_key,
         }
         return [problem for problem, is_present in found.items() if is_present]
 

@@ -68,7 +68,8 @@ def plan_stage(
         .selectExpr("* EXCEPT (position)", f"{stage_id}L AS stage_id", f"'{PENDING}' AS job_state")
     ).rows
 
-    stage = f"SELECT {stage_id}L AS stage_id, convert_timezone('UTC', localtimestamp()) AS created_at"
+    now = "convert_timezone('UTC', localtimestamp())"
+    stage = f"SELECT {stage_id}L AS stage_id, {now} AS created_at"
     tables = {
         "stages": spark.sql(stage),
         "jobs": planned.selectExpr(*_JOB_COLUMNS),

@@ -58,7 +58,8 @@ def column_mapping(rules: DataFrame, columns: DataFrame) -> DataFrame:
 
     Both sides come from one join of the rules to the catalog and meet in one aggregation.
     """
-    sides = rules.selectExpr(*RULE, "stack(2, source_id, true, target_id, false) AS (rel_id, gives)")
+    each_side = "stack(2, source_id, true, target_id, false) AS (rel_id, gives)"
+    sides = rules.selectExpr(*RULE, each_side)
     described = F.struct("column_no", "data_type", "is_required", "column_comment")
     return (
         sides.join(live_columns(columns), "rel_id")

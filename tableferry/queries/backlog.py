@@ -65,7 +65,8 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYSET_PAGE_SQL = f"""{_PENDING_SQL}
-SELECT shard, posting_id, account_id, amount, max(posting_id) OVER (PARTITION BY shard) AS next_cursor
+SELECT shard, posting_id, account_id, amount,
+       max(posting_id) OVER (PARTITION BY shard) AS next_cursor
 FROM (SELECT * FROM pending
       QUALIFY rank() OVER (PARTITION BY shard ORDER BY posting_id) <= {_PAGE_ROWS})
 """

@@ -27,7 +27,7 @@ FROM src_postings
 
 
 def convert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the postings with three templates, each of which reads a column that another changes."""
+    """Clean the postings with templates, two of which read a column that another changes."""
     templates = {
         "channel": f"nullif({ascii_lower_sql('trim(%I)')}, '')",
         "amount": "IF(channel = 'WIRE', -%s, %s)",

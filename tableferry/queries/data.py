@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,6 +67,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_as_found(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """These tables by name, with whatever columns their files have instead of the declared ones."""
+    return {name: replace(table_source(data_dir, name), schema=None).read(spark) for name in names}
+
+
 class BillingMigration(Migration):
     """A migration from the billing sources whose ledger and targets are in a new working folder."""
 

@@ -76,7 +76,7 @@ WITH RECURSIVE {tied_batches_sql("account_id", 12)} SELECT * FROM batches
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the jobs of one refresh in mid-year and twice at its end, with their counters each time."""
+    """Call the jobs of one refresh in mid-year and twice at its end, and show their counters."""
     migration = BillingMigration(spark, data_dir)
     postings = migration.add_target("postings", POSTINGS)
     stage = migration.plan([Rule("src_postings", "postings", key="posting_id", shards=2)])

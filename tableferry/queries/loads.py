@@ -1,4 +1,4 @@
-"""Loads that copy each shard in one batch: refreshes and appends, filtered, sharded or converted."""
+"""Loads that copy each shard in one batch: refreshes and appends, filtered or converted."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from tableferry.loading.migration import Migration
 from tableferry.operators.profiling import describe_columns
 from tableferry.paths import SharedPath, unique_name
 from tableferry.plans.rule import Rule
-from tableferry.queries.data import BILLING_SOURCES, read_table, table_source
+from tableferry.queries.data import BILLING_SOURCES, read_as_found, read_table, table_source
 from tableferry.sources import CatalogSource
 from tableferry.targets import CatalogTarget
 from tableferry.workspace import output_folder
@@ -43,7 +43,8 @@ SELECT account_id, tag_list, address, notes, risk_score, arrived_at FROM src_acc
 def mirror_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror a namespace into one whose columns are in reverse order, and describe the outcome."""
     folder = output_folder(spark, "mirror")
-    offered = {name: read_table(spark, data_dir, name).schema for name in (*_MIRRORED, "nation")}
+    found = read_as_found(spark, data_dir, (*_MIRRORED, "nation"))
+    offered = {name: table.schema for name, table in found.items()}
     stale_accounts = read_table(spark, data_dir, "dst_accounts")
     wanted = {name: StructType(offered[name].fields[::-1]) for name in _MIRRORED}
     legacy = _source_namespace(spark, folder, data_dir, offered)
@@ -91,5 +92,5 @@ def _target_namespace(
 
 def _new_namespace(spark: SparkSession, folder: SharedPath, label: str) -> str:
     name = unique_name(label)
-    spark.sql(f"CREATE NAMESPACE {name} LOCATION :location", args={"location": (folder / label).uri})
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION :uri", args={"uri": (folder / label).uri})
     return name

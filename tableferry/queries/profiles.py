@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import profiling
-from tableferry.queries.data import BILLING_SOURCES, read_table
+from tableferry.queries.data import BILLING_SOURCES, read_as_found, read_table
 
 _KEYLESS_TABLES = (*BILLING_SOURCES, "orders", "lineitem")
 
@@ -25,7 +25,7 @@ def _cells_sql(tables: tuple[str, ...]) -> str:
 
 def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, in five tables that declare no key, an integer column that can serve as one."""
-    return profiling.discover_keys(_by_name(spark, data_dir, _KEYLESS_TABLES))
+    return profiling.discover_keys(read_as_found(spark, data_dir, _KEYLESS_TABLES))
 
 
 KEY_DISCOVERY_SQL = f"""
@@ -45,7 +45,7 @@ FROM counted
 
 def column_fit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest target type for each integer and text column of the billing sources."""
-    return profiling.fit_columns(_by_name(spark, data_dir, BILLING_SOURCES))
+    return profiling.fit_columns(read_as_found(spark, data_dir, BILLING_SOURCES))
 
 
 COLUMN_FIT_PROFILE_SQL = f"""
@@ -96,8 +96,4 @@ def approx_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the billing sources for likely keys, without shuffling any of their values."""
-    return profiling.screen_keys(_by_name(spark, data_dir, BILLING_SOURCES))
-
-
-def _by_name(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return profiling.screen_keys(read_as_found(spark, data_dir, BILLING_SOURCES))

@@ -52,7 +52,7 @@ FROM judged
 
 
 def parent_child_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the accounts in credit, then only those postings and logins that have such an account."""
+    """Load the accounts in credit, then the postings and logins that have such an account."""
     migration = BillingMigration(spark, data_dir)
     migration.add_target("accounts", SCHEMAS["src_accounts"])
     has_account = ForeignKey("orphan", ["account_id"], "accounts", ["account_id"])
@@ -66,7 +66,8 @@ def parent_child_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tagged(rows: DataFrame, rule: Rule, is_stored: bool) -> DataFrame:
         account = "account_id" if is_stored else "NULL AS account_id"
-        return rows.selectExpr(f"'{rule.target}' AS target_name", account, f"{is_stored} AS is_stored")
+        name = f"'{rule.target}' AS target_name"
+        return rows.selectExpr(name, account, f"{is_stored} AS is_stored")
 
     offered = [tagged(read_table(spark, data_dir, rule.source), rule, False) for rule in rules]
     stored = [tagged(migration.tables.target(rule.target).read(), rule, True) for rule in rules]

@@ -67,7 +67,8 @@ WITH loads AS (
     SELECT target_id, stage_id, {OVERALL_STATE_SQL} AS state, sum(rows_done) AS done
     FROM copy_jobs GROUP BY target_id, stage_id
 ), dated AS (
-    SELECT *, max(stage_id) FILTER (state = 'completed') OVER (PARTITION BY target_id) AS complete_in
+    SELECT *,
+           max(stage_id) FILTER (state = 'completed') OVER (PARTITION BY target_id) AS complete_in
     FROM loads
 )
 SELECT target_id, max(stage_id) AS stage_id, arg_max(state, stage_id) AS job_state,
@@ -100,7 +101,8 @@ def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HIGH_WATERMARK_SQL = """
 WITH dated AS (
-    SELECT j.*, max(stage_id) FILTER (truncate_first) OVER (PARTITION BY j.target_id) AS refreshed_in
+    SELECT j.*,
+           max(stage_id) FILTER (truncate_first) OVER (PARTITION BY j.target_id) AS refreshed_in
     FROM copy_jobs j LEFT JOIN copy_tasks USING (job_id)
 )
 SELECT target_id, shard, max(lastseq) AS lastseq,

@@ -56,7 +56,8 @@ WITH sound AS (
 )
 SELECT target_id, shard,
        (SELECT coalesce(max(job_id), 0) FROM copy_jobs)
-           + row_number() OVER (ORDER BY priority, row_filter NULLS LAST, target_id, shard) AS job_id,
+           + row_number() OVER (ORDER BY priority, row_filter NULLS LAST, target_id, shard)
+           AS job_id,
        dense_rank() OVER (ORDER BY priority, row_filter NULLS LAST) AS run_rank,
        source_id, key_column, truncate_first, row_filter, batch_size,
        IF(truncate_first, 0, coalesce(lastseq, 0)) AS start_cursor, 'pending' AS job_state
@@ -107,7 +108,8 @@ def frozen_rule_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = []
     for stage in [migration.plan([rule]), migration.plan([edited])]:
         migration.copy(*stage.job_ids)
-        size = postings.read().selectExpr(f"{stage.stage_id} AS stage_id", "count(*) AS target_rows")
+        stage_id = F.lit(stage.stage_id).alias("stage_id")
+        size = postings.read().select(stage_id, F.count("*").alias("target_rows"))
         stored.append(size)
     jobs = migration.audit.jobs().join(union_all(stored), "stage_id")
     return jobs.selectExpr(
@@ -117,7 +119,8 @@ def frozen_rule_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FROZEN_RULE_RUN_SQL = """
 WITH copied AS (
-    SELECT posting_id, IF(amount >= 0, 1, 2) AS stage_no, IF(amount >= 0, posting_id % 2, 0) AS shard
+    SELECT posting_id, IF(amount >= 0, 1, 2) AS stage_no,
+           IF(amount >= 0, posting_id % 2, 0) AS shard
     FROM src_postings WHERE posting_id > 0 AND amount IS NOT NULL
 )
 SELECT jobs.stage_no, jobs.shard, count(posting_id) AS rows_done,

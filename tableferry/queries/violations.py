@@ -89,7 +89,9 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, stored_accounts, accounts = read_tables(
         spark, data_dir, "src_postings", "dst_accounts", "src_accounts"
     )
-    orphans = violations.foreign_key_violations(postings, _ACCOUNT_EXISTS, stored_accounts, accounts)
+    orphans = violations.foreign_key_violations(
+        postings, _ACCOUNT_EXISTS, parent=stored_accounts, parent_source=accounts
+    )
     return orphans.select("posting_id", "account_id", "in_source")
 
 

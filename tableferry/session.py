@@ -15,10 +15,18 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stage runs the same few plans for many tables and calls.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression is costly for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Short jobs on small tables are quicker if they reuse a little memory than if they claim a lot.
+_LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=256m",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources come from ``settings`` or from ``spark-submit``."""
@@ -26,12 +34,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, with as many shuffle partitions as cores."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-    )
+    resources = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**_LOCAL_SETTINGS, **resources, **(settings or {})})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,3 +38,16 @@ EMPTYING_WAIT_SECONDS = Setting("spark.tableferry.emptyingWaitSeconds", 600)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 WINDOW_LIMIT_ROWS = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, fill in the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

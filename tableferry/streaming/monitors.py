@@ -110,7 +110,7 @@ class StallMonitor:
         return stalled.select("job_id", "last_step", "last_commit_at", "silent_s")
 
     def _update(self, changed: DataFrame, delivery_no: int) -> None:
-        """Keep the open jobs and the job that holds the clock, and judge them by the new clock."""
+        """Keep the open jobs and the job that holds the clock, and time them by the new clock."""
         latest = F.max("latest_micros")
         changes, earlier = save(changed, clock=latest), self._watched.read().select(changed.columns)
         if changes.n_rows == 0:

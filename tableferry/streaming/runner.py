@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.settings import by_default
+
 Trigger = Mapping[str, object]
 
 # No watermark ever clears the state of these streams, so it belongs on disk and not on the heap.
@@ -32,19 +33,6 @@ def start_stream(
     writer = rows.writeStream.outputMode("update").foreachBatch(on_delivery)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _by_default(rows.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings when it starts.
+    with _SETTINGS_LOCK, by_default(rows.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=str(checkpoint))
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -18,7 +18,7 @@ from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.base import BatchLabel, Target
-from tableferry.workspace import observe
+from tableferry.workspace import observe, write_partitioned
 
 # The partition columns, which tell for each row the batch that brought it.
 LOAD_ID, LOAD_BATCH = "load_id", "load_batch"
@@ -107,7 +107,7 @@ class FolderTarget(Target):
         )
         version = self._next_version()
         with self.path.draft_folder() as draft:
-            labelled.write.partitionBy(LOAD_ID, LOAD_BATCH).parquet(str(draft / "rows"))
+            write_partitioned(labelled, draft / "rows", LOAD_ID, LOAD_BATCH)
             (draft / "rows").move_to(version)
 
     def staging_area(self) -> SharedPath:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import FerryError
 from tableferry.paths import SharedPath, unique_name
-from tableferry.settings import BROADCAST_BYTES, BROADCAST_ROWS
+from tableferry.settings import BROADCAST_BYTES, BROADCAST_ROWS, by_default
+
+# A task can write to this many folders at once without sorting its rows by folder first.
+OPEN_FILES = 16
 
 _log = logging.getLogger("tableferry")
 
@@ -94,6 +97,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in started]
 
 
+def write_partitioned(rows: DataFrame, folder: SharedPath, *by: str) -> None:
+    """Write Parquet into a subfolder per value of the columns ``by``."""
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1)}
+    with by_default(rows.sparkSession, settings):
+        rows.write.partitionBy(*by).parquet(str(folder))
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: SharedPath) -> None:
     """Write tables that belong together into a new folder, which appears with all or none."""
     spark = next(iter(tables.values())).sparkSession

@@ -84,11 +84,15 @@ def _billing(dice: random.Random) -> dict[str, list[tuple]]:
         days = int(position * 360) + pick((0, 0, 0, 0, 1, 100))
         return datetime(2024, 1, 1) + timedelta(days, microseconds=pick((0, 1, -1, 9_000_000_000)))
 
+    def parent_of(account_id: int) -> int | None:
+        previous = max(account_id, 0) - 1
+        return _mostly(dice, 17, (None, account_id, 999, pick(account_ids), *[previous] * 9))
+
     account_ids = [-(2**63), *range(-4, 110), 2**62]
     accounts = [
         (
             account_id,
-            _mostly(dice, 17, (None, account_id, 999, pick(account_ids), *[max(account_id, 0) - 1] * 9)),
+            parent_of(account_id),
             _mostly(dice, 5, (None, *range(90))),
             pick((None, 1, 2, 40_000)),
             pick(TEXTS),

@@ -37,5 +37,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _is_close(actual: object, wanted: object) -> bool:
     if isinstance(actual, float) and isinstance(wanted, float):
-        return math.isclose(actual, wanted, rel_tol=1e-9) or math.isnan(actual) and math.isnan(wanted)
+        are_nan = math.isnan(actual) and math.isnan(wanted)
+        return are_nan or math.isclose(actual, wanted, rel_tol=1e-9)
     return actual == wanted

@@ -10,23 +10,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tableferry import settings
-from tableferry.session import build_session
+from tableferry.session import local_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.workbench import Workbench
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "2g",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving time shows up any result that depends on the zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    own = {
+        # A task may fail once, as it does when its executor is lost.
+        "spark.master": "local[4,2]",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving time shows up any result that depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = local_session(cores=4, settings=own)
     session.sparkContext.setLogLevel("OFF")
     return session
 

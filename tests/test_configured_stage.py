@@ -15,14 +15,15 @@ from tests.workbench import rows_in
 
 # For each sample target, the rows that its rule selects and the condition that fails the rule.
 SAMPLE_RULES = {
-    "account_ages": ("account_id", "src_accounts WHERE key > 0", "age NOT BETWEEN -32768 AND 32767"),
+    "account_ages": ("account_id", "src_accounts WHERE key > 0", "age > 32767 OR age < -32768"),
     "account_master": ("account_id", "src_accounts WHERE key > 0", "branch_no > 32767"),
     "account_names": ("account_id", "src_accounts WHERE key > 0", "holder_name IS NULL"),
     "ledger_fees": ("posting_id", "src_postings WHERE channel = 'fee' AND amount <> 0", "false"),
     "ledger_postings": (
         "posting_id",
         """src_postings WHERE posting_id > (
-            SELECT coalesce(max(lastseq), 0) FROM copy_jobs JOIN catalog_tables ON rel_id = target_id
+            SELECT coalesce(max(lastseq), 0)
+            FROM copy_jobs JOIN catalog_tables ON rel_id = target_id
             WHERE table_name = 'ledger_postings' AND shard = posting_id % 4)""",
         "try_cast(nullif(booked_on, '0000-00-00') AS date) IS NULL AND booked_on <> '0000-00-00'",
     ),

@@ -18,7 +18,8 @@ def either_join(request) -> None:
 
 
 def test_the_first_broken_constraint_is_the_verdict_and_unknown_passes(spark):
-    rows = literal_frame(spark, [(1, None, -1), (2, "", -1), (3, "", None)], "id int, a string, b int")
+    values = [(1, None, -1), (2, "", -1), (3, "", None)]
+    rows = literal_frame(spark, values, "id int, a string, b int")
     screened = screen(rows, [NotNull("no_a", "a"), Check("negative_b", "b >= 0")])
     assert rows_in(screened, "id", VERDICT) == [(1, "no_a"), (2, "negative_b"), (3, None)]
 

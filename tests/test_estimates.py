@@ -89,7 +89,8 @@ def test_rate_percentiles_are_within_a_hundredth_in_rank(spark, data_dir):
 def test_forecast_durations_beat_a_constant_cost_per_row(spark, sample_tables):
     (baseline,) = exact(
         f"""WITH timed AS (
-            SELECT elapsed_s / rows_total AS cost, created_at < '{outlook.TRAINING_ENDS}' AS is_early
+            SELECT elapsed_s / rows_total AS cost,
+                   created_at < '{outlook.TRAINING_ENDS}' AS is_early
             FROM copy_jobs JOIN copy_stages USING (stage_id)
             WHERE job_state = 'completed' AND elapsed_s > 0 AND rows_total > 0)
         SELECT count(*), avg(abs(ln((SELECT median(cost) FROM timed WHERE is_early) / cost)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tableferry import (
@@ -111,6 +113,7 @@ class TestPlanning:
             {"key": "id", "batch_size": 0},
             {"shards": 2},
             {"batch_size": 5},
+            {"ordered": True},
         ],
     )
     def test_an_unsound_rule_is_refused(self, bench, settings):
@@ -183,6 +186,17 @@ class TestCopying:
         bench.load([Rule("old", "new", key="id", batch_size=4)])
         assert rows_in(new.read()) == keys(range(1, 21))
 
+    @pytest.mark.parametrize("shards", [1, 2])
+    def test_an_ordered_load_stores_each_shard_in_key_order(self, bench, as_if_huge, shards):
+        rows = keys(range(60, 0, -1), [7] * 30)
+        bench.source("old", "id int", rows)
+        new = bench.target("new", "id int")
+        stage = bench.load([Rule("old", "new", key="id", shards=shards, ordered=True)])
+        files = sorted(Path(str(new.current_version())).rglob("part-*"))
+        stored = [key for file in files for key in pq.ParquetFile(file).read()["id"].to_pylist()]
+        assert keys(stored) == sorted(rows, key=lambda row: (row[0] % shards, row))
+        assert sum(job.rows_done for job in stage.jobs) == len(rows)
+
     def test_each_stage_of_a_refresh_empties_the_target_once(self, bench):
         bench.source("old", "id smallint", keys(range(1, 101)))
         new = bench.target("new", "id smallint", Unique("pk", ["id"]))
@@ -401,4 +415,5 @@ class TestFailures:
             (5, 50, "again"),
         ]
         assert (job.rows_done, job.rows_set_aside, job.rows_total) == (3, 4, 7)
-        assert rows_in(bench.audit.batches(), "lastseq", "n_rows") == [(2, 1), (4, 0), (5, 1), (6, 1)]
+        batches = rows_in(bench.audit.batches(), "lastseq", "n_rows")
+        assert batches == [(2, 1), (4, 0), (5, 1), (6, 1)]

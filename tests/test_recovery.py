@@ -6,11 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tableferry import (
     CatalogTarget,
     Check,
     FerryError,
+    FrameSource,
     InvalidRule,
     JobsFailed,
     Ledger,
@@ -90,10 +93,11 @@ def test_a_refresh_that_is_killed_at_any_step_resumes(bench, step, occurrence):
     jobs = bench.copy(*job_ids)
 
     assert rows_in(new.read()) == sorted(ROWS)
-    assert [(job.rows_done, job.rows_total, job.lastseq) for job in jobs] == [(7, 7, 10), (7, 7, 11)]
+    assert [(job.rows_done, job.rows_total) for job in jobs] == [(7, 7), (7, 7)]
+    assert [job.lastseq for job in jobs] == [10, 11]
 
 
-@pytest.mark.parametrize("rule", [RULE, Rule("old", "new", truncate=False)], ids=["keyed", "keyless"])
+@pytest.mark.parametrize("rule", [RULE, Rule("old", "new", truncate=False)])
 def test_a_catalog_table_is_asked_whether_the_open_batch_has_arrived(bench, rule):
     bench.source("old", "id int", ROWS)
     new = catalog_target(bench)
@@ -142,6 +146,22 @@ def test_rows_set_aside_survive_a_kill_exactly_once(bench):
     assert rows_in(new.read()) == sorted(row for row in ROWS if row != (4,))
 
 
+@pytest.mark.parametrize("batch_size", [None, 1_000], ids=["unshuffled", "shuffled"])
+def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(bench, batch_size):
+    @F.udf("bigint")
+    def lost_once(key: int) -> int:
+        if key % 10_000 == 9_000 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a loss made up for the test")
+        return key
+
+    rows = bench.spark.range(1, 20_001, numPartitions=2)
+    bench.tables.sources["old"] = FrameSource(rows.withColumn("copy", lost_once("id")))
+    new = bench.target("new", "id int, copy int")
+    stage = bench.load([Rule("old", "new", key="id", shards=2, batch_size=batch_size)])
+    assert [job.rows_done for job in stage.jobs] == [10_000, 10_000]
+    assert rows_in(new.read(), "copy") == rows_in(rows)
+
+
 def test_no_increment_is_planned_behind_an_uncertain_cursor(bench):
     bench.source("old", "id int", ROWS)
     bench.target("new", "id int")
