@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tableferry.config import read_config
 from tableferry.errors import FerryError, JobsFailed
+from tableferry.loading import repair
 from tableferry.loading.job import Job
 from tableferry.queries import ready_made_jobs
 from tableferry.session import build_session
@@ -70,6 +71,25 @@ def report(spark: SparkSession, options: Namespace) -> None:
     loads.orderBy(loads.stage_id.desc(), "target_id").show(options.rows, truncate=False)
 
 
+def verify(spark: SparkSession, options: Namespace) -> None:
+    """Show the key ranges in which a target has drifted from its source."""
+    config = read_config(spark, options.config)
+    ranges = repair.verify(config.migration, config.rule_for(options.target), options.width)
+    ranges.where("NOT is_equal").orderBy("range_start").show(options.rows)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Append the rows that a target's cursor has passed over."""
+    config = read_config(spark, options.config)
+    repair.backfill(config.migration, config.rule_for(options.target))
+
+
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Insert, update and delete until a folder target equals its source."""
+    config = read_config(spark, options.config)
+    repair.merge(config.migration, config.rule_for(options.target))
+
+
 def job(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of tables."""
     result = ready_made_jobs()[options.name](spark, options.data_dir)
@@ -94,11 +114,13 @@ def _parser() -> ArgumentParser:
     known = {
         "config": {"help": "the TOML file that describes the migration"},
         "targets": {"nargs": "*", "help": "only these targets (default: all that have a rule)"},
+        "target": {"help": "a target that has a keyed rule"},
         "job_ids": {"nargs": "+", "type": int, "metavar": "job_id"},
         "name": {"choices": sorted(ready_made_jobs()), "metavar": "name", "help": "%(choices)s"},
         "data_dir": {"help": "the folder that holds the tables"},
         "--stage": {"type": int, "help": "the id of a stage"},
         "--workers": {"type": int, "default": 1, "help": "how many tables to load at a time"},
+        "--width": {"type": int, "default": 1_000_000, "help": "how many keys a range spans"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
@@ -115,5 +137,8 @@ def _parser() -> ArgumentParser:
     add(run, "config", "--stage", "--workers")
     add(load, "config", "targets", "--workers")
     add(report, "config", "--stage", "--rows")
+    add(verify, "config", "target", "--width", "--rows")
+    add(backfill, "config", "target")
+    add(merge, "config", "target")
     add(job, "name", "data_dir", "--output", "--rows")
     return parser

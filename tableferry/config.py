@@ -36,6 +36,12 @@ class Config(NamedTuple):
     migration: Migration
     rules: list[Rule]
 
+    def rule_for(self, target: str) -> Rule:
+        for rule in self.rules:
+            if rule.target == target:
+                return rule
+        raise InvalidConfig(f"there is no rule for the target {target!r}")
+
 
 def read_config(spark: SparkSession, path: str | Path) -> Config:
     """Build what a file describes, without touching any table. Raises ``InvalidConfig``."""

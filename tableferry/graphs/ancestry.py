@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import quote
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import skew_join
 from tableferry.workspace import Saved, save
 
 ROOTED, ORPHAN, CIRCLE = "rooted", "orphan", "circle"
@@ -31,7 +31,7 @@ def trace_ancestry(rows: DataFrame, key: str, parent: str) -> DataFrame:
     # While any open chain has an end, the one nearest to its end is settled by the next pass.
     n_open = None
     while state.metrics["n_open"] not in (0, n_open):
-        n_open, state = state.metrics["n_open"], _saved(_jump(state))
+        n_open, state = state.metrics["n_open"], _saved(_jump(state.rows))
     return state.rows.selectExpr(
         "node",
         f"nvl(fate, '{CIRCLE}') AS fate",
@@ -40,15 +40,15 @@ def trace_ancestry(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(state: Saved) -> DataFrame:
-    ancestors = state.rows.selectExpr("node AS ancestor", "struct(ancestor, depth, fate) AS above")
-    moved = lookup(state.rows.where("fate IS NULL"), state._replace(rows=ancestors), ["ancestor"])
+def _jump(state: DataFrame) -> DataFrame:
+    ancestors = state.selectExpr("node AS ancestor", "struct(ancestor, depth, fate) AS above")
+    moved = skew_join(state.where("fate IS NULL"), ancestors, ["ancestor"])
     return moved.selectExpr(
         "node",
         "above.ancestor",
         "depth + above.depth AS depth",
         f"IF(above IS NULL, '{ORPHAN}', above.fate) AS fate",
-    ).unionByName(state.rows.where("fate IS NOT NULL"))
+    ).unionByName(state.where("fate IS NOT NULL"))
 
 
 def _saved(state: DataFrame) -> Saved:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.graphs import walks
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, skew_join
 from tableferry.settings import GRAPH_EDGES, SHUFFLE_PARTITIONS
 from tableferry.workspace import Saved, save
 
@@ -46,7 +46,7 @@ def connected_components(edges: Saved) -> DataFrame:
         )
         levels.append(save(lowest, n_shared=F.count_if("is_shared")))
         if levels[-1].metrics["n_shared"]:
-            links = lookup(stars, levels[-1], ["node"]).selectExpr(
+            links = skew_join(stars, levels[-1].rows, ["node"]).selectExpr(
                 "root AS src", "component AS dst"
             )
             remaining = simple_edges(links).rows
@@ -65,12 +65,12 @@ def divide(edges: Saved) -> Division:
     spark = edges.rows.sparkSession
     limit = GRAPH_EDGES.of(spark)
     components = connected_components(edges).withColumnRenamed("node", "src")
-    labelled = edges.rows.join(components, "src")
+    labelled = lookup(edges.rows, components, ["src"], "inner")
     sizes = save(
         labelled.groupBy("component").agg(F.count("*").alias("n_edges")),
         n_large=F.count_if(F.col("n_edges") > limit),
     )
-    measured = lookup(labelled, sizes, ["component"], "inner")
+    measured = skew_join(labelled, sizes.rows, ["component"], "inner")
     bundles = max(SHUFFLE_PARTITIONS.of(spark), edges.n_rows // limit)
     small = measured.where(F.col("n_edges") <= limit).selectExpr(
         "src", "dst", "n_edges", f"pmod(xxhash64(component), {bundles}) AS bundle"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.graphs import walks
 from tableferry.graphs.components import divide, simple_edges
+from tableferry.operators.skew import skew_join
 from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import read_together, save
 
@@ -24,7 +25,7 @@ def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
     most_shares = SHUFFLE_PARTITIONS.of(edges.sparkSession)
     shares = f"least(n_edges div {_EDGES_PER_SHARE} + 1, {most_shares})"
     searched = (
-        small.join(starts.selectExpr("start AS dst", "true AS is_start"), "dst", "left")
+        skew_join(small, starts.selectExpr("start AS dst", "true AS is_start"), ["dst"])
         .selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS share")
         .withColumn("is_start", F.expr(f"(is_start AND pmod(hash(dst), {shares}) = share) IS TRUE"))
         .groupBy("bundle", "share")
@@ -37,7 +38,8 @@ def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
     referrers = save(edges.selectExpr("dst AS node", "src")).rows
     steps = [save(starts.selectExpr("start", "start AS node", "0 AS hops"))]
     while steps[-1].n_rows:
-        reached = steps[-1].rows.join(referrers, "node").selectExpr("start", "src AS node")
-        new = reached.distinct().join(read_together(steps), ["start", "node"], "left_anti")
+        followed = skew_join(referrers, steps[-1].rows, ["node"], "inner")
+        reached = followed.selectExpr("start", "src AS node").distinct()
+        new = reached.join(read_together(steps), ["start", "node"], "left_anti")
         steps.append(save(new.withColumn("hops", F.lit(len(steps)))))
     return read_together(steps).where("hops > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.graphs import walks
 from tableferry.graphs.components import divide, simple_edges
 from tableferry.operators.frames import union_all
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, skew_join
 from tableferry.workspace import Saved, read_together, save
 
 
@@ -83,9 +83,9 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
     while labels.metrics.get("n_changed", 1):
         shortcuts = labels.rows.selectExpr("node AS src", "lowest AS node", "lowest AS previous")
         asking = union_all([edges.selectExpr("src", "dst AS node"), shortcuts])
-        answers = lookup(asking, labels, ["node"], "inner").groupBy(F.col("src").alias("node"))
+        answers = skew_join(asking, labels.rows, ["node"], "inner")
         labels = save(
-            answers.agg(
+            answers.groupBy(F.col("src").alias("node")).agg(
                 F.min("lowest").alias("lowest"), F.expr("min(lowest) < min(previous) AS changed")
             ),
             n_changed=F.count_if("changed"),

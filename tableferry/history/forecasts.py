@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.progress import COMPLETED, FAILED
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, skew_join
 from tableferry.plans.validation import live_columns
 from tableferry.workspace import save
 
@@ -79,7 +79,7 @@ def _split(jobs: DataFrame, stages: DataFrame, tables: DataFrame, split_at: date
         "stage_id", f"created_at < TIMESTAMP_NTZ '{split_at.isoformat()}' AS is_training"
     )
     databases = tables.selectExpr("rel_id AS target_id", "db_id")
-    return jobs.join(dated, "stage_id").join(databases, "target_id", "left")
+    return skew_join(skew_join(jobs, dated, ["stage_id"], "inner"), databases, ["target_id"])
 
 
 def _log_rows(overhead: Column) -> Column:
@@ -122,7 +122,7 @@ def _nested_means(examples: DataFrame) -> DataFrame:
     pulled = (F.sum("own_mean") + _FLEET_WEIGHT * fleet_mean) / (F.count("*") + _FLEET_WEIGHT)
     databases = targets.rows.groupBy(F.col("own_db_id").alias("db_id")).agg(pulled.alias("db_mean"))
 
-    scored = lookup(examples.where("NOT is_training"), targets, ["target_id"])
+    scored = skew_join(examples.where("NOT is_training"), targets.rows, ["target_id"])
     known = lookup(scored, databases, ["db_id"]).fillna(
         {"n_jobs": 0, "own_mean": 0.0, "db_mean": fleet_mean}
     )

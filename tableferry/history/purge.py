@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import skew_join
 from tableferry.paths import SharedPath
 from tableferry.workspace import save, write_tables
 
@@ -29,9 +29,9 @@ def purge_history(
     )
     old = stages.where(f"created_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
     unneeded = old.join(holders, "stage_id", "left_anti")
-    purged = save(unneeded.selectExpr("stage_id", "true AS purged"))
-    marked_stages = lookup(stages, purged, ["stage_id"]).fillna({"purged": False})
-    marked_jobs = lookup(jobs, purged, ["stage_id"]).fillna({"purged": False})
+    purged = save(unneeded.selectExpr("stage_id", "true AS purged")).rows
+    marked_stages = stages.join(purged, "stage_id", "left").fillna({"purged": False})
+    marked_jobs = skew_join(jobs, purged, ["stage_id"]).fillna({"purged": False})
     removed_jobs = marked_jobs.where("purged").select("job_id", "stage_id")
 
     remaining = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections.abc import Sequence
@@ -25,6 +26,8 @@ _POLL_SECONDS = 0.1
 _WRITES_PER_CALL = 16
 _MOST_BATCHES_PER_WRITE = 16_384
 
+_log = logging.getLogger("tableferry")
+
 
 class TableCopy:
     """Shards that are called together share every scan and write, yet fail independently."""
@@ -89,6 +92,7 @@ class TableCopy:
         self._tables.source(self.rule.source).read(self._spark)
         owner = self._ledger.claim_emptying(job)
         if any(each.job_id == owner for each in self._progress.jobs):
+            _log.info("emptying %s", self.rule.target)
             target.empty()
             self._ledger.mark_emptied(job)
             return

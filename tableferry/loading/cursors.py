@@ -14,7 +14,7 @@ from tableferry.plans.rule import Rule
 
 
 def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[int, int]]:
-    """Per target of these incremental rules, the cursors that its earlier ``jobs`` leave to it.
+    """Per target of these rules, the cursors that its earlier ``jobs`` leave to it.
 
     History before a target's last refresh is ignored, since those rows are gone. If the number of
     shards has changed, the old cursors fit none of the new shards, so all of them start at the
@@ -39,7 +39,7 @@ def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
         .where("stage_id >= refreshed_in")
         .groupBy("target_id", "shards", "shard")
         .agg(
-            F.max("lastseq").alias("lastseq"),
+            F.expr("max(IF(key_column IS NULL, NULL, lastseq)) AS lastseq"),
             F.max(ran_in).alias("ran_in"),
             F.max_by("job_state", ran_in).alias("job_state"),
             F.expr("max(IF(is_in_doubt, job_id, NULL)) AS job_in_doubt"),

@@ -131,8 +131,10 @@ class Fitting:
         return Fitted(screen(coerced, constraints, around), constraints)
 
     def checked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` ready to append to the target, failing that write if one of them offends."""
-        return self.apply(rows).guarded().select(columns(self.target.schema.names))
+        """``rows`` as the target stores them. An offending one is left out or fails the write."""
+        fitted = self.apply(rows)
+        passing = fitted.accepted() if self.sets_aside else fitted.guarded()
+        return passing.select(columns(self.target.schema.names))
 
     def keeps(self, key: str | None) -> bool:
         """Whether the target stores this integer column of the source unchanged."""

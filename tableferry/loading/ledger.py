@@ -8,6 +8,7 @@ of a job and the job as it stood after that step. Workers share nothing but thes
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
@@ -21,6 +22,8 @@ from tableferry.loading.job import Job, Stage
 from tableferry.paths import SharedPath, unique_name
 from tableferry.plans.rule import Rule
 
+_log = logging.getLogger("tableferry")
+
 
 def utc_now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
@@ -108,6 +111,7 @@ class Ledger:
         """Save how many rows a write outside any stage, such as a merge, has changed."""
         record = {"target_id": target, "kind": kind, "written_at": utc_now(), **counts}
         _create(self.path / "writes" / f"{unique_name(kind)}.json", record)
+        _log.info("%s of %s: %s", kind, target, counts)
 
     def _current(self, planned: dict) -> Job:
         folder = self._commits(planned["job_id"])

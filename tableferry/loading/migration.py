@@ -46,9 +46,12 @@ class Migration:
         chosen = [rule for rule in rules if not wanted or rule.target in wanted]
         self._validate(chosen)
         incremental = [rule for rule in chosen if not rule.truncate and rule.key is not None]
-        has_history = incremental and self.ledger.last_stage_id() > 0
-        cursors = inherited_cursors(self.audit.jobs(), incremental) if has_history else {}
-        return self.ledger.open_stage(chosen, cursors)
+        return self.ledger.open_stage(chosen, self.cursors(incremental))
+
+    def cursors(self, rules: Sequence[Rule]) -> dict[str, dict[int, int]]:
+        """Per target and shard of these rules, the cursor that earlier stages have left, if any."""
+        has_history = rules and self.ledger.last_stage_id() > 0
+        return inherited_cursors(self.audit.jobs(), rules) if has_history else {}
 
     def run(self, stage_id: int, workers: int = 1) -> Stage:
         """Call every job of a stage. A failure is recorded and the other tables still load.

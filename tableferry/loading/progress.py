@@ -106,6 +106,8 @@ class Progress:
 
     def _save(self, job: Job, step: str, **details: object) -> None:
         self._jobs[job.shard] = self._ledger.commit(job, step, **details)
+        if step in ("count", "batch"):
+            _log.info("%s: %s of %s rows", job.describe(), job.rows_done, job.rows_total)
 
 
 def _later(job: Job, seconds: float) -> float:

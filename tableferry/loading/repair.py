@@ -1,12 +1,25 @@
-"""Mend a target that has drifted from its source in ways that a key cursor cannot see."""
+"""Check and mend a target that has drifted from its source in ways that a key cursor cannot see.
+
+Each function holds the target against what its keyed rule would store. Where the ledger has cursors
+for the target, rows above them are left to the next call or stage, which would otherwise copy them
+a second time.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import InvalidRule
+from tableferry.functions.keys import up_to
+from tableferry.loading.fitting import Fitting
 from tableferry.loading.migration import Migration
-from tableferry.operators.reconcile import merge_actions, rows_behind_cursor
+from tableferry.operators.constraints import clashing_keys
+from tableferry.operators.frames import union_all
+from tableferry.operators.reconcile import merge_actions, range_checksums, rows_behind_cursor
+from tableferry.operators.slicing import Selection
 from tableferry.paths import unique_name
+from tableferry.plans.rule import Rule
 from tableferry.targets.base import BatchLabel
 from tableferry.workspace import observe
 
@@ -14,35 +27,56 @@ _ACTION = "_ferry_action"
 _CHANGES = ("inserted", "updated", "deleted")
 
 
-def backfill(migration: Migration, source: str, target: str, key: str) -> BatchLabel:
+def verify(migration: Migration, rule: Rule, width: int) -> DataFrame:
+    """Per range of ``width`` keys, whether the target equals its source. Nothing is changed."""
+    rows, fitting = _offered(migration, rule, replaces_content=True)
+    return range_checksums(fitting.checked(rows), fitting.target.read(), rule.key, width)
+
+
+def backfill(migration: Migration, rule: Rule) -> BatchLabel:
     """Append the source rows at or below the target's highest key that never reached it.
 
     Stored rows stay as they are, and higher keys are left to the next incremental load. Returns the
     label of the batch that holds the appended rows.
     """
-    stored = migration.tables.target(target)
-    rows = migration.tables.source(source).read(migration.ledger.spark)
-    missing = rows_behind_cursor(rows, stored.read(), key)
+    rows, fitting = _offered(migration, rule)
+    missing = rows_behind_cursor(rows, fitting.target.read(), rule.key)
     label = BatchLabel(unique_name("backfill"), 1)
-    n_rows = stored.append(migration.tables.fitting(source, target).checked(missing), label)
-    migration.ledger.record_write(target, "backfill", rows_inserted=n_rows)
+    n_rows = fitting.target.append(fitting.checked(missing), label)
+    migration.ledger.record_write(rule.target, "backfill", rows_inserted=n_rows)
     return label
 
 
-def merge(migration: Migration, source: str, target: str, key: str) -> dict[str, int]:
+def merge(migration: Migration, rule: Rule) -> dict[str, int]:
     """Insert, update and delete on a unique key until a folder target equals its source.
 
     The target is never empty in between, and keeps its old content if the merge stops midway. Each
     row's load id afterwards is ``inserted``, ``updated`` or ``kept``. Returns the row counts.
     """
-    stored = migration.tables.folder_target(target)
-    rows = migration.tables.source(source).read(migration.ledger.spark)
-    wanted = migration.tables.fitting(source, target, replaces_content=True).checked(rows)
+    stored = migration.tables.folder_target(rule.target)
+    rows, fitting = _offered(migration, rule, replaces_content=True)
+    repeats = (clashing_keys(side, [rule.key], stored=None) for side in (rows, stored.read()))
+    if not union_all(repeats).isEmpty():
+        raise InvalidRule(f"cannot merge into {rule.target!r} on a key that repeats")
     merged, observation = observe(
-        merge_actions(wanted, stored.read(), key, _ACTION),
+        merge_actions(fitting.checked(rows), stored.read(), rule.key, _ACTION),
         **{change: F.count_if(F.col(_ACTION) == change) for change in _CHANGES},
     )
     stored.replace(merged.where(F.col(_ACTION) != "deleted"), F.col(_ACTION))
     counts = {f"rows_{change}": observation.get[change] for change in _CHANGES}
-    migration.ledger.record_write(target, "merge", **counts)
+    migration.ledger.record_write(rule.target, "merge", **counts)
     return counts
+
+
+def _offered(migration: Migration, rule: Rule, **settings: bool) -> tuple[DataFrame, Fitting]:
+    """The rule's source rows, and their way into the target."""
+    tables = migration.tables
+    sets_aside = rule.quarantine is not None
+    fitting = tables.fitting(rule.source, rule.target, sets_aside=sets_aside, **settings)
+    if not fitting.keeps(rule.key):
+        raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
+    selection = Selection.above(rule.key, None, rule.shards, rule.condition)
+    rows = tables.source(rule.source).select(migration.ledger.spark, selection)
+    if cursors := migration.cursors([rule]).get(rule.target):
+        rows = rows.where(up_to(rule.key, rule.shards, cursors))
+    return rows, fitting

@@ -14,7 +14,8 @@ from tableferry.operators.ordering import partition_by_key
 from tableferry.operators.ranges import KeyRange, spanning, with_position
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
-from tableferry.workspace import OPEN_FILES, observe, write_partitioned
+from tableferry.settings import FILES_PER_TASK
+from tableferry.workspace import observe
 
 # A row's batch, as a position in the list of batches being written, and its source key.
 SLOT, KEY = "_ferry_slot", "_ferry_key"
@@ -50,7 +51,7 @@ def stage_batches(
     """
     if ordered:
         rows = partition_by_key(rows, KEY, within=[SLOT])
-    elif len(expected) > OPEN_FILES:
+    elif len(expected) > FILES_PER_TASK:
         rows = rows.hint("rebalance", SLOT)
     verdict = VERDICT if VERDICT in rows.columns else "CAST(NULL AS string)"
     fault = f"IF({verdict} IS NULL, NULL, named_struct('slot', {SLOT}, 'verdict', {verdict}))"
@@ -60,7 +61,7 @@ def stage_batches(
     if len(expected) == 1:
         observed.select(columns(names)).write.parquet(str(folder / f"{SLOT}=0"))
     else:
-        write_partitioned(observed.select(*columns(names), SLOT), folder, SLOT)
+        observed.select(*columns(names), SLOT).write.partitionBy(SLOT).parquet(str(folder))
 
     metrics = observation.get
     sizes = [metrics["n_rows"]] if len(expected) == 1 else [each.n_rows for each in expected]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, quote
 from tableferry.operators.columns import misfit_flags
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import skew_join
 from tableferry.workspace import save
 
 # The name of the first constraint that a row breaks; null if it breaks none.
@@ -121,14 +121,14 @@ class Unique(Constraint):
         rank = F.struct(*columns([*self.keep_lowest, *around.arrival]) or [F.lit(0)])
         claims = with_key(unjudged, self.columns).select(*on, rank.alias("rank"))
         best_claims = save(
-            lookup(claims, clashes, on, "inner")
+            skew_join(claims, clashes.rows, on, "inner")
             .groupBy(*on, "in_target", "rank")
             .agg(F.expr("count(*) > 1 AND NOT in_target AS is_tied"))
             .groupBy(*on)
             .agg(F.min(F.struct("in_target", "rank", "is_tied")).alias(_FOUND)),
             n_tied=F.count_if(best["is_tied"]),
         )
-        compared = lookup(with_key(rows, self.columns), best_claims, on)
+        compared = skew_join(with_key(rows, self.columns), best_claims.rows, on)
         judged = self._judge(compared, best["in_target"] | (rank != best["rank"]))
         if not (around.breaks_ties and best_claims.metrics["n_tied"]):
             return self._judge(judged, best["is_tied"]).drop(*on, _FOUND)
@@ -159,7 +159,7 @@ class ForeignKey(Constraint):
         if orphans.n_rows == 0:
             return rows
         on = key_names(self.columns)
-        found = lookup(with_key(rows, self.columns), orphans, on)
+        found = skew_join(with_key(rows, self.columns), orphans.rows, on)
         return self._judge(found, F.col(_FOUND)).drop(*on, _FOUND)
 
 

@@ -53,7 +53,8 @@ def read_numbered(
     placed = stored.selectExpr(
         f"_metadata.row_index AS {name}", f"_metadata.file_name AS {_FILE}", "*"
     )
-    sizes = dict(sorted(placed.groupBy(_FILE).count().collect()))
+    counted = placed.groupBy(_FILE).count().collect()
+    sizes = dict(sorted(counted, key=lambda row: (len(row[_FILE]), row[_FILE])))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = literal_frame(spark, starts, f"{_FILE} string, {_OFFSET} bigint")
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import quote
 from tableferry.settings import GROUP_ROWS, SHUFFLE_PARTITIONS
-from tableferry.workspace import Saved, save
+from tableferry.workspace import save
 
 _SALT = "_ferry_salt"
 _FEWEST_PARTS, _MOST_PARTS = 64, 8192
 _SMALLEST_SKETCH, _LARGEST_SKETCH = 8192, 65535
+# Into how many ranges all heavy groups together may be cut.
+_MOST_RANGES = 250_000
 
 
 class Spread(NamedTuple):
@@ -61,39 +64,52 @@ def measure_spread(rows: DataFrame, by: Sequence[str], order: str | None = None)
     n_rows, (hashes, *by_order) = quantiles(rows, values, parts)
     cuts = by_order[0] if by_order else []
     limit = GROUP_ROWS.of(spark)
-    heavy = ", ".join(
+    heavy = [
         f"{value}L"
         for value, times in Counter(hashes).items()
         if times > 1 and n_rows * times / parts > limit
+    ]
+    return Spread(
+        is_heavy=F.expr(f"{group_hash} IN ({', '.join(heavy)})") if heavy else None,
+        cuts=sorted(set(cuts[:: math.ceil(max(len(heavy), 1) * parts / _MOST_RANGES)])),
+        has_heavy_ties=len(set(cuts)) < len(cuts),
     )
-    is_heavy = F.expr(f"{group_hash} IN ({heavy})") if heavy else None
-    return Spread(is_heavy, sorted(set(cuts)), has_heavy_ties=len(set(cuts)) < len(cuts))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame | Saved, on: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, however unevenly ``rows`` uses the keys.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark derives from the table's files is within its broadcast limit."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
 
-    The table is saved and measured first. If it is small it is broadcast and ``rows`` is not
-    shuffled. Otherwise the rows of each heavy key are spread over all shuffle partitions, and only
-    those keys of the table are repeated to meet them.
+
+def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner or left-sided join that stays balanced however unevenly ``rows`` uses the keys.
+
+    A small table is broadcast. Otherwise the rows of each heavy key are spread over all shuffle
+    partitions, and only those keys of the table are repeated to meet them.
     """
-    saved = table if isinstance(table, Saved) else save(table)
-    if _key_types(rows, on) != _key_types(saved.rows, on):
+    if _key_types(rows, on) != _key_types(table, on):
         raise ValueError(f"the columns {list(on)} must have the same types on both sides")
-    if saved.fits_broadcast():
-        return rows.join(F.broadcast(saved.rows), list(on), how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     is_heavy = measure_spread(rows, on).is_heavy
     if is_heavy is None:
-        return rows.join(saved.rows, list(on), how)
+        return rows.join(table, list(on), how)
     salts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
     # A task that is run again gives its rows the same salt, which a random one would not.
     salt = F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(is_heavy, salts - 1).otherwise(0)
-    repeated = saved.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn(_SALT, salt).join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`skew_join` to a summary that may be far smaller than the tables it comes from.
+
+    Saving it shows its true size, which often spares shuffling ``rows`` at all.
+    """
+    return skew_join(rows, table if fits_broadcast(table) else save(table).rows, on, how)
+
+
 def _key_types(rows: DataFrame, on: Sequence[str]) -> list[str]:
     return [rows.schema[name].dataType.simpleString() for name in on]

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import copy
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tableferry.errors import LoadError
 
-# Distributed file systems refuse to rename onto an existing file; a local one replaces it.
-_RENAME_LOCK = threading.Lock()
-
 
 def unique_name(label: str) -> str:
     """A name that starts with ``label`` and is valid for a folder, a table or a database."""
@@ -27,9 +24,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: object):
         self._text = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        # The raw local file system writes no checksum file beside each small record.
-        self._system = system.getRaw() if "getRaw" in dir(system) else system
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_mounted = self._system.getUri().getScheme() == "file"
 
     def __str__(self) -> str:
         return self._text
@@ -68,6 +64,9 @@ class SharedPath:
 
     def create_text(self, text: str) -> bool:
         """Make this file appear whole, or return false if it exists already."""
+        if self._is_mounted:
+            file = Path(self._system.pathToFile(self._hadoop_path).getPath())
+            return _link_into_place(file, text)
         draft = self.parent / unique_name(".draft")
         stream = self._system.create(draft._hadoop_path, False)
         try:
@@ -96,9 +95,6 @@ class SharedPath:
         yield folder
         self._system.delete(folder._hadoop_path, True)
 
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._hadoop_path).getLength()
-
     @property
     def _hadoop_path(self):
         return self._path_class(self._text)
@@ -109,7 +105,19 @@ class SharedPath:
         return other
 
     def _rename(self, destination: SharedPath) -> bool:
-        with _RENAME_LOCK:
-            return not destination.exists() and self._system.rename(
-                self._hadoop_path, destination._hadoop_path
-            )
+        is_free = not destination.exists()
+        return is_free and self._system.rename(self._hadoop_path, destination._hadoop_path)
+
+
+def _link_into_place(file: Path, text: str) -> bool:
+    """On a mounted file system a rename replaces an existing file, whereas a link refuses to."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    draft = file.with_name(unique_name(".draft"))
+    draft.write_text(text, encoding="utf-8")
+    try:
+        file.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.graphs.components import connected_components, simple_edges
 from tableferry.graphs.dependents import dependents
 from tableferry.graphs.layers import layers
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, skew_join
 
 
 def load_waves(tables: DataFrame, keys: DataFrame) -> DataFrame:
@@ -37,15 +37,9 @@ def migration_groups(tables: DataFrame, keys: DataFrame) -> DataFrame:
 def refresh_closure(rules: DataFrame, keys: DataFrame) -> DataFrame:
     """For each target that a rule empties, the tables that depend on it and so block that."""
     emptied = rules.where("truncate_first").selectExpr("target_id AS start").distinct()
-    return (
-        dependents(_references(keys), emptied)
-        .join(emptied.selectExpr("start AS node", "true AS is_refreshed"), "node", "left")
-        .selectExpr(
-            "start AS target_id",
-            "node AS dependent_id",
-            "hops",
-            "is_refreshed IS TRUE AS is_refreshed",
-        )
+    refreshed = emptied.selectExpr("start AS node", "true AS is_refreshed")
+    return skew_join(dependents(_references(keys), emptied), refreshed, ["node"]).selectExpr(
+        "start AS target_id", "node AS dependent_id", "hops", "is_refreshed IS TRUE AS is_refreshed"
     )
 
 
@@ -58,5 +52,5 @@ def _references(keys: DataFrame) -> DataFrame:
 
 
 def _references_among(tables: DataFrame, keys: DataFrame) -> DataFrame:
-    edges = _references(keys).join(tables.toDF("src"), "src", "left_semi")
-    return edges.join(tables.toDF("dst"), "dst", "left_semi")
+    edges = skew_join(_references(keys), tables.toDF("src"), ["src"], "left_semi")
+    return skew_join(edges, tables.toDF("dst"), ["dst"], "left_semi")

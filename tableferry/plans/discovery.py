@@ -57,14 +57,13 @@ def rules_from_key_options(tables: DataFrame, columns: DataFrame, rules: DataFra
         .where(F.array_contains("wrapper_options", _KEY_OPTION))
         .selectExpr("rel_id AS source_id", "column_name AS key_column")
     )
-    composites = marked.groupBy("source_id").agg(F.expr("count(*) > 1 AS is_composite"))
-    sources = tables.where("rel_kind = 'f'").selectExpr(*_NAME, "rel_id AS source_id")
-    candidates = (
-        lookup(marked, composites.where("is_composite"), ["source_id"])
-        .join(sources, "source_id")
+    sources = (
+        marked.groupBy("source_id")
+        .agg(F.expr("count(*) > 1 AS is_composite"))
+        .join(tables.where("rel_kind = 'f'").selectExpr(*_NAME, "rel_id AS source_id"), "source_id")
         .join(_targets(tables, TARGET_SCHEMA), _NAME, "left")
     )
-    return _with_is_new(candidates, rules).selectExpr(
+    return lookup(marked, _with_is_new(sources, rules), ["source_id"], "inner").selectExpr(
         "source_id",
         "key_column",
         "target_id",
@@ -98,7 +97,7 @@ def boolean_templates(tables: DataFrame, columns: DataFrame) -> DataFrame:
         "column_comment AS old_comment",
     )
     return (
-        sources.join(table_pairs(tables), "source_id")
+        lookup(sources, table_pairs(tables), ["source_id"], "inner")
         .join(flags, ["target_id", "column_name"], "left_semi")
         .select("source_id", "column_name", "target_id", "source_type", "old_comment")
         .withColumn("new_comment", F.lit(BOOLEAN_TEMPLATE))
@@ -113,10 +112,9 @@ def key_options(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> DataF
     """
     parts = primary_key_columns(columns, keys).selectExpr("rel_id AS target_id", "column_name")
     others = "filter(nvl(wrapper_options, array()), option -> NOT startswith(option, 'key='))"
+    sources = live_columns(columns).withColumnRenamed("rel_id", "source_id")
     return (
-        live_columns(columns)
-        .withColumnRenamed("rel_id", "source_id")
-        .join(table_pairs(tables), "source_id")
+        lookup(sources, table_pairs(tables), ["source_id"], "inner")
         .join(parts, ["target_id", "column_name"], "left_semi")
         .selectExpr(
             "source_id",

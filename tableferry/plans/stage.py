@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.progress import PENDING
 from tableferry.history.cursors import highest_cursors
 from tableferry.operators.ordering import numbered
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import skew_join
 from tableferry.paths import SharedPath
 from tableferry.plans.validation import RULE, with_own_problems
 from tableferry.workspace import save, side_by_side, write_tables
@@ -101,7 +101,7 @@ def _in_running_order(jobs: DataFrame, rules: DataFrame) -> DataFrame:
     turn = F.expr("struct(priority, row_filter IS NULL AS is_unfiltered, row_filter) AS turn")
     ranks, placed = side_by_side(
         rules.sparkSession,
-        lambda: save(numbered(rules.select(turn).distinct(), ["turn"], "run_rank")),
+        lambda: save(numbered(rules.select(turn).distinct(), ["turn"], "run_rank")).rows,
         lambda: numbered(jobs.select("*", turn), ["turn", "target_id", "shard"], "position"),
     )
-    return lookup(placed, ranks, ["turn"]).drop("turn")
+    return skew_join(placed, ranks, ["turn"]).drop("turn")

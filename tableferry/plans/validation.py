@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, skew_join
 
 RULE = ["source_id", "target_id"]
 
@@ -44,13 +44,13 @@ def validate_rules(rules: DataFrame, tables: DataFrame, columns: DataFrame) -> D
         "column_name AS key_column",
         "(data_type IN ('smallint', 'integer', 'bigint')) IS TRUE AS key_is_integer",
     )
-    return (
-        _with_shared_flag(rules)
-        .join(tables.selectExpr("rel_id AS source_id", "true AS has_source"), "source_id", "left")
-        .join(tables.selectExpr("rel_id AS target_id", "true AS has_target"), "target_id", "left")
-        .join(keys, ["source_id", "key_column"], "left")
-        .select(*RULE, F.explode(_listed(_OWN_PROBLEMS | _CATALOG_PROBLEMS)).alias("problem"))
-    )
+    sources = tables.selectExpr("rel_id AS source_id", "true AS has_source")
+    targets = tables.selectExpr("rel_id AS target_id", "true AS has_target")
+    checked = skew_join(_with_shared_flag(rules), sources, ["source_id"])
+    checked = skew_join(checked, targets, ["target_id"])
+    checked = skew_join(checked, keys, ["source_id", "key_column"])
+    problems = _listed(_OWN_PROBLEMS | _CATALOG_PROBLEMS)
+    return checked.select(*RULE, F.explode(problems).alias("problem"))
 
 
 def column_mapping(rules: DataFrame, columns: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def column_mapping(rules: DataFrame, columns: DataFrame) -> DataFrame:
     sides = rules.selectExpr(*RULE, each_side)
     described = F.struct("column_no", "data_type", "is_required", "column_comment")
     return (
-        sides.join(live_columns(columns), "rel_id")
+        skew_join(sides, live_columns(columns), ["rel_id"], "inner")
         .groupBy(*RULE, "column_name")
         .agg(
             F.max(F.when(F.col("gives"), described)).alias("source"),

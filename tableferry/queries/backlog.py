@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.history.cursors import shard_cursors
+from tableferry.history.cursors import highest_cursors, shard_cursors
 from tableferry.operators import batching, ordering, slicing
 from tableferry.operators.slicing import Selection
 from tableferry.queries.data import read_table, read_tables
@@ -115,5 +115,5 @@ def _above_saved_cursors(
 ) -> Selection:
     jobs, tables = read_tables(spark, data_dir, "copy_jobs", "catalog_tables")
     targets = tables.where(F.col("table_name") == _TARGET_NAME).selectExpr("rel_id AS target_id")
-    cursors = shard_cursors(jobs.join(targets, "target_id", "left_semi"), _SHARDS)
+    cursors = shard_cursors(highest_cursors(jobs).join(targets, "target_id", "left_semi"), _SHARDS)
     return Selection(_KEY, _SHARDS, cursors, condition)

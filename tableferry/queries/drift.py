@@ -9,9 +9,11 @@ from tableferry.functions.keys import LOWEST_KEY
 from tableferry.loading import repair
 from tableferry.operators import reconcile
 from tableferry.operators.frames import union_all
+from tableferry.plans.rule import Rule
 from tableferry.queries.data import BillingMigration, read_table, read_tables
 from tableferry.targets.folder import LOAD_ID
 
+_ACCOUNTS_RULE = Rule("src_accounts", "accounts", key="account_id")
 _KEYS = {"src_accounts": "account_id", "src_postings": "posting_id"}
 _RANGE_WIDTH = 100
 _CURSOR_SQL = "(SELECT coalesce(max(account_id), 0) FROM dst_accounts)"
@@ -44,7 +46,7 @@ def missed_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the stale accounts those below their cursor that never reached them."""
     migration = BillingMigration(spark, data_dir)
     accounts = migration.add_stale_accounts("accounts")
-    added = repair.backfill(migration, "src_accounts", "accounts", key="account_id")
+    added = repair.backfill(migration, _ACCOUNTS_RULE)
     backfilled = (F.col(LOAD_ID) == added.load_id).alias("backfilled")
     return accounts.read_labelled().select(*accounts.schema.names, backfilled)
 
@@ -102,7 +104,7 @@ def drift_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current accounts into the stale ones, and tell what was done to each."""
     migration = BillingMigration(spark, data_dir)
     accounts = migration.add_stale_accounts("accounts")
-    repair.merge(migration, "src_accounts", "accounts", key="account_id")
+    repair.merge(migration, _ACCOUNTS_RULE)
     return accounts.read_labelled().selectExpr(*accounts.schema.names, f"{LOAD_ID} AS merge_action")
 
 

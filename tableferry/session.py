@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tableferry.settings import FILES_PER_TASK
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to several batches then need not sort its rows by batch first.
+    "spark.sql.maxConcurrentOutputFileWriters": str(FILES_PER_TASK + 1),
     # A stage runs the same few plans for many tables and calls.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression is costly for wide tables.

@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Up to this many batches are written without a shuffle, each task making a file for each of them.
+FILES_PER_TASK = 16
+
 
 class Setting(NamedTuple):
     """A whole number that can be set with ``spark.conf.set(name, value)``."""
@@ -19,10 +22,6 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A table is broadcast only if it was measured to be within both of these limits.
-BROADCAST_ROWS = Setting("spark.tableferry.broadcastRows", 1_000_000)
-BROADCAST_BYTES = Setting("spark.tableferry.broadcastBytes", 32 * 1024 * 1024)
-
 # A group of up to this many rows may be handled by one task; a heavier one is split.
 GROUP_ROWS = Setting("spark.tableferry.groupRows", 50_000)
 

@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType
 
 from tableferry.functions.names import column
 from tableferry.loading.fitting import Fitting
+from tableferry.operators.skew import fits_broadcast
 from tableferry.paths import SharedPath, unique_name
-from tableferry.settings import BROADCAST_ROWS
 from tableferry.streaming.runner import Trigger, start_stream
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.targets.folder import FolderTarget
@@ -65,16 +64,15 @@ def stream_load(
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row per key that the target lacks, and all rows without a key.
 
-    Only the delivery's key range is read from the target. A delivery that is counted to be small
-    sends its keys to that scan, so that the target's are not shuffled.
+    Only the delivery's key range is read from the target. A small delivery also sends its keys to
+    that scan, so that the target's are not shuffled.
     """
     value = column(key)
     lowest, highest, n_keyed, n_rows = rows.agg(
         F.min(value), F.max(value), F.count(value), F.count("*")
     ).first()
     known = stored.where(value.between(lowest, highest)).select(value)
-    is_narrow = isinstance(rows.schema[key].dataType, NumericType)
-    if is_narrow and n_keyed <= BROADCAST_ROWS.of(rows.sparkSession):
-        known = known.join(F.broadcast(rows.select(value).dropna()), key, "left_semi")
+    if fits_broadcast(delivered := rows.select(value)):
+        known = known.join(F.broadcast(delivered), key, "left_semi")
     new = rows.where(value.isNotNull()).dropDuplicates([key]).join(known, key, "left_anti")
     return new if n_keyed == n_rows else new.unionByName(rows.where(value.isNull()))

@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.settings import by_default
+from tableferry.settings import SHUFFLE_PARTITIONS, by_default
+from tableferry.workspace import is_local
 
 Trigger = Mapping[str, object]
 
@@ -33,6 +34,10 @@ def start_stream(
     writer = rows.writeStream.outputMode("update").foreachBatch(on_delivery)
     if trigger:
         writer = writer.trigger(**trigger)
+    spark, settings = rows.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and streams never merge small partitions.
+        settings[SHUFFLE_PARTITIONS.name] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts.
-    with _SETTINGS_LOCK, by_default(rows.sparkSession, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, by_default(spark, settings):
         return writer.start(checkpointLocation=str(checkpoint))

@@ -18,16 +18,16 @@ from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.base import BatchLabel, Target
-from tableferry.workspace import observe, write_partitioned
+from tableferry.workspace import observe
 
 # The partition columns, which tell for each row the batch that brought it.
-LOAD_ID, LOAD_BATCH = "load_id", "load_batch"
+LOAD_ID, LOAD_BATCH = "ferry_load", "ferry_batch"
 
 _VERSION = re.compile(r"v(\d+)")
 
 
 class FolderTarget(Target):
-    """Ordinary partitioned Parquet: ``path/v000002/load_id=.../load_batch=.../part-...``.
+    """Ordinary partitioned Parquet: ``path/v000002/ferry_load=.../ferry_batch=.../part-...``.
 
     The highest version folder is the content. A batch is committed by renaming its folder into
     place, and the target is emptied or replaced by starting the next version. Nothing stored is
@@ -107,7 +107,7 @@ class FolderTarget(Target):
         )
         version = self._next_version()
         with self.path.draft_folder() as draft:
-            write_partitioned(labelled, draft / "rows", LOAD_ID, LOAD_BATCH)
+            labelled.write.partitionBy(LOAD_ID, LOAD_BATCH).parquet(str(draft / "rows"))
             (draft / "rows").move_to(version)
 
     def staging_area(self) -> SharedPath:

@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import FerryError
 from tableferry.paths import SharedPath, unique_name
-from tableferry.settings import BROADCAST_BYTES, BROADCAST_ROWS, by_default
-
-# A task can write to this many folders at once without sorting its rows by folder first.
-OPEN_FILES = 16
 
 _log = logging.getLogger("tableferry")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise FerryError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
         root = context.getCheckpointDir()
@@ -59,13 +60,6 @@ class Saved(NamedTuple):
     def n_rows(self) -> int:
         return self.metrics["n_rows"]
 
-    def fits_broadcast(self) -> bool:
-        spark = self.rows.sparkSession
-        return (
-            self.n_rows <= BROADCAST_ROWS.of(spark)
-            and self.folder.size_in_bytes() <= BROADCAST_BYTES.of(spark)
-        )
-
 
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Write ``rows`` to the shared folder, counting them and aggregating ``metrics`` on the way."""
@@ -97,13 +91,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in started]
 
 
-def write_partitioned(rows: DataFrame, folder: SharedPath, *by: str) -> None:
-    """Write Parquet into a subfolder per value of the columns ``by``."""
-    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1)}
-    with by_default(rows.sparkSession, settings):
-        rows.write.partitionBy(*by).parquet(str(folder))
-
-
 def write_tables(tables: Mapping[str, DataFrame], folder: SharedPath) -> None:
     """Write tables that belong together into a new folder, which appears with all or none."""
     spark = next(iter(tables.values())).sparkSession

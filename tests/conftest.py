@@ -71,7 +71,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 def as_if_huge(configure) -> None:
     """Limits so low that a few rows take the paths meant for huge and skewed tables."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(settings.BROADCAST_ROWS.name, 0)
     configure(settings.GROUP_ROWS.name, 3)
     configure(settings.GRAPH_EDGES.name, 6)
     configure(settings.ROWS_PER_WRITE.name, 700)

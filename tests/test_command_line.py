@@ -40,6 +40,8 @@ def test_a_migration_is_planned_run_and_reported(spark, tmp_path, capsys):
     assert command("run") == (0, ["1 1 all 0 completed 100", "2 1 all 1 completed 100"])
     assert command("load", "tiny") == (JOBS_FAILED, ["3 2 tiny 0 failed 0"])
     assert command("copy", "4") == (REFUSED, [])
+    assert command("backfill", "all") == command("merge", "all") == (0, [])
+    assert command("verify", "tiny") == command("verify", "other") == (REFUSED, [])
     status, lines = command("report", "--stage", "1")
     assert status == 0 and "|completed|200 " in lines[3] and "tiny" not in "".join(lines)
 

@@ -19,6 +19,8 @@ STATEMENTS = {
 # The jobs whose plan changes with the size or the skew of their tables.
 ADAPTIVE = (
     "batch_boundaries",
+    "boolean_template_assignment",
+    "column_mapping",
     "failure_recovery_summary",
     "foreign_key_violations",
     "high_watermark",
@@ -36,6 +38,7 @@ ADAPTIVE = (
     "retry_after_repair",
     "rule_change_history",
     "rule_validation",
+    "rules_from_key_options",
     "self_reference_load",
     "straggler_shards",
 )

@@ -149,7 +149,7 @@ def test_rows_set_aside_survive_a_kill_exactly_once(bench):
 @pytest.mark.parametrize("batch_size", [None, 1_000], ids=["unshuffled", "shuffled"])
 def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(bench, batch_size):
     @F.udf("bigint")
-    def lost_once(key: int) -> int:
+    def lost_once(key):
         if key % 10_000 == 9_000 and TaskContext.get().attemptNumber() == 0:
             raise OSError("a loss made up for the test")
         return key

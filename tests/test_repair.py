@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from tableferry import Check, ForeignKey, Rule
+from tableferry import Check, ForeignKey, InvalidRule, Rule
 from tableferry.errors import SPARK_ERRORS
 from tableferry.loading.hierarchy import load_hierarchy
-from tableferry.loading.repair import backfill, merge
+from tableferry.loading.repair import backfill, merge, verify
 from tableferry.operators.frames import literal_frame
 from tableferry.operators.reconcile import range_checksums
-from tests.workbench import rows_in
+from tests.workbench import keys, rows_in
 
+RULE = Rule("old", "new", key="id", truncate=False)
 LAYOUT = "id int, name string"
 STALE = [(1, "same"), (2, "old"), (3, None), (5, "gone")]
 CURRENT = [(-1, "missed"), (1, "same"), (2, None), (3, None), (4, "missed"), (6, "new")]
@@ -28,13 +31,13 @@ def stale(bench):
 
 def test_a_second_backfill_appends_nothing(bench, stale):
     for _ in range(2):
-        backfill(bench, "old", "new", "id")
+        backfill(bench, RULE)
     assert rows_in(stale.read()) == sorted([*STALE, (-1, "missed"), (4, "missed")])
     assert rows_in(bench.audit.other_writes(), "rows_inserted") == [(0,), (2,)]
 
 
 def test_a_second_merge_changes_nothing(bench, stale):
-    changes = [list(merge(bench, "old", "new", "id").values()) for _ in range(2)]
+    changes = [list(merge(bench, RULE).values()) for _ in range(2)]
     assert changes == [[3, 1, 1], [0, 0, 0]]
     assert rows_in(stale.read()) == CURRENT
 
@@ -42,10 +45,33 @@ def test_a_second_merge_changes_nothing(bench, stale):
 def test_a_merge_that_stops_midway_keeps_the_old_content(bench, stale):
     stale.constraints.append(Check("is_small", "id < 6"))
     with pytest.raises(SPARK_ERRORS, match="is_small"):
-        merge(bench, "old", "new", "id")
+        merge(bench, RULE)
     assert rows_in(stale.read()) == STALE
 
 
+@pytest.mark.parametrize("mend", [backfill, merge])
+def test_a_repair_heeds_the_condition_and_leaves_new_rows_to_the_next_stage(bench, mend):
+    def offer(*ids: int) -> None:
+        bench.source("old", "id int", keys(ids))
+
+    rule = replace(RULE, shards=2, condition="id <> 6")
+    new = bench.target("new", "id bigint")
+    offer(1, 2, 10)
+    bench.load([rule])
+    offer(1, 2, 3, 4, 6, 10, 12)
+    assert rows_in(verify(bench, rule, width=10)) == [(0, 3, 2, False), (10, 1, 1, True)]
+    mend(bench, rule)
+    assert verify(bench, rule, width=10).where("NOT is_equal").isEmpty()
+    bench.load([rule])
+    assert rows_in(new.read()) == keys(1, 2, 3, 4, 10, 12)
+
+
+def test_a_merge_on_a_key_that_repeats_is_refused(bench, stale):
+    bench.source("old", LAYOUT, [*CURRENT, (1, "again")])
+    with pytest.raises(InvalidRule, match="repeats"):
+        merge(bench, RULE)
+
+
 def test_checksums_notice_moved_nulls_repeats_and_nested_changes(spark):
     layout = "id int, a int, b int, tags array<string>, marks map<string,int>"
     pairs = {

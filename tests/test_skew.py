@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.operators.ordering import write_key_ordered
 from tableferry.operators.running import after, before, running_totals
 from tableferry.operators.skew import lookup, measure_spread
-from tableferry.settings import BROADCAST_BYTES, GROUP_ROWS
+from tableferry.settings import GROUP_ROWS
 from tests.workbench import plan_of, rows_in
 
 N_ROWS = 6_000
@@ -47,10 +47,11 @@ def test_a_lookup_equals_a_join_and_spreads_the_heavy_key(spark, skewed, how):
 
 
 def test_a_lookup_broadcasts_only_what_it_has_measured_to_be_small(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert "BroadcastHashJoin" in plan_of(lookup(spark.range(9), spark.range(5), ["id"], "inner"))
-    configure(BROADCAST_BYTES.name, 10)
-    assert "Broadcast" not in plan_of(lookup(spark.range(9), spark.range(5), ["id"], "inner"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    many = spark.range(100_000)
+    few = many.selectExpr("id % 5 AS id").distinct()
+    assert "BroadcastHashJoin" in plan_of(lookup(many, few, ["id"], "inner"))
+    assert "Broadcast" not in plan_of(lookup(many, many.distinct(), ["id"], "inner"))
 
 
 @pytest.mark.parametrize("by", [["grp"], []], ids=["grouped", "global"])

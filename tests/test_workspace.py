@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
 
-from tableferry import FerryError, LoadError
+from tableferry import FerryError, FolderTarget, FrameSource, Ledger, LoadError, Migration, Rule
 from tableferry.paths import SharedPath
 from tableferry.workspace import save, shared_root, write_tables
 
@@ -23,11 +24,30 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_record_is_created_only_once(spark, tmp_path):
-    record = SharedPath(spark, tmp_path / "records") / "first"
+@pytest.fixture(params=["mounted", "through_hadoop"])
+def folder(request, spark, tmp_path) -> SharedPath:
+    """The test's folder, also under a scheme that is handled like a distributed file system's."""
+    if request.param == "mounted":
+        return SharedPath(spark, tmp_path)
+    cluster = uuid4().hex
+    link = f"fs.viewfs.mounttable.{cluster}.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return SharedPath(spark, f"viewfs://{cluster}/shared")
+
+
+def test_a_record_is_created_only_once(folder, tmp_path):
+    record = folder / "records" / "first"
     assert [record.create_text(text) for text in ("é", "other")] == [True, False]
     assert record.read_text() == "é"
-    assert [path.name for path in (tmp_path / "records").iterdir()] == ["first"]
+    assert not list((tmp_path / "records").glob("*draft*"))
+
+
+def test_a_load_works_on_any_file_system(spark, folder):
+    new = FolderTarget(spark, folder / "new table", "id int").create()
+    tables = {"old": FrameSource(spark.range(5))}, {"new": new}
+    migration = Migration(Ledger(spark, folder / "ledger"), *tables)
+    migration.load([Rule("old", "new", key="id", shards=2)])
+    assert new.read().count() == migration.report().first().rows_done == 4
 
 
 def test_tables_are_never_written_over_an_existing_folder(spark, tmp_path):
