@@ -15,6 +15,7 @@ from tableferry.loading import repair
 from tableferry.loading.job import Job
 from tableferry.queries import ready_made_jobs
 from tableferry.session import build_session
+from tableferry.streaming.loads import stream_rule
 from tableferry.targets import FolderTarget
 
 JOBS_FAILED, REFUSED = 1, 2
@@ -65,6 +66,13 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _print_jobs(migration.run(stage.stage_id, options.workers).jobs)
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Append the source files that have arrived since the last time, whatever their keys."""
+    config, trigger = read_config(spark, options.config), {"availableNow": True}
+    rule = config.rule_for(options.target)
+    stream_rule(config.migration, rule, options.skip_repeats, trigger).awaitTermination()
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Show state, volume, speed, progress and estimated finish, latest stage first."""
     loads = read_config(spark, options.config).migration.report(options.stage)
@@ -114,12 +122,13 @@ def _parser() -> ArgumentParser:
     known = {
         "config": {"help": "the TOML file that describes the migration"},
         "targets": {"nargs": "*", "help": "only these targets (default: all that have a rule)"},
-        "target": {"help": "a target that has a keyed rule"},
+        "target": {"help": "a target that has a rule"},
         "job_ids": {"nargs": "+", "type": int, "metavar": "job_id"},
         "name": {"choices": sorted(ready_made_jobs()), "metavar": "name", "help": "%(choices)s"},
         "data_dir": {"help": "the folder that holds the tables"},
         "--stage": {"type": int, "help": "the id of a stage"},
         "--workers": {"type": int, "default": 1, "help": "how many tables to load at a time"},
+        "--skip-repeats": {"action": "store_true", "help": "load each key only once"},
         "--width": {"type": int, "default": 1_000_000, "help": "how many keys a range spans"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
@@ -136,6 +145,7 @@ def _parser() -> ArgumentParser:
     add(copy, "config", "job_ids")
     add(run, "config", "--stage", "--workers")
     add(load, "config", "targets", "--workers")
+    add(stream, "config", "target", "--skip-repeats")
     add(report, "config", "--stage", "--rows")
     add(verify, "config", "target", "--width", "--rows")
     add(backfill, "config", "target")

@@ -1,7 +1,7 @@
 """Describe a migration in a TOML file: its ledger, databases, sources, targets and rules.
 
 The entries of a section are the arguments of the class that it describes; ``examples/billing.toml``
-shows all of them. ``${NAME}`` in a database's settings stands for an environment variable.
+is an example. ``${NAME}`` in a database's settings stands for an environment variable.
 """
 
 from __future__ import annotations

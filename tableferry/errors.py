@@ -23,7 +23,7 @@ _CODE_BY_SQLSTATE = {
     "23": "check_failed",
     "08": "link_lost",
 }
-_STACK_TRACE = re.compile(r"\n\s*(?:at |JVM stacktrace)")
+_PLAN_OR_STACK_TRACE = re.compile(r";\n|\n\s*(?:at |JVM stacktrace)")
 
 
 class FerryError(Exception):
@@ -84,7 +84,7 @@ def as_load_error(error: Exception, default_code: str = "error") -> LoadError:
     if isinstance(error, PythonException) or "PythonException" in classes:
         default_code = "bad_value"
     text = (causes[-1].getMessage() or causes[-1].toString()) if causes else str(error)
-    return LoadError(next(codes, default_code), _STACK_TRACE.split(text)[0].strip())
+    return LoadError(next(codes, default_code), _PLAN_OR_STACK_TRACE.split(text)[0].strip())
 
 
 def sql_states(error: Exception) -> list[str]:

@@ -16,38 +16,47 @@ def layers(edges: DataFrame) -> DataFrame:
     """``wave`` and ``on_circle`` for every ``node`` that refers to another; the rest are in wave 0.
 
     A node's wave is one more than the highest among those it refers to. It has none if it lies on a
-    circle or leads to one. Small components are walked inside tasks and large ones by joins.
+    circle or leads to one. Small components are walked inside tasks. Large ones are peeled by
+    joins, a wave at a time, until they fall apart into small ones or only circles hold them.
     """
     small, large = divide(simple_edges(edges))
-    schema = "node bigint, wave int, on_circle boolean"
-    every_node = small.groupBy("bundle").applyInArrow(walks.layer, schema)
-    walked = every_node.where("wave IS NULL OR wave > 0")
-    return walked if large is None else walked.unionByName(_layers_by_joins(large))
-
-
-def _layers_by_joins(edges: DataFrame) -> DataFrame:
-    """A node's wave is the number of peelings that it takes to remove its last edge."""
-    steps = _peel(save(edges.withColumn("wave", F.lit(1))), both_ends=False)
-    stuck = steps[-1].rows
-    facts = [
-        read_together(steps).selectExpr("src AS node", "wave"),
-        stuck.selectExpr("src AS node", "true AS is_stuck"),
-        _nodes_on_circles(steps[-1]).selectExpr("node", "true AS on_circle"),
-    ]
+    facts, wave = [_walk(small, first_wave=1)], 1
+    while large is not None:
+        whole = save(large.withColumn("wave", F.lit(wave)))
+        steps = _peel(whole, both_ends=False, down_to=whole.n_rows // 2)
+        rest, wave = steps[-1], wave + len(steps) - 1
+        facts.append(read_together(steps).selectExpr("src AS node", "wave"))
+        if rest.n_rows == whole.n_rows:
+            facts.append(rest.rows.selectExpr("src AS node"))
+            facts.append(_nodes_on_circles(rest).selectExpr("node", "true AS on_circle"))
+            break
+        small, large = divide(rest)
+        facts.append(_walk(small, first_wave=wave))
+    if len(facts) == 1:
+        return facts[0]
     return (
         union_all(facts)
         .groupBy("node")
         .agg(
-            F.expr("IF(count(is_stuck) = 0, max(wave), NULL) AS wave"),
-            F.expr("count(on_circle) > 0 AS on_circle"),
+            F.expr("IF(count(wave) = count(*), max(wave), NULL) AS wave"),
+            F.expr("bool_or(on_circle) IS TRUE AS on_circle"),
         )
     )
 
 
-def _peel(edges: Saved, both_ends: bool) -> list[Saved]:
+def _walk(small: DataFrame, first_wave: int) -> DataFrame:
+    return (
+        small.groupBy("bundle")
+        .applyInArrow(walks.layer, "node bigint, wave int, on_circle boolean")
+        .where("wave IS NULL OR wave > 0")
+        .withColumn("wave", F.col("wave") + (first_wave - 1))
+    )
+
+
+def _peel(edges: Saved, both_ends: bool, down_to: int = 0) -> list[Saved]:
     """Drop edges into dead ends, and if asked out of unreferred nodes, until none goes."""
     steps = [edges]
-    while steps[-1].n_rows and (len(steps) == 1 or steps[-1].n_rows < steps[-2].n_rows):
+    while steps[-1].n_rows > down_to and (len(steps) == 1 or steps[-1].n_rows < steps[-2].n_rows):
         rows = steps[-1].rows
         kept = lookup(rows, rows.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
         if both_ends:

@@ -1,4 +1,8 @@
-"""Advise shards, batch size and priority for each rule, from how its loads have gone."""
+"""Advise shards, batch size and priority for each rule, from how its loads have gone.
+
+A shard's expected time is its share of the copying, plus a fixed cost for each commit, plus the
+half batch that each failure makes it copy again.
+"""
 
 from __future__ import annotations
 
@@ -26,14 +30,15 @@ def tuning_advice(
 ) -> DataFrame:
     """One row per rule, with its present and advised settings and the expected time under each.
 
-    * Shards: enough to bring a typical load down to ``goal_s``. Only a keyed rule can have several,
-      and an incremental one keeps its number while its last stage is unfinished.
+    * Shards: as many more as bring a typical load down to ``goal_s``. Only a keyed rule can have
+      several, and an incremental one keeps its number while its last stage is unfinished.
     * Batch size: the rows copied in the best interval between checkpoints, which is the square root
-      of twice a commit's cost times the mean time between failures (Young, 1974). None if a shard
-      finishes sooner than that.
+      of twice a commit's cost times the mean time between failures (Young, 1974). The present size
+      stays unless that is faster.
     * Priority: longer loads first, so that none is left running alone at the end of a stage.
 
-    ``basis`` says why the advice is limited, if it is. A rule without history keeps its settings.
+    ``basis`` says why the advice is limited, if it is, and ``attainable_s`` is the time without
+    that limit: it shows which keyless rules are worth finding a key for.
     """
     history, commit_s = side_by_side(
         rules.sparkSession,
@@ -43,44 +48,62 @@ def tuning_advice(
         ),
         lambda: _commit_seconds(commits),
     )
-    # The fleet's mean counts as one more failure, which steadies the figure for short histories.
-    between_failures_s = f"(worked_s + {history.metrics['between_failures_s']}D) / (n_failures + 1)"
-    best_batch = f"typical_rows / typical_work_s * sqrt(2 * {commit_s}D * {between_failures_s})"
     steps = {
-        "basis": """CASE WHEN typical_work_s IS NULL THEN 'no_history'
+        "commit_s": f"{commit_s}D",
+        # The fleet's mean counts as one more failure, which steadies a short history.
+        "between_failures_s": (
+            f"(worked_s + {history.metrics['between_failures_s']}D) / (n_failures + 1)"
+        ),
+        "copy_s": "greatest(typical_work_s - typical_commits * commit_s, typical_work_s / 10)",
+        "basis": """CASE WHEN copy_s IS NULL THEN 'no_history'
                          WHEN key_column IS NULL THEN 'no_key'
                          WHEN NOT truncate_first AND NOT is_finished THEN 'unfinished_stage'
                          ELSE 'history' END""",
-        "advised_shards": f"""CAST(CASE WHEN key_column IS NULL THEN 1
-                   WHEN basis <> 'history' THEN greatest(shards, 1)
-                   ELSE least(ceil(typical_work_s / {goal_s}D), {max_shards}) END AS int)""",
-        "bounded_batch": f"least(greatest({best_batch}, {_SMALLEST_BATCH}), {_LARGEST_BATCH})",
-        "best_batch": "round(bounded_batch, -3)",
-        "advised_batch_size": """CAST(CASE WHEN key_column IS NULL THEN NULL
-                   WHEN basis = 'no_history' THEN IF(batch_size > 0, batch_size, NULL)
-                   WHEN best_batch < typical_rows / advised_shards THEN best_batch END AS int)""",
-        "expected_s": "typical_work_s / IF(key_column IS NULL, 1, greatest(shards, 1))",
-        "advised_s": "typical_work_s / advised_shards",
+        "sound_shards": "IF(key_column IS NULL, 1, greatest(shards, 1))",
+        "sound_batch": "IF(key_column IS NOT NULL AND batch_size > 0, batch_size, NULL)",
+        "needed_shards": f"int(least(ceil(copy_s / {goal_s}D), {max_shards}))",
+        "best_shards": "greatest(needed_shards, sound_shards)",
+        "interval_rows": "typical_rows / copy_s * sqrt(2 * commit_s * between_failures_s)",
+        "best_batch": (
+            f"int(round(least(greatest(interval_rows, {_SMALLEST_BATCH}), {_LARGEST_BATCH}), -3))"
+        ),
+        "advised_shards": "IF(basis = 'history', best_shards, sound_shards)",
+        "advised_batch_size": f"""IF(key_column IS NOT NULL
+            AND {_seconds("advised_shards", "best_batch")}
+              < {_seconds("advised_shards", "sound_batch")}, best_batch, sound_batch)""",
+        "expected_s": _seconds("sound_shards", "sound_batch"),
+        "advised_s": _seconds("advised_shards", "advised_batch_size"),
+        "attainable_s": f"least({_seconds('best_shards', 'best_batch')}, advised_s)",
         "advised_priority": "CAST(nvl(100 - 10 * log10(1 + advised_s), priority) AS decimal(8,2))",
     }
-    advice = rules.join(history.rows, _KIND_OF_LOAD, "left").fillna({"n_loads": 0})
-    for name, sql in steps.items():
-        advice = advice.withColumn(name, F.expr(sql))
-    return advice.select(
-        *("source_id", "target_id", "basis", "n_loads"),
-        *("shards", "advised_shards", "batch_size", "advised_batch_size"),
-        *("priority", "advised_priority", "expected_s", "advised_s"),
+    return (
+        rules.join(history.rows, _KIND_OF_LOAD, "left")
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+        .select(
+            *("source_id", "target_id", "basis", "n_loads"),
+            *("shards", "advised_shards", "batch_size", "advised_batch_size"),
+            *("priority", "advised_priority", "expected_s", "advised_s", "attainable_s"),
+        )
+        .fillna({"n_loads": 0})
     )
 
 
+def _seconds(shards: str, batch_size: str) -> str:
+    """SQL for the expected time of a typical load under these settings."""
+    n_batches = f"greatest(typical_rows / {shards} / {batch_size}, 1)"
+    undisturbed = f"(copy_s / {shards} + {n_batches} * commit_s)"
+    return f"{undisturbed} * (1 + {undisturbed} / {n_batches} / (2 * between_failures_s))"
+
+
 def _history(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     loads = (
-        jobs.join(tasks.select("job_id", "source_id", "truncate_first"), "job_id")
+        jobs.join(tasks.select("job_id", "source_id", "truncate_first", "batch_size"), "job_id")
         .groupBy(*_KIND_OF_LOAD, "stage_id")
         .agg(
             F.expr(f"bool_and(job_state = '{COMPLETED}') AS is_complete"),
             F.expr(f"count_if(job_state = '{FAILED}') AS n_failures"),
             F.expr("sum(rows_done) AS n_rows"),
+            F.expr("sum(greatest(try_divide(rows_done, batch_size), 1)) AS n_commits"),
             F.expr("CAST(nvl(sum(elapsed_s), 0) AS double) AS work_s"),
         )
     )
@@ -88,6 +111,7 @@ def _history(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     return loads.groupBy(*_KIND_OF_LOAD).agg(
         F.expr(f"count(*) {measured} AS n_loads"),
         F.expr(f"avg(n_rows) {measured} AS typical_rows"),
+        F.expr(f"avg(n_commits) {measured} AS typical_commits"),
         F.expr(f"avg(work_s) {measured} AS typical_work_s"),
         F.expr("sum(work_s) AS worked_s"),
         F.expr("sum(n_failures) AS n_failures"),
@@ -98,5 +122,5 @@ def _history(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
 def _commit_seconds(commits: DataFrame) -> float:
     """The fixed cost of a batch, taken as the time of the fleet's quickest batches."""
     timed = once_each(commits.where("step = 'batch' AND elapsed_s > 0"), "elapsed_s")
-    quickest = timed.agg(F.percentile_approx("elapsed_s", 0.01)).first()[0]
+    quickest = timed.agg(F.percentile_approx("elapsed_s", 0.01, accuracy=1000)).first()[0]
     return float(quickest or _FALLBACK_COMMIT_SECONDS)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.names import column, quote
 from tableferry.operators.frames import literal_frame, union_all
 from tableferry.operators.ranges import with_range_no
-from tableferry.operators.skew import quantiles
+from tableferry.operators.skew import quantiles, task_group
 
 # The integer types of a target database, narrowest first, with their number of bits.
 _INTEGER_BITS = {"smallint": 16, "integer": 32, "bigint": 64}
@@ -69,15 +69,25 @@ def screen_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         name = quote(field.name)
         # The sketch takes no timestamps and skips empty text, so it is given the values' hashes.
         sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
-        return [
-            "count(*) AS n_rows",
-            f"count(*) - count({name}) AS n_nulls",
-            f"least(hll_sketch_estimate({sketch}), count({name})) AS est_distinct",
-        ]
+        return ["count(*) AS n_rows", f"count({name}) AS n_values", f"{sketch} AS sketch"]
 
-    schema = "n_rows bigint, n_nulls bigint, est_distinct bigint"
+    spark, schema = _session(tables), "n_rows bigint, n_values bigint, sketch binary"
+    names = ((name, each.name) for name in tables for each in _fields_of(tables[name], _KEY_LIKE))
+    every_column = literal_frame(spark, names, "table_name string, column_name string")
+    sketches = _per_column(tables, _KEY_LIKE, measures, schema, by=[task_group(spark)])
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values))"
     likely = f"n_nulls = 0 AND n_rows > 0 AND est_distinct * 100 >= n_rows * {_LIKELY_KEY_PERCENT}"
-    return _per_column(tables, _KEY_LIKE, measures, schema).withColumn("likely_key", F.expr(likely))
+    return (
+        union_all([every_column, sketches])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_rows - n_values) AS n_nulls"),
+            F.expr(f"{estimate} AS est_distinct"),
+        )
+        .fillna(0)
+        .withColumn("likely_key", F.expr(likely))
+    )
 
 
 def fit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -180,6 +190,7 @@ def _per_column(
     kinds: type | tuple[type, ...],
     measures: Callable[[T.StructField, int], list[str]],
     measured_schema: str,
+    by: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate each table in one pass and turn the result into a row per column of these kinds."""
     profiles = [_no_rows(tables, f"table_name string, column_name string, {measured_schema}")]
@@ -190,8 +201,9 @@ def _per_column(
             if isinstance(field.dataType, kinds)
         ]
         if entries:
-            measured = table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-            profiles.append(measured.withColumn("table_name", F.lit(table_name)))
+            measured = table.groupBy(*by).agg(F.array(*entries).alias("entries"))
+            own_name = F.lit(table_name).alias("table_name")
+            profiles.append(measured.select(own_name, F.inline("entries")))
     return union_all(profiles)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import quote
@@ -17,6 +17,7 @@ from tableferry.workspace import save
 _SALT = "_ferry_salt"
 _FEWEST_PARTS, _MOST_PARTS = 64, 8192
 _SMALLEST_SKETCH, _LARGEST_SKETCH = 8192, 65535
+_MOST_MERGERS = 256
 # Into how many ranges all heavy groups together may be cut.
 _MOST_RANGES = 250_000
 
@@ -34,6 +35,11 @@ class Spread(NamedTuple):
     has_heavy_ties: bool
 
 
+def task_group(spark: SparkSession) -> Column:
+    """A key by which to merge the tasks' sketches in parallel, before one task merges the rest."""
+    return F.expr(f"spark_partition_id() % {min(SHUFFLE_PARTITIONS.of(spark), _MOST_MERGERS)}")
+
+
 def quantiles(rows: DataFrame, values: Sequence[str], parts: int) -> tuple[int, list[list[int]]]:
     """The row count and, per bigint SQL expression, the ``parts - 1`` values that cut it evenly.
 
@@ -42,13 +48,16 @@ def quantiles(rows: DataFrame, values: Sequence[str], parts: int) -> tuple[int,
     """
     size = min(max(8 * parts, _SMALLEST_SKETCH), _LARGEST_SKETCH)
     ranks = ", ".join(f"{part / parts}D" for part in range(1, parts + 1))
-    sketches = (
-        f"IF(count({value}) = 0, array(), kll_sketch_get_quantile_bigint("
-        f"kll_sketch_agg_bigint({value}, {size}), array({ranks}))) AS cuts_{number}"
-        for number, value in enumerate(values)
-    )
-    n_rows, *cuts = rows.selectExpr("count(*)", *sketches).first()
-    return n_rows, [upper_ends[:-1] for upper_ends in cuts]
+    sketched, merged = ["count(*) AS n_rows"], ["nvl(sum(n_rows), 0)"]
+    for no, value in enumerate(values):
+        sketched.append(f"count({value}) AS n_{no}")
+        sketched.append(f"kll_sketch_agg_bigint({value}, {size}) AS sketch_{no}")
+        whole = f"kll_merge_agg_bigint(sketch_{no}, {size})"
+        cuts = f"kll_sketch_get_quantile_bigint({whole}, array({ranks}))"
+        merged.append(f"IF(sum(n_{no}) > 0, {cuts}, array()) AS cuts_{no}")
+    groups = rows.groupBy(task_group(rows.sparkSession)).agg(*map(F.expr, sketched))
+    n_rows, *upper_ends = groups.selectExpr(*merged).first()
+    return n_rows, [ends[:-1] for ends in upper_ends]
 
 
 def measure_spread(rows: DataFrame, by: Sequence[str], order: str | None = None) -> Spread:

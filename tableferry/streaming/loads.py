@@ -8,15 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.errors import InvalidRule
 from tableferry.functions.names import column
 from tableferry.loading.fitting import Fitting
+from tableferry.loading.migration import Migration
 from tableferry.operators.skew import fits_broadcast
 from tableferry.paths import SharedPath, unique_name
+from tableferry.plans.rule import Rule
+from tableferry.sources.files import FileSource
 from tableferry.streaming.runner import Trigger, start_stream
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.targets.folder import FolderTarget
 
 
+def stream_rule(
+    migration: Migration, rule: Rule, skip_repeats: bool = False, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Run a rule from a folder of arriving files as a :func:`stream_load`, which never empties.
+
+    The checkpoint is kept beside the ledger. With ``skip_repeats``, each key is loaded only once.
+    """
+    tables = migration.tables
+    source, target = tables.source(rule.source), tables.folder_target(rule.target)
+    if not isinstance(source, FileSource) or source.schema is None:
+        raise InvalidRule(f"source {rule.source!r} must be files with a declared schema")
+    fitting = tables.fitting(rule.source, rule.target)
+    if skip_repeats and not fitting.keeps(rule.key):
+        raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
+    return stream_load(
+        source.stream(migration.ledger.spark),
+        target,
+        migration.ledger.path / "streams" / rule.target,
+        condition=rule.condition,
+        templates=fitting.templates,
+        parents=fitting.parents,
+        quarantine=tables.folder_target(rule.quarantine) if rule.quarantine else None,
+        skip_repeats_of=rule.key if skip_repeats else None,
+        trigger=trigger,
+    )
+
+
 def stream_load(
     stream: DataFrame,
     target: FolderTarget,

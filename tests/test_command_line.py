@@ -10,12 +10,13 @@ from tableferry import DatabaseSource
 from tableferry.cli import JOBS_FAILED, REFUSED, main
 from tableferry.config import read_config
 from tableferry.errors import InvalidConfig
+from tests.workbench import keys, rows_in
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "billing.toml"
 
 CONFIG = """
 ledger = "{folder}/ledger"
-sources.numbers = {{ path = "{folder}/numbers" }}
+sources.numbers = {{ path = "{folder}/numbers", schema = "id bigint" }}
 targets.all = {{ path = "{folder}/all", schema = "id int" }}
 targets.tiny = {{ path = "{folder}/tiny", schema = "id tinyint" }}
 rules = [
@@ -46,6 +47,17 @@ def test_a_migration_is_planned_run_and_reported(spark, tmp_path, capsys):
     assert status == 0 and "|completed|200 " in lines[3] and "tiny" not in "".join(lines)
 
 
+def test_arriving_files_are_streamed_under_the_rule_of_their_target(spark, tmp_path):
+    config = tmp_path / "config.toml"
+    config.write_text(CONFIG.format(folder=tmp_path))
+    main(["create", str(config)], spark)
+    for first in (5, 0):
+        spark.range(first, 8).write.parquet(str(tmp_path / "numbers"), mode="append")
+        assert main(["stream", str(config), "all", "--skip-repeats"], spark) == 0
+    stored = read_config(spark, config).migration.tables.target("all").read()
+    assert rows_in(stored) == keys(range(8))
+
+
 def test_a_ready_made_job_writes_its_result(spark, sample_tables, tmp_path):
     output = str(tmp_path / "summary")
     assert main(["job", "stage_summary", sample_tables, "--output", output], spark) == 0

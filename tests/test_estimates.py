@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.history import forecasts
+from tableferry.history.report import stage_report
 from tableferry.history.tuning import tuning_advice
 from tableferry.operators.frames import literal_frame
 from tableferry.operators.profiling import key_ranges
@@ -147,6 +148,21 @@ def test_every_rule_gets_advice_that_can_be_run(spark, data_dir):
     for row in advice.collect():
         assert row.advised_shards >= 1 and row.advised_priority is not None
         assert row.advised_batch_size is None or row.advised_batch_size >= 1
+        assert row.basis == "no_history" or row.attainable_s <= row.advised_s <= row.expected_s
+
+
+def test_the_times_behind_the_advice_hold_for_later_stages(spark, sample_tables):
+    names = ("copy_rules", "copy_jobs", "copy_tasks", "copy_commits", "copy_stages")
+    rules, jobs, tasks, commits, stages = read_tables(spark, sample_tables, *names)
+    earlier = stages.where(f"created_at < TIMESTAMP_NTZ '{outlook.TRAINING_ENDS}'")
+    advice = tuning_advice(rules, jobs.join(earlier, "stage_id", "left_semi"), tasks, commits)
+    later = stage_report(jobs.join(earlier, "stage_id", "left_anti"))
+    measured = "job_state = 'completed' AND elapsed_s > 0 AND expected_s IS NOT NULL"
+    times = later.join(advice, "target_id").where(measured)
+    logs = times.selectExpr("ln(elapsed_s) AS actual", "ln(expected_s) AS expected").toPandas()
+
+    best_constant_error = (logs["actual"] - logs["actual"].median()).abs().mean()
+    assert (logs["actual"] - logs["expected"]).abs().mean() < 0.5 * best_constant_error
 
 
 def test_a_slow_load_is_advised_more_shards_batches_and_an_early_start(spark):
@@ -162,7 +178,8 @@ def test_a_slow_load_is_advised_more_shards_batches_and_an_early_start(spark):
     frames = (literal_frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items())
     slow, quick, keyless, new = tuning_advice(*frames, goal_s=60).orderBy("target_id").collect()
 
-    assert (slow.advised_shards, slow.expected_s, slow.advised_s) == (10, 600, 60)
+    assert (slow.advised_shards, slow.advised_s) == (10, pytest.approx(60, rel=0.01))
+    assert keyless.attainable_s == slow.advised_s < 600 < slow.expected_s == keyless.advised_s
     assert 1000 <= slow.advised_batch_size < 60_000
     assert keyless.advised_priority < slow.advised_priority < quick.advised_priority
     assert [(row.advised_shards, row.advised_batch_size) for row in (quick, keyless, new)] == [
