@@ -21,6 +21,7 @@ from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection, shard_sizes
 from tableferry.settings import EMPTYING_WAIT_SECONDS, ROWS_PER_WRITE
 from tableferry.targets.base import Target
+from tableferry.workspace import tidy
 
 _POLL_SECONDS = 0.1
 _WRITES_PER_CALL = 16
@@ -44,7 +45,8 @@ class TableCopy:
     def finish(self) -> list[Job]:
         """Do the work and return the jobs, each recorded as completed or as failed."""
         try:
-            self._copy()
+            with tidy():
+                self._copy()
         except (LoadError, UnknownTable, *SPARK_ERRORS) as error:
             self._progress.fail(self._progress.running_shards, as_load_error(error))
         self._progress.complete()

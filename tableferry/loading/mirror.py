@@ -10,7 +10,6 @@ from tableferry.functions.names import quote
 from tableferry.loading.job import Stage
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.migration import Migration
-from tableferry.operators.columns import templates_from_comments
 from tableferry.operators.profiling import discover_keys
 from tableferry.plans.rule import Rule
 from tableferry.sources.catalog import CatalogSource
@@ -58,16 +57,10 @@ def mirror_namespace(
     spark = ledger.spark
     offered, wanted = list_tables(spark, source_namespace), list_tables(spark, target_namespace)
     paired = [name for name in wanted if name in offered]
-
-    def source(table: str) -> CatalogSource:
-        if not comments_are_templates:
-            return CatalogSource(table)
-        return CatalogSource(table, templates=templates_from_comments(spark.table(table).schema))
-
-    migration = Migration(
-        ledger,
-        {name: source(offered[name]) for name in paired},
-        {name: CatalogTarget(spark, wanted[name]) for name in paired},
-    )
+    sources = {
+        name: CatalogSource(offered[name], comments_are_templates=comments_are_templates)
+        for name in paired
+    }
+    targets = {name: CatalogTarget(spark, wanted[name]) for name in paired}
     rules = [Rule(name, name, key=(keys or {}).get(name), start_after=None) for name in paired]
-    return migration.load(rules, workers=workers)
+    return Migration(ledger, sources, targets).load(rules, workers=workers)

@@ -37,7 +37,7 @@ class Tables(NamedTuple):
         """The way from this source to this target, with the parents of its foreign keys."""
         stored = self.target(target)
         parents = {parent: self.target(parent) for parent in stored.parents}
-        return Fitting(stored, self.source(source).templates, parents, **settings)
+        return Fitting(stored, self.source(source).conversions(stored.spark), parents, **settings)
 
     def require_unreferenced(self, name: str) -> None:
         """Refuse to empty a target that another one has a foreign key to, even an empty one."""

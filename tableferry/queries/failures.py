@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType
 
-from tableferry.errors import JobsFailed
+from tableferry.errors import FerryError, JobsFailed
 from tableferry.history.calls import job_calls
+from tableferry.loading.drill import interrupt
 from tableferry.operators.constraints import ForeignKey, NotNull
 from tableferry.operators.frames import as_schema, union_all
 from tableferry.plans.rule import Rule
@@ -24,6 +25,30 @@ _FIRST_OVERFLOW_SQL = f"""
 """
 
 
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop a batched refresh at its two critical moments, and then finish it.
+
+    Every call starts from the ledger and the target alone, as a new process would.
+    """
+    migration = BillingMigration(spark, data_dir)
+    postings = migration.add_target("postings", f"{POSTINGS}, memo string")
+    size = migration.batch_size_for("src_postings", 8)
+    rule = Rule("src_postings", "postings", key="posting_id", shards=2, batch_size=size)
+    job_ids = migration.plan([rule]).job_ids
+    interrupt(migration, job_ids, "open_batch", occurrence=2)
+    interrupt(migration, job_ids, "batch")
+    n_saved = sum(job.rows_done for job in migration.copy(*job_ids))
+    stored = postings.read()
+    if n_saved != stored.count():
+        raise FerryError(f"the ledger counts {n_saved} rows, which the target does not hold")
+    return stored
+
+
+RESUME_INTERRUPTED_LOAD_SQL = """
+SELECT posting_id, account_id, amount, memo FROM src_postings WHERE posting_id > 0
+"""
+
+
 def failed_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load units into a smallint until a batch overflows, and show what stays committed."""
     migration = BillingMigration(spark, data_dir)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.names import columns
+from tableferry.operators.columns import templates_from_comments
 from tableferry.operators.slicing import Selection, pending_rows
 from tableferry.workspace import save
 
@@ -18,18 +19,26 @@ from tableferry.workspace import save
 class Source(ABC):
     """A table to copy from. It is read anew at each call of a job.
 
-    ``templates`` maps columns to SQL expressions that convert them. With ``snapshot``, a call
-    fetches its rows once into the shared folder and counts, cuts and writes from there. Use it for
-    a source that changes during a load or is costly to read twice.
+    ``templates`` maps columns to SQL expressions that convert them; with ``comments_are_templates``
+    the columns' own comments may do so too. With ``snapshot``, a call fetches its rows once into
+    the shared folder and counts, cuts and writes from there. Use it for a source that changes
+    during a load or is costly to read twice.
     """
 
     templates: Mapping[str, str] = field(default_factory=dict)
+    comments_are_templates: bool = False
     snapshot: bool = False
 
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Raises ``UnknownTable`` if the source does not exist."""
 
+    def conversions(self, spark: SparkSession) -> Mapping[str, str]:
+        """The template of each column that has one. A given template overrides a comment."""
+        if not self.comments_are_templates:
+            return self.templates
+        return {**templates_from_comments(self.read(spark).schema), **self.templates}
+
     def select(
         self, spark: SparkSession, selection: Selection, wanted: Collection[str] | None = None
     ) -> DataFrame:
@@ -37,17 +46,12 @@ class Source(ABC):
         rows = pending_rows(self._scan(spark, selection), selection)
         if not self.snapshot:
             return rows
-        needed = [
-            name
-            for name in rows.columns
-            if wanted is None or name in (selection.key, *wanted) or self._feeds_a_template(name)
-        ]
-        return save(rows.select(columns(needed or rows.columns))).rows
-
-    def _feeds_a_template(self, name: str) -> bool:
-        """Errs on the safe side: any mention of the name in a template's text counts."""
-        mention = re.compile(rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)", re.IGNORECASE)
-        return name in self.templates or any(map(mention.search, self.templates.values()))
+        if wanted is not None:
+            templates = self.conversions(spark)
+            named = {selection.key, *wanted, *templates}
+            needed = [name for name in rows.columns if name in named or _is_used(name, templates)]
+            rows = rows.select(columns(needed or rows.columns))
+        return save(rows).rows
 
     def _scan(self, spark: SparkSession, selection: Selection) -> DataFrame:
         """Rows that include the selected ones. A source may use the selection to read less."""
@@ -62,3 +66,9 @@ class FrameSource(Source):
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.rows
+
+
+def _is_used(name: str, templates: Mapping[str, str]) -> bool:
+    """Errs on the safe side: any mention of the name in a template's text counts."""
+    mention = re.compile(rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)", re.IGNORECASE)
+    return any(map(mention.search, templates.values()))

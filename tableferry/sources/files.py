@@ -59,6 +59,8 @@ def delimited_source(path: object, schema: StructType | str, **settings) -> File
         "multiLine": "true",
         "mode": "FAILFAST",
         "enforceSchema": "false",
+        # Left unset, this would be the NUL character, which would vanish from text with quotes.
+        "charToEscapeQuoteEscaping": '"',
         # Spark reads even a quoted null marker as null, so it gets one that no text can equal.
         "nullValue": unique_name("null"),
     }

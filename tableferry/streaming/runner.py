@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.settings import SHUFFLE_PARTITIONS, by_default
-from tableferry.workspace import is_local
+from tableferry.workspace import is_local, tidy
 
 Trigger = Mapping[str, object]
 
@@ -31,7 +31,12 @@ def start_stream(
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
     """Call ``on_delivery`` with each delivery's new or changed rows and its number."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(on_delivery)
+
+    def deliver(delivery: DataFrame, delivery_no: int) -> None:
+        with tidy():
+            on_delivery(delivery, delivery_no)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(deliver)
     if trigger:
         writer = writer.trigger(**trigger)
     spark, settings = rows.sparkSession, dict(_STATE_SETTINGS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ from tableferry.errors import FerryError
 from tableferry.paths import SharedPath, unique_name
 
 _log = logging.getLogger("tableferry")
+_drafts: ContextVar[ExitStack | None] = ContextVar("drafts", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -64,12 +67,26 @@ class Saved(NamedTuple):
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Write ``rows`` to the shared folder, counting them and aggregating ``metrics`` on the way."""
     spark = rows.sparkSession
-    folder = working_folder(spark, "step")
+    if (drafts := _drafts.get()) is None:
+        folder = working_folder(spark, "step")
+    else:
+        folder = drafts.enter_context(shared_root(spark).draft_folder()) / "step"
     observed, observation = observe(rows, **metrics)
     observed.write.parquet(str(folder))
     return Saved(spark.read.schema(rows.schema).parquet(str(folder)), folder, observation.get)
 
 
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove what this thread saves during the block once it has succeeded.
+
+    Outside such a block saved results stay, because a DataFrame that was handed out may read them.
+    """
+    with ExitStack() as drafts:
+        drafts.callback(_drafts.reset, _drafts.set(drafts))
+        yield
+
+
 def read_together(steps: Sequence[Saved]) -> DataFrame:
     """Saved results with the same columns as one scan, however many there are."""
     first = steps[0].rows

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 
 import pytest
 from pyspark import TaskContext
@@ -16,12 +15,12 @@ from tableferry import (
     FrameSource,
     InvalidRule,
     JobsFailed,
-    Ledger,
     Migration,
     Rule,
     Unique,
 )
 from tableferry.history.merge import apply_effects, commit_effects
+from tableferry.loading.drill import interrupt
 from tableferry.loading.workers import watch_load
 from tableferry.paths import unique_name
 from tableferry.settings import EMPTYING_WAIT_SECONDS
@@ -31,35 +30,8 @@ ROWS = keys(range(1, 12), 4, 4, 9)
 RULE = Rule("old", "new", key="id", shards=2, batch_size=3)
 
 
-class Killed(BaseException):
-    """Stands in for the death of the process: the library neither catches nor records it."""
-
-
-class MortalLedger(Ledger):
-    """Dies instead of saving the given occurrence of a step."""
-
-    def __init__(self, ledger: Ledger, step: str, occurrence: int):
-        super().__init__(ledger.spark, ledger.path)
-        self._step, self._lives = step, occurrence
-
-    def commit(self, job, step, **details):
-        self._spend_life(step)
-        return super().commit(job, step, **details)
-
-    def mark_emptied(self, job):
-        self._spend_life("emptied")
-        super().mark_emptied(job)
-
-    def _spend_life(self, step: str) -> None:
-        self._lives -= step == self._step
-        if self._lives == 0:
-            raise Killed
-
-
 def kill(migration: Migration, job_ids: list[int], step: str, occurrence: int = 1) -> None:
-    doomed = Migration(MortalLedger(migration.ledger, step, occurrence), *migration.tables)
-    with pytest.raises(Killed):
-        doomed.copy(*job_ids)
+    assert interrupt(migration, job_ids, step, occurrence)
 
 
 def catalog_target(bench) -> CatalogTarget:
@@ -109,12 +81,12 @@ def test_a_catalog_table_is_asked_whether_the_open_batch_has_arrived(bench, rule
 
 def test_an_open_batch_that_never_arrived_is_written_again(bench, monkeypatch):
     def die(*arguments):
-        raise Killed
+        raise KeyboardInterrupt
 
     bench.source("old", "id int", keys(range(1, 8)))
     new = bench.target("new", "id int", Unique("pk", ["id"]))
     job_ids = bench.plan([RULE]).job_ids
-    with monkeypatch.context() as patch, suppress(Killed):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(new, "append_staged", die)
         bench.copy(*job_ids)
     assert bench.ledger.job(job_ids[0]).open_batch is not None

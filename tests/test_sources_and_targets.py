@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
@@ -45,6 +46,8 @@ class TestFiles:
     def test_a_delimited_extract_loses_no_value(self, spark, tmp_path):
         moments = (None, datetime.min, datetime(2024, 3, 10, 2, 30), datetime.max)
         values = [(text, Decimal("-0.01"), moment) for text in TEXTS for moment in moments]
+        marks = '", \\\n\r\0\x1a\x85a'
+        values += [("".join(text), None, None) for text in product(marks, repeat=3)]
         values.append((None, None, None))
         rows = literal_frame(spark, values, "memo string, amount decimal(14,2), at timestamp_ntz")
         write_delimited(rows, tmp_path / "extract", rows_per_file=10)

@@ -9,7 +9,7 @@ import pytest
 
 from tableferry import FerryError, FolderTarget, FrameSource, Ledger, LoadError, Migration, Rule
 from tableferry.paths import SharedPath
-from tableferry.workspace import save, shared_root, write_tables
+from tableferry.workspace import save, shared_root, tidy, write_tables
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -18,6 +18,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(saved.folder.uri.partition(":")[2] in path for path in saved.rows.inputFiles())
 
 
+def test_only_what_was_saved_within_a_tidy_block_is_removed(spark):
+    before = save(spark.range(1))
+    with tidy():
+        within = save(spark.range(2))
+        assert within.rows.count() == 2
+    after = save(spark.range(3))
+    assert [saved.folder.exists() for saved in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(FerryError, match="spark.checkpoint.dir"):
