@@ -18,8 +18,7 @@ _EDGES_PER_SHARE = 2_000
 def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Per distinct ``start``, each other ``node`` that leads to it, in the fewest ``hops``.
 
-    Small components are searched inside tasks and large ones by joins. Either way the search begins
-    at the starts, so the work follows the size of the result.
+    Small components are searched inside tasks and large ones by joins.
     """
     small, large = divide(simple_edges(edges))
     most_shares = SHUFFLE_PARTITIONS.of(edges.sparkSession)
@@ -35,11 +34,22 @@ def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    referrers = save(edges.selectExpr("dst AS node", "src")).rows
+    """Each pass adds leaps as long as the way covered so far: a thousand hops take ten passes."""
     steps = [save(starts.selectExpr("start", "start AS node", "0 AS hops"))]
+    leaps, length = edges.selectExpr("dst AS node", "src"), 1
     while steps[-1].n_rows:
-        followed = skew_join(referrers, steps[-1].rows, ["node"], "inner")
-        reached = followed.selectExpr("start", "src AS node").distinct()
-        new = reached.join(read_together(steps), ["start", "node"], "left_anti")
-        steps.append(save(new.withColumn("hops", F.lit(len(steps)))))
+        leaps, found = save(leaps).rows, read_together(steps)
+        further = (
+            skew_join(leaps, found, ["node"], "inner")
+            .groupBy("start", F.col("src").alias("node"))
+            .agg((F.min("hops") + length).alias("hops"))
+        )
+        steps.append(save(further.join(found, ["start", "node"], "left_anti")))
+        leaps, length = _doubled(leaps), 2 * length
     return read_together(steps).where("hops > 0")
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    first_halves = leaps.selectExpr("node AS origin", "src AS node")
+    both = skew_join(leaps, first_halves, ["node"], "inner").where("origin <> src")
+    return both.selectExpr("origin AS node", "src").distinct()

@@ -67,6 +67,15 @@ def test_dependents_at_their_shortest_distance(spark, edges):
     assert rows_in(found) == expected
 
 
+def test_a_long_chain_in_a_large_component_is_followed_in_few_passes(spark, configure):
+    configure(GRAPH_EDGES.name, 2)
+    chain = spark.range(1, 300).selectExpr("id AS src", "id - 1 AS dst")
+    found = dependents(chain, literal_frame(spark, keys(0, 290), "start bigint"))
+    expected = [(start, node, node - start) for start in (0, 290) for node in range(start + 1, 300)]
+    assert rows_in(found) == expected
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) < 20
+
+
 def test_components_are_found_although_no_task_sees_a_whole_one(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     dice = random.Random(3)
