@@ -15,13 +15,16 @@ _JOB = f"""struct<commit_no: bigint, job_id: bigint, stage_id: bigint, load_toke
     shard: int, rule: {_RULE}, lastseq: bigint, job_state: string, rows_done: bigint,
     rows_set_aside: bigint, rows_total: bigint, elapsed_s: decimal(18,6),
     started_at: timestamp_ntz, call_no: int, batch_no: int, error_code: string,
-    error_text: string, open_batch: struct<batch_no: int>>"""
+    error_text: string, emptying: string, open_batch: struct<batch_no: int>>"""
 _STAGE = f"stage_id bigint, created_at timestamp_ntz, jobs array<{_JOB}>"
 _COMMIT = f"""step string, committed_at timestamp_ntz, n_rows bigint, first_key bigint,
     last_key bigint, elapsed_s decimal(18,6), load_id string, job {_JOB}"""
 _WRITE = """target_id string, kind string, written_at timestamp_ntz, rows_inserted bigint,
     rows_updated bigint, rows_deleted bigint, rows_set_aside bigint"""
 
+# The other steps only prepare for a crash.
+_PUBLIC_STEPS = ("start", "count", "batch", "complete", "fail")
+
 # Commit ids order the commits of a job and are unique across jobs.
 _COMMITS_PER_JOB = 10**9
 
@@ -62,7 +65,7 @@ class Audit:
 
     def commits(self) -> DataFrame:
         """The steps of all jobs: ``start``, ``count``, ``batch``, ``complete`` and ``fail``."""
-        steps = self._read("commits", _COMMIT).where("step NOT IN ('queue_batches', 'open_batch')")
+        steps = self._read("commits", _COMMIT).where(F.col("step").isin(*_PUBLIC_STEPS))
         return steps.selectExpr(
             f"job.job_id * {_COMMITS_PER_JOB} + job.commit_no AS commit_id",
             "job.job_id",
@@ -126,8 +129,9 @@ def _job_columns(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr(
         "job.*",
         "target_id",
-        "job.open_batch IS NOT NULL AS is_in_doubt",
+        "job.emptying IS NOT NULL AS has_emptied",
+        "job.emptying <=> 'begun' OR job.open_batch IS NOT NULL AS is_in_doubt",
         "job.rule.key AS key_column",
         "job.rule.shards",
         "job.rule.truncate AS truncate_first",
-    ).drop("rule", "load_token", "commit_no", "open_batch")
+    ).drop("rule", "load_token", "commit_no", "emptying", "open_batch")

@@ -66,8 +66,10 @@ class TableCopy:
         writer.committer.recover()
         if rule.truncate:
             self._empty_once(fitting.target)
+            self._progress.note_emptied()
         # Without a cursor, copying a second time would repeat every row.
-        if not self._progress.running_shards or rule.key is None and self._progress[0].batch_no > 0:
+        is_final = rule.key is None and self._progress[0].batch_no > 0
+        if is_final or not self._progress.running_shards:
             return
 
         cursors = {shard: self._progress[shard].lastseq for shard in self._progress.running_shards}
@@ -93,11 +95,16 @@ class TableCopy:
         # Opening the source first keeps the target's rows if there is nothing to replace them with.
         self._tables.source(self.rule.source).read(self._spark)
         owner = self._ledger.claim_emptying(job)
-        if any(each.job_id == owner for each in self._progress.jobs):
-            _log.info("emptying %s", self.rule.target)
-            target.empty()
-            self._ledger.mark_emptied(job)
+        own_shards = {each.job_id: each.shard for each in self._progress.jobs}
+        if owner not in own_shards:
+            self._wait_until_emptied(job, owner)
             return
+        _log.info("emptying %s", self.rule.target)
+        with self._progress.emptying(own_shards[owner]):
+            target.empty()
+        self._ledger.mark_emptied(job)
+
+    def _wait_until_emptied(self, job: Job, owner: int) -> None:
         deadline = time.monotonic() + EMPTYING_WAIT_SECONDS.of(self._spark)
         while not self._ledger.is_emptied(job):
             gave_up = time.monotonic() > deadline or self._ledger.job(owner).has_failed

@@ -16,10 +16,11 @@ from tableferry.plans.rule import Rule
 def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[int, int]]:
     """Per target of these rules, the cursors that its earlier ``jobs`` leave to it.
 
-    History before a target's last refresh is ignored, since those rows are gone. If the number of
-    shards has changed, the old cursors fit none of the new shards, so all of them start at the
-    highest. Unless the last stage that ran has completed, that would skip rows and is refused. So
-    is a target whose cursor is uncertain, because a job was killed in the middle of a commit.
+    History before a target was last emptied is ignored, since those rows are gone. If the number of
+    shards has changed, the old cursors fit none of the new shards, so all start at the highest.
+
+    Whatever could skip or repeat rows is refused: changing the shards before the last stage that
+    ran has completed, changing the key, and continuing behind a job that was killed in a commit.
     """
     history = defaultdict(list)
     for row in _shard_history(jobs, [rule.target for rule in rules]).collect():
@@ -28,18 +29,16 @@ def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[
 
 
 def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
-    """One row per target, number of shards and shard, however many stages there have been."""
-    ran_in = F.expr("IF(call_no > 0, stage_id, NULL)")
-    refresh = F.expr("IF(truncate_first, stage_id, 0)")
+    """One row per target, key, number of shards and shard, however many stages there have been."""
+    ran_in = F.expr("IF(rows_total IS NULL, NULL, stage_id)")
+    emptied_in = F.expr("max(IF(has_emptied, stage_id, 0))").over(Window.partitionBy("target_id"))
     return (
         jobs.where(F.col("target_id").isin(targets))
-        # A refresh counts its rows right after it has emptied the target, and not before.
-        .where("NOT truncate_first OR rows_total IS NOT NULL")
-        .withColumn("refreshed_in", F.max(refresh).over(Window.partitionBy("target_id")))
-        .where("stage_id >= refreshed_in")
-        .groupBy("target_id", "shards", "shard")
+        .withColumn("emptied_in", emptied_in)
+        .where("stage_id = emptied_in OR stage_id > emptied_in AND NOT truncate_first")
+        .groupBy("target_id", "key_column", "shards", "shard")
         .agg(
-            F.expr("max(IF(key_column IS NULL, NULL, lastseq)) AS lastseq"),
+            F.max("lastseq").alias("lastseq"),
             F.max(ran_in).alias("ran_in"),
             F.max_by("job_state", ran_in).alias("job_state"),
             F.expr("max(IF(is_in_doubt, job_id, NULL)) AS job_in_doubt"),
@@ -50,10 +49,13 @@ def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
 def _continue(rule: Rule, history: list[Row]) -> dict[int, int]:
     if unsure := [row.job_in_doubt for row in history if row.job_in_doubt is not None]:
         raise InvalidRule(f"{rule.target}: jobs {unsure} stopped during a commit; call them first")
-    last = max(history, key=lambda row: row.ran_in or 0)
-    if last.ran_in is None:
+    keyed = [row for row in history if row.key_column is not None and row.ran_in is not None]
+    if not keyed:
         return {}
-    shards = [row for row in history if row.shards == last.shards]
+    last = max(keyed, key=lambda row: row.ran_in)
+    if last.key_column != rule.key:
+        raise InvalidRule(f"{rule.target}: its cursors belong to another key, {last.key_column!r}")
+    shards = [row for row in history if (row.key_column, row.shards) == (rule.key, last.shards)]
     cursors = {row.shard: row.lastseq for row in shards if row.lastseq is not None}
     if last.shards == rule.shards:
         return cursors

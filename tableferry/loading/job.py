@@ -33,8 +33,9 @@ class Job:
     """A shard's progress, with the rule as it was when the stage was planned.
 
     ``lastseq`` is the cursor: the highest key copied or inherited. ``load_token`` is common to the
-    jobs of one target in one stage, and unique beyond this ledger. ``open_batch`` is the batch
-    being committed, and ``queue_file`` lists the staged batches that wait behind it.
+    jobs of one target in one stage, and unique beyond this ledger. For the one of them that empties
+    the target, ``emptying`` becomes ``begun`` and then ``done``. ``open_batch`` is the batch being
+    committed, and ``queue_file`` lists the staged batches that wait behind it.
     """
 
     job_id: int
@@ -54,6 +55,7 @@ class Job:
     commit_no: int = 0
     error_code: str | None = None
     error_text: str | None = None
+    emptying: str | None = None
     open_batch: PreparedBatch | None = None
     queue_file: str | None = None
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from tableferry.errors import LoadError
+from tableferry.errors import SPARK_ERRORS, LoadError
 from tableferry.functions.progress import COMPLETED, FAILED, RUNNING
 from tableferry.loading.job import Job, PreparedBatch
 from tableferry.loading.ledger import Ledger, utc_now
@@ -46,6 +46,23 @@ class Progress:
             )
             self._save(started, "start")
 
+    @contextmanager
+    def emptying(self, shard: int) -> Iterator[None]:
+        """Record that the block empties the target, which outdates all earlier cursors."""
+        before = self[shard].emptying
+        self._save(replace(self[shard], emptying="begun"), "empty")
+        try:
+            yield
+        except (LoadError, *SPARK_ERRORS):
+            self._jobs[shard] = replace(self[shard], emptying=before)
+            raise
+
+    def note_emptied(self) -> None:
+        """The target is known to have been emptied. This is saved with the job's next step."""
+        for job in self.jobs:
+            if job.emptying is not None:
+                self._jobs[job.shard] = replace(job, emptying="done")
+
     def count(self, shard: int, n_pending: int, seconds: float) -> None:
         """Rows that an earlier call had counted and left uncopied are not added a second time."""
         job, seconds = self[shard], round(seconds, 6)

@@ -15,6 +15,7 @@ from tableferry import (
     ForeignKey,
     InvalidRule,
     JobsFailed,
+    LoadError,
     Rule,
     Unique,
     UnknownJob,
@@ -280,6 +281,38 @@ class TestIncrements:
         self.load(bench, keys(1, 2, 3))
         assert rows_in(new.read()) == keys(1, 2, 3)
 
+    def test_a_refresh_that_failed_after_emptying_outdates_earlier_cursors(self, bench):
+        new = bench.target("new", "id int")
+        self.load(bench, keys(1, 2))
+        failures_of(lambda: self.load(bench, keys(1, 2), truncate=True, condition="must fail"))
+        self.load(bench, keys(1, 2, 3))
+        assert rows_in(new.read()) == keys(1, 2, 3)
+
+    def test_a_refresh_that_could_not_empty_its_target_outdates_nothing(self, bench, monkeypatch):
+        def refuse():
+            raise LoadError("error", "a refusal made up for the test")
+
+        new = bench.target("new", "id int")
+        self.load(bench, keys(1, 2))
+        monkeypatch.setattr(new, "empty", refuse)
+        failures_of(lambda: self.load(bench, keys(1, 2), truncate=True))
+        self.load(bench, keys(1, 2, 3))
+        assert rows_in(new.read()) == keys(1, 2, 3)
+
+    def test_shards_cannot_change_after_a_refresh_that_ran_in_part(self, bench):
+        bench.source("old", "id int", keys(1, 2, 3, 4))
+        bench.target("new", "id int")
+        bench.copy(bench.plan([Rule("old", "new", key="id", shards=2)]).job_ids[0])
+        with pytest.raises(InvalidRule, match="before changing the number of shards"):
+            self.load(bench, keys(1, 2, 3, 4), shards=3)
+
+    def test_a_cursor_is_not_carried_over_to_another_key(self, bench):
+        bench.source("old", "id int, serial int", [(1, 100)])
+        bench.target("new", "id int")
+        bench.load([replace(self.RULE, key="serial")])
+        with pytest.raises(InvalidRule, match="another key"):
+            bench.plan([self.RULE])
+
     def test_a_new_stage_continues_behind_the_last_good_batch_of_a_failed_one(self, bench):
         new = bench.target("new", "id int", Check("is_lucky", "id <> 3"))
         failures_of(lambda: self.load(bench, keys(1, 2, 3, 4), batch_size=2))

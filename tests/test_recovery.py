@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
@@ -134,13 +135,13 @@ def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(bench, batch
     assert rows_in(new.read(), "copy") == rows_in(rows)
 
 
-def test_no_increment_is_planned_behind_an_uncertain_cursor(bench):
+@pytest.mark.parametrize("step", ["emptied", "batch"])
+def test_no_increment_is_planned_behind_an_uncertain_cursor(bench, step):
     bench.source("old", "id int", ROWS)
     bench.target("new", "id int")
-    rule = Rule("old", "new", key="id", truncate=False)
-    kill(bench, bench.plan([rule]).job_ids, "batch")
+    kill(bench, bench.plan([RULE]).job_ids, step)
     with pytest.raises(InvalidRule, match="stopped during a commit"):
-        bench.plan([rule])
+        bench.plan([replace(RULE, truncate=False)])
 
 
 def test_no_shard_writes_before_the_target_has_been_emptied(bench, configure):
