@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,63 +18,77 @@ def layers(edges: DataFrame) -> DataFrame:
     """``wave`` and ``on_circle`` for every ``node`` that refers to another; the rest are in wave 0.
 
     A node's wave is one more than the highest among those it refers to. It has none if it lies on a
-    circle or leads to one. Small components are walked inside tasks. Large ones are peeled by
-    joins, a wave at a time, until they fall apart into small ones or only circles hold them.
+    circle or leads to one. Small components are walked inside tasks. Large ones are trimmed by
+    joins until they fall apart into small ones, or until only circles hold them together.
     """
     small, large = divide(simple_edges(edges))
-    facts, wave = [_walk(small, first_wave=1)], 1
-    while large is not None:
-        whole = save(large.withColumn("wave", F.lit(wave)))
-        steps = _peel(whole, both_ends=False, down_to=whole.n_rows // 2)
-        rest, wave = steps[-1], wave + len(steps) - 1
-        facts.append(read_together(steps).selectExpr("src AS node", "wave"))
-        if rest.n_rows == whole.n_rows:
-            facts.append(rest.rows.selectExpr("src AS node"))
-            facts.append(_nodes_on_circles(rest).selectExpr("node", "true AS on_circle"))
-            break
-        small, large = divide(rest)
-        facts.append(_walk(small, first_wave=wave))
-    if len(facts) == 1:
-        return facts[0]
+    walked = (
+        small.groupBy("bundle")
+        .applyInArrow(walks.layer, "node bigint, wave int, on_circle boolean")
+        .where("wave IS NULL OR wave > 0")
+    )
+    if large is None:
+        return walked
+    return walked.unionByName(_layers_by_trimming(save(large.withColumn("turn", F.lit(1)))))
+
+
+def _layers_by_trimming(edges: Saved) -> DataFrame:
+    """No wave depends on that of an unreferred node, so those nodes are set aside until last."""
+    steps = _trim(edges, ["src"], down_to=edges.n_rows // 2)
+    if steps[-1].n_rows == edges.n_rows:
+        return _layers_below_circles(edges)
+    known = [save(layers(steps[-1].rows))]
+    wave = F.expr("IF(bool_or(is_stuck), NULL, nvl(max(wave), 0) + 1) AS wave")
+    for step in reversed(steps[:-1]):
+        set_aside = lookup(step.rows, _continued(step.rows, "src"), ["src"], "left_anti")
+        parents = read_together(known).selectExpr("node AS dst", "wave", "wave IS NULL AS is_stuck")
+        by_node = skew_join(set_aside, parents, ["dst"]).groupBy(F.col("src").alias("node"))
+        known.append(save(by_node.agg(wave, F.lit(False).alias("on_circle"))))
+    return read_together(known)
+
+
+def _layers_below_circles(edges: Saved) -> DataFrame:
+    """A node's wave is the turn in which trimming dead ends removes its last edge."""
+    steps = _trim(edges, ["dst"])
+    facts = [
+        read_together(steps).selectExpr("src AS node", "turn"),
+        steps[-1].rows.selectExpr("src AS node", "true AS is_stuck"),
+        _nodes_on_circles(steps[-1]).selectExpr("node", "true AS on_circle"),
+    ]
     return (
         union_all(facts)
         .groupBy("node")
         .agg(
-            F.expr("IF(count(wave) = count(*), max(wave), NULL) AS wave"),
-            F.expr("bool_or(on_circle) IS TRUE AS on_circle"),
+            F.expr("IF(count(is_stuck) = 0, max(turn), NULL) AS wave"),
+            F.expr("count(on_circle) > 0 AS on_circle"),
         )
     )
 
 
-def _walk(small: DataFrame, first_wave: int) -> DataFrame:
-    return (
-        small.groupBy("bundle")
-        .applyInArrow(walks.layer, "node bigint, wave int, on_circle boolean")
-        .where("wave IS NULL OR wave > 0")
-        .withColumn("wave", F.col("wave") + (first_wave - 1))
-    )
-
-
-def _peel(edges: Saved, both_ends: bool, down_to: int = 0) -> list[Saved]:
-    """Drop edges into dead ends, and if asked out of unreferred nodes, until none goes."""
+def _trim(edges: Saved, ends: Sequence[str], down_to: int = 0) -> list[Saved]:
+    """Turn by turn, drop the edges that no other continues at these ends, until none goes."""
     steps = [edges]
     while steps[-1].n_rows > down_to and (len(steps) == 1 or steps[-1].n_rows < steps[-2].n_rows):
-        rows = steps[-1].rows
-        kept = lookup(rows, rows.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
-        if both_ends:
-            kept = lookup(kept, rows.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-        steps.append(save(kept.selectExpr("src", "dst", "wave + 1 AS wave")))
+        kept = steps[-1].rows
+        for end in ends:
+            kept = lookup(kept, _continued(steps[-1].rows, end), [end], "left_semi")
+        steps.append(save(kept.selectExpr("src", "dst", "turn + 1 AS turn")))
     return steps
 
 
+def _continued(edges: DataFrame, end: str) -> DataFrame:
+    """The nodes at which an edge's ``end`` meets the opposite end of another."""
+    return edges.select(F.col("dst" if end == "src" else "src").alias(end)).distinct()
+
+
 def _nodes_on_circles(edges: Saved) -> DataFrame:
     """Colour each node by the lowest node it reaches and the lowest that reaches it.
 
     An edge between different colours is on no circle. An edge whose colour is one node twice is on
-    a circle through that node. The other edges are peeled and coloured again.
+    a circle through that node. The other edges are trimmed and coloured again.
     """
     found = [edges.rows.selectExpr("src AS node").limit(0)]
-    while (core := _peel(edges, both_ends=True)[-1]).n_rows:
+    while (core := _trim(edges, ["src", "dst"])[-1]).n_rows:
         ahead = _lowest_reachable(core.rows).withColumnRenamed("lowest", "ahead")
         behind = _lowest_reachable(core.rows.selectExpr("dst AS src", "src AS dst"))
         colours = ahead.join(behind, "node").selectExpr("node", "struct(ahead, lowest) AS colour")
@@ -82,7 +98,7 @@ def _nodes_on_circles(edges: Saved) -> DataFrame:
         alike = coloured.where("src_colour = dst_colour")
         is_settled = F.expr("src_colour.ahead = src_colour.lowest")
         found.append(save(alike.where(is_settled).selectExpr("src AS node")).rows)
-        edges = save(alike.where(~is_settled).select("src", "dst", "wave"))
+        edges = save(alike.where(~is_settled).select("src", "dst", "turn"))
     return union_all(found)
 
 

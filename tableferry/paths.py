@@ -86,12 +86,11 @@ class SharedPath:
 
     @contextmanager
     def draft_folder(self) -> Iterator[SharedPath]:
-        """A new hidden subfolder, removed again if the block succeeds.
+        """A new hidden subfolder to write to, removed again if the block succeeds.
 
         After an error it stays, because recovery may still need what was written there.
         """
         folder = self / unique_name("_draft")
-        folder.make_folder()
         yield folder
         self._system.delete(folder._hadoop_path, True)
 

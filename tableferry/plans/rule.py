@@ -20,7 +20,8 @@ class Rule:
     :param ordered: also sort each batch by key, from file to file, so that later reads of a key
         range touch little data. This costs a shuffle.
     :param quarantine: the name of a folder target that receives the rows breaking a constraint,
-        with their raw values and a ``reason``. Without it such a row fails its batch.
+        with their raw values and a ``reason``. It is never emptied. Without it such a row fails its
+        batch.
     """
 
     source: str
