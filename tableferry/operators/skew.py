@@ -18,6 +18,7 @@ _SALT = "_ferry_salt"
 _FEWEST_PARTS, _MOST_PARTS = 64, 8192
 _SMALLEST_SKETCH, _LARGEST_SKETCH = 8192, 65535
 _MOST_MERGERS = 256
+_LEAST_ROW_BYTES = 16
 # Into how many ranges all heavy groups together may be cut.
 _MOST_RANGES = 250_000
 
@@ -86,9 +87,14 @@ def measure_spread(rows: DataFrame, by: Sequence[str], order: str | None = None)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that Spark derives from the table's files is within its broadcast limit."""
+    """Whether a table is within Spark's broadcast limit, by the size of its files and by its rows.
+
+    Compression can pack a row into a single byte, so rows are counted unless the files are tiny.
+    """
     plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    size, limit = int(str(plan.stats().sizeInBytes())), plan.conf().autoBroadcastJoinThreshold()
+    most_rows = limit // _LEAST_ROW_BYTES
+    return size <= most_rows or (size <= limit and table.count() <= most_rows)
 
 
 def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

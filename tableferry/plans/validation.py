@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tableferry.operators.skew import lookup, skew_join
 
 RULE = ["source_id", "target_id"]
+_KEY = ["source_id", "key_column"]
 
 # What is wrong with a rule by itself or among its fellows, and what only the catalog reveals.
 _OWN_PROBLEMS = {
@@ -48,7 +49,8 @@ def validate_rules(rules: DataFrame, tables: DataFrame, columns: DataFrame) -> D
     targets = tables.selectExpr("rel_id AS target_id", "true AS has_target")
     checked = skew_join(_with_shared_flag(rules), sources, ["source_id"])
     checked = skew_join(checked, targets, ["target_id"])
-    checked = skew_join(checked, keys, ["source_id", "key_column"])
+    named_keys = keys.join(rules.select(_KEY).distinct(), _KEY, "left_semi")
+    checked = lookup(checked, named_keys, _KEY)
     problems = _listed(_OWN_PROBLEMS | _CATALOG_PROBLEMS)
     return checked.select(*RULE, F.explode(problems).alias("problem"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.ordering import write_key_ordered
 from tableferry.operators.running import after, before, running_totals
-from tableferry.operators.skew import lookup, measure_spread
+from tableferry.operators.skew import fits_broadcast, lookup, measure_spread
 from tableferry.settings import GROUP_ROWS
+from tableferry.workspace import save
 from tests.workbench import plan_of, rows_in
 
 N_ROWS = 6_000
@@ -54,6 +58,13 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_to_be_small(spark, config
     assert "Broadcast" not in plan_of(lookup(many, many.distinct(), ["id"], "inner"))
 
 
+def test_many_rows_in_a_small_file_are_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    packed = save(spark.range(100_000).selectExpr("id div 1000 AS id")).rows
+    assert sum(Path(urlparse(file).path).stat().st_size for file in packed.inputFiles()) < 10_000
+    assert not fits_broadcast(packed) and fits_broadcast(packed.distinct())
+
+
 @pytest.mark.parametrize("by", [["grp"], []], ids=["grouped", "global"])
 def test_running_totals_equal_a_window_and_split_the_heavy_group(skewed, by):
     running = running_totals(
