@@ -21,7 +21,8 @@ from tableferry.operators.constraints import (
     with_presence,
 )
 from tableferry.operators.frames import union_all
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import skew_join
+from tableferry.workspace import save
 
 
 def row_violations(rows: DataFrame, constraints: Sequence[RowConstraint]) -> DataFrame:
@@ -52,7 +53,8 @@ def foreign_key_violations(
         foreign_key.parent_columns,
         "in_source",
     )
-    return lookup(with_key(child, foreign_key.columns), orphans, on, "inner").drop(*on)
+    keyed = with_key(child, foreign_key.columns)
+    return skew_join(keyed, save(orphans).rows, on, "inner").drop(*on)
 
 
 def count_violations(
