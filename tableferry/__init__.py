@@ -3,6 +3,7 @@
 from tableferry.database import Database
 from tableferry.errors import (
     FerryError,
+    InvalidConfig,
     InvalidRule,
     JobsFailed,
     LoadError,
@@ -36,6 +37,7 @@ __all__ = [
     "FolderTarget",
     "ForeignKey",
     "FrameSource",
+    "InvalidConfig",
     "InvalidRule",
     "Job",
     "JobsFailed",

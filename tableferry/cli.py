@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -119,12 +119,13 @@ def _print_jobs(jobs: Sequence[Job]) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tableferry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    jobs = ready_made_jobs()
     known = {
         "config": {"help": "the TOML file that describes the migration"},
         "targets": {"nargs": "*", "help": "only these targets (default: all that have a rule)"},
         "target": {"help": "a target that has a rule"},
         "job_ids": {"nargs": "+", "type": int, "metavar": "job_id"},
-        "name": {"choices": sorted(ready_made_jobs()), "metavar": "name", "help": "%(choices)s"},
+        "name": {"choices": sorted(jobs), "metavar": "name", "help": "one of the jobs below"},
         "data_dir": {"help": "the folder that holds the tables"},
         "--stage": {"type": int, "help": "the id of a stage"},
         "--workers": {"type": int, "default": 1, "help": "how many tables to load at a time"},
@@ -134,8 +135,16 @@ def _parser() -> ArgumentParser:
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
 
-    def add(command: Callable[[SparkSession, Namespace], None], *names: str) -> None:
-        own = commands.add_parser(command.__name__, help=command.__doc__)
+    def add(
+        command: Callable[[SparkSession, Namespace], None], *names: str, epilog: str | None = None
+    ) -> None:
+        own = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         own.set_defaults(command=command)
         for name in names:
             own.add_argument(name, **known[name])
@@ -150,5 +159,6 @@ def _parser() -> ArgumentParser:
     add(verify, "config", "target", "--width", "--rows")
     add(backfill, "config", "target")
     add(merge, "config", "target")
-    add(job, "name", "data_dir", "--output", "--rows")
+    purposes = (f"{name}\n    {each.__doc__.splitlines()[0]}" for name, each in jobs.items())
+    add(job, "name", "data_dir", "--output", "--rows", epilog="\n".join(purposes))
     return parser

@@ -89,6 +89,8 @@ class Migration:
         for rule in rules:
             self.tables.source(rule.source)
             self.tables.target(rule.target)
+            if rule.quarantine is not None:
+                self.tables.folder_target(rule.quarantine)
             if problems := rule.problems + ["shared_target"] * (uses[rule.target] > 1):
                 raise InvalidRule(f"the rule for {rule.target!r} has the problems {problems}")
 

@@ -93,6 +93,9 @@ class TestPlanning:
         bench.tables.targets["new"] = FolderTarget(bench.spark, tmp_path / "new", "id int")
         with pytest.raises(UnknownTable):
             bench.load([Rule("old", "new")])
+        bench.target("other", "id int")
+        with pytest.raises(UnknownTable):
+            bench.plan([Rule("old", "other", quarantine="new")])
 
     @pytest.mark.parametrize("job_id", [-1, 0, 2, 100])
     def test_an_unknown_job_is_refused(self, bench, job_id):
