@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.loading.ledger import Ledger
 from tableferry.operators.frames import literal_frame, snapshot_reader
+from tableferry.paths import SharedPath
 from tableferry.targets.folder import LOAD_BATCH, LOAD_ID, FolderTarget
 
 _RULE = """struct<source: string, target: string, key: string, priority: double, shards: int,
@@ -30,13 +31,17 @@ _COMMITS_PER_JOB = 10**9
 
 
 class Audit:
-    """Every frame shows the ledger as it was when the frame was asked for, also during a load."""
+    """Every frame shows the ledger as it was when the frame was asked for, also during a load.
 
-    def __init__(self, ledger: Ledger):
+    With a ``stage_id``, only that stage's records are read, however long the history is.
+    """
+
+    def __init__(self, ledger: Ledger, stage_id: int | None = None):
         self._ledger = ledger
+        self._plans, self._commits = ledger.locate(stage_id)
 
     def stages(self) -> DataFrame:
-        return self._read("stages", _STAGE).select("stage_id", "created_at")
+        return self._read(self._plans, _STAGE).select("stage_id", "created_at")
 
     def tasks(self) -> DataFrame:
         """The frozen rule of each job."""
@@ -54,7 +59,7 @@ class Audit:
 
     def jobs(self) -> DataFrame:
         """Each job's cursor, counters, state and last error."""
-        versions = self._planned().unionByName(self._read("commits", _COMMIT).select("job"))
+        versions = self._planned().unionByName(self._read(self._commits, _COMMIT).select("job"))
         # Grouping by the target too lets a filter on it through to the files.
         by_job = versions.groupBy("job.job_id", F.col("job.rule.target").alias("target_id"))
         return _job_columns(by_job.agg(F.max_by("job", "job.commit_no").alias("job")))
@@ -65,7 +70,7 @@ class Audit:
 
     def commits(self) -> DataFrame:
         """The steps of all jobs: ``start``, ``count``, ``batch``, ``complete`` and ``fail``."""
-        steps = self._read("commits", _COMMIT).where(F.col("step").isin(*_PUBLIC_STEPS))
+        steps = self._read(self._commits, _COMMIT).where(F.col("step").isin(*_PUBLIC_STEPS))
         return steps.selectExpr(
             f"job.job_id * {_COMMITS_PER_JOB} + job.commit_no AS commit_id",
             "job.job_id",
@@ -80,7 +85,7 @@ class Audit:
 
     def batches(self) -> DataFrame:
         """Each committed batch with the progress that was saved after it."""
-        steps = self._read("commits", _COMMIT).where("step = 'batch'")
+        steps = self._read(self._commits, _COMMIT).where("step = 'batch'")
         return steps.selectExpr(
             "job.job_id",
             "job.stage_id",
@@ -98,7 +103,7 @@ class Audit:
 
     def other_writes(self) -> DataFrame:
         """The numbers of rows that each backfill, merge and load of a hierarchy has changed."""
-        return self._read("writes", _WRITE).fillna(0)
+        return self._read([self._ledger.path / "writes"], _WRITE).fillna(0)
 
     def trace(self, target: FolderTarget) -> DataFrame:
         """A target's rows with the job, stage, shard, call and batch that brought each of them."""
@@ -115,14 +120,14 @@ class Audit:
         return target.read_labelled().join(origins, label, "left").drop(*label)
 
     def _planned(self) -> DataFrame:
-        return self._read("stages", _STAGE).selectExpr("explode(jobs) AS job")
+        return self._read(self._plans, _STAGE).selectExpr("explode(jobs) AS job")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        spark, folder = self._ledger.spark, self._ledger.path / name
-        if not folder.exists():
+    def _read(self, paths: list[SharedPath], schema: str) -> DataFrame:
+        spark = self._ledger.spark
+        if not (present := [str(path) for path in paths if path.exists()]):
             return literal_frame(spark, [], schema)
         reader = snapshot_reader(spark)
-        return reader.json(str(folder), schema, recursiveFileLookup=True, mode="FAILFAST")
+        return reader.json(present, schema, recursiveFileLookup=True, mode="FAILFAST")
 
 
 def _job_columns(jobs: DataFrame) -> DataFrame:

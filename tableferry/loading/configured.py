@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions.progress import COMPLETED, overall_state
 from tableferry.history.cursors import highest_cursors
+from tableferry.loading.audit import Audit
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.migration import Migration
 from tableferry.operators.frames import literal_frame
@@ -85,7 +86,7 @@ def run_configured_stage(
         ((_rule(row).target, row.source_id, row.target_id, row.key_column) for row in settings),
         "name string, source_id bigint, target_id bigint, key_column string",
     )
-    return _outcomes(ran, migration.audit.jobs().where(F.col("stage_id") == stage.stage_id))
+    return _outcomes(ran, Audit(ledger, stage.stage_id).jobs())
 
 
 def catalog_type(name: str | None) -> T.DataType | None:

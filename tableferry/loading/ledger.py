@@ -68,8 +68,6 @@ class Ledger:
 
     def stage(self, stage_id: int) -> Stage:
         """A stage with its jobs as they stand now."""
-        if not _numbered(self._stages, stage_id).exists():
-            raise UnknownJob(f"stage {stage_id} not found")
         return Stage(stage_id, [self._current(job) for job in self._planned(stage_id)["jobs"]])
 
     def job(self, job_id: int) -> Job:
@@ -88,6 +86,13 @@ class Ledger:
             jobs.append(self._current(records[job_id - records[0]["job_id"]]))
         return jobs
 
+    def locate(self, stage_id: int | None) -> tuple[list[SharedPath], list[SharedPath]]:
+        """Where the plans and where the commits lie, of one stage or with None of all."""
+        if stage_id is None:
+            return [self._stages], [self.path / "commits"]
+        commits = [self._commits(job["job_id"]) for job in self._planned(stage_id)["jobs"]]
+        return [_numbered(self._stages, stage_id)], commits
+
     def commit(self, job: Job, step: str, **details: object) -> Job:
         """Save a step of a job together with the job's new state, and return the job as saved."""
         saved = replace(job, commit_no=job.commit_no + 1)
@@ -122,7 +127,9 @@ class Ledger:
         return self.path / "commits" / job_id
 
     def _planned(self, stage_id: int) -> dict:
-        return _read(_numbered(self._stages, stage_id))
+        if not (record := _numbered(self._stages, stage_id)).exists():
+            raise UnknownJob(f"stage {stage_id} not found")
+        return _read(record)
 
 
 def _numbered(folder: SharedPath, number: int) -> SharedPath:

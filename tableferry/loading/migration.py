@@ -8,7 +8,6 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidRule, JobsFailed
 from tableferry.history.report import stage_report
@@ -81,8 +80,7 @@ class Migration:
 
     def report(self, stage_id: int | None = None) -> DataFrame:
         """State, volume, speed, progress and estimated finish per target, of one stage or all."""
-        jobs = self.audit.jobs()
-        return stage_report(jobs if stage_id is None else jobs.where(F.col("stage_id") == stage_id))
+        return stage_report(Audit(self.ledger, stage_id).jobs())
 
     def _validate(self, rules: Sequence[Rule]) -> None:
         uses = Counter(rule.target for rule in rules)

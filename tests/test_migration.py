@@ -72,6 +72,7 @@ class TestPlanning:
         bench.plan(rules)
         assert bench.plan([replace(rule, shards=1) for rule in rules]).job_ids == [4, 5]
         assert rows_in(stage_summary(bench.audit.jobs())) == [(1, 3, 2), (2, 2, 2)]
+        assert rows_in(bench.report(2), "stage_id", "target_id") == [(2, "large"), (2, "small")]
         assert bench.ledger.job(2).rule == rules[1]
 
     def test_shards_of_an_incremental_rule_may_change_before_it_has_run(self, bench):
