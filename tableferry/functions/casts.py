@@ -17,6 +17,12 @@ _BOUNDED_TEXT = (T.VarcharType, T.CharType)
 # Spark reports a bounded text column as a string and keeps its declared type under this key.
 _DECLARED_TYPE_KEY = "__CHAR_VARCHAR_TYPE_STRING"
 
+# A whole date, perhaps with a time and a zone. Spark would also take a part, or junk behind it.
+_MOMENTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_TIME = r"([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
+_ZONE = r"Z|UTC|GMT|[+-]\d\d(:?\d\d)?|[A-Z][A-Za-z]+(/[\w+-]+)+"
+_WHOLE_MOMENT = rf"\A\s*\d{{4}}-\d\d?-\d\d?([ T]{_TIME} ?({_ZONE})?)?\s*\z"
+
 
 class Coerced(NamedTuple):
     """A converted value. ``misfit`` is true where it did not fit, or None if it always fits."""
@@ -96,6 +102,8 @@ def _narrow(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.when(value.between(-bound, bound - 1), value.cast(target))
     if isinstance(source, T.StringType) and isinstance(target, T.BooleanType):
         return text_to_boolean(value)
+    if isinstance(source, T.StringType) and isinstance(target, _MOMENTS):
+        return F.when(value.rlike(_WHOLE_MOMENT), value.try_cast(target))
     if isinstance(source, T.DecimalType) and isinstance(target, T.IntegralType):
         return F.round(value).try_cast(target)
     if isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,16 @@ from tableferry.functions.names import quote
 TRUE_WORDS = ("1", "on", "t", "tr", "tru", "true", "y", "ye", "yes")
 FALSE_WORDS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no")
 
-BOOLEAN_TEMPLATE = "CAST(%s AS boolean)"
+# Spark's own cast knows only some of those spellings, so a flag is first restated for it. Any
+# other text is made into one that the cast refuses, and a number is true unless it is 0.
+_SPELLED_AS = r"string(flag) RLIKE r'(?i)\A[ \t\n\r]*({})[ \t\n\r]*\z'"
+BOOLEAN_TEMPLATE = (
+    "CAST(transform(array(%s), flag -> CASE"
+    " WHEN typeof(flag) <> 'string' THEN string(boolean(flag))"
+    f" WHEN {_SPELLED_AS.format('|'.join(TRUE_WORDS))} THEN 'true'"
+    f" WHEN {_SPELLED_AS.format('|'.join(FALSE_WORDS))} THEN 'false'"
+    " ELSE concat('no flag: ', string(flag)) END)[0] AS boolean)"
+)
 
 # The all-zero placeholder becomes the epoch; anything but a strict calendar date becomes null.
 LEGACY_DATE_TEMPLATE = (
@@ -24,6 +34,12 @@ LEGACY_DATE_TEMPLATE = (
 )
 
 _PLACEHOLDER = re.compile(r"%%|%(?:1\$)?[Is]")
+_QUOTED = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`""", re.DOTALL)
+_TYPE = r"\w+(?: ?\([\d, ]+\))?"
+_OUTER_CASTS = (
+    re.compile(rf"(?is)\s*CAST\s*\((?P<value>(?P<inner>.*))\sAS\s+(?P<type>{_TYPE})\s*\)\s*"),
+    re.compile(rf"(?s)\s*(?P<value>%[Is]|\w*\((?P<inner>.*)\))::(?P<type>{_TYPE})\s*"),
+)
 
 
 def fill_template(template: str, name: str) -> str:
@@ -31,6 +47,16 @@ def fill_template(template: str, name: str) -> str:
     return _PLACEHOLDER.sub(lambda found: "%" if found[0] == "%%" else quote(name), template)
 
 
+def outer_cast(template: str) -> tuple[str, str] | None:
+    """The operand and the type of a template that is one cast as a whole; None for any other."""
+    unquoted = _QUOTED.sub(lambda text: "?" * len(text[0]), template)
+    for found in filter(None, (form.fullmatch(unquoted) for form in _OUTER_CASTS)):
+        depths = accumulate((mark == "(") - (mark == ")") for mark in found["inner"] or "")
+        if min(depths, default=0) >= 0:
+            return template[slice(*found.span("value"))], found["type"]
+    return None
+
+
 def ascii_lower_sql(text_sql: str) -> str:
     """SQL that lowers A to Z and leaves every other character alone."""
     return f"translate({text_sql}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

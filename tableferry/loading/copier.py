@@ -56,8 +56,7 @@ class TableCopy:
         rule, tables, began = self.rule, self._tables, time.monotonic()
         if rule.problems:
             raise LoadError("bad_rule", f"the rule has the problems {rule.problems}")
-        quarantine = tables.folder_target(rule.quarantine) if rule.quarantine else None
-        fitting = tables.fitting(rule.source, rule.target, sets_aside=quarantine is not None)
+        quarantine, fitting = tables.quarantine(rule), tables.fitting(rule)
         selection = Selection(
             rule.key, rule.shards, condition=rule.condition, with_null_keys=rule.start_after is None
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -14,32 +14,45 @@ from tableferry.errors import LoadError, failing_as
 from tableferry.functions.casts import storage_type
 from tableferry.functions.names import column, columns
 from tableferry.operators.columns import (
+    REFUSED,
     align_columns,
     assignment_cast,
-    convert_columns,
+    convert_and_flag,
     misfit_flags,
+    refusal_flags,
 )
 from tableferry.operators.constraints import (
     VERDICT,
     Constraint,
+    Converts,
     Fits,
     NotNull,
     Surroundings,
     Unique,
     screen,
 )
-from tableferry.operators.frames import as_schema
+from tableferry.operators.frames import as_schema, with_exact_names
 from tableferry.targets.base import Target
 
-# The column of a quarantine table that names the broken constraint.
+# The column of a quarantine table that names the broken constraint, unless a rule chooses another.
 REASON = "reason"
 
 _RAW = "_ferry_raw"
 
 
-def quarantine_schema(source_schema: StructType | str) -> StructType:
+def quarantine_schema(source_schema: StructType | str, reason_column: str = REASON) -> StructType:
     """The columns of a quarantine table that keeps whole rows of this source."""
-    return storage_type(as_schema(source_schema)).add(REASON, "string")
+    raw = storage_type(as_schema(source_schema))
+    require_free_name(reason_column, raw.names)
+    return raw.add(reason_column, "string")
+
+
+def require_free_name(reason_column: str, source_names: Iterable[str]) -> None:
+    """Refuse to store the reason for setting a row aside over one of its raw values."""
+    if reason_column.lower() in map(str.lower, source_names):
+        raise LoadError(
+            "name_clash", f"the source has a column {reason_column!r}; choose another reason_column"
+        )
 
 
 class Fitted(NamedTuple):
@@ -47,6 +60,7 @@ class Fitted(NamedTuple):
 
     rows: DataFrame
     constraints: list[Constraint]
+    reason_column: str
 
     def accepted(self) -> DataFrame:
         return self.rows.where(F.col(VERDICT).isNull())
@@ -54,7 +68,7 @@ class Fitted(NamedTuple):
     def set_aside(self, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
         """The offending rows as the source had them, laid out for a quarantine table."""
         offending = self.rows.where(F.col(VERDICT).isNotNull())
-        raw = offending.select(f"{_RAW}.*", VERDICT, *keep).withColumn(REASON, F.col(VERDICT))
+        raw = offending.select(f"{_RAW}.*", F.col(VERDICT).alias(self.reason_column), *keep)
         return assignment_cast(align_columns(raw, schema, keep), schema)
 
     def guarded(self) -> DataFrame:
@@ -91,6 +105,7 @@ class Fitting:
     parents: Mapping[str, Target | DataFrame] = field(default_factory=dict)
     sets_aside: bool = False
     replaces_content: bool = False
+    reason_column: str = REASON
 
     def __post_init__(self) -> None:
         # A row could pass on the strength of a parent that is set aside in the same write.
@@ -114,21 +129,24 @@ class Fitting:
         """
         schema = self.target.schema
         raw_names = [name for name in rows.columns if name not in arrival]
-        keep = list(arrival)
+        rows, keep = with_exact_names(rows, schema.names), list(arrival)
         if self.sets_aside:
+            require_free_name(self.reason_column, raw_names)
             rows = rows.withColumn(_RAW, F.struct(*columns(raw_names)))
             keep.append(_RAW)
 
         unused = set(raw_names) - set(schema.names)
         with failing_as("bad_template"):
             used = {name: text for name, text in self.templates.items() if name not in unused}
-            converted = convert_columns(rows, used)
+            converted = convert_and_flag(rows, used)
+        if REFUSED in converted.columns:
+            keep.append(REFUSED)
         with failing_as("bad_type"):
             coerced = assignment_cast(align_columns(converted, schema, keep), schema)
         constraints = self._constraints(coerced)
         stored, parents = self._stored(key_scope), self._parent_rows(coerced)
         around = Surroundings(stored, parents, arrival, breaks_ties=self.sets_aside)
-        return Fitted(screen(coerced, constraints, around), constraints)
+        return Fitted(screen(coerced, constraints, around), constraints, self.reason_column)
 
     def checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` as the target stores them. An offending one is left out or fails the write."""
@@ -150,7 +168,8 @@ class Fitting:
         declared = self.target.constraints
         of_columns = (each for each in declared if isinstance(each, (Fits, NotNull)))
         named = {(type(each), each.column) for each in of_columns}
-        implied = [Fits(f"{name}_fits", name) for name in misfit_flags(coerced)]
+        implied = [Converts(f"{name}_converts", name) for name in refusal_flags(coerced)]
+        implied += [Fits(f"{name}_fits", name) for name in misfit_flags(coerced)]
         implied += [
             NotNull(f"{each.name}_required", each.name)
             for each in self.target.schema

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
 from tableferry.graphs.ancestry import ROOTED, trace_ancestry
-from tableferry.loading.fitting import REASON, Fitting
+from tableferry.loading.fitting import REASON, Fitting, require_free_name
 from tableferry.loading.migration import Migration
 from tableferry.paths import unique_name
+from tableferry.plans.rule import Rule
 from tableferry.targets.base import BatchLabel
 from tableferry.workspace import side_by_side
 
@@ -17,7 +18,13 @@ _NODE, _FATE = "_ferry_node", "_ferry_fate"
 
 
 def load_hierarchy(
-    migration: Migration, source: str, target: str, quarantine: str, key: str, parent: str
+    migration: Migration,
+    source: str,
+    target: str,
+    quarantine: str,
+    key: str,
+    parent: str,
+    reason_column: str = REASON,
 ) -> DataFrame:
     """Refresh ``target`` with the rows whose ancestry reaches a root, and set the others aside.
 
@@ -27,6 +34,7 @@ def load_hierarchy(
     tables = migration.tables
     tables.require_unreferenced(target)
     rows = tables.source(source).read(migration.ledger.spark)
+    require_free_name(reason_column, rows.columns)
     ancestry = trace_ancestry(rows, key, parent)
     broken = ancestry.where(F.col("fate") != ROOTED).select("node", "fate").toDF(_NODE, _FATE)
     is_broken = column(key) == F.col(_NODE)
@@ -37,10 +45,10 @@ def load_hierarchy(
         return fitting.target.append(fitting.checked(chosen), label)
 
     rooted = rows.join(broken, is_broken, "left_anti")
-    unrooted = rows.join(broken, is_broken).withColumn(REASON, F.col(_FATE))
+    unrooted = rows.join(broken, is_broken).withColumn(reason_column, F.col(_FATE))
     n_loaded, n_set_aside = side_by_side(
         rows.sparkSession,
-        lambda: refresh(tables.fitting(source, target), rooted),
+        lambda: refresh(tables.fitting(Rule(source, target)), rooted),
         lambda: refresh(Fitting(tables.target(quarantine)), unrooted),
     )
     migration.ledger.record_write(

@@ -71,8 +71,7 @@ def merge(migration: Migration, rule: Rule) -> dict[str, int]:
 def _offered(migration: Migration, rule: Rule, **settings: bool) -> tuple[DataFrame, Fitting]:
     """The rule's source rows, and their way into the target."""
     tables = migration.tables
-    sets_aside = rule.quarantine is not None
-    fitting = tables.fitting(rule.source, rule.target, sets_aside=sets_aside, **settings)
+    fitting = tables.fitting(rule, **settings)
     if not fitting.keeps(rule.key):
         raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
     selection = Selection.above(rule.key, None, rule.shards, rule.condition)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from tableferry.errors import LoadError, UnknownTable
 from tableferry.loading.fitting import Fitting
+from tableferry.plans.rule import Rule
 from tableferry.sources.base import Source
 from tableferry.targets.base import Target
 from tableferry.targets.folder import FolderTarget
@@ -33,11 +34,20 @@ class Tables(NamedTuple):
             raise LoadError("bad_target", f"target {name!r} must be a folder for this purpose")
         return target
 
-    def fitting(self, source: str, target: str, **settings: bool) -> Fitting:
-        """The way from this source to this target, with the parents of its foreign keys."""
-        stored = self.target(target)
-        parents = {parent: self.target(parent) for parent in stored.parents}
-        return Fitting(stored, self.source(source).conversions(stored.spark), parents, **settings)
+    def quarantine(self, rule: Rule) -> FolderTarget | None:
+        return None if rule.quarantine is None else self.folder_target(rule.quarantine)
+
+    def fitting(self, rule: Rule, replaces_content: bool = False) -> Fitting:
+        """The way from a rule's source to its target, with the parents of its foreign keys."""
+        stored = self.target(rule.target)
+        return Fitting(
+            stored,
+            self.source(rule.source).conversions(stored.spark),
+            {parent: self.target(parent) for parent in stored.parents},
+            sets_aside=rule.quarantine is not None,
+            replaces_content=replaces_content,
+            reason_column=rule.reason_column,
+        )
 
     def require_unreferenced(self, name: str) -> None:
         """Refuse to empty a target that another one has a foreign key to, even an empty one."""

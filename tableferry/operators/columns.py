@@ -10,26 +10,44 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import LoadError
 from tableferry.functions.casts import coerce, storage_type
-from tableferry.functions.conversions import fill_template
+from tableferry.functions.conversions import fill_template, outer_cast
 from tableferry.functions.names import column, columns, quote
+from tableferry.operators.frames import with_exact_names
 
 # A struct with one flag per column whose values may not fit its target type.
 MISFITS = "_ferry_misfits"
+# A struct with one flag per column whose template ends in a cast that may refuse a value.
+REFUSED = "_ferry_refused"
 
 
-def convert_columns(rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
+def convert_columns(rows: DataFrame, templates: Mapping[str, str], *added: Column) -> DataFrame:
     """Replace columns by their templates, in which ``%I`` or ``%s`` stands for the column.
 
-    All templates are applied in one projection, so each sees the unconverted row.
+    All templates are applied in one projection, so each sees the unconverted row, as do the
+    ``added`` columns.
     """
     if unknown := sorted(set(templates) - set(rows.columns)):
         raise LoadError("bad_template", f"the source has no columns {unknown} to convert")
-    if not templates:
+    if not templates and not added:
         return rows
     every_template = dict.fromkeys(rows.columns, "%I") | dict(templates)
-    return rows.select(
-        *(F.expr(fill_template(text, name)).alias(name) for name, text in every_template.items())
-    )
+    values = (F.expr(fill_template(sql, name)).alias(name) for name, sql in every_template.items())
+    return with_exact_names(rows).select(*values, *added)
+
+
+def convert_and_flag(rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
+    """:func:`convert_columns`, but a template that is a cast flags a bad value instead of raising.
+
+    The value becomes null; see :func:`refusal_flags`. One pass then finds all the bad rows.
+    """
+    lenient, flags = dict(templates), []
+    for name, template in templates.items():
+        if cast := outer_cast(template):
+            operand, kind = cast
+            lenient[name] = f"try_cast({operand} AS {kind})"
+            is_refused = f"({operand}) IS NOT NULL AND {lenient[name]} IS NULL"
+            flags.append(F.expr(fill_template(is_refused, name)).alias(name))
+    return convert_columns(rows, lenient, *[F.struct(*flags).alias(REFUSED)] if flags else [])
 
 
 def templates_from_comments(schema: StructType) -> dict[str, str]:
@@ -57,7 +75,7 @@ def align_columns(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
         else F.lit(None).cast(storage_type(field.dataType)).alias(field.name)
         for field in schema
     )
-    return rows.select(*aligned, *columns(keep))
+    return with_exact_names(rows, schema.names).select(*aligned, *columns(keep))
 
 
 def assignment_cast(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -80,6 +98,15 @@ def assignment_cast(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def misfit_flags(rows: DataFrame) -> dict[str, Column]:
     """Per column that :func:`assignment_cast` has narrowed, whether the row's value did not fit."""
-    if MISFITS not in rows.columns:
+    return _flags(rows, MISFITS)
+
+
+def refusal_flags(rows: DataFrame) -> dict[str, Column]:
+    """Per column that :func:`convert_and_flag` has cast, whether the row's value was refused."""
+    return _flags(rows, REFUSED)
+
+
+def _flags(rows: DataFrame, struct: str) -> dict[str, Column]:
+    if struct not in rows.columns:
         return {}
-    return {name: F.col(MISFITS)[name] for name in rows.schema[MISFITS].dataType.names}
+    return {name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}

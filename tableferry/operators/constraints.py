@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, quote
-from tableferry.operators.columns import misfit_flags
+from tableferry.operators.columns import misfit_flags, refusal_flags
 from tableferry.operators.skew import skew_join
 from tableferry.workspace import save
 
@@ -85,6 +85,18 @@ class Fits(RowConstraint):
         return misfit_flags(rows).get(self.column, F.lit(False))
 
 
+@dataclass(frozen=True)
+class Converts(RowConstraint):
+    """The cast in the column's template must accept the value, as ``convert_and_flag`` has found."""
+
+    name: str
+    column: str
+    code: ClassVar[str] = "bad_value"
+
+    def is_broken(self, rows: DataFrame) -> Column:
+        return refusal_flags(rows)[self.column]
+
+
 @dataclass(frozen=True)
 class Check(RowConstraint):
     """The SQL condition must not be false. Unlike in a filter, an unknown result passes."""

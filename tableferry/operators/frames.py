@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.paths import unique_name
 
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
+
 
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as column definitions, such as ``id bigint NOT NULL``."""
@@ -30,6 +32,29 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def differ_only_in_case(names: Iterable[str]) -> bool:
+    """Whether two of these names are the same but for their case."""
+    distinct = set(names)
+    return len({name.lower() for name in distinct}) < len(distinct)
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session that tells ``id`` from ``Id``: this one if it does, or else a copy of it."""
+    if spark.conf.get(_CASE_SENSITIVE).lower() == "true":
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_CASE_SENSITIVE, "true")
+    return copy
+
+
+def with_exact_names(rows: DataFrame, wanted: Iterable[str] = ()) -> DataFrame:
+    """``rows``, moved to a case-sensitive session if their names or the ``wanted`` ones need it."""
+    if not (differ_only_in_case(rows.columns) or differ_only_in_case(wanted)):
+        return rows
+    # A union belongs to the session of its left side, which the optimizer then drops.
+    return case_sensitive(rows.sparkSession).createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def snapshot_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for a folder that grows.
 

@@ -20,8 +20,9 @@ class Rule:
     :param ordered: also sort each batch by key, from file to file, so that later reads of a key
         range touch little data. This costs a shuffle.
     :param quarantine: the name of a folder target that receives the rows breaking a constraint,
-        with their raw values and a ``reason``. It is never emptied. Without it such a row fails its
-        batch.
+        with their raw values. It is never emptied. Without it such a row fails its batch.
+    :param reason_column: the quarantine's column for the name of the broken constraint. The source
+        must not have a column of that name.
     """
 
     source: str
@@ -35,6 +36,7 @@ class Rule:
     start_after: int | None = 0
     ordered: bool = False
     quarantine: str | None = None
+    reason_column: str = "reason"
 
     @property
     def problems(self) -> list[str]:

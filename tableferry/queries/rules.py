@@ -92,7 +92,7 @@ def boolean_template_assignment(spark: SparkSession, data_dir: str) -> DataFrame
 
 BOOLEAN_TEMPLATE_ASSIGNMENT_SQL = f"""{_CATALOG_SQL}
 SELECT source_id, s.column_name, target_id, s.data_type AS source_type,
-       s.column_comment AS old_comment, '{BOOLEAN_TEMPLATE}' AS new_comment
+       s.column_comment AS old_comment, $${BOOLEAN_TEMPLATE}$$ AS new_comment
 FROM pairs
 JOIN live t ON t.rel_id = target_id AND t.data_type = 'boolean'
 JOIN live s ON s.rel_id = source_id AND s.column_name = t.column_name

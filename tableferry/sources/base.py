@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.names import columns
 from tableferry.operators.columns import templates_from_comments
+from tableferry.operators.frames import with_exact_names
 from tableferry.operators.slicing import Selection, pending_rows
 from tableferry.workspace import save
 
@@ -43,7 +44,7 @@ class Source(ABC):
         self, spark: SparkSession, selection: Selection, wanted: Collection[str] | None = None
     ) -> DataFrame:
         """The rows that one call of a load has to copy into the ``wanted`` columns."""
-        rows = pending_rows(self._scan(spark, selection), selection)
+        rows = pending_rows(with_exact_names(self._scan(spark, selection)), selection)
         if not self.snapshot:
             return rows
         if wanted is not None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import UnknownTable
-from tableferry.operators.frames import snapshot_reader
+from tableferry.operators.frames import case_sensitive, snapshot_reader
 from tableferry.paths import SharedPath, unique_name
 from tableferry.sources.base import Source
 
@@ -35,7 +36,12 @@ class FileSource(Source):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._open(spark, snapshot_reader(spark))
+        try:
+            return self._open(spark, snapshot_reader(spark))
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+        return self._open(spark, snapshot_reader(case_sensitive(spark)))
 
     def stream(self, spark: SparkSession, files_per_delivery: int | None = None) -> DataFrame:
         """The files of the folder as they arrive. This needs a declared schema."""

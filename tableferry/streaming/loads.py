@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.errors import InvalidRule
 from tableferry.functions.names import column
-from tableferry.loading.fitting import Fitting
+from tableferry.loading.fitting import REASON, Fitting
 from tableferry.loading.migration import Migration
 from tableferry.operators.skew import fits_broadcast
 from tableferry.paths import SharedPath, unique_name
@@ -32,7 +32,7 @@ def stream_rule(
     source, target = tables.source(rule.source), tables.folder_target(rule.target)
     if not isinstance(source, FileSource) or source.schema is None:
         raise InvalidRule(f"source {rule.source!r} must be files with a declared schema")
-    fitting = tables.fitting(rule.source, rule.target)
+    fitting = tables.fitting(rule)
     if skip_repeats and not fitting.keeps(rule.key):
         raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
     return stream_load(
@@ -42,7 +42,8 @@ def stream_rule(
         condition=rule.condition,
         templates=fitting.templates,
         parents=fitting.parents,
-        quarantine=tables.folder_target(rule.quarantine) if rule.quarantine else None,
+        quarantine=tables.quarantine(rule),
+        reason_column=rule.reason_column,
         skip_repeats_of=rule.key if skip_repeats else None,
         trigger=trigger,
     )
@@ -57,6 +58,7 @@ def stream_load(
     templates: Mapping[str, str] | None = None,
     parents: Mapping[str, Target | DataFrame] | None = None,
     quarantine: FolderTarget | None = None,
+    reason_column: str = REASON,
     skip_repeats_of: str | None = None,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
@@ -72,7 +74,9 @@ def stream_load(
     folder = SharedPath(stream.sparkSession, checkpoint)
     (folder / "load_id").create_text(unique_name("stream"))
     load_id = (folder / "load_id").read_text()
-    fitting = Fitting(target, templates or {}, parents or {}, sets_aside=quarantine is not None)
+    fitting = Fitting(
+        target, templates or {}, parents or {}, quarantine is not None, reason_column=reason_column
+    )
 
     def load_delivery(rows: DataFrame, delivery_no: int) -> None:
         label = BatchLabel(load_id, delivery_no + 1)

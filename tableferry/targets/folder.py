@@ -13,7 +13,12 @@ from tableferry.errors import UnknownTable
 from tableferry.functions.casts import storage_type
 from tableferry.functions.names import columns
 from tableferry.operators.constraints import Constraint
-from tableferry.operators.frames import as_schema, snapshot_reader
+from tableferry.operators.frames import (
+    as_schema,
+    case_sensitive,
+    differ_only_in_case,
+    snapshot_reader,
+)
 from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
@@ -43,9 +48,10 @@ class FolderTarget(Target):
         schema: StructType | str,
         constraints: Iterable[Constraint] = (),
     ):
-        super().__init__(spark, constraints)
         self.path = SharedPath(spark, path)
         self._schema = as_schema(schema)
+        needs_case = differ_only_in_case(self._schema.names)
+        super().__init__(case_sensitive(spark) if needs_case else spark, constraints)
 
     @property
     def schema(self) -> StructType:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
 
 from tableferry import LoadError
-from tableferry.functions.conversions import LEGACY_DATE_TEMPLATE, fill_template
+from tableferry.functions.conversions import LEGACY_DATE_TEMPLATE, fill_template, outer_cast
 from tableferry.operators.columns import (
     align_columns,
     assignment_cast,
@@ -43,7 +43,16 @@ CASTS = {
     ("int", "varchar(2)"): [(-1, "-1"), (100, MISFIT)],
     ("string", "boolean"): [(" Yes\n", True), ("OF", False), ("o", MISFIT), ("", MISFIT)],
     ("int", "boolean"): [(0, False), (-7, True)],
-    ("string", "date"): [("2024-02-29", date(2024, 2, 29)), ("2023-02-29", MISFIT)],
+    ("string", "date"): [
+        *((text, date(2024, 2, 29)) for text in ("2024-02-29", " 2024-2-29\n", "2024-02-29 9:30")),
+        *((text, MISFIT) for text in ("2023-02-29", "2024", "2024-03", "240305", "")),
+        *((text, MISFIT) for text in ("2024-03-05 junk", "2024-03-05T", "2024-03-05 25:00")),
+    ],
+    ("string", "timestamp_ntz"): [
+        ("2024-03-05T06:07:08.5", datetime(2024, 3, 5, 6, 7, 8, 500_000)),
+        ("2024-03-05", datetime(2024, 3, 5)),
+        *((text, MISFIT) for text in ("2024", "2024-03-05 06", "06:07:08", "2024-03-05 06:07 x")),
+    ],
     ("array<int>", "array<tinyint>"): [([1, None], [1, None]), ([], []), ([1, 200], MISFIT)],
     ("map<string,int>", "map<string,tinyint>"): [({"a": 1}, {"a": 1}), ({"a": 200}, MISFIT)],
     ("map<int,int>", "map<tinyint,int>"): [({1: 200}, {1: 200}), ({200: 1}, MISFIT)],
@@ -71,6 +80,28 @@ def test_columns_are_matched_by_exact_name(spark):
     assert (aligned.columns, rows_in(aligned)) == (["Name", "id"], [(None, 1)])
 
 
+def test_columns_that_differ_only_in_case_are_told_apart(spark):
+    rows = spark.range(1).selectExpr("1 AS id", "2 AS Id")
+    assert rows_in(align_columns(rows, as_schema("Id int"))) == [(2,)]
+    assert rows_in(convert_columns(rows, {"Id": "%s * 10 + id"})) == [(1, 21)]
+
+
+@pytest.mark.parametrize(
+    ("template", "parts"),
+    [
+        ("CAST(nullif(%I, ') AS x') AS date)", ("nullif(%I, ') AS x')", "date")),
+        (" cast(CAST(%s AS int) as decimal(4, 2)) ", ("CAST(%s AS int)", "decimal(4, 2)")),
+        ("trim(%I)::date", ("trim(%I)", "date")),
+        ("%s::int", ("%s", "int")),
+        ("CAST(%s AS int) + CAST(b AS int)", None),
+        ("abs(a) + trim(%s)::int", None),
+        ("try_cast(%s AS int)", None),
+    ],
+)
+def test_only_a_template_that_is_one_cast_is_taken_for_one(template, parts):
+    assert outer_cast(template) == parts
+
+
 def test_a_required_column_that_the_source_lacks_is_refused(spark):
     with pytest.raises(LoadError, match="name"):
         align_columns(spark.range(1), as_schema("id bigint, name string NOT NULL"))
