@@ -55,7 +55,7 @@ def copy(spark: SparkSession, options: Namespace) -> None:
 def run(spark: SparkSession, options: Namespace) -> None:
     """Start, resume, retry or catch up a whole stage."""
     migration = read_config(spark, options.config).migration
-    stage_id = migration.ledger.last_stage_id() if options.stage is None else options.stage
+    stage_id = migration.ledger.last_copy_stage_id() if options.stage is None else options.stage
     _print_jobs(migration.run(stage_id, options.workers).jobs)
 
 
@@ -80,7 +80,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def verify(spark: SparkSession, options: Namespace) -> None:
-    """Show the key ranges in which a target has drifted from its source."""
+    """Show the key ranges in which a target differs from its source, and whether by drift."""
     config = read_config(spark, options.config)
     ranges = repair.verify(config.migration, config.rule_for(options.target), options.width)
     ranges.where("NOT is_equal").orderBy("range_start").show(options.rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.progress import (
@@ -19,11 +19,12 @@ from tableferry.operators.skew import lookup
 LOAD = ["stage_id", "target_id"]
 
 
-def stage_report(jobs: DataFrame, stages: DataFrame | None = None) -> DataFrame:
+def stage_report(jobs: DataFrame, stages: DataFrame | None = None, **more: Column) -> DataFrame:
     """One row per stage and target, limited to the recorded ``stages`` if they are given.
 
     Shards run side by side, so ``elapsed_s`` is that of the slowest while their rates add up.
-    ``eti_s`` is the estimated duration of the whole load and ``eta`` its estimated end.
+    ``eti_s`` is the estimated duration of the whole load and ``eta`` its estimated end. ``more`` are
+    further aggregates over the jobs.
     """
     loads = jobs.groupBy(*LOAD).agg(
         F.min("started_at").alias("job_start"),
@@ -32,6 +33,7 @@ def stage_report(jobs: DataFrame, stages: DataFrame | None = None) -> DataFrame:
         F.sum("rows_total").alias("rows_total"),
         F.max("elapsed_s").alias("elapsed_s"),
         F.sum(job_rate("rows_done", "elapsed_s")).cast("decimal(28,2)").alias("rate"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     if stages is not None:
         loads = loads.join(stages, "stage_id", "left_semi")

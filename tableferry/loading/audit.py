@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.loading.job import COPY
 from tableferry.loading.ledger import Ledger
 from tableferry.operators.frames import literal_frame, snapshot_reader
+from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.targets.folder import LOAD_BATCH, LOAD_ID, FolderTarget
 
@@ -16,12 +18,11 @@ _JOB = f"""struct<commit_no: bigint, job_id: bigint, stage_id: bigint, load_toke
     shard: int, rule: {_RULE}, lastseq: bigint, job_state: string, rows_done: bigint,
     rows_set_aside: bigint, rows_total: bigint, elapsed_s: decimal(18,6),
     started_at: timestamp_ntz, call_no: int, batch_no: int, error_code: string,
-    error_text: string, emptying: string, open_batch: struct<batch_no: int>>"""
+    error_text: string, operation: string, rows_updated: bigint, rows_deleted: bigint,
+    note: string>"""
 _STAGE = f"stage_id bigint, created_at timestamp_ntz, jobs array<{_JOB}>"
 _COMMIT = f"""step string, committed_at timestamp_ntz, n_rows bigint, first_key bigint,
     last_key bigint, elapsed_s decimal(18,6), load_id string, job {_JOB}"""
-_WRITE = """target_id string, kind string, written_at timestamp_ntz, rows_inserted bigint,
-    rows_updated bigint, rows_deleted bigint, rows_set_aside bigint"""
 
 # The other steps only prepare for a crash.
 _PUBLIC_STEPS = ("start", "count", "batch", "complete", "fail")
@@ -37,7 +38,7 @@ class Audit:
     """
 
     def __init__(self, ledger: Ledger, stage_id: int | None = None):
-        self._ledger = ledger
+        self._ledger, self._stage_id = ledger, stage_id
         self._plans, self._commits = ledger.locate(stage_id)
 
     def stages(self) -> DataFrame:
@@ -58,8 +59,10 @@ class Audit:
         )
 
     def jobs(self) -> DataFrame:
-        """Each job's cursor, counters, state and last error."""
-        versions = self._planned().unionByName(self._read(self._commits, _COMMIT).select("job"))
+        """Each job's cursor, counters, state and last error. A stage costs one record per job."""
+        is_whole = self._stage_id is None
+        commits = self._commits if is_whole else self._ledger.latest_commits(self._stage_id)
+        versions = self._planned().unionByName(self._read(commits, _COMMIT).select("job"))
         # Grouping by the target too lets a filter on it through to the files.
         by_job = versions.groupBy("job.job_id", F.col("job.rule.target").alias("target_id"))
         return _job_columns(by_job.agg(F.max_by("job", "job.commit_no").alias("job")))
@@ -102,8 +105,12 @@ class Audit:
         )
 
     def other_writes(self) -> DataFrame:
-        """The numbers of rows that each backfill, merge and load of a hierarchy has changed."""
-        return self._read([self._ledger.path / "writes"], _WRITE).fillna(0)
+        """The numbers of rows that each backfill, merge, stream and hierarchy has changed."""
+        writes = self.jobs().where(f"operation <> '{COPY}' AND shard = 0")
+        return writes.selectExpr(
+            *("stage_id", "target_id", "operation", "job_state", "started_at"),
+            *("rows_done AS rows_inserted", "rows_updated", "rows_deleted", "rows_set_aside"),
+        )
 
     def trace(self, target: FolderTarget) -> DataFrame:
         """A target's rows with the job, stage, shard, call and batch that brought each of them."""
@@ -117,7 +124,7 @@ class Audit:
             "batch_no",
         )
         label = [LOAD_ID, LOAD_BATCH]
-        return target.read_labelled().join(origins, label, "left").drop(*label)
+        return lookup(target.read_labelled(), origins, label).drop(*label)
 
     def _planned(self) -> DataFrame:
         return self._read(self._plans, _STAGE).selectExpr("explode(jobs) AS job")
@@ -134,9 +141,7 @@ def _job_columns(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr(
         "job.*",
         "target_id",
-        "job.emptying IS NOT NULL AS has_emptied",
-        "job.emptying <=> 'begun' OR job.open_batch IS NOT NULL AS is_in_doubt",
         "job.rule.key AS key_column",
         "job.rule.shards",
         "job.rule.truncate AS truncate_first",
-    ).drop("rule", "load_token", "commit_no", "emptying", "open_batch")
+    ).drop("rule", "load_token", "commit_no")

@@ -95,7 +95,7 @@ class Committer:
         batch, label = self._progress[shard].open_batch, self._progress[shard].next_label
         if batch.n_set_aside > 0 and not self._quarantine.holds(label):
             self._quarantine.append_staged(self._path(batch.set_aside_folder), label)
-        self._progress.close_batch(shard, n_rows, seconds)
+        self._progress.close_batch(shard, batch, n_rows, seconds)
 
     def _count(self, shard: int, batch: PreparedBatch) -> int:
         keys = KeyRange(shard, batch.n_rows, batch.first_key, batch.last_key)

@@ -34,7 +34,7 @@ class TableCopy:
     """Shards that are called together share every scan and write, yet fail independently."""
 
     def __init__(self, ledger: Ledger, tables: Tables, jobs: Sequence[Job]):
-        self.rule = jobs[0].rule
+        self.rule = jobs[0].rule.runnable
         self._spark, self._ledger, self._tables = ledger.spark, ledger, tables
         self._progress = Progress(ledger, jobs)
 
@@ -67,7 +67,7 @@ class TableCopy:
             self._empty_once(fitting.target)
             self._progress.note_emptied()
         # Without a cursor, copying a second time would repeat every row.
-        is_final = rule.key is None and self._progress[0].batch_no > 0
+        is_final = rule.key is None and any(job.batch_no > 0 for job in self._progress.jobs)
         if is_final or not self._progress.running_shards:
             return
 

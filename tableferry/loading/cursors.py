@@ -2,65 +2,45 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
-
 from tableferry.errors import InvalidRule
 from tableferry.functions.progress import COMPLETED
+from tableferry.loading.job import COPY, MERGE, Job
 from tableferry.plans.rule import Rule
 
 
-def inherited_cursors(jobs: DataFrame, rules: Sequence[Rule]) -> dict[str, dict[int, int]]:
-    """Per target of these rules, the cursors that its earlier ``jobs`` leave to it.
+def inherited_cursors(history: Sequence[Job], rule: Rule) -> dict[int, int]:
+    """Per shard of a rule, the cursor that the ``history`` of its target leaves to it, if any.
 
-    History before a target was last emptied is ignored, since those rows are gone. If the number of
-    shards has changed, the old cursors fit none of the new shards, so all start at the highest.
+    If the number of shards has changed, the old cursors fit none of the new shards, so all start at
+    the highest.
 
     Whatever could skip or repeat rows is refused: changing the shards before the last stage that
-    ran has completed, changing the key, and continuing behind a job that was killed in a commit.
+    ran has completed, changing the key, and continuing behind a commit or a merge that was killed.
     """
-    history = defaultdict(list)
-    for row in _shard_history(jobs, [rule.target for rule in rules]).collect():
-        history[row.target_id].append(row)
-    return {r.target: _continue(r, history[r.target]) for r in rules if r.target in history}
-
-
-def _shard_history(jobs: DataFrame, targets: list[str]) -> DataFrame:
-    """One row per target, key, number of shards and shard, however many stages there have been."""
-    ran_in = F.expr("IF(rows_total IS NULL, NULL, stage_id)")
-    emptied_in = F.expr("max(IF(has_emptied, stage_id, 0))").over(Window.partitionBy("target_id"))
-    return (
-        jobs.where(F.col("target_id").isin(targets))
-        .withColumn("emptied_in", emptied_in)
-        .where("stage_id = emptied_in OR stage_id > emptied_in AND NOT truncate_first")
-        .groupBy("target_id", "key_column", "shards", "shard")
-        .agg(
-            F.max("lastseq").alias("lastseq"),
-            F.max(ran_in).alias("ran_in"),
-            F.max_by("job_state", ran_in).alias("job_state"),
-            F.expr("max(IF(is_in_doubt, job_id, NULL)) AS job_in_doubt"),
-        )
-    )
-
-
-def _continue(rule: Rule, history: list[Row]) -> dict[int, int]:
-    if unsure := [row.job_in_doubt for row in history if row.job_in_doubt is not None]:
-        raise InvalidRule(f"{rule.target}: jobs {unsure} stopped during a commit; call them first")
-    keyed = [row for row in history if row.key_column is not None and row.ran_in is not None]
-    if not keyed:
+    jobs = [job for job in history if job.operation in (COPY, MERGE)]
+    _require_certain(jobs, rule.target)
+    ran = [job for job in jobs if job.rule.key is not None and job.rows_total is not None]
+    if not ran:
         return {}
-    last = max(keyed, key=lambda row: row.ran_in)
-    if last.key_column != rule.key:
-        raise InvalidRule(f"{rule.target}: its cursors belong to another key, {last.key_column!r}")
-    shards = [row for row in history if (row.key_column, row.shards) == (rule.key, last.shards)]
-    cursors = {row.shard: row.lastseq for row in shards if row.lastseq is not None}
-    if last.shards == rule.shards:
+    last = ran[-1]
+    if last.rule.key != rule.key:
+        raise InvalidRule(f"{rule.target}: its cursors belong to another key, {last.rule.key!r}")
+    alike = [job for job in jobs if (job.rule.key, job.rule.shards) == (rule.key, last.rule.shards)]
+    cursors = dict(sorted((job.shard, job.lastseq) for job in alike if job.lastseq is not None))
+    if last.rule.shards == rule.shards:
         return cursors
-    if any((row.ran_in, row.job_state) != (last.ran_in, COMPLETED) for row in shards):
+    if any(job.job_state != COMPLETED for job in alike if job.stage_id == last.stage_id):
         raise InvalidRule(
-            f"{rule.target}: complete stage {last.ran_in} before changing the number of shards"
+            f"{rule.target}: complete stage {last.stage_id} before changing the number of shards"
         )
     return dict.fromkeys(range(rule.shards), max(cursors.values())) if cursors else {}
+
+
+def _require_certain(jobs: Sequence[Job], target: str) -> None:
+    if unsure := [job.job_id for job in jobs if job.is_in_doubt]:
+        raise InvalidRule(f"{target}: jobs {unsure} stopped during a commit; call them first")
+    merges = [job for job in jobs if job.operation == MERGE and not job.has_failed]
+    if merges and merges[-1].job_state != COMPLETED:
+        raise InvalidRule(f"{target}: its last merge has not ended; merge it again first")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column
 from tableferry.graphs.ancestry import ROOTED, trace_ancestry
 from tableferry.loading.fitting import REASON, Fitting, require_free_name
+from tableferry.loading.job import HIERARCHY
 from tableferry.loading.migration import Migration
-from tableferry.paths import unique_name
+from tableferry.loading.writes import WriteRecord
 from tableferry.plans.rule import Rule
-from tableferry.targets.base import BatchLabel
 from tableferry.workspace import side_by_side
 
 _NODE, _FATE = "_ferry_node", "_ferry_fate"
@@ -38,20 +38,20 @@ def load_hierarchy(
     ancestry = trace_ancestry(rows, key, parent)
     broken = ancestry.where(F.col("fate") != ROOTED).select("node", "fate").toDF(_NODE, _FATE)
     is_broken = column(key) == F.col(_NODE)
-    label = BatchLabel(unique_name("hierarchy"), 1)
-
-    def refresh(fitting: Fitting, chosen: DataFrame) -> int:
-        fitting.target.empty()
-        return fitting.target.append(fitting.checked(chosen), label)
-
     rooted = rows.join(broken, is_broken, "left_anti")
     unrooted = rows.join(broken, is_broken).withColumn(reason_column, F.col(_FATE))
-    n_loaded, n_set_aside = side_by_side(
-        rows.sparkSession,
-        lambda: refresh(tables.fitting(Rule(source, target)), rooted),
-        lambda: refresh(Fitting(tables.target(quarantine)), unrooted),
-    )
-    migration.ledger.record_write(
-        target, "hierarchy", rows_inserted=n_loaded, rows_set_aside=n_set_aside
-    )
+
+    rule = Rule(source, target)
+    loading, setting_aside = tables.fitting(rule), Fitting(tables.target(quarantine))
+    with WriteRecord.open(migration.ledger, rule, HIERARCHY).running() as record:
+        label = record.job.next_label
+        with record.emptying():
+            loading.target.empty()
+        setting_aside.target.empty()
+        n_loaded, n_set_aside = side_by_side(
+            rows.sparkSession,
+            lambda: loading.target.append(loading.checked(rooted), label),
+            lambda: setting_aside.target.append(setting_aside.checked(unrooted), label),
+        )
+        record.add(n_loaded, rows_set_aside=n_set_aside)
     return ancestry

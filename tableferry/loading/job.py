@@ -9,6 +9,9 @@ from tableferry.functions.progress import FAILED, PENDING
 from tableferry.plans.rule import Rule
 from tableferry.targets.base import BatchLabel
 
+# What a job does. Only copies are planned ahead and called by id.
+COPY, BACKFILL, MERGE, STREAM, HIERARCHY = "copy", "backfill", "merge", "stream", "hierarchy"
+
 
 @dataclass(frozen=True)
 class PreparedBatch:
@@ -36,6 +39,9 @@ class Job:
     jobs of one target in one stage, and unique beyond this ledger. For the one of them that empties
     the target, ``emptying`` becomes ``begun`` and then ``done``. ``open_batch`` is the batch being
     committed, and ``queue_file`` lists the staged batches that wait behind it.
+
+    ``rows_done`` counts inserted rows. ``note`` says what of the rule could not be followed. A job
+    ``runs_alone`` if its own condition picks its shard, so that it shares no scan with the others.
     """
 
     job_id: int
@@ -58,6 +64,11 @@ class Job:
     emptying: str | None = None
     open_batch: PreparedBatch | None = None
     queue_file: str | None = None
+    operation: str = COPY
+    rows_updated: int = 0
+    rows_deleted: int = 0
+    note: str | None = None
+    runs_alone: bool = False
 
     @classmethod
     def from_record(cls, record: dict) -> Job:
@@ -71,9 +82,15 @@ class Job:
     def has_failed(self) -> bool:
         return self.job_state == FAILED
 
+    @property
+    def is_in_doubt(self) -> bool:
+        """Whether the target may have changed without the job's record saying so."""
+        return self.emptying == "begun" or self.open_batch is not None
+
     @property
     def next_label(self) -> BatchLabel:
-        return BatchLabel(f"{self.load_token}_{self.shard}", self.batch_no + 1)
+        part = f"job{self.job_id}" if self.runs_alone else self.shard
+        return BatchLabel(f"{self.load_token}_{part}", self.batch_no + 1)
 
     def describe(self) -> str:
         text = f"job {self.job_id} ({self.rule.target}, shard {self.shard}) {self.job_state}"

@@ -1,15 +1,17 @@
 """The durable record of stages and jobs: small JSON files that are only ever added.
 
 ``stages/<stage>.json`` holds a stage's jobs as planned. ``commits/<job>/<n>.json`` holds one step
-of a job and the job as it stood after that step. Workers share nothing but these files, and
-:class:`~tableferry.loading.audit.Audit` reads them as tables.
+of a job and the job as it stood after that step. ``targets/<target>/<stage>.json`` repeats the
+planned jobs of one target, so that its history is found without reading that of any other. Workers
+share nothing but these files, and :class:`~tableferry.loading.audit.Audit` reads them as tables.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import logging
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -18,11 +20,11 @@ from functools import cache
 from pyspark.sql import SparkSession
 
 from tableferry.errors import FerryError, UnknownJob
-from tableferry.loading.job import Job, Stage
+from tableferry.loading.job import COPY, Job, Stage
 from tableferry.paths import SharedPath, unique_name
 from tableferry.plans.rule import Rule
 
-_log = logging.getLogger("tableferry")
+_KEYLESS_NOTE = "the rule has no key, so shard 0 copies all rows in one unsorted batch"
 
 
 def utc_now() -> str:
@@ -35,27 +37,49 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self._stages = self.path / "stages"
+        self._stages, self._indexed = self.path / "stages", self.path / "indexed"
 
     def last_stage_id(self) -> int:
         """The id of the latest stage; 0 if there is none."""
         return _last_number(self._stages)
 
-    def open_stage(self, rules: Sequence[Rule], cursors: Mapping[str, Mapping[int, int]]) -> Stage:
+    def last_copy_stage_id(self) -> int:
+        """The id of the latest stage whose jobs can be called; 0 if there is none."""
+        for stage_id in range(self.last_stage_id(), 0, -1):
+            planned = map(Job.from_record, self._planned(stage_id)["jobs"])
+            if all(job.operation == COPY for job in planned):
+                return stage_id
+        return 0
+
+    def open_stage(
+        self,
+        rules: Sequence[Rule],
+        cursors: Mapping[str, Mapping[int, int]],
+        operation: str = COPY,
+        after_job_id: int = 0,
+    ) -> Stage:
         """Record the next stage with a pending job per rule and shard, numbered in running order.
 
         ``cursors`` gives per target and shard where to start, in place of the rule's own start. A
-        rule without any shard gets one job all the same, on which its failure can be recorded.
+        rule without any shard gets one job all the same, on which its failure can be recorded. Job
+        ids lie above the ledger's earlier ones and above ``after_job_id``.
         """
         while True:
             stage = Stage(self.last_stage_id() + 1, [])
-            job_id = self._planned(stage.stage_id - 1)["last_job_id"] if stage.stage_id > 1 else 0
+            earlier = self._planned(stage.stage_id - 1)["last_job_id"] if stage.stage_id > 1 else 0
+            job_id = max(earlier, after_job_id)
             for rule in sorted(rules, key=lambda rule: rule.running_order):
-                token = unique_name(f"stage{stage.stage_id}")
+                common = {
+                    "stage_id": stage.stage_id,
+                    "load_token": unique_name(f"stage{stage.stage_id}"),
+                    "rule": rule,
+                    "operation": operation,
+                    "note": None if rule.runnable == rule else _KEYLESS_NOTE,
+                }
                 for shard in range(max(rule.shards, 1)):
                     job_id += 1
                     cursor = cursors.get(rule.target, {}).get(shard, rule.start_after)
-                    stage.jobs.append(Job(job_id, stage.stage_id, token, shard, rule, cursor))
+                    stage.jobs.append(Job(job_id, shard=shard, lastseq=cursor, **common))
             record = {
                 "stage_id": stage.stage_id,
                 "created_at": utc_now(),
@@ -64,6 +88,7 @@ class Ledger:
             }
             # If another planner has just taken this number, the stage follows that one.
             if _create(_numbered(self._stages, stage.stage_id), record):
+                self._index_stages()
                 return stage
 
     def stage(self, stage_id: int) -> Stage:
@@ -77,15 +102,41 @@ class Ledger:
     def jobs(self, job_ids: Iterable[int]) -> list[Job]:
         """These jobs as they stand now, in running order."""
         stage_ids, planned = range(1, self.last_stage_id() + 1), cache(self._planned)
-        jobs = []
-        for job_id in sorted(set(job_ids)):
+
+        def as_planned(job_id: int) -> Job:
             index = bisect_left(stage_ids, job_id, key=lambda each: planned(each)["last_job_id"])
-            if job_id < 1 or index == len(stage_ids):
+            records = planned(stage_ids[index])["jobs"] if index < len(stage_ids) else []
+            if not records or job_id < records[0]["job_id"]:
                 raise UnknownJob(f"job {job_id} not found")
-            records = planned(stage_ids[index])["jobs"]
-            jobs.append(self._current(records[job_id - records[0]["job_id"]]))
+            return Job.from_record(records[job_id - records[0]["job_id"]])
+
+        return [self.last_saved(job_id) or as_planned(job_id) for job_id in sorted(set(job_ids))]
+
+    def last_saved(self, job_id: int) -> Job | None:
+        """A job as its latest commit has left it; None if it has never been called."""
+        latest = self._latest_commit(job_id)
+        return latest and Job.from_record(_read(latest)["job"])
+
+    def history(self, target: str) -> list[Job]:
+        """The jobs that a target's present rows can stem from, as they stand now, oldest first.
+
+        That leaves out all before the target was last emptied, and refreshes that have yet to empty
+        it. One record is read for each of those stages and jobs, however many batches they had.
+        """
+        self._index_stages()
+        folder, jobs = self._loads_of(target), []
+        for name in reversed(folder.names()):
+            load = [self._current(job) for job in _read(folder / name)]
+            if any(job.emptying for job in load):
+                return load + jobs
+            jobs = jobs if load[0].rule.truncate else load + jobs
         return jobs
 
+    def latest_commits(self, stage_id: int) -> list[SharedPath]:
+        """The latest commit of each of a stage's jobs that has one."""
+        latest = (self._latest_commit(job["job_id"]) for job in self._planned(stage_id)["jobs"])
+        return list(filter(None, latest))
+
     def locate(self, stage_id: int | None) -> tuple[list[SharedPath], list[SharedPath]]:
         """Where the plans and where the commits lie, of one stage or with None of all."""
         if stage_id is None:
@@ -112,16 +163,26 @@ class Ledger:
     def is_emptied(self, job: Job) -> bool:
         return (self.path / "marks" / f"{job.load_token}.emptied").exists()
 
-    def record_write(self, target: str, kind: str, **counts: int) -> None:
-        """Save how many rows a write outside any stage, such as a merge, has changed."""
-        record = {"target_id": target, "kind": kind, "written_at": utc_now(), **counts}
-        _create(self.path / "writes" / f"{unique_name(kind)}.json", record)
-        _log.info("%s of %s: %s", kind, target, counts)
+    def _index_stages(self) -> None:
+        """List new stages under their targets. Whoever comes next finishes this after a crash."""
+        for stage_id in range(_last_number(self._indexed) + 1, self.last_stage_id() + 1):
+            loads = defaultdict(list)
+            for job in self._planned(stage_id)["jobs"]:
+                loads[job["rule"]["target"]].append(job)
+            for target, jobs in loads.items():
+                _create(_numbered(self._loads_of(target), stage_id), jobs)
+            _create(_numbered(self._indexed, stage_id), utc_now())
+
+    def _loads_of(self, target: str) -> SharedPath:
+        return self.path / "targets" / hashlib.sha256(target.encode()).hexdigest()[:32]
 
     def _current(self, planned: dict) -> Job:
-        folder = self._commits(planned["job_id"])
+        return self.last_saved(planned["job_id"]) or Job.from_record(planned)
+
+    def _latest_commit(self, job_id: int) -> SharedPath | None:
+        folder = self._commits(job_id)
         commit_no = _last_number(folder)
-        return Job.from_record(_read(_numbered(folder, commit_no))["job"] if commit_no else planned)
+        return _numbered(folder, commit_no) if commit_no else None
 
     def _commits(self, job_id: int) -> SharedPath:
         return self.path / "commits" / job_id

@@ -8,13 +8,14 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tableferry.errors import InvalidRule, JobsFailed
+from tableferry.errors import InvalidRule, JobsFailed, UnknownJob
 from tableferry.history.report import stage_report
 from tableferry.loading.audit import Audit
 from tableferry.loading.copier import TableCopy
 from tableferry.loading.cursors import inherited_cursors
-from tableferry.loading.job import Job, Stage
+from tableferry.loading.job import COPY, Job, Stage
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.tables import Tables
 from tableferry.plans.rule import Rule
@@ -49,8 +50,8 @@ class Migration:
 
     def cursors(self, rules: Sequence[Rule]) -> dict[str, dict[int, int]]:
         """Per target and shard of these rules, the cursor that earlier stages have left, if any."""
-        has_history = rules and self.ledger.last_stage_id() > 0
-        return inherited_cursors(self.audit.jobs(), rules) if has_history else {}
+        history = self.ledger.history
+        return {rule.target: inherited_cursors(history(rule.target), rule) for rule in rules}
 
     def run(self, stage_id: int, workers: int = 1) -> Stage:
         """Call every job of a stage. A failure is recorded and the other tables still load.
@@ -58,15 +59,15 @@ class Migration:
         Tables start in priority order, up to ``workers`` at a time. A table also waits for those
         started before it that its foreign keys refer to.
         """
-        return Stage(stage_id, self._call(self.ledger.stage(stage_id).jobs, workers))
+        return Stage(stage_id, self.call(self.ledger.stage(stage_id).jobs, workers))
 
-    def copy(self, *job_ids: int) -> list[Job]:
+    def copy(self, *job_ids: int, workers: int = 1) -> list[Job]:
         """Call these jobs, and raise ``JobsFailed`` if any of them fails.
 
         A job that has been called before continues from its cursor and never empties its target
         again. That resumes it after a crash, retries it after a failure, and catches it up.
         """
-        jobs = self._call(self.ledger.jobs(job_ids), workers=1)
+        jobs = self.call(self.ledger.jobs(job_ids), workers)
         if failed := [job for job in jobs if job.has_failed]:
             raise JobsFailed(failed)
         return jobs
@@ -79,23 +80,21 @@ class Migration:
         return stage
 
     def report(self, stage_id: int | None = None) -> DataFrame:
-        """State, volume, speed, progress and estimated finish per target, of one stage or all."""
-        return stage_report(Audit(self.ledger, stage_id).jobs())
+        """State, volume, speed, progress and estimated finish per target, of one stage or all.
 
-    def _validate(self, rules: Sequence[Rule]) -> None:
-        uses = Counter(rule.target for rule in rules)
-        for rule in rules:
-            self.tables.source(rule.source)
-            self.tables.target(rule.target)
-            if rule.quarantine is not None:
-                self.tables.folder_target(rule.quarantine)
-            if problems := rule.problems + ["shared_target"] * (uses[rule.target] > 1):
-                raise InvalidRule(f"the rule for {rule.target!r} has the problems {problems}")
+        Backfills, merges, streams and hierarchies are stages too, told apart by ``operation``.
+        """
+        changes = {name: F.sum(name) for name in ("rows_updated", "rows_deleted")}
+        jobs = Audit(self.ledger, stage_id).jobs()
+        return stage_report(jobs, operation=F.max("operation"), **changes)
 
-    def _call(self, jobs: Sequence[Job], workers: int) -> list[Job]:
+    def call(self, jobs: Sequence[Job], workers: int = 1) -> list[Job]:
+        """Run these jobs in their order, and return each as it has ended, failed or not."""
         loads = defaultdict(list)
         for job in jobs:
-            loads[job.load_token].append(job)
+            if job.operation != COPY:
+                raise UnknownJob(f"job {job.job_id} records a {job.operation} and cannot be called")
+            loads[job.job_id if job.runs_alone else job.load_token].append(job)
         copies = [TableCopy(self.ledger, self.tables, shards) for shards in loads.values()]
         if workers > 1 and len(copies) > 1:
             return self._call_concurrently(copies, workers)
@@ -105,17 +104,26 @@ class Migration:
             finished += table_copy.finish()
         return finished
 
+    def _validate(self, rules: Sequence[Rule]) -> None:
+        uses = Counter(rule.target for rule in rules)
+        for rule in rules:
+            self.tables.source(rule.source)
+            self.tables.target(rule.target)
+            self.tables.quarantine(rule)
+            if problems := rule.problems + ["shared_target"] * (uses[rule.target] > 1):
+                raise InvalidRule(f"the rule for {rule.target!r} has the problems {problems}")
+
     def _call_concurrently(self, copies: Sequence[TableCopy], workers: int) -> list[Job]:
         in_session = inheritable_thread_target(self.ledger.spark)
-        started: dict[str, Future] = {}
+        started: dict[Future, str] = {}
         with ThreadPoolExecutor(workers) as pool:
             for table_copy in copies:
                 name = table_copy.rule.target
                 parents = self.tables.targets[name].parents if name in self.tables.targets else ()
-                wait([started[parent] for parent in parents if parent in started])
-                busy = [each for each in started.values() if not each.done()]
+                wait([each for each, target in started.items() if target in parents])
+                busy = [each for each in started if not each.done()]
                 if len(busy) >= workers:
                     wait(busy, return_when=FIRST_COMPLETED)
                 table_copy.start()
-                started[name] = pool.submit(in_session(table_copy.finish))
-        return [job for future in started.values() for job in future.result()]
+                started[pool.submit(in_session(table_copy.finish))] = name
+        return [job for future in started for job in future.result()]

@@ -76,17 +76,16 @@ class Progress:
     def open_batch(self, shard: int, batch: PreparedBatch) -> None:
         self._save(replace(self[shard], open_batch=batch), "open_batch")
 
-    def close_batch(self, shard: int, n_rows: int, seconds: float) -> None:
-        """The open batch is in the target: move the cursor behind it."""
-        job, batch = self[shard], self[shard].open_batch
-        seconds = round(batch.seconds + seconds, 6)
+    def close_batch(self, shard: int, batch: PreparedBatch, n_rows: int, seconds: float) -> None:
+        """This batch is in the target: move the cursor behind it."""
+        job, seconds = self[shard], round(batch.seconds + seconds, 6)
         moved = replace(
             job,
             lastseq=job.lastseq if batch.last_key is None else batch.last_key,
             rows_done=job.rows_done + n_rows,
             rows_set_aside=job.rows_set_aside + batch.n_set_aside,
             elapsed_s=_later(job, seconds),
-            batch_no=job.batch_no + 1,
+            batch_no=batch.batch_no,
             open_batch=None,
         )
         self._save(
@@ -99,6 +98,15 @@ class Progress:
             load_id=job.next_label.load_id,
         )
 
+    def add_changes(self, shard: int, rows_updated: int, rows_deleted: int) -> None:
+        """Count rows that were changed in place. This is saved with the job's next step."""
+        job = self[shard]
+        self._jobs[shard] = replace(
+            job,
+            rows_updated=job.rows_updated + rows_updated,
+            rows_deleted=job.rows_deleted + rows_deleted,
+        )
+
     def forget_batch(self, shard: int) -> None:
         """The open batch never reached the target, so its rows are still pending."""
         self._jobs[shard] = replace(self[shard], open_batch=None)

@@ -1,24 +1,28 @@
 """Check and mend a target that has drifted from its source in ways that a key cursor cannot see.
 
-Each function holds the target against what its keyed rule would store. Where the ledger has cursors
-for the target, rows above them are left to the next call or stage, which would otherwise copy them
-a second time.
+Each function holds the whole target against all that its keyed rule would store. A cursor never
+decides what is updated or deleted; it only tells which rows a later call or stage will still copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidRule
-from tableferry.functions.keys import up_to
+from tableferry.functions.keys import above_cursors
+from tableferry.functions.names import column
 from tableferry.loading.fitting import Fitting
+from tableferry.loading.job import BACKFILL, COPY, MERGE
+from tableferry.loading.ledger import Ledger
 from tableferry.loading.migration import Migration
+from tableferry.loading.writes import WriteRecord
 from tableferry.operators.constraints import clashing_keys
 from tableferry.operators.frames import union_all
 from tableferry.operators.reconcile import merge_actions, range_checksums, rows_behind_cursor
 from tableferry.operators.slicing import Selection
-from tableferry.paths import unique_name
 from tableferry.plans.rule import Rule
 from tableferry.targets.base import BatchLabel
 from tableferry.workspace import observe
@@ -28,54 +32,88 @@ _CHANGES = ("inserted", "updated", "deleted")
 
 
 def verify(migration: Migration, rule: Rule, width: int) -> DataFrame:
-    """Per range of ``width`` keys, whether the target equals its source. Nothing is changed."""
+    """Per range of ``width`` keys, whether the target equals its source. Nothing is changed.
+
+    ``n_pending`` of the source's rows lie above the saved cursors. A range ``has_drifted`` if it
+    differs by more than the lack of exactly those.
+    """
     rows, fitting = _offered(migration, rule, replaces_content=True)
-    return range_checksums(fitting.checked(rows), fitting.target.read(), rule.key, width)
+    is_pending = _is_pending(migration, rule)
+    return range_checksums(fitting.checked(rows), fitting.target.read(), rule.key, width, is_pending)
 
 
 def backfill(migration: Migration, rule: Rule) -> BatchLabel:
     """Append the source rows at or below the target's highest key that never reached it.
 
-    Stored rows stay as they are, and higher keys are left to the next incremental load. Returns the
-    label of the batch that holds the appended rows.
+    Stored rows stay as they are, and keys above that or above the saved cursors are left to the
+    next incremental load. Returns the label of the batch that holds the appended rows.
     """
     rows, fitting = _offered(migration, rule)
-    missing = rows_behind_cursor(rows, fitting.target.read(), rule.key)
-    label = BatchLabel(unique_name("backfill"), 1)
-    n_rows = fitting.target.append(fitting.checked(missing), label)
-    migration.ledger.record_write(rule.target, "backfill", rows_inserted=n_rows)
+    passed = rows.where(~_is_pending(migration, rule))
+    with WriteRecord.open(migration.ledger, rule, BACKFILL).running() as record:
+        label = record.job.next_label
+        missing = rows_behind_cursor(passed, fitting.target.read(), rule.key)
+        record.add(fitting.target.append(fitting.checked(missing), label))
     return label
 
 
 def merge(migration: Migration, rule: Rule) -> dict[str, int]:
-    """Insert, update and delete on a unique key until a folder target equals its source.
+    """Insert, update and delete on a unique key until a folder target equals its whole source.
 
-    The target is never empty in between, and keeps its old content if the merge stops midway. Each
-    row's load id afterwards is ``inserted``, ``updated`` or ``kept``. Returns the row counts.
+    All cursors of the target then move behind the source's highest key, so that no later call or
+    stage copies a merged row again. The target is never empty in between, and keeps its old content
+    if the merge stops midway. Under a rule with a quarantine, a row that breaks a constraint leaves
+    the target as it is for that key. Each row's load id afterwards is ``inserted``, ``updated`` or
+    ``kept``. Returns the row counts.
     """
     stored = migration.tables.folder_target(rule.target)
     rows, fitting = _offered(migration, rule, replaces_content=True)
     repeats = (clashing_keys(side, [rule.key], stored=None) for side in (rows, stored.read()))
     if not union_all(repeats).isEmpty():
         raise InvalidRule(f"cannot merge into {rule.target!r} on a key that repeats")
-    merged, observation = observe(
-        merge_actions(fitting.checked(rows), stored.read(), rule.key, _ACTION),
-        **{change: F.count_if(F.col(_ACTION) == change) for change in _CHANGES},
-    )
-    stored.replace(merged.where(F.col(_ACTION) != "deleted"), F.col(_ACTION))
-    counts = {f"rows_{change}": observation.get[change] for change in _CHANGES}
-    migration.ledger.record_write(rule.target, "merge", **counts)
+    with WriteRecord.open(migration.ledger, rule, MERGE).running() as record:
+        wanted = fitting.checked(rows)
+        if fitting.sets_aside:
+            refused = rows.select(column(rule.key)).subtract(wanted.select(column(rule.key)))
+            wanted = wanted.unionByName(stored.read().join(refused, rule.key, "left_semi"))
+        is_stored = F.col(_ACTION) != "deleted"
+        merged, observation = observe(
+            merge_actions(wanted, stored.read(), rule.key, _ACTION),
+            highest_key=F.max(F.when(is_stored, column(rule.key).cast("bigint"))),
+            **{change: F.count_if(F.col(_ACTION) == change) for change in _CHANGES},
+        )
+        stored.replace(merged.where(is_stored), F.col(_ACTION))
+        counts = {f"rows_{change}": observation.get[change] for change in _CHANGES}
+        if (highest_key := observation.get["highest_key"]) is not None:
+            _skip_to(migration.ledger, rule, highest_key)
+        record.add(**counts, cursor=highest_key)
     return counts
 
 
 def _offered(migration: Migration, rule: Rule, **settings: bool) -> tuple[DataFrame, Fitting]:
-    """The rule's source rows, and their way into the target."""
+    """All of the rule's source rows, and their way into the target."""
     tables = migration.tables
     fitting = tables.fitting(rule, **settings)
     if not fitting.keeps(rule.key):
         raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
     selection = Selection.above(rule.key, None, rule.shards, rule.condition)
-    rows = tables.source(rule.source).select(migration.ledger.spark, selection)
-    if cursors := migration.cursors([rule]).get(rule.target):
-        rows = rows.where(up_to(rule.key, rule.shards, cursors))
-    return rows, fitting
+    everything = replace(selection, with_null_keys=True)
+    return tables.source(rule.source).select(migration.ledger.spark, everything), fitting
+
+
+def _is_pending(migration: Migration, rule: Rule) -> Column:
+    """Whether the next increment will copy a row. Without saved cursors none is expected."""
+    if not (saved := migration.cursors([rule])[rule.target]):
+        return F.lit(False)
+    cursors = {shard: saved.get(shard, rule.start_after) for shard in range(rule.shards)}
+    return above_cursors(rule.key, rule.shards, cursors).eqNullSafe(True)
+
+
+def _skip_to(ledger: Ledger, rule: Rule, key: int) -> None:
+    """Let the target's jobs go on behind this key if they are called again."""
+    for job in ledger.history(rule.target):
+        will_empty = job.rule.truncate and not ledger.is_emptied(job)
+        if job.operation == COPY and job.rule.key == rule.key and not will_empty:
+            lastseq = key if job.lastseq is None else max(job.lastseq, key)
+            if (moved := replace(job, lastseq=lastseq, open_batch=None, queue_file=None)) != job:
+                ledger.commit(moved, "skip")

@@ -36,7 +36,7 @@ class BatchWriter:
         self._progress, self._selection = progress, selection
         self._fitting, self._target, self._quarantine = fitting, fitting.target, quarantine
         self._in_target = selection if fitting.keeps(selection.key) else Selection()
-        self._is_ordered = progress.jobs[0].rule.ordered
+        self._is_ordered = progress.jobs[0].rule.runnable.ordered
         self._needs_staging = self._target.takes_over_files or self._is_ordered or bool(quarantine)
         self.committer = Committer(progress, self._target, quarantine, self._in_target)
 

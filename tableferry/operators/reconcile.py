@@ -47,31 +47,41 @@ def diff(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     )
 
 
-def range_checksums(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
+def range_checksums(
+    source: DataFrame, target: DataFrame, key: str, width: int, is_pending: Column | None = None
+) -> DataFrame:
     """Compare two tables in ranges of ``width`` keys, by row counts and sums of row hashes.
 
     Returns ``range_start``, ``n_source``, ``n_target`` and ``is_equal``. No row is shuffled, so
     this is the cheap way to verify a large load, and to find the few ranges worth a :func:`diff`.
     Keys may repeat. The source must have the target's columns with the same types.
+
+    ``is_pending`` marks source rows that are not due yet. It adds their number as ``n_pending``, and
+    ``has_drifted`` for the ranges that are equal neither with nor without them.
     """
     row_hash = F.xxhash64(*(part for field in target.schema for part in _hashed_parts(field)))
     start = F.expr(f"try_subtract(bigint({quote(key)}), pmod(bigint({quote(key)}), {width}L))")
     # The range around the lowest bigint would start below it.
     start = F.when(column(key).isNotNull(), F.coalesce(start, F.lit(LOWEST_KEY)))
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(start, F.lit(sign), row_hash).toDF("range_start", "sign", "hash")
-
-    return (
-        signed(source, 1)
-        .unionByName(signed(target, -1))
-        .groupBy("range_start")
-        .agg(
-            F.expr("count_if(sign > 0) AS n_source"),
-            F.expr("count_if(sign < 0) AS n_target"),
-            F.expr("sum(sign) = 0 AND sum(sign * CAST(hash AS decimal(19,0))) = 0 AS is_equal"),
-        )
-    )
+    def signed(rows: DataFrame, sign: int, is_excused: Column | None) -> DataFrame:
+        due_sign = F.lit(sign) if is_excused is None else F.when(is_excused, 0).otherwise(sign)
+        return rows.select(start, F.lit(sign), due_sign, row_hash.cast("decimal(19,0)"))
+
+    def cancels_out(sign: str) -> str:
+        return f"(sum({sign}) = 0 AND sum({sign} * hash) = 0)"
+
+    measures = [
+        "count_if(sign > 0) AS n_source",
+        "count_if(sign < 0) AS n_target",
+        f"{cancels_out('sign')} AS is_equal",
+    ]
+    if is_pending is not None:
+        measures.append("count_if(due_sign = 0) AS n_pending")
+        measures.append(f"NOT ({cancels_out('sign')} OR {cancels_out('due_sign')}) AS has_drifted")
+    both = signed(source, 1, is_pending).union(signed(target, -1, None))
+    named = both.toDF("range_start", "sign", "due_sign", "hash")
+    return named.groupBy("range_start").agg(*map(F.expr, measures))
 
 
 def merge_actions(source: DataFrame, target: DataFrame, key: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,13 @@ class Rule:
         }
         return [problem for problem, is_present in found.items() if is_present]
 
+    @property
+    def runnable(self) -> Rule:
+        """The rule as it can be followed. Without a key there is nothing to split or sort by."""
+        if self.problems != ["needs_key"]:
+            return self
+        return replace(self, shards=1, batch_size=None, ordered=False)
+
     @property
     def running_order(self) -> tuple:
         """Sorts by priority, then by condition with unconditional rules last."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.errors import InvalidRule
 from tableferry.functions.names import column
 from tableferry.loading.fitting import REASON, Fitting
+from tableferry.loading.job import STREAM
+from tableferry.loading.ledger import Ledger
 from tableferry.loading.migration import Migration
+from tableferry.loading.writes import WriteRecord
 from tableferry.operators.skew import fits_broadcast
 from tableferry.paths import SharedPath, unique_name
 from tableferry.plans.rule import Rule
@@ -26,7 +30,8 @@ def stream_rule(
 ) -> StreamingQuery:
     """Run a rule from a folder of arriving files as a :func:`stream_load`, which never empties.
 
-    The checkpoint is kept beside the ledger. With ``skip_repeats``, each key is loaded only once.
+    The checkpoint is kept beside the ledger, where the stream is one stage however often it is
+    restarted, with a batch per delivery. With ``skip_repeats``, each key is loaded only once.
     """
     tables = migration.tables
     source, target = tables.source(rule.source), tables.folder_target(rule.target)
@@ -35,10 +40,11 @@ def stream_rule(
     fitting = tables.fitting(rule)
     if skip_repeats and not fitting.keeps(rule.key):
         raise InvalidRule(f"the rule for {rule.target!r} has no key that is stored unchanged")
+    checkpoint = migration.ledger.path / "streams" / rule.target
     return stream_load(
         source.stream(migration.ledger.spark),
         target,
-        migration.ledger.path / "streams" / rule.target,
+        checkpoint,
         condition=rule.condition,
         templates=fitting.templates,
         parents=fitting.parents,
@@ -46,6 +52,7 @@ def stream_rule(
         reason_column=rule.reason_column,
         skip_repeats_of=rule.key if skip_repeats else None,
         trigger=trigger,
+        record=_record_of(migration.ledger, rule, checkpoint),
     )
 
 
@@ -61,11 +68,13 @@ def stream_load(
     reason_column: str = REASON,
     skip_repeats_of: str | None = None,
     trigger: Trigger | None = None,
+    record: WriteRecord | None = None,
 ) -> StreamingQuery:
     """Filter, convert and check each delivery, and append it to ``target`` exactly once.
 
     A row that breaks a constraint goes to ``quarantine``, or stops the stream if there is none.
-    ``parents`` holds the tables that the target's foreign keys name.
+    ``parents`` holds the tables that the target's foreign keys name. A ``record`` counts each
+    delivery once, even one that is repeated after a crash.
 
     With ``skip_repeats_of``, a row whose value in that column has come before is left out, however
     long ago that was. The target itself serves as the memory, so there is no state to outgrow, and
@@ -78,19 +87,29 @@ def stream_load(
         target, templates or {}, parents or {}, quarantine is not None, reason_column=reason_column
     )
 
-    def load_delivery(rows: DataFrame, delivery_no: int) -> None:
-        label = BatchLabel(load_id, delivery_no + 1)
+    def store(rows: DataFrame, label: BatchLabel) -> tuple[int, int]:
+        """Add what is not stored yet, and tell how many rows were loaded and set aside."""
+        is_set_aside = quarantine is not None and quarantine.holds(label)
+        n_set_aside = quarantine.read_batch(label).count() if is_set_aside else 0
         if target.holds(label):
-            return
+            return target.read_batch(label).count(), n_set_aside
         if skip_repeats_of is not None:
             rows = unseen_rows(rows, target.read(), skip_repeats_of)
         if quarantine is None:
-            target.append(fitting.checked(rows), label)
-            return
+            return target.append(fitting.checked(rows), label), 0
         fitted = fitting.apply(rows)
-        if not quarantine.holds(label):
-            quarantine.append(fitted.set_aside(quarantine.schema), label)
-        target.append(fitted.accepted(), label)
+        if not is_set_aside:
+            n_set_aside = quarantine.append(fitted.set_aside(quarantine.schema), label)
+        return target.append(fitted.accepted(), label), n_set_aside
+
+    def load_delivery(rows: DataFrame, delivery_no: int) -> None:
+        label = BatchLabel(load_id, delivery_no + 1)
+        if record is None:
+            store(rows, label)
+        elif record.job.batch_no < label.batch_no:
+            with record.running():
+                n_loaded, n_set_aside = store(rows, label)
+                record.add(n_loaded, rows_set_aside=n_set_aside, batch_no=label.batch_no)
 
     selected = stream if condition is None else stream.where(condition)
     return start_stream(selected, load_delivery, folder, trigger)
@@ -111,3 +130,12 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         known = known.join(F.broadcast(delivered), key, "left_semi")
     new = rows.where(value.isNotNull()).dropDuplicates([key]).join(known, key, "left_anti")
     return new if n_keyed == n_rows else new.unionByName(rows.where(value.isNull()))
+
+
+def _record_of(ledger: Ledger, rule: Rule, checkpoint: SharedPath) -> WriteRecord:
+    """The stream's own job, which counts as completed whenever it is not loading a delivery."""
+    if not (mark := checkpoint / "job_id").exists():
+        opened = WriteRecord.open(ledger, replace(rule, shards=1), STREAM)
+        mark.create_text(str(opened.job.job_id))
+    with WriteRecord(ledger, [ledger.job(int(mark.read_text()))]).running() as record:
+        return record

@@ -22,6 +22,7 @@ from tableferry import (
     UnknownTable,
 )
 from tableferry.history.report import stage_summary
+from tableferry.paths import SharedPath
 from tableferry.settings import ROWS_PER_WRITE
 from tests.workbench import keys, rows_in
 
@@ -329,6 +330,17 @@ class TestIncrements:
         with pytest.raises(InvalidRule, match="before changing the number of shards"):
             self.load(bench, keys(1, 2, 4), shards=3)
 
+    def test_planning_reads_nothing_of_other_targets_or_of_past_batches(self, bench, monkeypatch):
+        bench.target("new", "id int")
+        bench.target("other", "id int")
+        self.load(bench, keys(range(1, 31)), batch_size=2)
+        self.load(bench, keys(range(1, 31)), batch_size=2, target="other")
+        read_text, read = SharedPath.read_text, []
+        monkeypatch.setattr(SharedPath, "read_text", lambda it: read.append(it) or read_text(it))
+        monkeypatch.setattr(bench, "audit", None)
+        assert (bench.cursors([self.RULE]), len(read)) == ({"new": {0: 30}}, 2)
+        assert len(bench.report(2).inputFiles()) == 2
+
     def test_shards_can_change_back_and_forth(self, bench):
         new = bench.target("new", "id int")
         for size, shards in ((5, 2), (12, 3), (15, 2)):
@@ -356,6 +368,8 @@ class TestFailures:
             (2, 0, 0, "failed"),
             (3, 1, 1, "completed"),
         ]
+        stored = {name: target.read().count() for name, target in bench.tables.targets.items()}
+        assert stored == {"names": 0, "ages": 0, "ids": 1}
 
     @pytest.mark.parametrize(
         ("settings", "code"),

@@ -6,12 +6,15 @@ from dataclasses import replace
 
 import pytest
 
-from tableferry import Check, ForeignKey, InvalidRule, Rule
+from tableferry import Check, FileSource, ForeignKey, InvalidRule, NotNull, Rule, Unique, UnknownJob
 from tableferry.errors import SPARK_ERRORS
+from tableferry.loading.drill import interrupt
 from tableferry.loading.hierarchy import load_hierarchy
 from tableferry.loading.repair import backfill, merge, verify
+from tableferry.loading.writes import WriteRecord
 from tableferry.operators.frames import literal_frame
 from tableferry.operators.reconcile import range_checksums
+from tableferry.streaming.loads import stream_rule
 from tests.workbench import keys, rows_in
 
 RULE = Rule("old", "new", key="id", truncate=False)
@@ -50,7 +53,7 @@ def test_a_merge_that_stops_midway_keeps_the_old_content(bench, stale):
 
 
 @pytest.mark.parametrize("mend", [backfill, merge])
-def test_a_repair_heeds_the_condition_and_leaves_new_rows_to_the_next_stage(bench, mend):
+def test_a_repair_heeds_the_condition_and_the_next_stage_repeats_nothing(bench, mend):
     def offer(*ids: int) -> None:
         bench.source("old", "id int", keys(ids))
 
@@ -59,13 +62,91 @@ def test_a_repair_heeds_the_condition_and_leaves_new_rows_to_the_next_stage(benc
     offer(1, 2, 10)
     bench.load([rule])
     offer(1, 2, 3, 4, 6, 10, 12)
-    assert rows_in(verify(bench, rule, width=10)) == [(0, 3, 2, False), (10, 1, 1, True)]
+    ranges = [(0, 4, 2, False, 1, True), (10, 2, 1, False, 1, False)]
+    assert rows_in(verify(bench, rule, width=10)) == ranges
     mend(bench, rule)
-    assert verify(bench, rule, width=10).where("NOT is_equal").isEmpty()
+    assert verify(bench, rule, width=10).where("has_drifted").isEmpty()
     bench.load([rule])
     assert rows_in(new.read()) == keys(1, 2, 3, 4, 10, 12)
 
 
+def test_a_merge_after_a_failed_increment_deletes_no_row_of_the_source(bench, stale):
+    stale.constraints.append(Unique("pk", ["id"]))
+    failed = bench.run(bench.plan([RULE]).stage_id)
+    assert [(job.error_code, job.lastseq) for job in failed.jobs] == [("duplicate_key", 0)]
+    assert rows_in(verify(bench, RULE, width=10))[-1] == (0, 5, 4, False, 5, True)
+
+    assert list(merge(bench, RULE).values()) == [3, 1, 1]
+    assert verify(bench, RULE, width=10).where("NOT is_equal OR n_pending > 0").isEmpty()
+    bench.copy(*failed.job_ids)
+    bench.load([RULE])
+    assert rows_in(stale.read()) == CURRENT
+
+
+@pytest.mark.parametrize(("step", "occurrence"), [("emptied", 1), ("batch", 2)])
+def test_a_refresh_that_is_resumed_after_a_merge_repeats_and_loses_nothing(bench, step, occurrence):
+    bench.source("old", "id int", keys(range(1, 11)))
+    new = bench.target("new", "id int")
+    refresh = Rule("old", "new", key="id", shards=2, batch_size=2)
+    job_ids = bench.plan([refresh]).job_ids
+    assert interrupt(bench, job_ids, step, occurrence)
+    merge(bench, refresh)
+    assert rows_in(new.read()) == keys(range(1, 11))
+    bench.source("old", "id int", keys(range(1, 13)))
+    bench.copy(*job_ids)
+    bench.load([replace(RULE, shards=3)])
+    assert rows_in(new.read()) == keys(range(1, 13))
+
+
+def test_streamed_rows_survive_a_merge_and_every_write_shows_in_the_report(bench, tmp_path):
+    def deliver(first: int) -> None:
+        bench.spark.range(first, first + 10).write.parquet(str(tmp_path / "old"), mode="append")
+
+    bench.tables.sources["old"] = FileSource(tmp_path / "old", schema="id bigint")
+    new = bench.target("new", "id bigint")
+    deliver(1)
+    bench.load([RULE])
+    for first in (11, 21):
+        deliver(first)
+        stream_rule(bench, RULE, True, {"availableNow": True}).awaitTermination()
+    backfill(bench, RULE)
+    merge(bench, RULE)
+    bench.load([RULE])
+
+    assert rows_in(new.read()) == keys(range(1, 31))
+    report = bench.report().where("job_state = 'completed' AND rows_updated + rows_deleted = 0")
+    assert rows_in(report, "stage_id", "operation", "rows_done") == [
+        (1, "copy", 10),
+        (2, "stream", 20),
+        (3, "backfill", 0),
+        (4, "merge", 0),
+        (5, "copy", 0),
+    ]
+    with pytest.raises(UnknownJob, match="cannot be called"):
+        bench.run(4)
+
+
+def test_a_merge_keeps_the_stored_row_where_it_sets_the_new_one_aside(bench, stale):
+    stale.constraints.append(NotNull("has_name", "name"))
+    bench.target("aside", "id int, reason string")
+    merge(bench, replace(RULE, quarantine="aside"))
+    assert rows_in(stale.read().where("id IN (2, 3, 5)")) == [(2, "old"), (3, None)]
+
+
+def test_no_increment_is_planned_behind_a_merge_that_was_killed(bench, stale, monkeypatch):
+    def die(*arguments, **counts):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(WriteRecord, "add", die)
+        merge(bench, RULE)
+    with pytest.raises(InvalidRule, match="merge it again"):
+        bench.plan([RULE])
+    merge(bench, RULE)
+    bench.load([RULE])
+    assert rows_in(stale.read()) == CURRENT
+
+
 def test_a_merge_on_a_key_that_repeats_is_refused(bench, stale):
     bench.source("old", LAYOUT, [*CURRENT, (1, "again")])
     with pytest.raises(InvalidRule, match="repeats"):
