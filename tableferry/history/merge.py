@@ -67,6 +67,11 @@ def apply_effects(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     return merged.drop("new")
 
 
+def updated_jobs(jobs: DataFrame, effects: DataFrame) -> DataFrame:
+    """The jobs after these effects, in their own columns only."""
+    return apply_effects(jobs, effects).select(jobs.columns)
+
+
 class JobTable:
     """The job table as of the latest merge, on top of the ``initial`` jobs.
 

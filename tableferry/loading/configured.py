@@ -1,51 +1,81 @@
-"""Run a stage whose rules, table layouts, templates and cursors are all stored in tables."""
+"""Run stages whose rules, table layouts, templates and first cursors are all stored in tables."""
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableferry.functions.progress import COMPLETED, overall_state
 from tableferry.history.cursors import highest_cursors
 from tableferry.loading.audit import Audit
+from tableferry.loading.catalogued import Catalog, open_tables, target_name
+from tableferry.loading.cursors import inherited_cursors
+from tableferry.loading.job import Stage
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.migration import Migration
+from tableferry.loading.stored import with_calls_applied
 from tableferry.operators.frames import literal_frame
 from tableferry.paths import SharedPath
 from tableferry.plans.rule import Rule
-from tableferry.plans.validation import live_columns
 from tableferry.sources.base import Source
-from tableferry.targets.folder import FolderTarget
 from tableferry.workspace import side_by_side
 
-# The catalog's type names that take no parameters.
-_PLAIN_TYPES = {
-    "smallint": T.ShortType(),
-    "integer": T.IntegerType(),
-    "bigint": T.LongType(),
-    "double precision": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "date": T.DateType(),
-    "timestamp": T.TimestampNTZType(),
-    "text": T.StringType(),
-    "text[]": T.ArrayType(T.StringType()),
-}
-
 
 class Configuration(NamedTuple):
-    """The stored ``rules``, the earlier ``jobs``, and the catalog's ``tables`` and ``columns``."""
+    """The stored ``rules``, the earlier ``jobs``, and the tables of a :class:`Catalog`."""
 
     rules: DataFrame
     jobs: DataFrame
     tables: DataFrame
-    columns: DataFrame
+    columns: DataFrame | None = None
+    keys: DataFrame | None = None
+
+
+class ConfiguredStage(NamedTuple):
+    """A planned stage, a migration that can call its jobs, and the stored rule of each target."""
+
+    stage: Stage
+    migration: Migration
+    rules: DataFrame
+
+
+def plan_configured_stage(
+    ledger: Ledger,
+    configuration: Configuration,
+    sources: Mapping[str, Source],
+    target_folder: SharedPath,
+) -> ConfiguredStage:
+    """Record pending jobs for every rule whose source table is named in ``sources``.
+
+    The ledger continues the history that the stored jobs begin: its job ids lie above theirs, and
+    an incremental shard starts from the higher of its two cursors. Once the ledger has seen a target
+    emptied, the stored cursors no longer count.
+    """
+    rules, jobs, *catalog = configuration
+    (settings, tables), stored_cursors, last_job_id = side_by_side(
+        ledger.spark,
+        lambda: open_tables(rules, Catalog(*catalog), sources, target_folder),
+        lambda: _stored_cursors(ledger, configuration, list(sources)),
+        lambda: jobs.agg(F.max("job_id")).first()[0] or 0,
+    )
+    frozen, cursors = [_rule(row) for row in settings], {}
+    for row, rule in zip(settings, frozen):
+        if not rule.truncate and rule.key is not None:
+            history = ledger.history(rule.target)
+            seeds = {} if any(job.emptying for job in history) else stored_cursors[row.target_id]
+            both = [*seeds.items(), *inherited_cursors(history, rule).items()]
+            cursors[rule.target] = dict(sorted(both))
+    named = literal_frame(
+        ledger.spark,
+        ((target_name(row), row.source_id, row.target_id, row.key_column) for row in settings),
+        "name string, source_id bigint, target_id bigint, key_column string",
+    )
+    stage = ledger.open_stage(frozen, cursors, after_job_id=last_job_id)
+    return ConfiguredStage(stage, Migration(ledger, *tables), named)
 
 
 def run_configured_stage(
@@ -55,76 +85,35 @@ def run_configured_stage(
     target_folder: SharedPath,
     workers: int = 4,
 ) -> DataFrame:
-    """Run every rule whose source table is named in ``sources``, each into a target of its own.
+    """Plan a stage with :func:`plan_configured_stage` and run it, each rule into its own target.
 
     A rule that fails is recorded and reported, and the others go on. Returns per rule its
     ``job_state`` and, if it completed, ``rows_done`` and the ``highest_key`` of those rows.
     """
-    spark = ledger.spark
-    settings, columns, saved_cursors = _settings_for(configuration, list(sources))
-    migration, rules, cursors = Migration(ledger, {}, {}), [], {}
-    layouts = {name: source.read(spark).schema for name, source in sources.items()}
-    for row in settings:
-        rule, layout = _rule(row), layouts[row.table_name]
-        templates = {
-            each.column_name: each.column_comment
-            for each in columns[row.source_id]
-            if each.column_comment is not None and each.column_name in layout.names
-        }
-        target = FolderTarget(
-            spark, target_folder / rule.target, _target_schema(columns[row.target_id], layout)
-        )
-        source = replace(sources[row.table_name], templates=templates)
-        migration.tables.sources[rule.source] = source
-        migration.tables.targets[rule.target] = target.create()
-        cursors[rule.target] = {} if rule.truncate else saved_cursors[row.target_id]
-        rules.append(rule)
-
-    stage = migration.run(ledger.open_stage(rules, cursors).stage_id, workers)
-    ran = literal_frame(
-        spark,
-        ((_rule(row).target, row.source_id, row.target_id, row.key_column) for row in settings),
-        "name string, source_id bigint, target_id bigint, key_column string",
-    )
-    return _outcomes(ran, Audit(ledger, stage.stage_id).jobs())
-
-
-def catalog_type(name: str | None) -> T.DataType | None:
-    """The Spark type for a type name of the catalog; None if the name does not determine one."""
-    if numeric := re.fullmatch(r"numeric\((\d+), ?(\d+)\)", name or ""):
-        return T.DecimalType(int(numeric[1]), int(numeric[2]))
-    if varchar := re.fullmatch(r"varchar\((\d+)\)", name or ""):
-        return T.VarcharType(int(varchar[1]))
-    return _PLAIN_TYPES.get(name)
+    stage, migration, rules = plan_configured_stage(ledger, configuration, sources, target_folder)
+    migration.run(stage.stage_id, workers)
+    return _outcomes(rules, Audit(ledger, stage.stage_id).jobs())
 
 
-def _settings_for(
-    configuration: Configuration, table_names: list[str]
-) -> tuple[list[Row], dict[int, list[Row]], dict[int, dict[int, int]]]:
-    """The rules of this stage, and the columns and cursors that they need."""
+def _stored_cursors(
+    ledger: Ledger, configuration: Configuration, table_names: list[str]
+) -> dict[int, dict[int, int]]:
+    """Per incremental target of these source tables and per shard, the highest stored cursor."""
     available = configuration.tables.where(F.col("table_name").isin(table_names))
-    sources = available.selectExpr("rel_id AS source_id", "table_name")
-    rules = configuration.rules.join(sources, "source_id").collect()
-    relations = {rel_id for rule in rules for rel_id in (rule.source_id, rule.target_id)}
-    incremental = {rule.target_id for rule in rules if not rule.truncate_first}
-    column_rows, cursor_rows = side_by_side(
-        sources.sparkSession,
-        live_columns(configuration.columns).where(F.col("rel_id").isin(relations)).collect,
-        highest_cursors(configuration.jobs.where(F.col("target_id").isin(incremental))).collect,
+    incremental = configuration.rules.where("NOT truncate_first").join(
+        available.selectExpr("rel_id AS source_id"), "source_id", "left_semi"
     )
-    columns, cursors = defaultdict(list), defaultdict(dict)
-    for row in sorted(column_rows, key=lambda row: row.column_no):
-        columns[row.rel_id].append(row)
-    for row in cursor_rows:
+    jobs = with_calls_applied(configuration.jobs.join(incremental, "target_id", "left_semi"), ledger)
+    cursors = defaultdict(dict)
+    for row in highest_cursors(jobs).collect():
         cursors[row.target_id][row.shard] = row.lastseq
-    return rules, columns, cursors
+    return cursors
 
 
 def _rule(row: Row) -> Rule:
-    """Without a key there is nothing to split by, so sound sizes give one shard and one batch."""
-    rule = Rule(
+    return Rule(
         source=str(row.source_id),
-        target=f"{row.target_id}_from_{row.source_id}",
+        target=target_name(row),
         key=row.key_column,
         priority=float(row.priority),
         shards=row.shards,
@@ -132,17 +121,6 @@ def _rule(row: Row) -> Rule:
         condition=row.row_filter,
         batch_size=row.batch_size,
     )
-    return replace(rule, shards=1, batch_size=None) if rule.problems == ["needs_key"] else rule
-
-
-def _target_schema(columns: list[Row], source: T.StructType) -> T.StructType:
-    """A column whose type the catalog leaves open, such as a record, takes the source's."""
-    source_types = {field.name: field.dataType for field in source}
-    schema = T.StructType()
-    for each in columns:
-        kind = catalog_type(each.data_type) or source_types.get(each.column_name, T.StringType())
-        schema.add(each.column_name, kind, nullable=not each.is_required)
-    return schema
 
 
 def _outcomes(rules: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each function holds the whole target against all that its keyed rule would store. A cursor never
 decides what is updated or deleted; it only tells which rows a later call or stage will still copy.
+Where the ledger has saved none, the cursor is the highest key of the target.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tableferry.loading.migration import Migration
 from tableferry.loading.writes import WriteRecord
 from tableferry.operators.constraints import clashing_keys
 from tableferry.operators.frames import union_all
-from tableferry.operators.reconcile import merge_actions, range_checksums, rows_behind_cursor
+from tableferry.operators.reconcile import highest_key, merge_actions, missing_rows, range_checksums
 from tableferry.operators.slicing import Selection
 from tableferry.plans.rule import Rule
 from tableferry.targets.base import BatchLabel
@@ -34,7 +35,7 @@ _CHANGES = ("inserted", "updated", "deleted")
 def verify(migration: Migration, rule: Rule, width: int) -> DataFrame:
     """Per range of ``width`` keys, whether the target equals its source. Nothing is changed.
 
-    ``n_pending`` of the source's rows lie above the saved cursors. A range ``has_drifted`` if it
+    ``n_pending`` of the source's rows lie above the cursors. A range ``has_drifted`` if it
     differs by more than the lack of exactly those.
     """
     rows, fitting = _offered(migration, rule, replaces_content=True)
@@ -43,16 +44,16 @@ def verify(migration: Migration, rule: Rule, width: int) -> DataFrame:
 
 
 def backfill(migration: Migration, rule: Rule) -> BatchLabel:
-    """Append the source rows at or below the target's highest key that never reached it.
+    """Append the source rows at or below the target's cursors that never reached it.
 
-    Stored rows stay as they are, and keys above that or above the saved cursors are left to the
-    next incremental load. Returns the label of the batch that holds the appended rows.
+    Stored rows stay as they are, and higher keys are left to the next incremental load. Returns the
+    label of the batch that holds the appended rows.
     """
     rows, fitting = _offered(migration, rule)
     passed = rows.where(~_is_pending(migration, rule))
     with WriteRecord.open(migration.ledger, rule, BACKFILL).running() as record:
         label = record.job.next_label
-        missing = rows_behind_cursor(passed, fitting.target.read(), rule.key)
+        missing = missing_rows(passed, fitting.target.read(), rule.key)
         record.add(fitting.target.append(fitting.checked(missing), label))
     return label
 
@@ -102,10 +103,10 @@ def _offered(migration: Migration, rule: Rule, **settings: bool) -> tuple[DataFr
 
 
 def _is_pending(migration: Migration, rule: Rule) -> Column:
-    """Whether the next increment will copy a row. Without saved cursors none is expected."""
-    if not (saved := migration.cursors([rule])[rule.target]):
-        return F.lit(False)
-    cursors = {shard: saved.get(shard, rule.start_after) for shard in range(rule.shards)}
+    """Whether the next increment will copy a row."""
+    saved, target = migration.cursors([rule])[rule.target], migration.tables.target(rule.target)
+    fallback = rule.start_after if saved else int(highest_key(target.read(), rule.key))
+    cursors = {shard: saved.get(shard, fallback) for shard in range(rule.shards)}
     return above_cursors(rule.key, rule.shards, cursors).eqNullSafe(True)
 
 

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tableferry.errors import LoadError
 from tableferry.functions.casts import coerce, storage_type
-from tableferry.functions.conversions import fill_template, outer_cast
+from tableferry.functions.conversions import BOOLEAN_TEMPLATE, fill_template, outer_cast
 from tableferry.functions.names import column, columns, quote
 from tableferry.operators.frames import with_exact_names
 
@@ -56,6 +56,21 @@ def templates_from_comments(schema: StructType) -> dict[str, str]:
     return {name: text for name, text in comments.items() if is_template(text)}
 
 
+def with_boolean_templates(rows: DataFrame, target: StructType) -> DataFrame:
+    """Give each column that feeds a boolean one of ``target`` the boolean template as its comment.
+
+    Parquet and the catalog store comments, from where :func:`templates_from_comments` reads them.
+    """
+    flags = {field.name for field in target if field.dataType == BooleanType()}
+    marked = (
+        column(name).alias(name, metadata={"comment": BOOLEAN_TEMPLATE})
+        if name in flags
+        else column(name)
+        for name in rows.columns
+    )
+    return with_exact_names(rows).select(*marked)
+
+
 def is_template(comment: str) -> bool:
     """Whether a comment holds a placeholder for its column."""
     return fill_template(comment, "one") != fill_template(comment, "another")

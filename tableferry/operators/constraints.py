@@ -185,6 +185,17 @@ def screen(
     return screened
 
 
+def list_breaches(
+    rows: DataFrame, constraints: Iterable[Constraint], around: Surroundings, name: str
+) -> DataFrame:
+    """Add a column that lists all the constraints that a row breaks, each judged on its own."""
+    listed = rows.withColumn(name, F.expr("CAST(array() AS array<string>)"))
+    for constraint in constraints:
+        judged = screen(listed, [constraint], around)
+        listed = judged.withColumn(name, F.array_compact(F.array_append(name, F.col(VERDICT))))
+    return listed.drop(VERDICT)
+
+
 def clashing_keys(
     incoming: DataFrame, key_columns: Sequence[str], stored: DataFrame | None
 ) -> DataFrame:

@@ -101,10 +101,10 @@ def merge_actions(source: DataFrame, target: DataFrame, key: str, name: str) ->
     return _paired(source, target, key).select(*values, action.alias(name))
 
 
-def rows_behind_cursor(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The source rows at or below the target's highest key that the target lacks."""
-    behind = source.where(column(key) <= highest_key(target, key))
-    return behind.join(target.select(column(key)), key, "left_anti")
+def missing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The source rows that have a key which the target lacks."""
+    keyed = source.where(column(key).isNotNull())
+    return keyed.join(target.select(column(key)), key, "left_anti")
 
 
 def missed_by_nightly_load(arrivals: DataFrame) -> DataFrame:

@@ -7,12 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.loading.configured import Configuration, run_configured_stage
+from tableferry.functions.keys import shard_of
+from tableferry.history.cursors import resume_worklist
+from tableferry.loading.audit import Audit
+from tableferry.loading.catalogued import Catalog
+from tableferry.loading.configured import Configuration, plan_configured_stage, run_configured_stage
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.requests import run_targets
+from tableferry.loading.stored import StoredJobs
 from tableferry.operators.frames import literal_frame, union_all
 from tableferry.plans import stage as planning
 from tableferry.plans.rule import Rule
+from tableferry.plans.validation import with_own_problems
 from tableferry.queries.data import (
     BILLING_SOURCES,
     POSTINGS,
@@ -21,7 +27,10 @@ from tableferry.queries.data import (
     read_tables,
     table_source,
 )
-from tableferry.workspace import output_folder
+from tableferry.sources import FrameSource
+from tableferry.workspace import output_folder, save
+
+_KEYED_SOURCES = {"src_accounts": "account_id", "src_postings": "posting_id"}
 
 
 def configured_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +44,69 @@ def configured_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_configured_stage(ledger, Configuration(*stored), sources, folder / "targets")
 
 
+def nightly_stage_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the keyed billing rules on three nights of one history: before, after and without growth."""
+    folder = output_folder(spark, "nightly_stages")
+    ledger = Ledger(spark, folder / "ledger")
+    rules, jobs, tables = read_tables(spark, data_dir, "copy_rules", "copy_jobs", "catalog_tables")
+    keyed = literal_frame(spark, _KEYED_SOURCES.items(), "table_name string, key_column string")
+    keyed = keyed.join(tables.withColumnRenamed("rel_id", "source_id"), "table_name")
+    sound = with_own_problems(rules).where("size(problems) = 0")
+    chosen = save(sound.join(keyed, ["source_id", "key_column"], "left_semi")).rows
+    whole = {name: table_source(data_dir, name) for name in _KEYED_SOURCES}
+    early = {
+        name: FrameSource(source.read(spark).where("arrived_at < TIMESTAMP_NTZ '2024-12-01'"))
+        for name, source in whole.items()
+    }
+
+    stored = [literal_frame(spark, [], "stage_id bigint, name string, shard int")]
+    for sources in (early, whole, whole):
+        stage, migration, named = plan_configured_stage(
+            ledger, Configuration(chosen, jobs, tables), sources, folder / "targets"
+        )
+        called = migration.call(ledger.jobs(stage.job_ids), workers=4)
+        for rule in {job.rule for job in called}:
+            place = (F.lit(stage.stage_id), F.lit(rule.target), shard_of(rule.key, rule.shards))
+            rows = migration.tables.target(rule.target).read()
+            stored.append(rows.select(*place).toDF(*stored[0].columns))
+
+    history = Audit(ledger)
+    starts = history.planned_jobs().selectExpr("job_id", "lastseq AS start_cursor")
+    return (
+        history.jobs()
+        .withColumnRenamed("target_id", "name")
+        .join(starts, "job_id")
+        .join(named.select("name", "target_id"), "name")
+        .join(union_all(stored).groupBy(stored[0].columns).count(), stored[0].columns, "left")
+        .selectExpr(
+            *("int(stage_id) AS stage_no", "target_id", "shard", "job_id", "start_cursor"),
+            *("lastseq", "rows_done", "nvl(count, 0) AS target_rows", "job_state"),
+        )
+    )
+
+
+def stored_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the unfinished stored jobs of the billing tables by id, and give their new records."""
+    folder = output_folder(spark, "stored_jobs")
+    jobs, tasks, tables = read_tables(spark, data_dir, "copy_jobs", "copy_tasks", "catalog_tables")
+    sources = {name: table_source(data_dir, name) for name in BILLING_SOURCES}
+    billing = tables.where(F.col("table_name").isin(*sources)).selectExpr("rel_id AS source_id")
+    worklist = resume_worklist(jobs, tasks.join(billing, "source_id", "left_semi"))
+
+    ledger = Ledger(spark, folder / "ledger")
+    stored = StoredJobs(ledger, jobs, tasks, Catalog(tables), sources, folder / "targets")
+    called = stored.call(*(row.job_id for row in worklist.select("job_id").collect()), workers=4)
+    added = ((job.job_id, job.rows_done) for job in called)
+    return (
+        stored.records()
+        .join(literal_frame(spark, added, "job_id bigint, rows_added bigint"), "job_id")
+        .select(
+            *("job_id", "target_id", "shard", "job_state"),
+            *("rows_added", "lastseq", "rows_done", "rows_total"),
+        )
+    )
+
+
 def plan_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the fleet's next stage, and give its pending jobs with their rules and cursors."""
     rules, jobs, stages = read_tables(spark, data_dir, "copy_rules", "copy_jobs", "copy_stages")

@@ -64,4 +64,6 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "duration_forecast",
         "failure_risk",
         "load_tuning_advice",
+        "nightly_stage_cycle",
+        "stored_jobs_run",
     }
