@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tableferry.errors import LoadError, failing_as
 from tableferry.functions.keys import above_cursors, shard_of
@@ -46,20 +46,23 @@ class Selection:
         """A row's key as a bigint; null without a key."""
         return (F.lit(None) if self.key is None else column(self.key)).cast("bigint")
 
+    @property
+    def predicate(self) -> Column:
+        """True for the selected rows."""
+        is_selected = F.lit(True)
+        if self.key is not None:
+            is_selected = above_cursors(self.key, self.shards, self.cursors)
+            if self.with_null_keys:
+                is_selected |= column(self.key).isNull()
+        return is_selected if self.condition is None else is_selected & F.expr(self.condition)
+
 
 def pending_rows(source: DataFrame, selection: Selection) -> DataFrame:
     """The selected rows. It is one filter, with no join, and the lowest cursor reaches the scan."""
-    rows = source
     if selection.key is not None:
         require_integer_key(source, selection.key)
-        keyed = above_cursors(selection.key, selection.shards, selection.cursors)
-        if selection.with_null_keys:
-            keyed = keyed | column(selection.key).isNull()
-        rows = rows.where(keyed)
-    if selection.condition is not None:
-        with failing_as("bad_filter"):
-            rows = rows.where(selection.condition)
-    return rows
+    with failing_as("bad_filter"):
+        return source.where(selection.predicate)
 
 
 def shard_sizes(pending: DataFrame, selection: Selection, **measures: Column) -> DataFrame:
@@ -96,10 +99,13 @@ def estimate_pending(
     )
 
 
+def is_integer(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale == 0
+
+
 def require_integer_key(source: DataFrame, key: str) -> None:
     """Refuse a key that the source lacks, or that cannot serve as a cursor."""
     if key not in source.columns:
         raise LoadError("bad_key", f"the source has no column {key!r}")
-    kind = source.schema[key].dataType
-    if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale == 0):
+    if not is_integer(kind := source.schema[key].dataType):
         raise LoadError("bad_key", f"the key {key!r} is {kind.simpleString()}, not an integer")

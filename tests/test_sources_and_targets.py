@@ -133,6 +133,18 @@ class TestDatabase:
         fetched = database.read(spark, "old", predicates)
         assert rows_in(fetched) == keys(-7, -4, -1, 2, 5, 6, 8, 9)
 
+    @pytest.mark.parametrize("split_by", [None, "size"])
+    def test_a_table_without_a_key_is_read_by_several_tasks(self, spark, database, split_by):
+        rows = [("a", None, 1), *(("b", n // 2, None if n % 5 == 0 else n) for n in range(-8, 20))]
+        frame = literal_frame(spark, rows, "name string, id int, size int")
+        database.write_new_table(frame, "old")
+        source = DatabaseSource(database, "old", 4, split_by, snapshot=False)
+        target = DatabaseTarget(spark, database, "old", connections=4, split_by=split_by)
+        for read in (source.select(spark, Selection()), target.read()):
+            assert rows_in(read) == rows_in(frame)
+            assert rows_in(read.where("size > 3")) == rows_in(frame.where("size > 3"))
+            assert read.selectExpr("spark_partition_id()").distinct().count() == 4
+
     def test_only_the_needed_columns_are_fetched(self, spark, database):
         rows = literal_frame(spark, [(1, 2, 3, 4, 5)], "id int, net int, tax int, kind int, x int")
         database.write_new_table(rows, "old")
