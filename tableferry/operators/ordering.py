@@ -2,52 +2,91 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.names import column, columns
+from tableferry.functions.keys import LOWEST_KEY, array_sql
+from tableferry.functions.names import column, columns, quote
 from tableferry.operators.frames import literal_frame, union_all
-from tableferry.operators.skew import measure_spread
+from tableferry.operators.ranges import with_range_no
+from tableferry.operators.skew import measure_spread, quantiles, skew_join
+from tableferry.operators.slicing import require_integer_key
 from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import working_folder
 
-_TIE_BREAK, _FILE, _OFFSET = "_ferry_tie_break", "_ferry_file", "_ferry_offset"
+_TIE_BREAK, _RANGE = "_ferry_tie_break", "_ferry_range"
+_FILE, _OFFSET = "_ferry_file", "_ferry_offset"
 
 
 def partition_by_key(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Shuffle rows into ascending ranges of ``within`` and ``key``, one range to a partition.
+    """Shuffle rows so that, among those equal in ``within``, keys ascend with the partitions.
 
-    A key that is too heavy for one task continues over neighbouring partitions.
+    A key that is too heavy for one task gets neighbouring partitions that hold no other key.
     """
-    order = columns([*within, key])
+    require_integer_key(rows, key)
     is_heavy = measure_spread(rows, [key]).is_heavy
     if is_heavy is None:
-        return rows.repartitionByRange(*order)
+        return rows.repartitionByRange(*columns([*within, key]))
+    n_tasks, value = SHUFFLE_PARTITIONS.of(rows.sparkSession), f"bigint({quote(key)})"
+    light, heavy = rows.where(~is_heavy), rows.where(is_heavy)
+    # There are no more heavy keys than the quantiles that have shown them.
+    sizes = dict(heavy.groupBy(F.expr(value)).count().collect())
+    n_light, (light_cuts,) = quantiles(light, [value], n_tasks)
+    fences = (max(each - step, LOWEST_KEY) for each in sizes.keys() - {None} for step in (0, 1))
+    cuts = sorted({*light_cuts, *fences})
+
+    # The null key is a range of its own. Every other range is known by the cut that it ends in.
+    task_rows = (n_light + sum(sizes.values())) / n_tasks
+    widths = [math.ceil(sizes.get(end, 0) / task_rows) or 1 for end in (None, *cuts)] + [1]
+    place = f"IF({value} IS NULL, 0, {_RANGE} + 1)"
+    first, width = (f"{array_sql(each)}[{place}]" for each in (accumulate(widths, initial=0), widths))
     # Unlike a random number, a round-robin partition stays the same when a task is run again.
-    dealt = rows.where(is_heavy).repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession))
-    both = union_all([rows.where(~is_heavy), dealt.withColumn(_TIE_BREAK, F.spark_partition_id())])
-    return both.repartitionByRange(*order, _TIE_BREAK).drop(_TIE_BREAK)
+    dealt = heavy.repartition(n_tasks).withColumn(_TIE_BREAK, F.spark_partition_id())
+    partition = F.expr(f"int({first} + nvl({_TIE_BREAK}, 0) % {width})")
+    placed = with_range_no(union_all([light, dealt]), _RANGE, key, cuts)
+    return placed.repartitionById(sum(widths), partition).drop(_TIE_BREAK, _RANGE)
 
 
 def write_key_ordered(rows: DataFrame, key: str, path: object) -> None:
-    """Write Parquet files that ascend by ``key``, within each file and from name to name.
+    """Write Parquet files that ascend by an integer ``key``, within each and from name to name.
 
-    The files' key ranges do not overlap, except in a heavy key at their ends, so a reader of a key
-    range skips all other files.
+    Two files share a key only if that heavy key is all they hold, so a reader of a key range skips
+    all other files.
     """
     partition_by_key(rows, key).sortWithinPartitions(column(key)).write.parquet(str(path))
 
 
+def file_key_ranges(stored: DataFrame, key: str, *by: str) -> DataFrame:
+    """For each ``file`` of a scan, with the partition columns ``by``, its keys and ``n_rows``."""
+    return stored.groupBy(*by, F.col("_metadata.file_path").alias("file")).agg(
+        F.min(column(key)).alias("first_key"),
+        F.max(column(key)).alias("last_key"),
+        F.count("*").alias("n_rows"),
+    )
+
+
+def read_key_range(
+    ranges: DataFrame, schema: StructType, key: str, lowest: int | None, highest: int | None
+) -> DataFrame:
+    """The rows between two keys, opening only the files whose :func:`file_key_ranges` meet them."""
+    meeting = ranges.where((F.col("first_key") <= highest) & (F.col("last_key") >= lowest))
+    files = [unquote(row.file) for row in meeting.select("file").collect()]
+    opened = ranges.sparkSession.read.schema(schema).parquet(*files)
+    return opened.where(column(key).between(lowest, highest))
+
+
 def read_numbered(
     spark: SparkSession, path: object, schema: StructType, name: str = "row_no"
 ) -> DataFrame:
     """Read the files of one write, numbering the rows from 1 in file name and stored order.
 
-    Only the files' row counts are gathered and broadcast: one row per task of that write.
+    Only the files' row counts are gathered: one row per task of that write.
     """
     stored = spark.read.schema(schema).parquet(str(path))
     placed = stored.selectExpr(
@@ -58,7 +97,8 @@ def read_numbered(
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = literal_frame(spark, starts, f"{_FILE} string, {_OFFSET} bigint")
     return (
-        placed.join(F.broadcast(offsets), _FILE)
+        skew_join(placed, offsets, [_FILE], "inner")
+        .select(columns([*placed.columns, _OFFSET]))
         .withColumn(name, F.expr(f"{_OFFSET} + {name} + 1"))
         .drop(_FILE, _OFFSET)
     )

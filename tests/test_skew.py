@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -90,3 +91,12 @@ def test_a_heavy_key_continues_over_several_ordered_files(skewed, tmp_path):
     stored = [key for keys in files for key in keys]
     assert stored == sorted(stored) and len(stored) == skewed.dropna().count()
     assert max(map(len, files)) < 0.3 * N_ROWS
+    for earlier, later in pairwise(filter(None, files)):
+        assert earlier[-1] < later[0] or len({*earlier, *later}) == 1
+
+
+def test_a_heavy_null_key_gets_files_of_its_own(skewed, tmp_path):
+    write_key_ordered(skewed.selectExpr("nullif(grp, 17) AS grp"), "grp", tmp_path / "ordered")
+    paths = sorted((tmp_path / "ordered").glob("part-*"))
+    files = [set(pq.read_table(path)["grp"].to_pylist()) for path in paths]
+    assert files[0] == files[1] == {None} and all(each == {None} for each in files if None in each)
