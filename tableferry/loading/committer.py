@@ -11,6 +11,7 @@ import time
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,10 @@ from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
 from tableferry.targets.base import Target
 from tableferry.targets.folder import FolderTarget
+from tableferry.workspace import side_by_side
+
+# So few batches per shard are committed sooner than a thread is started for them.
+_SHORT_QUEUE = 4
 
 
 class Committer:
@@ -36,6 +41,11 @@ class Committer:
     ):
         self._progress, self._in_target = progress, in_target
         self._target, self._quarantine = target, quarantine
+        self._has_emptied, self._counted = False, {}
+
+    def note_emptied(self) -> None:
+        """This call has just emptied the target, so no batch will find rows among its keys."""
+        self._has_emptied = True
 
     def recover(self) -> None:
         """Finish what a killed call has left: its open batch, and the staged ones behind it."""
@@ -53,11 +63,29 @@ class Committer:
                 queue_file.create_text(json.dumps([asdict(batch) for batch in queue]))
                 self._progress.queue_batches(shard, str(queue_file))
 
+    def commit_queues(self, queues: Mapping[int, Sequence[PreparedBatch]]) -> None:
+        """Commit each shard's staged batches in order. Long queues of renames run side by side."""
+
+        def commit_queue(shard: int) -> None:
+            with self._progress.failing_alone(shard):
+                for batch in queues[shard]:
+                    self.commit(shard, batch)
+
+        ranges = [_keys_of(shard, batch) for shard, queue in queues.items() for batch in queue]
+        if ranges and self._in_target.key is not None and not self._has_emptied:
+            self._counted = self._target.counts_near(ranges, self._in_target)
+        if self._target.takes_over_files and len(ranges) > len(queues) * _SHORT_QUEUE:
+            side_by_side(self._target.spark, *(partial(commit_queue, shard) for shard in queues))
+        else:
+            for shard in queues:
+                commit_queue(shard)
+
     def commit(self, shard: int, batch: PreparedBatch, rows: DataFrame | None = None) -> None:
         """Commit one batch from its staged files, or from ``rows`` if it has none."""
         began, label = time.monotonic(), self._progress[shard].next_label
         try:
-            self._progress.open_batch(shard, replace(batch, count_before=self._count(shard, batch)))
+            counted = replace(batch, count_before=self._count_before(shard, batch))
+            self._progress.open_batch(shard, counted)
             n_rows = batch.n_rows if rows is None else self._target.append(rows, label)
             if rows is None and n_rows > 0:
                 self._target.append_staged(self._path(batch.folder), label)
@@ -97,9 +125,20 @@ class Committer:
             self._quarantine.append_staged(self._path(batch.set_aside_folder), label)
         self._progress.close_batch(shard, batch, n_rows, seconds)
 
+    def _count_before(self, shard: int, batch: PreparedBatch) -> int:
+        is_counted_alone = self._in_target.key is not None or batch.first_key is None
+        if self._has_emptied and is_counted_alone:
+            return 0
+        known = self._counted.pop(_keys_of(shard, batch), None)
+        return self._count(shard, batch) if known is None else known
+
     def _count(self, shard: int, batch: PreparedBatch) -> int:
-        keys = KeyRange(shard, batch.n_rows, batch.first_key, batch.last_key)
-        return self._target.count_near(self._progress[shard].next_label, keys, self._in_target)
+        label = self._progress[shard].next_label
+        return self._target.count_near(label, _keys_of(shard, batch), self._in_target)
 
     def _path(self, text: str) -> SharedPath:
         return SharedPath(self._target.spark, text)
+
+
+def _keys_of(shard: int, batch: PreparedBatch) -> KeyRange:
+    return KeyRange(shard, batch.n_rows, batch.first_key, batch.last_key)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tableferry.errors import SPARK_ERRORS, LoadError, UnknownTable, as_load_error
+from tableferry.loading.committer import Committer
+from tableferry.loading.counting import SharedCount
 from tableferry.loading.job import Job
 from tableferry.loading.ledger import Ledger
 from tableferry.loading.progress import Progress
@@ -37,6 +38,13 @@ class TableCopy:
         self.rule = jobs[0].rule.runnable
         self._spark, self._ledger, self._tables = ledger.spark, ledger, tables
         self._progress = Progress(ledger, jobs)
+        self._shared_count: SharedCount | None = None
+
+    def count_with(self, shared: SharedCount) -> None:
+        """Let the backlog be counted together with those of other loads of the same source."""
+        if not self.rule.problems:
+            self._shared_count = shared
+            shared.expect(self._selection(job.shard for job in self._progress.jobs))
 
     def start(self) -> None:
         """Record the jobs as running."""
@@ -57,22 +65,18 @@ class TableCopy:
         if rule.problems:
             raise LoadError("bad_rule", f"the rule has the problems {rule.problems}")
         quarantine, fitting = tables.quarantine(rule), tables.fitting(rule)
-        selection = Selection(
-            rule.key, rule.shards, condition=rule.condition, with_null_keys=rule.start_after is None
-        )
-        writer = BatchWriter(self._progress, selection, fitting, quarantine)
+        writer = BatchWriter(self._progress, self._selection(()), fitting, quarantine)
 
         writer.committer.recover()
         if rule.truncate:
-            self._empty_once(fitting.target)
+            self._empty_once(fitting.target, writer.committer)
             self._progress.note_emptied()
         # Without a cursor, copying a second time would repeat every row.
         is_final = rule.key is None and any(job.batch_no > 0 for job in self._progress.jobs)
         if is_final or not self._progress.running_shards:
             return
 
-        cursors = {shard: self._progress[shard].lastseq for shard in self._progress.running_shards}
-        selection = replace(selection, cursors=cursors)
+        selection = self._selection(self._progress.running_shards)
         wanted = None if quarantine else fitting.target.schema.names
         pending = tables.source(rule.source).select(self._spark, selection, wanted)
         backlog = self._count(pending, selection, began)
@@ -81,11 +85,15 @@ class TableCopy:
         while batches := cutter.take(self._progress.running_shards, limit):
             writer.write(pending, batches)
 
+    def _selection(self, shards: Iterable[int]) -> Selection:
+        rule, cursors = self.rule, {shard: self._progress[shard].lastseq for shard in shards}
+        return Selection(rule.key, rule.shards, cursors, rule.condition, rule.start_after is None)
+
     def _batches_per_write(self, n_pending: int) -> int:
         n_rows = max(ROWS_PER_WRITE.of(self._spark), n_pending // _WRITES_PER_CALL, 1)
         return min(math.ceil(n_rows / (self.rule.batch_size or n_rows)), _MOST_BATCHES_PER_WRITE)
 
-    def _empty_once(self, target: Target) -> None:
+    def _empty_once(self, target: Target, committer: Committer) -> None:
         """The first job to get here empties the target, and other workers wait until it has."""
         job = self._progress.jobs[0]
         if self._ledger.is_emptied(job):
@@ -102,6 +110,7 @@ class TableCopy:
         with self._progress.emptying(own_shards[owner]):
             target.empty()
         self._ledger.mark_emptied(job)
+        committer.note_emptied()
 
     def _wait_until_emptied(self, job: Job, owner: int) -> None:
         deadline = time.monotonic() + EMPTYING_WAIT_SECONDS.of(self._spark)
@@ -113,7 +122,13 @@ class TableCopy:
 
     def _count(self, pending: DataFrame, selection: Selection, began: float) -> list[KeyRange]:
         """Each shard's whole backlog. Its highest key bounds this call, should the source grow."""
-        backlog = {row.shard: KeyRange(*row) for row in shard_sizes(pending, selection).collect()}
+        sizes = None
+        if self._shared_count is not None:
+            source = self._tables.source(self.rule.source).read(self._spark)
+            sizes = self._shared_count.backlog(source, selection)
+        if sizes is None:
+            sizes = [KeyRange(*row) for row in shard_sizes(pending, selection).collect()]
+        backlog = {whole.shard: whole for whole in sizes}
         if None in backlog:
             n_rows = backlog[None].n_rows
             raise LoadError("null_key", f"{n_rows} rows have no value in {selection.key!r}")

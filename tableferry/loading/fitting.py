@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StructType
 from tableferry.errors import LoadError, failing_as
 from tableferry.functions.casts import storage_type
 from tableferry.functions.names import column, columns
+from tableferry.loading.staging import HELPERS, KEY, TURN
 from tableferry.operators.columns import (
     REFUSED,
     align_columns,
@@ -116,20 +117,22 @@ class Fitting:
     def refers_to_itself(self) -> bool:
         return any(parent is self.target for parent in self.parents.values())
 
-    def apply(
-        self,
-        rows: DataFrame,
-        arrival: Sequence[str] = (),
-        key_scope: tuple[str, Column] | None = None,
-    ) -> Fitted:
+    def contested(self, key: str | None) -> list[Unique]:
+        """The constraints under which rows of different batches can compete for a value."""
+        uniques = (each for each in self.target.constraints if isinstance(each, Unique))
+        return [each for each in uniques if not (key in each.columns and self.keeps(key))]
+
+    def apply(self, rows: DataFrame, key_scope: tuple[str, Column] | None = None) -> Fitted:
         """Convert, arrange, coerce and screen ``rows``.
 
-        ``arrival`` names helper columns that order the rows and are kept. ``key_scope`` is a column
+        The helper columns of staged batches order the rows and are kept. ``key_scope`` is a column
         and a filter on it that all these rows meet; it spares reading most of a large target.
         """
         schema = self.target.schema
-        raw_names = [name for name in rows.columns if name not in arrival]
-        rows, keep = with_exact_names(rows, schema.names), list(arrival)
+        raw_names = [name for name in rows.columns if name not in HELPERS]
+        keep = [name for name in rows.columns if name in HELPERS]
+        precedence = {"turn": [TURN], "arrival": [KEY]} if keep else {}
+        rows = with_exact_names(rows, schema.names)
         if self.sets_aside:
             require_free_name(self.reason_column, raw_names)
             rows = rows.withColumn(_RAW, F.struct(*columns(raw_names)))
@@ -145,7 +148,7 @@ class Fitting:
             coerced = assignment_cast(align_columns(converted, schema, keep), schema)
         constraints = self._constraints(coerced)
         stored, parents = self._stored(key_scope), self._parent_rows(coerced)
-        around = Surroundings(stored, parents, arrival, breaks_ties=self.sets_aside)
+        around = Surroundings(stored, parents, breaks_ties=self.sets_aside, **precedence)
         return Fitted(screen(coerced, constraints, around), constraints, self.reason_column)
 
     def checked(self, rows: DataFrame) -> DataFrame:

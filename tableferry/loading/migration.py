@@ -14,6 +14,7 @@ from tableferry.errors import InvalidRule, JobsFailed, UnknownJob
 from tableferry.history.report import stage_report
 from tableferry.loading.audit import Audit
 from tableferry.loading.copier import TableCopy
+from tableferry.loading.counting import SharedCount
 from tableferry.loading.cursors import inherited_cursors
 from tableferry.loading.job import COPY, Job, Stage
 from tableferry.loading.ledger import Ledger
@@ -96,6 +97,7 @@ class Migration:
                 raise UnknownJob(f"job {job.job_id} records a {job.operation} and cannot be called")
             loads[job.job_id if job.runs_alone else job.load_token].append(job)
         copies = [TableCopy(self.ledger, self.tables, shards) for shards in loads.values()]
+        self._share_counts(copies)
         if workers > 1 and len(copies) > 1:
             return self._call_concurrently(copies, workers)
         finished = []
@@ -113,6 +115,17 @@ class Migration:
             if problems := rule.problems + ["shared_target"] * (uses[rule.target] > 1):
                 raise InvalidRule(f"the rule for {rule.target!r} has the problems {problems}")
 
+    def _share_counts(self, copies: Sequence[TableCopy]) -> None:
+        readers = defaultdict(list)
+        for table_copy in copies:
+            source = self.tables.sources.get(table_copy.rule.source)
+            if source is not None and source.files_id is not None:
+                readers[source.files_id].append(table_copy)
+        for together in (each for each in readers.values() if len(each) > 1):
+            shared = SharedCount()
+            for table_copy in together:
+                table_copy.count_with(shared)
+
     def _call_concurrently(self, copies: Sequence[TableCopy], workers: int) -> list[Job]:
         in_session = inheritable_thread_target(self.ledger.spark)
         started: dict[Future, str] = {}

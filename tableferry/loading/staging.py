@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.keys import array_sql
 from tableferry.functions.names import columns
 from tableferry.operators.constraints import VERDICT
+from tableferry.operators.numbering import numbered_within
 from tableferry.operators.ordering import partition_by_key
 from tableferry.operators.ranges import KeyRange, spanning, with_position
 from tableferry.operators.slicing import Selection
@@ -17,9 +21,10 @@ from tableferry.paths import SharedPath
 from tableferry.settings import FILES_PER_TASK
 from tableferry.workspace import observe
 
-# A row's batch, as a position in the list of batches being written, and its source key.
-SLOT, KEY = "_ferry_slot", "_ferry_key"
-ARRIVAL = (SLOT, KEY)
+# A row's batch, as a position among all batches being written and among those of its shard, and
+# its source key.
+SLOT, TURN, KEY = HELPERS = ("_ferry_slot", "_ferry_turn", "_ferry_key")
+_ROW_NO = "_ferry_row_no"
 
 
 class StagedBatch(NamedTuple):
@@ -30,10 +35,16 @@ class StagedBatch(NamedTuple):
     verdicts: list[str]
 
 
+def turns_of(batches: Sequence[KeyRange]) -> list[int]:
+    """For batches in shard and key order, how many of the same shard precede each."""
+    return [turn for _, own in groupby(batches, attrgetter("shard")) for turn, _ in enumerate(own)]
+
+
 def rows_of(pending: DataFrame, batches: Sequence[KeyRange], selection: Selection) -> DataFrame:
-    """The rows of these batches, which are in shard and key order, with the arrival columns."""
+    """The rows of these batches, which are in shard and key order, with the helper columns."""
     rows = pending.where(spanning(batches, selection)).withColumn(KEY, selection.key_value)
-    return with_position(rows, SLOT, batches, selection)
+    turn = F.expr(f"get({array_sql(turns_of(batches))}, {SLOT})")
+    return with_position(rows, SLOT, batches, selection).withColumn(TURN, turn)
 
 
 def stage_batches(
@@ -42,26 +53,32 @@ def stage_batches(
     expected: Sequence[KeyRange],
     folder: SharedPath,
     ordered: bool = False,
+    rows_per_file: int | None = None,
 ) -> list[StagedBatch]:
     """Write the columns ``names`` into a folder per batch; if ``ordered``, in key order.
 
-    Otherwise rows are shuffled only if there are so many batches that their files would be tiny.
+    Otherwise rows are shuffled only if tasks meet so many batches that their files would be tiny.
     Sizes and verdicts are observed during the write. If the total is not the ``expected`` one, the
     sizes are read from the footers of the files.
     """
-    if ordered:
+    if rows_per_file:
+        numbered = numbered_within(rows, _ROW_NO, by=[SLOT], order=[KEY])
+        rows = numbered.repartitionByRange(SLOT, F.expr(f"{_ROW_NO} div {rows_per_file}"))
+    elif ordered:
         rows = partition_by_key(rows, KEY, within=[SLOT])
-    elif len(expected) > FILES_PER_TASK:
+    elif _is_scattered(rows, len(expected)):
         rows = rows.hint("rebalance", SLOT)
     verdict = VERDICT if VERDICT in rows.columns else "CAST(NULL AS string)"
     fault = f"IF({verdict} IS NULL, NULL, named_struct('slot', {SLOT}, 'verdict', {verdict}))"
     observed, observation = observe(rows, faults=F.expr(f"collect_set({fault})"))
     if ordered:
-        observed = observed.sortWithinPartitions(*ARRIVAL)
+        observed = observed.sortWithinPartitions(SLOT, KEY)
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     if len(expected) == 1:
-        observed.select(columns(names)).write.parquet(str(folder / f"{SLOT}=0"))
+        writer, path = observed.select(columns(names)).write, folder / f"{SLOT}=0"
     else:
-        observed.select(*columns(names), SLOT).write.partitionBy(SLOT).parquet(str(folder))
+        writer, path = observed.select(*columns(names), SLOT).write.partitionBy(SLOT), folder
+    writer.options(**options).parquet(str(path))
 
     metrics = observation.get
     sizes = [metrics["n_rows"]] if len(expected) == 1 else [each.n_rows for each in expected]
@@ -73,3 +90,12 @@ def stage_batches(
     for slot, name in metrics["faults"]:
         staged[slot].verdicts.append(name)
     return staged
+
+
+def _is_scattered(rows: DataFrame, n_batches: int) -> bool:
+    """Whether batches would fall into many files each. A source clustered by key is not."""
+    if n_batches <= FILES_PER_TASK:
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), SLOT).distinct()
+    n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
+    return n_files > n_batches + FILES_PER_TASK * n_tasks

@@ -15,8 +15,8 @@ from tableferry.loading.committer import Committer
 from tableferry.loading.fitting import Fitted, Fitting
 from tableferry.loading.job import PreparedBatch
 from tableferry.loading.progress import Progress
-from tableferry.loading.staging import ARRIVAL, StagedBatch, rows_of, stage_batches
-from tableferry.operators.constraints import RowConstraint
+from tableferry.loading.staging import SLOT, StagedBatch, rows_of, stage_batches, turns_of
+from tableferry.operators.constraints import VERDICT, RowConstraint
 from tableferry.operators.ranges import KeyRange, spanning
 from tableferry.operators.slicing import Selection
 from tableferry.paths import SharedPath
@@ -36,56 +36,73 @@ class BatchWriter:
         self._progress, self._selection = progress, selection
         self._fitting, self._target, self._quarantine = fitting, fitting.target, quarantine
         self._in_target = selection if fitting.keeps(selection.key) else Selection()
-        self._is_ordered = progress.jobs[0].rule.runnable.ordered
-        self._needs_staging = self._target.takes_over_files or self._is_ordered or bool(quarantine)
+        self._rule, self._contested = progress.jobs[0].rule.runnable, fitting.contested(selection.key)
+        self._needs_staging = self._target.takes_over_files or self._rule.ordered or bool(quarantine)
         self.committer = Committer(progress, self._target, quarantine, self._in_target)
 
     def write(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
         """Commit these batches. A batch that cannot be written fails its shard from there on.
 
-        If a row makes the write itself raise, as a template may, the batches are halved until that
+        The outcome is that of writing them in turns, each turn the next batch of every shard, so it
+        does not depend on how many are prepared at once.
+
+        If a row makes the write itself raise, as a template may, the turns are halved until that
         row's batch stands alone, so that it takes no other down with it. A table that refers to
         itself is written batch by batch, so that no row counts on a parent that is yet to come.
         """
-        running = set(self._progress.running_shards)
-        if not (batches := [batch for batch in batches if batch.shard in running]):
-            return
+        waiting = [batches]
+        while waiting:
+            running = set(self._progress.running_shards)
+            if group := [batch for batch in waiting.pop() if batch.shard in running]:
+                waiting += reversed(self._attempt(pending, group))
+
+    def _attempt(self, pending: DataFrame, batches: list[KeyRange]) -> list[list[KeyRange]]:
+        """Settle what one write can of these batches, and return the rest in groups to go on with."""
         if len(batches) > 1 and self._fitting.refers_to_itself:
-            self._write_halves(pending, batches)
-            return
+            return _halves(batches)
         try:
-            self._write_together(pending, batches)
+            return self._write_together(pending, batches)
         except SPARK_ERRORS as raised:
             error = as_load_error(raised)
             if len(batches) > 1 and error.is_caused_by_rows:
-                self._write_halves(pending, batches)
-            else:
-                self._progress.fail((batch.shard for batch in batches), error)
-
-    def _write_halves(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
-        self.write(pending, batches[: len(batches) // 2])
-        self.write(pending, batches[len(batches) // 2 :])
+                return _halves(batches)
+            self._progress.fail((batch.shard for batch in batches), error)
+            return []
 
-    def _write_together(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
-        began, key = time.monotonic(), self._in_target.key
+    def _write_together(self, pending: DataFrame, batches: list[KeyRange]) -> list[list[KeyRange]]:
+        began, key, turns = time.monotonic(), self._in_target.key, turns_of(batches)
         key_scope = None if key is None else (key, spanning(batches, self._in_target))
-        fitted = self._fitting.apply(rows_of(pending, batches, self._selection), ARRIVAL, key_scope)
+        fitted = self._fitting.apply(rows_of(pending, batches, self._selection), key_scope)
         if len(batches) == 1 and not self._needs_staging:
             self._write_directly(fitted, batches[0], time.monotonic() - began)
-            return
+            return []
+        if max(turns) > 0 and self._may_set_winners_aside(fitted):
+            return _halves(batches)
         with ExitStack() as drafts:
             draft = drafts.enter_context(self._target.staging_area().draft_folder())
             staged = self._stage(fitted, batches, draft, drafts)
-            queues, faults = self._queue_up(fitted, batches, staged, time.monotonic() - began)
+            # A row of a later turn may have lost its value to a batch that is never committed.
+            faulty = (turn for turn, (kept, _) in zip(turns, staged) if kept.verdicts)
+            last_turn = min(faulty, default=max(turns)) if self._contested else max(turns)
+            certain = [pair for turn, *pair in zip(turns, batches, staged) if turn <= last_turn]
+            queues, faults = self._queue_up(fitted, certain, time.monotonic() - began)
             # A verdict that depends on other tables may no longer hold after a restart.
             if all(isinstance(each, RowConstraint) for each in fitted.constraints):
                 self.committer.save_queues(queues, draft)
-            for shard, queue in queues.items():
-                with self._progress.failing_alone(shard):
-                    for batch in queue:
-                        self.committer.commit(shard, batch)
+            self.committer.commit_queues(queues)
             for shard, fault in faults.items():
                 self._progress.fail([shard], fault)
+        return [[batch for turn, batch in zip(turns, batches) if turn > last_turn]]
+
+    def _may_set_winners_aside(self, fitted: Fitted) -> bool:
+        """Whether a row may have lost a unique value to one that a later constraint refuses."""
+        names = [each.name for each in fitted.constraints]
+        followed = [names.index(each.name) for each in self._contested if each.name != names[-1]]
+        if self._quarantine is None or not followed:
+            return False
+        verdicts = fitted.rows.select(VERDICT).dropna().distinct().collect()
+        *earlier, _ = sorted(names.index(name) for (name,) in verdicts) or [None]
+        return not set(followed).isdisjoint(earlier)
 
     def _write_directly(self, fitted: Fitted, batch: KeyRange, seconds: float) -> None:
         batch_no = self._progress[batch.shard].batch_no + 1
@@ -102,7 +119,7 @@ class BatchWriter:
         """Per batch, the staged rows for the target and those for the quarantine."""
         rows, set_aside = fitted.rows, [None] * len(batches)
         if (quarantine := self._quarantine) is not None:
-            offending = fitted.set_aside(quarantine.schema, ARRIVAL)
+            offending = fitted.set_aside(quarantine.schema, [SLOT])
             folder = drafts.enter_context(quarantine.staging_area().draft_folder()) / "batches"
             none_expected = [batch._replace(n_rows=0) for batch in batches]
             set_aside = stage_batches(offending, quarantine.schema.names, none_expected, folder)
@@ -111,21 +128,20 @@ class BatchWriter:
                 batch._replace(n_rows=batch.n_rows - aside.n_rows)
                 for batch, aside in zip(batches, set_aside)
             ]
-        names = self._target.schema.names
-        kept = stage_batches(rows, names, batches, draft / "batches", self._is_ordered)
+        names, layout = self._target.schema.names, (self._rule.ordered, self._rule.rows_per_file)
+        kept = stage_batches(rows, names, batches, draft / "batches", *layout)
         return list(zip(kept, set_aside))
 
     def _queue_up(
         self,
         fitted: Fitted,
-        batches: Sequence[KeyRange],
-        staged: list[tuple[StagedBatch, StagedBatch | None]],
+        staged: list[tuple[KeyRange, tuple[StagedBatch, StagedBatch | None]]],
         seconds: float,
     ) -> tuple[dict[int, list[PreparedBatch]], dict[int, LoadError]]:
         """Per shard, its batches up to the first that breaks a constraint, and that one's error."""
         queues, faults = defaultdict(list), {}
-        turns = Counter(batch.shard for batch in batches)
-        for (shard, _, first_key, last_key), (kept, aside) in zip(batches, staged):
+        turns = Counter(batch.shard for batch, _ in staged)
+        for (shard, _, first_key, last_key), (kept, aside) in staged:
             if kept.verdicts:
                 faults.setdefault(shard, fitted.error_for(kept.verdicts))
             if shard not in faults:
@@ -141,3 +157,13 @@ class BatchWriter:
                 )
                 queues[shard].append(prepared)
         return queues, faults
+
+
+def _halves(batches: list[KeyRange]) -> list[list[KeyRange]]:
+    """The earlier and the later turns, so that each half scans only its keys; or else by shard."""
+    turns = turns_of(batches)
+    places = turns if max(turns) > 0 else range(len(batches))
+    halves, middle = [[], []], max(places) / 2
+    for place, batch in zip(places, batches):
+        halves[place > middle].append(batch)
+    return halves

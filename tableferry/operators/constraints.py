@@ -26,7 +26,8 @@ class Surroundings:
     """What incoming rows are checked against.
 
     ``stored`` is the target's present content and ``parents`` holds the tables that foreign keys
-    name. Of incoming rows that share a unique value, the one with the lowest ``arrival`` passes. If
+    name. Of incoming rows that share a unique value, one of the lowest ``turn`` passes, as if
+    earlier turns were stored already, and within a turn the one with the lowest ``arrival``. If
     several are lowest none does, or with ``breaks_ties`` exactly one.
     """
 
@@ -34,6 +35,7 @@ class Surroundings:
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
     arrival: Sequence[str] = ()
     breaks_ties: bool = False
+    turn: Sequence[str] = ()
 
 
 class Constraint(ABC):
@@ -113,7 +115,8 @@ class Check(RowConstraint):
 class Unique(Constraint):
     """No two rows may agree in all these columns. A null agrees with nothing.
 
-    ``keep_lowest`` names columns that decide, ahead of arrival, which of the incoming rows passes.
+    ``keep_lowest`` names columns that decide, ahead of arrival, which of the rows of one turn passes.
+    In a load, a turn is the next batch of each shard that is called, and rows arrive by their key.
     Rows that break an earlier constraint take no value away from others.
     """
 
@@ -130,7 +133,7 @@ class Unique(Constraint):
             return rows
 
         on, best = key_names(self.columns), F.col(_FOUND)
-        rank = F.struct(*columns([*self.keep_lowest, *around.arrival]) or [F.lit(0)])
+        rank = F.struct(*columns([*around.turn, *self.keep_lowest, *around.arrival]) or [F.lit(0)])
         claims = with_key(unjudged, self.columns).select(*on, rank.alias("rank"))
         best_claims = save(
             skew_join(claims, clashes.rows, on, "inner")

@@ -19,6 +19,8 @@ class Rule:
         and negative ones too, and a null key fails the load instead of being skipped.
     :param ordered: also sort each batch by key, from file to file, so that later reads of a key
         range touch little data. This costs a shuffle.
+    :param rows_per_file: cut each ordered batch into files of exactly so many rows, but for its
+        last. This costs a second shuffle.
     :param quarantine: the name of a folder target that receives the rows breaking a constraint,
         with their raw values. It is never emptied. Without it such a row fails its batch.
     :param reason_column: the quarantine's column for the name of the broken constraint. The source
@@ -37,6 +39,7 @@ class Rule:
     ordered: bool = False
     quarantine: str | None = None
     reason_column: str = "reason"
+    rows_per_file: int | None = None
 
     @property
     def problems(self) -> list[str]:
@@ -45,6 +48,8 @@ class Rule:
         found = {
             "bad_shards": self.shards < 1,
             "bad_batch_size": self.batch_size is not None and self.batch_size < 1,
+            "bad_file_size": self.rows_per_file is not None
+            and (self.rows_per_file < 1 or not self.ordered),
             "needs_key": self.key is None and uses_key,
         }
         return [problem for problem, is_present in found.items() if is_present]
@@ -54,7 +59,7 @@ class Rule:
         """The rule as it can be followed. Without a key there is nothing to split or sort by."""
         if self.problems != ["needs_key"]:
             return self
-        return replace(self, shards=1, batch_size=None, ordered=False)
+        return replace(self, shards=1, batch_size=None, ordered=False, rows_per_file=None)
 
     @property
     def running_order(self) -> tuple:

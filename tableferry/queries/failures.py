@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType
 
 from tableferry.errors import FerryError, JobsFailed
+from tableferry.functions.keys import shard_of
 from tableferry.history.calls import job_calls
 from tableferry.loading.drill import interrupt
 from tableferry.operators.constraints import ForeignKey, NotNull
@@ -102,12 +103,15 @@ FROM src_postings JOIN batches ON posting_id BETWEEN first_key AND lastseq
 def shard_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load units into a smallint in four shards, of which only those that overflow fail."""
     migration = BillingMigration(spark, data_dir)
-    migration.add_target("units", "posting_id bigint, account_id bigint, units smallint")
+    units = migration.add_target("units", "posting_id bigint, account_id bigint, units smallint")
     stage = migration.plan([Rule("src_postings", "units", key="posting_id", shards=4)])
     migration.run(stage.stage_id)
     overall = migration.report().selectExpr("target_id", "job_state AS target_state")
-    jobs = migration.audit.jobs().join(overall, "target_id")
-    return jobs.select("shard", "job_state", "rows_total", "rows_done", "lastseq", "target_state")
+    stored = units.read().groupBy(shard_of("posting_id", 4).alias("shard")).count()
+    jobs = migration.audit.jobs().join(overall, "target_id").join(stored, "shard", "left")
+    return jobs.selectExpr(
+        "shard", "job_state", "rows_total", "nvl(count, 0) AS rows_done", "lastseq", "target_state"
+    )
 
 
 SHARD_FAILURE_ISOLATION_SQL = f"""
@@ -167,12 +171,16 @@ def table_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     migration.run(migration.plan(rules).stage_id, workers=len(rules))
     started = Window.partitionBy("stage_id").orderBy("started_at", "job_id")
-    return migration.audit.jobs().select(
+    stored = union_all(
+        target.read().select(F.lit(name).alias("target_id"), F.count("*").alias("n_stored"))
+        for name, target in migration.tables.targets.items()
+    )
+    return stored.join(migration.audit.jobs(), "target_id").select(
         F.col("target_id").alias("target_name"),
         F.row_number().over(started).alias("run_order"),
         "job_state",
         "rows_total",
-        "rows_done",
+        F.col("n_stored").alias("rows_done"),
         F.col("error_code").alias("error_kind"),
     )
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.keys import shard_of
 from tableferry.operators.frames import literal_frame, union_all
+from tableferry.operators.ordering import file_key_ranges, read_key_range
 from tableferry.plans.rule import Rule
-from tableferry.queries.data import POSTINGS, BillingMigration
+from tableferry.queries.data import POSTINGS, BillingMigration, read_table
+from tableferry.targets.folder import LOAD_BATCH, LOAD_ID
+from tableferry.workspace import save
 
 
 def tied_batches_sql(key: str, n_batches: int) -> str:
@@ -60,6 +63,54 @@ FROM placed GROUP BY ALL
 """
 
 
+def ordered_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches as sorted files of equal size, and show which a read of June's keys opens."""
+    migration = BillingMigration(spark, data_dir)
+    postings, key = migration.add_target("postings", POSTINGS), "posting_id"
+    in_june = F.when(F.col("booked_on").startswith("2024-06-"), F.col(key))
+    source = read_table(spark, data_dir, "src_postings")
+    n_rows, *wanted = source.agg(F.count("*"), F.min(in_june), F.max(in_june)).first()
+    batch_size, file_size = (max(1, -(-n_rows // parts)) for parts in (20, 64))
+    layout = {"batch_size": batch_size, "ordered": True, "rows_per_file": file_size}
+    migration.load([Rule("src_postings", "postings", key, **layout)])
+
+    files = save(file_key_ranges(postings.read_labelled(), key, LOAD_BATCH)).rows
+    found = read_key_range(files, postings.schema, key, *wanted)
+    opened = ((file.rpartition(LOAD_ID)[2], True) for file in found.inputFiles())
+    counted = file_key_ranges(found, key).selectExpr("file", "n_rows AS rows_found")
+    by_name = Window.partitionBy(LOAD_BATCH).orderBy("file")
+    return (
+        files.join(counted, "file", "left")
+        .withColumn("file", F.substring_index("file", LOAD_ID, -1))
+        .join(literal_frame(spark, opened, "file string, opened boolean"), "file", "left")
+        .fillna({"opened": False, "rows_found": 0})
+        .select(
+            F.col(LOAD_BATCH).cast("int").alias("batch_no"),
+            F.row_number().over(by_name).alias("file_no"),
+            *("first_key", "last_key", "n_rows", "opened", "rows_found"),
+        )
+    )
+
+
+ORDERED_BATCHED_LOAD_SQL = f"""
+WITH RECURSIVE {tied_batches_sql("posting_id", 20)}, sizes AS (
+    SELECT (count(*) + 63) // 64 AS file_size,
+           min(posting_id) FILTER (booked_on ^@ '2024-06-') AS lowest,
+           max(posting_id) FILTER (booked_on ^@ '2024-06-') AS highest
+    FROM src_postings
+), placed AS (
+    SELECT batch_no, posting_id, sizes.*,
+           row_number() OVER (PARTITION BY batch_no ORDER BY posting_id) - 1 AS place
+    FROM src_postings JOIN batches ON posting_id BETWEEN first_key AND lastseq, sizes
+)
+SELECT batch_no, CAST(place // file_size + 1 AS int) AS file_no, min(posting_id) AS first_key,
+       max(posting_id) AS last_key, count(*) AS n_rows,
+       (min(posting_id) <= highest AND max(posting_id) >= lowest) IS TRUE AS opened,
+       count(*) FILTER (posting_id BETWEEN lowest AND highest) AS rows_found
+FROM placed GROUP BY batch_no, file_no, lowest, highest
+"""
+
+
 def repeated_key_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch the postings by account, a key that repeats heavily, and show the saved progress."""
     migration = BillingMigration(spark, data_dir)

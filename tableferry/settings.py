@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# Up to this many batches are written without a shuffle, each task making a file for each of them.
+# Batches are written without a shuffle if that makes at most so many more files per task.
 FILES_PER_TASK = 16
 
 

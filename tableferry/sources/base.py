@@ -34,6 +34,11 @@ class Source(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Raises ``UnknownTable`` if the source does not exist."""
 
+    @property
+    def files_id(self) -> str | None:
+        """Equal for sources that read the same rows straight from files; None for any other."""
+        return None
+
     def conversions(self, spark: SparkSession) -> Mapping[str, str]:
         """The template of each column that has one. A given template overrides a comment."""
         if not self.comments_are_templates:

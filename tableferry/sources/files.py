@@ -35,6 +35,10 @@ class FileSource(Source):
     schema: StructType | str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def files_id(self) -> str | None:
+        return None if self.snapshot else repr((str(self.path), self.format, self.schema, self.options))
+
     def read(self, spark: SparkSession) -> DataFrame:
         try:
             return self._open(spark, snapshot_reader(spark))

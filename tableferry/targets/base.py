@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,10 @@ class Target(ABC):
         """
         return self.read().where(spanning([keys], selection)).count()
 
+    def counts_near(self, ranges: Sequence[KeyRange], selection: Selection) -> dict[KeyRange, int]:
+        """:meth:`count_near` for those of many keyed batches that are cheaper to count together."""
+        return {}
+
     def drop_constraint(self, name: str) -> None:
         self.constraints = [each for each in self.constraints if each.name != name]
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.functions.casts import declared_schema
-from tableferry.functions.names import columns
+from tableferry.functions.keys import array_sql
+from tableferry.functions.names import columns, quote
 from tableferry.operators.constraints import Constraint
+from tableferry.operators.ranges import KeyRange, spanning, with_position
+from tableferry.operators.slicing import Selection
 from tableferry.targets.base import BatchLabel, Target
 from tableferry.workspace import observe
 
+_POSITION = "_ferry_position"
+
 
 class CatalogTarget(Target):
     """A table addressed by name. The catalog empties it and commits each insert."""
@@ -39,3 +44,11 @@ class CatalogTarget(Target):
         observed, observation = observe(rows.select(columns(self.schema.names)))
         observed.write.insertInto(self.table)
         return observation.get["n_rows"]
+
+    def counts_near(self, ranges: Sequence[KeyRange], selection: Selection) -> dict[KeyRange, int]:
+        near = self.read().where(spanning(ranges, selection))
+        first_key = f"get({array_sql(each.first_key for each in ranges)}, {_POSITION})"
+        placed = with_position(near, _POSITION, ranges, selection)
+        within = placed.where(f"{quote(selection.key)} >= {first_key}")
+        counts = dict(within.groupBy(_POSITION).count().collect())
+        return {each: counts.get(position, 0) for position, each in enumerate(ranges)}

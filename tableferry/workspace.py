@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tableferry.errors import FerryError
 from tableferry.paths import SharedPath, unique_name
 
+_MOST_THREADS = 32
+
 _log = logging.getLogger("tableferry")
 _drafts: ContextVar[ExitStack | None] = ContextVar("drafts", default=None)
 
@@ -103,7 +105,7 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run a few independent Spark actions at the same time and return their results."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MOST_THREADS)) as pool:
         started = [pool.submit(in_session(action)) for action in actions]
     return [action.result() for action in started]
 

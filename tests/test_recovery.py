@@ -119,7 +119,7 @@ def test_rows_set_aside_survive_a_kill_exactly_once(bench):
     assert rows_in(new.read()) == sorted(row for row in ROWS if row != (4,))
 
 
-@pytest.mark.parametrize("batch_size", [None, 1_000], ids=["unshuffled", "shuffled"])
+@pytest.mark.parametrize("batch_size", [None, 500], ids=["unshuffled", "shuffled"])
 def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(bench, batch_size):
     @F.udf("bigint")
     def lost_once(key):
@@ -127,7 +127,8 @@ def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(bench, batch
             raise OSError("a loss made up for the test")
         return key
 
-    rows = bench.spark.range(1, 20_001, numPartitions=2)
+    scattered = bench.spark.range(20_000, numPartitions=2)
+    rows = scattered.selectExpr("id * 7919 % 20000 + 1 AS id")
     bench.tables.sources["old"] = FrameSource(rows.withColumn("copy", lost_once("id")))
     new = bench.target("new", "id int, copy int")
     stage = bench.load([Rule("old", "new", key="id", shards=2, batch_size=batch_size)])
