@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import quote
 from tableferry.operators.skew import skew_join
-from tableferry.workspace import Saved, save
+from tableferry.workspace import Saved, read_together, save
 
 ROOTED, ORPHAN, CIRCLE = "rooted", "orphan", "circle"
 
 
-def trace_ancestry(rows: DataFrame, key: str, parent: str) -> DataFrame:
+def trace_ancestry(rows: DataFrame, key: str, parent: str, length: str | None = None) -> DataFrame:
     """Per unique key, as ``node``: its ``fate``, and if it is rooted its ``root`` and ``depth``.
 
     A root has no parent or is its own. An ``orphan``'s chain reaches a key that is absent, and a
-    chain that never ends is a ``circle``. Each pass jumps to where the ancestor had got to, so it
-    doubles the distance covered: a chain of a million rows takes twenty passes.
+    chain that never ends is a ``circle``. A step counts for 1, or for the column ``length``. Each
+    pass jumps to where the ancestor had got to, so it doubles the distance covered: a chain of a
+    million rows takes twenty passes. Only rows that are still open are written again.
     """
     is_root = f"({quote(parent)} <> {quote(key)}) IS NOT TRUE"
-    state = _saved(
-        rows.selectExpr(
-            f"CAST({quote(key)} AS bigint) AS node",
-            f"CAST(nvl({quote(parent)}, {quote(key)}) AS bigint) AS ancestor",
-            f"IF({is_root}, 0L, 1L) AS depth",
-            f"IF({is_root}, '{ROOTED}', NULL) AS fate",
-        )
+    first = rows.selectExpr(
+        f"CAST({quote(key)} AS bigint) AS node",
+        f"CAST(nvl({quote(parent)}, {quote(key)}) AS bigint) AS ancestor",
+        f"IF({is_root}, 0L, {quote(length) if length else 1}) AS depth",
+        f"IF({is_root}, '{ROOTED}', NULL) AS fate",
     )
     # While any open chain has an end, the one nearest to its end is settled by the next pass.
-    n_open = None
-    while state.metrics["n_open"] not in (0, n_open):
-        n_open, state = state.metrics["n_open"], _saved(_jump(state.rows))
-    return state.rows.selectExpr(
+    passes, n_open = [_saved(first)], None
+    while passes[-1].metrics["n_open"] not in (0, n_open):
+        n_open = passes[-1].metrics["n_open"]
+        passes.append(_saved(_jump(passes)))
+    return _state_after(passes).selectExpr(
         "node",
         f"nvl(fate, '{CIRCLE}') AS fate",
         f"IF(fate = '{ROOTED}', ancestor, NULL) AS root",
@@ -40,15 +40,21 @@ def trace_ancestry(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    ancestors = state.selectExpr("node AS ancestor", "struct(ancestor, depth, fate) AS above")
-    moved = skew_join(state.where("fate IS NULL"), ancestors, ["ancestor"])
+def _state_after(passes: list[Saved]) -> DataFrame:
+    settled = read_together(passes).where("fate IS NOT NULL")
+    return settled.unionByName(passes[-1].rows.where("fate IS NULL"))
+
+
+def _jump(passes: list[Saved]) -> DataFrame:
+    above = "struct(ancestor, depth, fate) AS above"
+    ancestors = _state_after(passes).selectExpr("node AS ancestor", above)
+    moved = skew_join(passes[-1].rows.where("fate IS NULL"), ancestors, ["ancestor"])
     return moved.selectExpr(
         "node",
         "above.ancestor",
         "depth + above.depth AS depth",
         f"IF(above IS NULL, '{ORPHAN}', above.fate) AS fate",
-    ).unionByName(state.where("fate IS NOT NULL"))
+    )
 
 
 def _saved(state: DataFrame) -> Saved:

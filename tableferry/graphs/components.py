@@ -25,8 +25,9 @@ class Division(NamedTuple):
 
 
 def simple_edges(edges: DataFrame) -> Saved:
-    """The edges without loops, repeats and null ends."""
-    return save(edges.select("src", "dst").where("src <> dst").distinct())
+    """The edges without loops, repeats and null ends, each of ``length`` 1."""
+    distinct = edges.select("src", "dst").where("src <> dst").distinct()
+    return save(distinct.withColumn("length", F.expr("1L")))
 
 
 def connected_components(edges: Saved) -> DataFrame:
@@ -73,7 +74,7 @@ def divide(edges: Saved) -> Division:
     measured = skew_join(labelled, sizes.rows, ["component"], "inner")
     bundles = max(SHUFFLE_PARTITIONS.of(spark), edges.n_rows // limit)
     small = measured.where(F.col("n_edges") <= limit).selectExpr(
-        "src", "dst", "n_edges", f"pmod(xxhash64(component), {bundles}) AS bundle"
+        *edges.rows.columns, "n_edges", f"pmod(xxhash64(component), {bundles}) AS bundle"
     )
-    large = measured.where(F.col("n_edges") > limit).select("src", "dst")
+    large = measured.where(F.col("n_edges") > limit).select(edges.rows.columns)
     return Division(small, large if sizes.metrics["n_large"] else None)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.graphs import walks
+from tableferry.graphs.chains import only_edges, shorten
 from tableferry.graphs.components import divide, simple_edges
-from tableferry.operators.skew import skew_join
+from tableferry.operators.skew import lookup, skew_join
 from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import read_together, save
 
@@ -33,23 +34,28 @@ def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return searched if large is None else searched.unionByName(_search_by_joins(large, starts))
 
 
-def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each pass adds leaps as long as the way covered so far: a thousand hops take ten passes."""
+def _search_by_joins(large: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each pass follows only the edges to the nodes that the last one has reached or brought nearer.
+
+    A node with a single way on reaches a start only by that way, so such nodes take no pass at all.
+    """
+    edges = save(large)
+    passing = only_edges(edges.rows, "src").subtract(starts.select("start"))
+    shortened, skipped = shorten(edges, lookup(edges.rows, passing, ["src"], "left_semi"))
+    incoming = shortened.rows.withColumnRenamed("dst", "node")
     steps = [save(starts.selectExpr("start", "start AS node", "0 AS hops"))]
-    leaps, length = edges.selectExpr("dst AS node", "src"), 1
     while steps[-1].n_rows:
-        leaps, found = save(leaps).rows, read_together(steps)
-        further = (
-            skew_join(leaps, found, ["node"], "inner")
-            .groupBy("start", F.col("src").alias("node"))
-            .agg((F.min("hops") + length).alias("hops"))
-        )
-        steps.append(save(further.join(found, ["start", "node"], "left_anti")))
-        leaps, length = _doubled(leaps), 2 * length
-    return read_together(steps).where("hops > 0")
-
-
-def _doubled(leaps: DataFrame) -> DataFrame:
-    first_halves = leaps.selectExpr("node AS origin", "src AS node")
-    both = skew_join(leaps, first_halves, ["node"], "inner").where("origin <> src")
-    return both.selectExpr("origin AS node", "src").distinct()
+        further = skew_join(incoming, steps[-1].rows, ["node"], "inner")
+        offers = _fewest(further.selectExpr("start", "src AS node", "int(hops + length) AS hops"))
+        known = _fewest(read_together(steps)).withColumnRenamed("hops", "known")
+        compared = offers.join(known, ["start", "node"], "left")
+        steps.append(save(compared.where("known IS NULL OR hops < known").drop("known")))
+    found = _fewest(read_together(steps))
+    if skipped is not None:
+        behind = lookup(skipped, found.withColumnRenamed("node", "root"), ["root"], "inner")
+        found = found.union(behind.selectExpr("start", "node", "int(hops + depth)"))
+    return found.where("hops > 0")
+
+
+def _fewest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("start", "node").agg(F.min("hops").alias("hops"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.graphs import walks
+from tableferry.graphs.chains import only_edges, shorten
 from tableferry.graphs.components import divide, simple_edges
 from tableferry.operators.frames import union_all
 from tableferry.operators.skew import lookup, skew_join
@@ -18,27 +19,46 @@ def layers(edges: DataFrame) -> DataFrame:
     """``wave`` and ``on_circle`` for every ``node`` that refers to another; the rest are in wave 0.
 
     A node's wave is one more than the highest among those it refers to. It has none if it lies on a
-    circle or leads to one. Small components are walked inside tasks. Large ones are trimmed by
-    joins until they fall apart into small ones, or until only circles hold them together.
+    circle or leads to one. Small components are walked inside tasks. In large ones, chains are
+    shortened and the rest is trimmed by joins, until they fall apart into small ones or until only
+    circles hold them together.
     """
-    small, large = divide(simple_edges(edges))
+    return _layers(simple_edges(edges))
+
+
+def _layers(edges: Saved) -> DataFrame:
+    small, large = divide(edges)
     walked = (
         small.groupBy("bundle")
         .applyInArrow(walks.layer, "node bigint, wave int, on_circle boolean")
         .where("wave IS NULL OR wave > 0")
     )
-    if large is None:
-        return walked
-    return walked.unionByName(_layers_by_trimming(save(large.withColumn("turn", F.lit(1)))))
+    return walked if large is None else walked.unionByName(_layers_along_chains(save(large)))
+
+
+def _layers_along_chains(edges: Saved) -> DataFrame:
+    """Of nodes in a row with one edge in and one out, the last stands for all of them."""
+    inner = save(only_edges(edges.rows, "src").intersect(only_edges(edges.rows, "dst"))).rows
+    leaving = skew_join(edges.rows, inner, ["src"], "left_semi")
+    shortened, skipped = shorten(edges, skew_join(leaving, inner.toDF("dst"), ["dst"], "left_semi"))
+    known = _layers_by_trimming(shortened)
+    if skipped is None:
+        return known
+    roots = known.withColumnRenamed("node", "root")
+    return known.unionByName(
+        lookup(skipped, roots, ["root"]).selectExpr(
+            "node", "int(wave + depth) AS wave", "root IS NULL OR on_circle AS on_circle"
+        )
+    )
 
 
 def _layers_by_trimming(edges: Saved) -> DataFrame:
     """No wave depends on that of an unreferred node, so those nodes are set aside until last."""
-    steps = _trim(edges, ["src"], down_to=edges.n_rows // 2)
+    steps = _trim(edges, ["src"], down_to=edges.n_rows * 3 // 4)
     if steps[-1].n_rows == edges.n_rows:
         return _layers_below_circles(edges)
-    known = [save(layers(steps[-1].rows))]
-    wave = F.expr("IF(bool_or(is_stuck), NULL, nvl(max(wave), 0) + 1) AS wave")
+    known = [save(_layers(steps[-1]))]
+    wave = F.expr("IF(bool_or(is_stuck), NULL, int(max(nvl(wave, 0) + length))) AS wave")
     for step in reversed(steps[:-1]):
         set_aside = lookup(step.rows, _continued(step.rows, "src"), ["src"], "left_anti")
         parents = read_together(known).selectExpr("node AS dst", "wave", "wave IS NULL AS is_stuck")
@@ -48,21 +68,18 @@ def _layers_by_trimming(edges: Saved) -> DataFrame:
 
 
 def _layers_below_circles(edges: Saved) -> DataFrame:
-    """A node's wave is the turn in which trimming dead ends removes its last edge."""
-    steps = _trim(edges, ["dst"])
+    """Trimming dead ends leaves the circles and all that leads to them. The rest has no circle."""
+    stuck = _trim(edges, ["dst"])[-1]
     facts = [
-        read_together(steps).selectExpr("src AS node", "turn"),
-        steps[-1].rows.selectExpr("src AS node", "true AS is_stuck"),
-        _nodes_on_circles(steps[-1]).selectExpr("node", "true AS on_circle"),
+        stuck.rows.selectExpr("src AS node", "false AS on_circle"),
+        _nodes_on_circles(stuck).selectExpr("node", "true AS on_circle"),
     ]
-    return (
-        union_all(facts)
-        .groupBy("node")
-        .agg(
-            F.expr("IF(count(is_stuck) = 0, max(turn), NULL) AS wave"),
-            F.expr("count(on_circle) > 0 AS on_circle"),
-        )
-    )
+    no_wave = F.expr("int(NULL) AS wave"), F.expr("bool_or(on_circle) AS on_circle")
+    waveless = union_all(facts).groupBy("node").agg(*no_wave)
+    if stuck.n_rows == edges.n_rows:
+        return waveless
+    below = lookup(edges.rows, stuck.rows.select("src").distinct(), ["src"], "left_anti")
+    return waveless.unionByName(_layers(save(below)))
 
 
 def _trim(edges: Saved, ends: Sequence[str], down_to: int = 0) -> list[Saved]:
@@ -72,7 +89,7 @@ def _trim(edges: Saved, ends: Sequence[str], down_to: int = 0) -> list[Saved]:
         kept = steps[-1].rows
         for end in ends:
             kept = lookup(kept, _continued(steps[-1].rows, end), [end], "left_semi")
-        steps.append(save(kept.selectExpr("src", "dst", "turn + 1 AS turn")))
+        steps.append(save(kept.select("src", "dst", "length")))
     return steps
 
 
@@ -98,7 +115,7 @@ def _nodes_on_circles(edges: Saved) -> DataFrame:
         alike = coloured.where("src_colour = dst_colour")
         is_settled = F.expr("src_colour.ahead = src_colour.lowest")
         found.append(save(alike.where(is_settled).selectExpr("src AS node")).rows)
-        edges = save(alike.where(~is_settled).select("src", "dst", "turn"))
+        edges = save(alike.where(~is_settled).select("src", "dst", "length"))
     return union_all(found)
 
 

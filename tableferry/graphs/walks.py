@@ -33,11 +33,12 @@ def layer(edges: pa.Table) -> pa.Table:
     sorter = TopologicalSorter(parents)
     with suppress(CycleError):
         sorter.prepare()
-    waves, wave = {}, 0
+    waves, lengths = {}, _neighbours(edges, "src", "length")
     while ready := sorter.get_ready():
-        waves.update(dict.fromkeys(ready, wave))
+        for node in ready:
+            steps = zip(parents.get(node, ()), lengths.get(node, ()))
+            waves[node] = max((waves[parent] + length for parent, length in steps), default=0)
         sorter.done(*ready)
-        wave += 1
     children = _neighbours(edges, "dst", "src")
     on_circle = _on_circles(parents, children, parents.keys() - waves.keys())
     nodes = list(parents.keys() | waves.keys())

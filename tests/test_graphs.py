@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from tableferry import workspace
 from tableferry.graphs.ancestry import trace_ancestry
 from tableferry.graphs.components import connected_components, simple_edges
 from tableferry.graphs.dependents import dependents
@@ -76,6 +77,37 @@ def test_a_long_chain_in_a_large_component_is_followed_in_few_passes(spark, conf
     assert len({path.rpartition("/")[0] for path in found.inputFiles()}) < 20
 
 
+@pytest.fixture
+def saved_sizes(monkeypatch) -> list[int]:
+    """The number of rows of every intermediate result."""
+    sizes, saved = [], workspace.Saved
+
+    def recording(*parts) -> workspace.Saved:
+        sizes.append(saved(*parts).n_rows)
+        return saved(*parts)
+
+    monkeypatch.setattr(workspace, "Saved", recording)
+    return sizes
+
+
+def test_the_edges_around_a_hub_are_never_multiplied(spark, configure, saved_sizes):
+    configure(GRAPH_EDGES.name, 2)
+    spokes = spark.range(1, 1001).selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
+    found = dependents(spokes, literal_frame(spark, keys(-1), "start bigint"))
+    assert rows_in(found) == [(-1, 0, 1), *((-1, node, 2) for node in range(1, 1001))]
+    assert max(saved_sizes) < 5000
+
+
+def test_a_long_chain_below_a_circle_is_layered_in_few_passes(spark, configure, saved_sizes):
+    configure(GRAPH_EDGES.name, 4)
+    ring = [(2000 + node, 2000 + (node + 1) % 5) for node in range(5)]
+    links = [*((node + 1, node) for node in range(1001)), (1001, 1002), (1002, 1001), *ring]
+    layered = layers(literal_frame(spark, links, "src bigint, dst bigint"))
+    circling = [(node, None, True) for node in (1001, 1002, *range(2000, 2005))]
+    assert rows_in(layered) == [*((node, node, False) for node in range(1, 1001)), *circling]
+    assert len(saved_sizes) < 60
+
+
 def test_components_are_found_although_no_task_sees_a_whole_one(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     dice = random.Random(3)

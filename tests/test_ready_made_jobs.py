@@ -28,8 +28,10 @@ ADAPTIVE = (
     "job_attempts",
     "key_ordered_write",
     "latest_target_status",
+    "load_waves",
     "migration_groups",
     "missed_rows_audit",
+    "ordered_batched_load",
     "peak_concurrency",
     "plan_stage",
     "quarantine_load",
