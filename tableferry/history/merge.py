@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.progress import STATE_AFTER_STEP, state_after
 from tableferry.history.calls import once_each
+from tableferry.operators.frames import union_all
 from tableferry.operators.skew import lookup
 from tableferry.paths import SharedPath
 from tableferry.workspace import observe, side_by_side
@@ -73,56 +74,72 @@ def updated_jobs(jobs: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 class JobTable:
-    """The job table as of the latest merge, on top of the ``initial`` jobs.
+    """The job table as of the latest merge, on top of the ``planned`` jobs, which may grow.
 
     Each merge adds a folder in one step: the commits it has ``seen`` for the first time, the merged
-    ``jobs``, and the commits it has ``set_aside`` because their job is unknown.
+    ``jobs``, and the commits it has ``set_aside`` because their job is unknown. The first merge that
+    finds such a job among the planned ones takes it in, and applies the commits that waited for it.
     """
 
-    def __init__(self, spark: SparkSession, path: object, initial: DataFrame):
-        self._spark, self._path, self._initial = spark, SharedPath(spark, path), initial
+    def __init__(self, spark: SparkSession, path: object, planned: DataFrame):
+        self._spark, self._path, self._planned = spark, SharedPath(spark, path), planned
 
     def jobs(self) -> DataFrame:
         return self._latest_jobs().drop(*_DECIDERS)
 
     def set_aside(self) -> DataFrame | None:
-        """The commits of unknown jobs; None if no commit has been merged yet."""
-        folders = _parts(self._merges(), "set_aside")
-        return self._spark.read.parquet(*folders) if folders else None
+        """The commits of jobs that are still unknown; None if no commit has been merged yet."""
+        if not self._merges():
+            return None
+        strays = self._strays()
+        return _of_unknown_jobs(strays, strays, self._latest_jobs())
 
     def merge(self, commits: DataFrame) -> int:
-        """Apply the commits that no earlier merge has seen, and return their number."""
-        merges = self._merges()
+        """Take in new jobs, apply the commits that no earlier merge has seen, and count those."""
+        merges, newcomers = self._merges(), None
         if merges:
             seen = self._spark.read.schema("commit_id bigint").parquet(*_parts(merges, "seen"))
             commits = commits.join(seen, "commit_id", "left_anti")
+            newcomers = self._planned.join(self._latest_jobs(), "job_id", "left_anti")
+            newcomers = None if newcomers.isEmpty() else newcomers
         with self._path.draft_folder() as draft:
             folder = draft / "merge"
             observed, observation = observe(once_each(commits, *_EFFECTIVE_COLUMNS))
             observed.write.parquet(str(folder / "seen"))
-            if n_fresh := observation.get["n_rows"]:
+            if (n_fresh := observation.get["n_rows"]) or newcomers is not None:
                 fresh = self._spark.read.schema(observed.schema).parquet(str(folder / "seen"))
-                self._apply(fresh, commits, folder)
+                self._apply(fresh, commits, newcomers, folder)
                 folder.move_to(self._path / f"merge_{len(merges) + 1:09d}")
         return n_fresh
 
-    def _apply(self, fresh: DataFrame, delivered: DataFrame, folder: SharedPath) -> None:
-        jobs = self._latest_jobs()
-        merged = apply_effects(jobs, commit_effects(fresh))
-        unknown = fresh.select("job_id").distinct().join(jobs, "job_id", "left_anti")
-
-        def set_aside() -> None:
-            strays = lookup(delivered, unknown, ["job_id"], "left_semi").select(delivered.columns)
-            strays.distinct().write.parquet(str(folder / "set_aside"))
-
-        side_by_side(self._spark, lambda: merged.write.parquet(str(folder / "jobs")), set_aside)
+    def _apply(
+        self, fresh: DataFrame, delivered: DataFrame, newcomers: DataFrame | None, folder: SharedPath
+    ) -> None:
+        jobs, due = self._latest_jobs(), fresh
+        if newcomers is not None:
+            waiting = lookup(self._strays(), newcomers.select("job_id"), ["job_id"], "left_semi")
+            jobs, due = union_all([jobs, newcomers]), fresh.union(waiting.select(fresh.columns))
+        merged = apply_effects(jobs, commit_effects(due))
+        side_by_side(
+            self._spark,
+            lambda: merged.write.parquet(str(folder / "jobs")),
+            lambda: _of_unknown_jobs(delivered, fresh, jobs).write.parquet(str(folder / "set_aside")),
+        )
+
+    def _strays(self) -> DataFrame:
+        return self._spark.read.parquet(*_parts(self._merges(), "set_aside"))
 
     def _merges(self) -> list[SharedPath]:
         return [self._path / name for name in self._path.names()]
 
     def _latest_jobs(self) -> DataFrame:
         merges = self._merges()
-        return self._spark.read.parquet(str(merges[-1] / "jobs")) if merges else self._initial
+        return self._spark.read.parquet(str(merges[-1] / "jobs")) if merges else self._planned
+
+
+def _of_unknown_jobs(commits: DataFrame, among: DataFrame, jobs: DataFrame) -> DataFrame:
+    unknown = among.select("job_id").distinct().join(jobs, "job_id", "left_anti")
+    return lookup(commits, unknown, ["job_id"], "left_semi").select(commits.columns).distinct()
 
 
 def _parts(merges: list[SharedPath], name: str) -> list[str]:

@@ -44,10 +44,14 @@ class LiveTable:
         """The rows that a delivery since the last compaction has inserted or updated."""
         return self._changes.read_batch(_label(delivery_no))
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of these ``keys`` without aggregating any other."""
+        changes = self._changes.read_labelled()
+        if keys is not None:
+            changes = changes.join(keys, self._key, "left_semi")
         values = (name for name in self._changes.schema.names if name not in self._key)
         latest = (F.max_by(name, LOAD_BATCH).alias(name) for name in values)
-        return self._changes.read_labelled().groupBy(*self._key).agg(*latest)
+        return changes.groupBy(*self._key).agg(*latest)
 
 
 def _label(delivery_no: int) -> BatchLabel:

@@ -79,7 +79,7 @@ class ProgressMonitor:
         self._effects.upsert(changed, delivery_no)
         moved = self._jobs.join(self._effects.changed_by(delivery_no), "job_id", "left_semi")
         affected = lookup(self._jobs, moved.select(LOAD).distinct(), LOAD, "left_semi")
-        self._loads.upsert(_progress_of(affected, self._effects.read()), delivery_no)
+        self._loads.upsert(_progress_of(affected, self._effects.read(affected)), delivery_no)
 
 
 class StallMonitor:

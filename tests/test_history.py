@@ -69,6 +69,18 @@ def test_merges_of_late_and_overlapping_commits_equal_one_merge(spark, awkward_t
     assert_matches_sql(table.set_aside(), unknown, awkward_tables)
 
 
+def test_commits_that_were_set_aside_apply_once_when_their_job_appears(
+    spark, awkward_tables, tmp_path
+):
+    jobs, commits = read_tables(spark, awkward_tables, "copy_jobs", "copy_commits")
+    JobTable(spark, tmp_path / "jobs", jobs.where("job_id % 3 > 0")).merge(commits)
+    table = JobTable(spark, tmp_path / "jobs", jobs)
+    assert [table.merge(commits) for _ in range(2)] == [0, 0]
+
+    assert_matches_sql(table.jobs(), JOB_RECORD_MERGE_SQL, awkward_tables)
+    assert table.set_aside().join(jobs, "job_id").isEmpty()
+
+
 def test_a_purge_writes_the_rest_and_keeps_every_cursor(spark, sample_tables, tmp_path):
     history = read_tables(spark, sample_tables, "copy_stages", "copy_jobs", "copy_tasks")
     outcome = purge_history(*history, datetime(2024, 7, 1), tmp_path / "rest")

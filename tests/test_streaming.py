@@ -18,7 +18,7 @@ from tableferry.streaming.live_table import LiveTable
 from tableferry.streaming.loads import stream_load
 from tableferry.streaming.monitors import ProgressMonitor, StallMonitor, ThroughputMonitor
 from tableferry.targets import FolderTarget
-from tests.workbench import keys, rows_in
+from tests.workbench import keys, plan_of, rows_in
 
 # Clocks in the session's time zone skip this hour.
 HOUR = datetime(2024, 3, 10, 2)
@@ -139,3 +139,14 @@ def test_a_live_table_keeps_the_latest_values_across_compactions(spark, tmp_path
     for delivery_no, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(3, 3)], [(1, None)]]):
         table.upsert(literal_frame(spark, rows, layout), delivery_no)
     assert rows_in(table.read()) == [(1, None), (2, 1), (3, 3)]
+
+
+def test_a_live_table_picks_the_wanted_keys_before_it_aggregates(spark, tmp_path):
+    layout = "id int, value int"
+    table = LiveTable(spark, tmp_path / "live", layout, ["id"])
+    for delivery_no, rows in enumerate(([(1, 10), (2, 20)], [(1, 11), (3, 30)])):
+        table.upsert(literal_frame(spark, rows, layout), delivery_no)
+    wanted = table.read(literal_frame(spark, keys(1, 1, 2, 9), "id int"))
+    plan = plan_of(wanted)
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+    assert rows_in(wanted) == [(1, 11), (2, 20)]
