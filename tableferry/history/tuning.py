@@ -37,8 +37,10 @@ def tuning_advice(
       stays unless that is faster.
     * Priority: longer loads first, so that none is left running alone at the end of a stage.
 
-    ``basis`` says why the advice is limited, if it is, and ``attainable_s`` is the time without
-    that limit: it shows which keyless rules are worth finding a key for.
+    ``needed_shards`` is the need whatever ``max_shards`` allows, and ``bounded_by`` names the bounds
+    on shards and batch size that the best settings lie beyond. ``basis`` says why the advised shards
+    are fewer than needed, if they are. ``attainable_s`` is the time without any of these limits: it
+    shows which keyless rules are worth finding a key for, and which are worth more workers.
     """
     history, commit_s = side_by_side(
         rules.sparkSession,
@@ -55,22 +57,27 @@ def tuning_advice(
             f"(worked_s + {history.metrics['between_failures_s']}D) / (n_failures + 1)"
         ),
         "copy_s": "greatest(typical_work_s - typical_commits * commit_s, typical_work_s / 10)",
+        "sound_shards": "IF(key_column IS NULL, 1, greatest(shards, 1))",
+        "sound_batch": "IF(key_column IS NOT NULL AND batch_size > 0, batch_size, NULL)",
+        "needed_shards": f"ceil(copy_s / {goal_s}D)",
+        "best_shards": "greatest(needed_shards, sound_shards)",
+        "allowed_shards": f"int(least(best_shards, greatest({max_shards}, sound_shards)))",
         "basis": """CASE WHEN copy_s IS NULL THEN 'no_history'
                          WHEN key_column IS NULL THEN 'no_key'
                          WHEN NOT truncate_first AND NOT is_finished THEN 'unfinished_stage'
+                         WHEN allowed_shards < best_shards THEN 'max_shards'
                          ELSE 'history' END""",
-        "sound_shards": "IF(key_column IS NULL, 1, greatest(shards, 1))",
-        "sound_batch": "IF(key_column IS NOT NULL AND batch_size > 0, batch_size, NULL)",
-        "needed_shards": f"int(least(ceil(copy_s / {goal_s}D), {max_shards}))",
-        "best_shards": "greatest(needed_shards, sound_shards)",
         "interval_rows": "typical_rows / copy_s * sqrt(2 * commit_s * between_failures_s)",
-        "best_batch": (
-            f"int(round(least(greatest(interval_rows, {_SMALLEST_BATCH}), {_LARGEST_BATCH}), -3))"
-        ),
-        "advised_shards": "IF(basis = 'history', best_shards, sound_shards)",
+        "best_batch": f"""IF(interval_rows < {_SMALLEST_BATCH},
+            greatest(floor(interval_rows), 1), round(interval_rows, -3))""",
+        "allowed_batch": f"int(least(greatest(best_batch, {_SMALLEST_BATCH}), {_LARGEST_BATCH}))",
+        "bounded_by": """nullif(concat_ws(',', IF(allowed_shards < best_shards, 'max_shards', NULL),
+            IF(allowed_batch > best_batch, 'smallest_batch', NULL),
+            IF(allowed_batch < best_batch, 'largest_batch', NULL)), '')""",
+        "advised_shards": "IF(basis IN ('history', 'max_shards'), allowed_shards, sound_shards)",
         "advised_batch_size": f"""IF(key_column IS NOT NULL
-            AND {_seconds("advised_shards", "best_batch")}
-              < {_seconds("advised_shards", "sound_batch")}, best_batch, sound_batch)""",
+            AND {_seconds("advised_shards", "allowed_batch")}
+              < {_seconds("advised_shards", "sound_batch")}, allowed_batch, sound_batch)""",
         "expected_s": _seconds("sound_shards", "sound_batch"),
         "advised_s": _seconds("advised_shards", "advised_batch_size"),
         "attainable_s": f"least({_seconds('best_shards', 'best_batch')}, advised_s)",
@@ -80,8 +87,8 @@ def tuning_advice(
         rules.join(history.rows, _KIND_OF_LOAD, "left")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
         .select(
-            *("source_id", "target_id", "basis", "n_loads"),
-            *("shards", "advised_shards", "batch_size", "advised_batch_size"),
+            *("source_id", "target_id", "basis", "bounded_by", "n_loads"),
+            *("shards", "needed_shards", "advised_shards", "batch_size", "advised_batch_size"),
             *("priority", "advised_priority", "expected_s", "advised_s", "attainable_s"),
         )
         .fillna({"n_loads": 0})

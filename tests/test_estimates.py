@@ -6,6 +6,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -104,12 +105,13 @@ def test_forecast_durations_beat_a_constant_cost_per_row(spark, sample_tables):
     assert errors.mean() <= 0.75 * baseline[1]
 
 
-def test_jobs_that_fail_get_higher_risks(spark, sample_tables):
-    scored = outlook.failure_risk(spark, sample_tables).toPandas()
+@pytest.mark.parametrize(("size", "least_auc"), [("sf0.01", 0.65), ("sf0.1", 0.75)])
+def test_jobs_that_fail_get_higher_risks(spark, sample_tables, size, least_auc):
+    scored = outlook.failure_risk(spark, str(Path(sample_tables).with_name(size))).toPandas()
     n_failed, n_completed = scored["failed"].sum(), (~scored["failed"]).sum()
     wins = scored["risk"].rank()[scored["failed"]].sum() - n_failed * (n_failed + 1) / 2
     assert scored["risk"].between(0, 1).all()
-    assert wins / (n_failed * n_completed) >= 0.65
+    assert wins / (n_failed * n_completed) >= least_auc
 
 
 def test_forecasts_do_not_see_the_outcomes_that_they_predict(spark, sample_tables):
@@ -175,7 +177,7 @@ def test_a_slow_load_is_advised_more_shards_batches_and_an_early_start(spark):
             jobs.append((number, 1, number, 0, 0, n_rows, n_rows, seconds, None, "completed"))
             tasks.append((number, number, number, key, True, None, None))
     tables = {"copy_rules": rules, "copy_jobs": jobs, "copy_tasks": tasks, "copy_commits": []}
-    frames = (literal_frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items())
+    frames = [literal_frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()]
     slow, quick, keyless, new = tuning_advice(*frames, goal_s=60).orderBy("target_id").collect()
 
     assert (slow.advised_shards, slow.advised_s) == (10, pytest.approx(60, rel=0.01))
@@ -186,3 +188,8 @@ def test_a_slow_load_is_advised_more_shards_batches_and_an_early_start(spark):
         (1, None)
     ] * 3
     assert (keyless.basis, new.basis) == ("no_key", "no_history")
+
+    capped = tuning_advice(*frames, goal_s=60, max_shards=4).orderBy("target_id").first()
+    assert (capped.needed_shards, capped.advised_shards) == (10, 4)
+    assert (capped.basis, capped.bounded_by, slow.bounded_by) == ("max_shards", "max_shards", None)
+    assert capped.attainable_s == slow.advised_s < capped.advised_s
