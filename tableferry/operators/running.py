@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.operators.ranges import with_range_no
-from tableferry.operators.skew import measure_spread
+from tableferry.operators.skew import measure_spread, skew_join
+from tableferry.workspace import save
 
 _BLOCK, _PLACE, _CARRIED = "_ferry_block", "_ferry_place", "_ferry_carried"
 
@@ -130,9 +132,17 @@ class _Blocks:
             .where("n_in_block > 0")
             .select(F.struct(*self.key).alias(_PLACE), F.struct(*carried).alias(_CARRIED))
         )
-        joined = within.withColumn(_PLACE, F.struct(*self.key)).join(
-            F.broadcast(other_blocks), _PLACE, "left"
-        )
+        placed = within.withColumn(_PLACE, F.struct(*self.key))
+        if _has_fixed_size(other_blocks.schema):
+            joined = placed.join(F.broadcast(other_blocks), _PLACE, "left")
+        else:
+            joined = skew_join(placed, save(other_blocks).rows, [_PLACE])
         for name, each in aggregates.items():
             joined = joined.withColumn(name, each.combine(F.col(name), F.col(_CARRIED)[name]))
         return joined.drop(_BLOCK, _PLACE, _CARRIED)
+
+
+def _has_fixed_size(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_has_fixed_size(field.dataType) for field in kind)
+    return isinstance(kind, (T.NumericType, T.BooleanType, T.DatetimeType))

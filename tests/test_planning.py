@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tableferry.functions.conversions import BOOLEAN_TEMPLATE
 from tableferry.plans import discovery
 from tableferry.plans.stage import plan_stage
-from tableferry.queries.data import read_tables
+from tableferry.queries import ready_made_jobs
+from tableferry.queries.data import read_table, read_tables
 from tests.workbench import rows_in
 
 CATALOG = ("catalog_tables", "catalog_columns", "catalog_keys")
@@ -62,3 +65,40 @@ def test_marked_keys_are_found_again_as_key_options(spark, sample_tables):
     wanted = set(rows_in(marked.where("is_new"), "source_id", "column_name"))
     assert wanted and wanted <= set(rows_in(found, "source_id", "key_column"))
     assert discovery.key_options(tables, updated, keys).where("is_new").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "is_change", "told", "stored"),
+    [
+        *(
+            (job, "copy_rules", is_change, ("source_id", "target_id"), ("source_id", "target_id"))
+            for job, is_change in (
+                ("rules_from_table_names", "is_new"),
+                ("rules_from_primary_keys", "is_new"),
+                ("rules_from_key_options", "verdict = 'new'"),
+            )
+        ),
+        (
+            "boolean_template_assignment",
+            "catalog_columns",
+            "true",
+            ("source_id", "column_name", "new_comment"),
+            ("rel_id", "column_name", "column_comment"),
+        ),
+        (
+            "key_option_assignment",
+            "catalog_columns",
+            "is_new",
+            ("source_id", "column_name", "wrapper_options"),
+            ("rel_id", "column_name", "array_join(wrapper_options, ',')"),
+        ),
+    ],
+)
+def test_the_written_table_holds_exactly_the_changes_that_a_job_tells_of(
+    spark, sample_tables, tmp_path, monkeypatch, job, table, is_change, told, stored
+):
+    monkeypatch.setattr("tableferry.queries.rules.output_folder", lambda _, name: tmp_path / name)
+    changes = rows_in(ready_made_jobs()[job](spark, sample_tables).where(is_change), *told)
+    before, after = read_table(spark, sample_tables, table), spark.read.parquet(f"{tmp_path}/{table}")
+    assert changes and rows_in(after.exceptAll(before).selectExpr(*stored)) == changes
+    assert after.count() - before.count() == (len(changes) if table == "copy_rules" else 0)
