@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns
 from tableferry.llm.corpus import id_of
-from tableferry.llm.numbering import numbered
+from tableferry.operators.numbering import numbered_within
 from tableferry.operators.skew import lookup
 from tableferry.paths import unique_name
 
@@ -79,7 +79,7 @@ def mixing_schedule(
     drawn = keys.join(F.broadcast(_lanes(spark, shares)), F.expr("source <=> name")).select(
         "doc_id", "source", "lane", "share", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    queued = numbered(drawn, "rank", by=["lane"], order=["draw", "doc_id"])
+    queued = numbered_within(drawn, "rank", by=["lane"], order=["draw", "doc_id"])
     first_missing = F.expr(f"max(rank) div {block_docs} + 1 AS block")
     ends = with_slot(queued.groupBy("lane", "share").agg(first_missing)).collect()
 
@@ -89,7 +89,8 @@ def mixing_schedule(
         f"aggregate(CAST(array({listed}) AS array<struct<until: bigint, weight: int>>), 0,"
         " (total, each) -> total + IF(slot < each.until, each.weight, 0))"
     )
-    return numbered(timed.drop("draw"), "position", by=[], order=["slot", "rank"]).selectExpr(
+    placed = numbered_within(timed.drop("draw"), "position", by=[], order=["slot", "rank"])
+    return placed.selectExpr(
         "doc_id",
         "source",
         f"share / {period} AS target_share",

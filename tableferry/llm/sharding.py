@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
-from tableferry.llm.numbering import numbered
+from tableferry.operators.numbering import numbered_within
 
 # A double holds this many bits of a hash exactly, with room for half a step.
 _DRAW_BITS = 52
@@ -62,6 +62,6 @@ def assign_shards(
         column(key_col).alias("key"),
         rendezvous_shard(column(key_col), weights, seed).alias("shard"),
     )
-    return numbered(packed, "slot", by=["shard"], order=["key"]).select(
+    return numbered_within(packed, "slot", by=["shard"], order=["key"]).select(
         *(F.col(f"column_{no}").alias(name) for no, name in enumerate(kept)), "shard", "slot"
     )
