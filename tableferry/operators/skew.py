@@ -100,13 +100,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left-sided join that stays balanced however unevenly ``rows`` uses the keys.
 
-    A small table is broadcast. Otherwise the rows of each heavy key are spread over all shuffle
-    partitions, and only those keys of the table are repeated to meet them.
+    A small table is broadcast, and any other takes a :func:`salted_join`.
     """
-    if _key_types(rows, on) != _key_types(table, on):
-        raise ValueError(f"the columns {list(on)} must have the same types on both sides")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+    if not fits_broadcast(table):
+        return salted_join(rows, table, on, how)
+    _require_same_types(rows, table, on)
+    return rows.join(F.broadcast(table), list(on), how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join that spreads the rows of each heavy key over all shuffle partitions.
+
+    Only those keys of the table are repeated to meet them.
+    """
+    _require_same_types(rows, table, on)
     is_heavy = measure_spread(rows, on).is_heavy
     if is_heavy is None:
         return rows.join(table, list(on), how)
@@ -126,5 +133,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return skew_join(rows, table if fits_broadcast(table) else save(table).rows, on, how)
 
 
-def _key_types(rows: DataFrame, on: Sequence[str]) -> list[str]:
-    return [rows.schema[name].dataType.simpleString() for name in on]
+def _require_same_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    left, right = ([side.schema[n].dataType.simpleString() for n in on] for side in (rows, table))
+    if left != right:
+        raise ValueError(f"the columns {list(on)} must have the same types on both sides")
