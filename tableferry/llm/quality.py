@@ -1,16 +1,16 @@
 """A quality classifier: a support vector machine over naive Bayes features (NBSVM).
 
-A text's features are indicators of its hashed word n-grams and of the n-grams of its word shapes.
-Each is scaled by the log of the ratio of its counts in good and in bad texts, and the vector is
-brought to unit length, so that long and short texts weigh alike. The counts come from all labelled
-rows. A linear hinge-loss model is then fitted to a bounded sample by dual coordinate descent.
+A text's features are indicators of its word n-grams and of the n-grams of its word shapes. Each is
+scaled by the log of the ratio of its counts in good and in bad texts, and the vector is brought to
+unit length, so that long and short texts weigh alike. The counts come from all labelled rows. The
+vocabulary and a linear hinge-loss model, fitted by dual coordinate descent, come from a sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +20,48 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
 from tableferry.llm.corpus import id_of, texts, valid_text_of
-from tableferry.llm.words import Words, runs, xxh64
+from tableferry.llm.words import Words, in_runs, runs, xxh64
 from tableferry.operators.skew import lookup
 from tableferry.workspace import save
 
 _WORD_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 2, 3)
 # A word's shape keeps its punctuation and has one mark for each run of these characters.
 _SHAPE_MARKS = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
+# An n-gram keeps this many bits of its hash, which leaves room to sort it with its text's number.
+_HASH_BITS = 48
 # Steep enough that a text on the margin scores about 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
 
 
-@dataclass(frozen=True, eq=False)
-class QualityModel:
-    """A log-count ratio and a weight for each of a fixed number of features, and a bias."""
+class Vocabulary:
+    """Numbers the n-grams that are features, given as their hashes from the most common on.
 
+    An unknown n-gram is ignored rather than folded onto a known one, or a very long text would seem
+    to have every feature. Of two that want the same slot of the table, the rarer is left out.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        self.size, self._hashes = len(hashes), np.append(hashes, 0)
+        self._slots = np.full(8 << self.size.bit_length(), self.size, np.int32)
+        slots, firsts = np.unique(hashes & len(self._slots) - 1, return_index=True)
+        self._slots[slots] = firsts
+
+    def indicators(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features of each text, as ascending text numbers and their features."""
+        rows, hashes = _grams(batch)
+        features = self._slots[hashes & len(self._slots) - 1]
+        is_known = (self._hashes[features] == hashes) & (features < self.size)
+        return _distinct_pairs(rows[is_known], features[is_known])
+
+
+class QualityModel(NamedTuple):
+    """The hash, log-count ratio and weight of each feature, and a bias."""
+
+    hashes: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def margins(self, batch: pa.Array) -> np.ndarray:
-        rows, features = _indicators(batch, len(self.ratios))
-        values = self.ratios[features]
-        products = np.bincount(rows, values * self.weights[features], len(batch))
-        lengths = np.sqrt(np.bincount(rows, values * values, len(batch)))
-        return products / np.where(lengths > 0, lengths, 1) + self.bias
-
 
 def train_quality_model(
     docs: DataFrame,
@@ -54,19 +70,21 @@ def train_quality_model(
     label_col: str = "quality",
     id_col: str = "doc_id",
     text_col: str = "text",
-    feature_bits: int = 18,
+    n_features: int = 100_000,
     cost: float = 0.5,
     sample_rows: int = 20_000,
     sample_bytes: int = 32 << 20,
 ) -> QualityModel:
     """Learn to tell documents labelled 1 from those labelled 0.
 
-    The support vectors are fitted to at most ``sample_rows`` texts of ``sample_bytes`` in all (plus
-    one text), drawn by a hash of their ids. A higher ``cost`` fits the labels more closely, noisy
-    ones too. Null ids and labels other than 0 and 1 are ignored, an id labelled both ways counts as
-    bad, and a null text is empty. Without any label every text scores 0.5.
+    The sample is at most ``sample_rows`` texts of ``sample_bytes`` in all (plus one text), drawn by
+    a hash. The features are the ``n_features`` n-grams that most of those texts have, and at least
+    two. A higher ``cost`` fits the labels more closely, noisy ones too.
+
+    Null ids and labels other than 0 and 1 are ignored, an id labelled both ways counts as bad, and a
+    null text is empty. A repeated row adds to the counts each time but is sampled once. Other
+    columns are not read, and without any label every text scores 0.5.
     """
-    n_features = 1 << feature_bits
     verdicts = (
         labels.select(id_of(id_col).alias("doc_id"), column(label_col).cast("int").alias("label"))
         .where("label IN (0, 1)")
@@ -78,15 +96,16 @@ def train_quality_model(
             "xxhash64(doc_id, text) AS draw", "label", "octet_length(text) AS size", "text"
         )
     ).rows
-    ratios = _log_count_ratios(examples, n_features)
-    sample = _sample(examples, sample_rows, sample_bytes).mapInArrow(
-        partial(_list_features, n_features), "draw bigint, label int, features array<int>"
-    )
-    drawn = sample.toArrow()
+    sample = save(_sample(examples, sample_rows, sample_bytes)).rows
+    hashes = _most_common_grams(sample, n_features)
+    ratios = _log_count_ratios(examples, hashes)
+    listing = partial(_list_features, hashes)
+    drawn = sample.mapInArrow(listing, "draw bigint, label int, features array<int>").toArrow()
     features = [row.values.to_numpy() for row in drawn["features"]]
     order = np.argsort(drawn["draw"].to_numpy())
     signs = 2.0 * drawn["label"].to_numpy()[order] - 1
-    return QualityModel(ratios, *fit_hinge([features[row] for row in order], signs, ratios, cost))
+    weights, bias = fit_hinge([features[row] for row in order], signs, ratios, cost)
+    return QualityModel(hashes, ratios, weights, bias)
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text_col: str = "text") -> Column:
@@ -94,13 +113,18 @@ def quality_score(spark: SparkSession, model: QualityModel, text_col: str = "tex
 
     It depends on the text alone. Null and blank texts are scored by the model's bias.
     """
-    shared = spark.sparkContext.broadcast((model.ratios, model.weights, model.bias))
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def margin(batch: pa.Array) -> pa.Array:
-        margins = np.zeros(len(batch))
+        hashes, ratios, weights, bias = shared.value
+        vocabulary, margins = Vocabulary(hashes), np.zeros(len(batch))
         for run in runs(batch):
-            margins[run] = QualityModel(*shared.value).margins(batch[run])
+            rows, features = vocabulary.indicators(batch[run])
+            values, n_texts = ratios[features], run.stop - run.start
+            products = np.bincount(rows, values * weights[features], n_texts)
+            lengths = np.sqrt(np.bincount(rows, values * values, n_texts))
+            margins[run] = products / np.where(lengths > 0, lengths, 1) + bias
         return pa.array(margins)
 
     return 1 / (1 + F.exp(-_SCORE_SLOPE * margin(valid_text_of(text_col))))
@@ -149,48 +173,29 @@ def fit_hinge(
     return weights, float(bias)
 
 
-def _indicators(batch: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, as ascending text numbers and their features."""
+def _grams(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the hash of every n-gram of words and of shapes."""
     words = Words(batch)
     distinct, places = words.vocabulary()
     shapes = distinct
     for pattern, mark in _SHAPE_MARKS.items():
-        shapes = pc.replace_substring_regex(shapes, pattern, mark)
+        encoded = shapes.dictionary_encode()
+        shapes = pc.replace_substring_regex(encoded.dictionary, pattern, mark).take(encoded.indices)
     word_hashes, shape_hashes = xxh64(pc.utf8_lower(distinct))[places], xxh64(shapes, 1)[places]
     text_numbers = words.text_numbers()
     # Saying the previous word again is a shape of its own, whatever the word.
     shape_hashes[1:][(places[1:] == places[:-1]) & (text_numbers[1:] == text_numbers[:-1])] = 0
 
-    keys = []
-    for hashes, lengths in ((word_hashes, _WORD_GRAMS), (shape_hashes, _SHAPE_GRAMS)):
-        for starts, grams in (words.grams(hashes, n) for n in lengths):
-            keys.append(text_numbers[starts] * n_features + (grams.view(int) & n_features - 1))
-    ordered = np.sort(np.concatenate(keys))
-    return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], n_features)
-
-
-def _log_count_ratios(examples: DataFrame, n_features: int) -> np.ndarray:
-    """For each feature, the log of how much more common it is in good texts than in bad ones."""
-    partial_counts = examples.select("label", "text").mapInArrow(
-        partial(_count_features, n_features), "cell int, n_texts bigint"
-    )
-    totals = partial_counts.groupBy("cell").agg(F.sum("n_texts").alias("n_texts")).toArrow()
-    counts = np.zeros((2, n_features))
-    counts.flat[totals["cell"].to_numpy()] = totals["n_texts"].to_numpy()
-    # Smoothing in proportion to the classes leaves a feature that neither has at a ratio of 0.
-    masses = counts.sum(axis=1, keepdims=True) + 1
-    bad, good = np.log(counts / masses + 1 / masses.min())
-    return good - bad
+    found = [words.grams(word_hashes, n) for n in _WORD_GRAMS]
+    found += [words.grams(shape_hashes, n) for n in _SHAPE_GRAMS]
+    starts, hashes = map(np.concatenate, zip(*found))
+    return text_numbers[starts], (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _count_features(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * n_features, np.int64)
-    for batch in batches:
-        for run in runs(batch["text"]):
-            rows, features = _indicators(batch["text"][run], n_features)
-            np.add.at(counts, batch["label"][run].to_numpy()[rows] * n_features + features, 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "n_texts": counts[cells]})
+def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ordered = np.sort(rows << _HASH_BITS | values)
+    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
+    return distinct >> _HASH_BITS, distinct & (1 << _HASH_BITS) - 1
 
 
 def _sample(examples: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
@@ -202,10 +207,45 @@ def _sample(examples: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
     return examples.where(is_drawn).dropDuplicates(["draw"])
 
 
-def _list_features(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch[run] for run in runs(batch["text"])):
-            rows, features = _indicators(part["text"], n_features)
-            offsets = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
-            listed = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
-            yield part.select(["draw", "label"]).append_column("features", listed)
+def _most_common_grams(sample: DataFrame, n_features: int) -> np.ndarray:
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_runs(batches):
+            hashes, counts = np.unique(_distinct_pairs(*_grams(part["text"]))[1], return_counts=True)
+            yield pa.record_batch({"hash": hashes, "n_texts": counts})
+
+    counted = sample.select("text").mapInArrow(count_grams, "hash bigint, n_texts bigint")
+    totals = counted.groupBy("hash").agg(F.sum("n_texts").alias("n_texts")).where("n_texts > 1")
+    return totals.orderBy(F.desc("n_texts"), "hash").limit(n_features).toArrow()["hash"].to_numpy()
+
+
+def _log_count_ratios(examples: DataFrame, hashes: np.ndarray) -> np.ndarray:
+    """For each feature, the log of how much more common it is in good texts than in bad ones."""
+    partial_counts = examples.select("label", "text").mapInArrow(
+        partial(_count_features, hashes), "label bigint, feature bigint, n_texts bigint"
+    )
+    totals = partial_counts.groupBy("label", "feature").sum("n_texts").toArrow()
+    labels, features, n_texts = (each.to_numpy() for each in totals.columns)
+    counts = np.zeros((2, len(hashes)))
+    counts[labels, features] = n_texts
+    # Smoothing in proportion to the classes keeps the larger one from claiming the rare features.
+    masses = counts.sum(axis=1, keepdims=True) + 1
+    bad, good = np.log(counts / masses + 1 / masses.min())
+    return good - bad
+
+
+def _count_features(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary, counts = Vocabulary(hashes), np.zeros((2, len(hashes)), np.int64)
+    for part in in_runs(batches):
+        rows, features = vocabulary.indicators(part["text"])
+        np.add.at(counts.reshape(-1), part["label"].to_numpy()[rows] * len(hashes) + features, 1)
+    labels, features = np.nonzero(counts)
+    yield pa.record_batch({"label": labels, "feature": features, "n_texts": counts[labels, features]})
+
+
+def _list_features(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = Vocabulary(hashes)
+    for part in in_runs(batches):
+        rows, features = vocabulary.indicators(part["text"])
+        offsets = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
+        listed = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
+        yield part.select(["draw", "label"]).append_column("features", listed)

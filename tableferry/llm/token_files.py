@@ -25,7 +25,7 @@ from tableferry.llm.files import new_file, new_folder, open_file
 from tableferry.llm.rows import in_batches, rows_of
 from tableferry.llm.seekable import FrameReader, FrameWriter
 from tableferry.llm.tokenizing import Encoder
-from tableferry.llm.words import runs
+from tableferry.llm.words import in_runs
 from tableferry.operators.running import before, running_totals
 from tableferry.operators.skew import skew_join
 from tableferry.paths import SharedPath
@@ -128,13 +128,11 @@ def _encode_documents(
     # A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["definition"])
-    for batch in batches:
-        for part in (batch[run] for run in runs(batch["text"], _RUN_BYTES)):
-            encoded = shared.value["encoder"].encode(part["text"])
-            ends = encoded.offsets.to_numpy()[1:]
-            ids = np.insert(encoded.values.to_numpy().astype(f"<u{id_bytes}"), ends, end_id)
-            closed = np.split(ids, ends + np.arange(1, len(ends) + 1))
-            yield from zip(part["doc_id"].to_pylist(), closed)
+    for part in in_runs(batches, _RUN_BYTES):
+        encoded = shared.value["encoder"].encode(part["text"])
+        ends = encoded.offsets.to_numpy()[1:]
+        ids = np.insert(encoded.values.to_numpy().astype(f"<u{id_bytes}"), ends, end_id)
+        yield from zip(part["doc_id"].to_pylist(), np.split(ids, ends + np.arange(len(ends)) + 1))
 
 
 def _write_frames(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -26,6 +26,11 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
+def in_runs(batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut into the :func:`runs` of their ``text``."""
+    return (batch[run] for batch in batches for run in runs(batch["text"], run_bytes))
+
+
 def xxh64(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
