@@ -7,21 +7,26 @@
 3. **Chain.** The matches of two documents are chained in order, with a cost for each gap.
 4. **Align.** The words around each chain are aligned, and what is long and close enough is kept.
 
-A passage is therefore compared with the first holders of its seeds. It is missed only if every one
-of its seeds first occurs in a document that holds too little of the rest of it.
+A passage is thus compared only with the first holders of its seeds, and each of those may hold too
+little of it. So wherever seeds match throughout but no passage is found, every run of the least
+length is joined as a whole, which finds the verbatim repeats among that rest.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,15 +34,18 @@ from tableferry.functions.names import column
 from tableferry.llm.chaining import align, collinear_chains, passages_in
 from tableferry.llm.corpus import id_of, texts, valid_text_of
 from tableferry.llm.rows import in_batches, rows_of
-from tableferry.llm.words import Words, runs
+from tableferry.llm.words import Words, in_runs, runs
 from tableferry.operators.skew import lookup, skew_join
 from tableferry.paths import unique_name
+from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import save, tidy, working_folder
 
 _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
 _CHAINS = pa.schema({**_PAIR, "xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())})
 _MEASURES = ["start_word", "end_word", "source_start_word", "source_end_word", "n_edits"]
 _PASSAGES = pa.schema({**_PAIR, **dict.fromkeys(_MEASURES, pa.int32()), "identity": pa.float64()})
+# An aligned row is a passage, or else the start of a run whose ``digest`` is still to be joined.
+_ALIGNED = _PASSAGES.append(pa.field("digest", pa.binary()))
 # For alignment a word is shipped as so many bytes of its hash.
 _CODE_BYTES = 4
 
@@ -58,7 +66,7 @@ def find_repeated_passages(
     Words lie between white space and are compared without case. A passage runs from ``start_word``
     to before ``end_word``, counted from 0, and has at least ``least_words``. Its ``identity``, the
     share of equal words among those and its ``n_edits``, is at least ``least_identity``, and no more
-    than ``most_gap`` edits come in a row.
+    than ``most_gap`` edits come in a row. Of several sources for the same words the lowest is named.
 
     Repeats within one document do not count. Null, empty and short texts and null ids give no
     passage, repeated rows count once, other columns are ignored, and no rows give no rows.
@@ -76,11 +84,11 @@ def find_repeated_passages(
         passages_in, least_words=least_words, least_identity=least_identity, most_gap=most_gap
     )
     margin = 2 * least_words
-    return (
-        _with_surroundings(chains, corpus, margin)
-        .mapInArrow(partial(_align, margin, cut), from_arrow_schema(_PASSAGES))
-        .distinct()
-    )
+    rest = partial(_unexplained_runs, least_words, seed_words, window)
+    surrounded = _with_surroundings(chains, corpus, margin)
+    aligned = save(surrounded.mapInArrow(partial(_align, cut, rest), from_arrow_schema(_ALIGNED))).rows
+    verbatim = _repeated_runs(aligned.where("digest IS NOT NULL"), least_words)
+    return aligned.where("digest IS NULL").drop("digest").unionByName(verbatim)
 
 
 def remove_repeated_passages(
@@ -134,6 +142,8 @@ def _matches(shared: DataFrame) -> DataFrame:
     return (
         lookup(shared.where("doc_id > source_doc_id"), sources, ["seed"], "inner")
         .selectExpr(*_PAIR, f"explode({paired}) AS anchor")
+        # Chaining costs far more per byte than Spark assumes when it merges small partitions.
+        .repartition(SHUFFLE_PARTITIONS.of(shared.sparkSession), *_PAIR)
         .groupBy(*_PAIR)
         .agg(F.collect_set("anchor").alias("anchors"))
     )
@@ -145,24 +155,47 @@ def _with_surroundings(chains: DataFrame, corpus: DataFrame, margin: int) -> Dat
         F.col("doc_id").alias("holder"), F.arrow_udf(_word_codes, "binary")("text").alias("codes")
     )
     sides = chains.selectExpr(
-        "chain_no", "stack(2, doc_id, xs, source_doc_id, ys) AS (holder, places)"
+        "doc_id", "chain_no", "stack(2, doc_id, xs, source_doc_id, ys) AS (holder, places)"
     )
     first = f"greatest(places[0] - {margin}, 0)"
     n_words = f"element_at(places, -1) + {margin} - {first}"
-    excerpt = f"substring(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * ({n_words}))"
+    excerpt = f"substring(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * ({n_words})) codes"
     return (
         skew_join(sides, coded, ["holder"], "inner")
-        .selectExpr("chain_no", f"struct(holder, places, {excerpt} AS codes) AS side")
-        .groupBy("chain_no")
+        .selectExpr("doc_id", "chain_no", f"struct(holder, places, {first} AS first, {excerpt}) side")
+        .repartition("doc_id")
+        .groupBy("doc_id", "chain_no")
         .agg(F.max("side").alias("copy"), F.min("side").alias("source"))
+        .sortWithinPartitions("doc_id")
         .drop("chain_no")
     )
 
 
+def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
+    """Match each run with its first occurrence, and merge the matches that follow each other."""
+    first = F.expr("min(struct(doc_id AS source_doc_id, start_word AS source_start)) AS first")
+    firsts = unexplained.groupBy("digest").agg(first, F.max("doc_id").alias("last_doc_id"))
+    matched = (
+        lookup(unexplained, firsts.where("first.source_doc_id < last_doc_id"), ["digest"], "inner")
+        .where("doc_id > first.source_doc_id")
+        .selectExpr("doc_id", "start_word", "first.*", "start_word - first.source_start AS shift")
+    )
+    along = Window.partitionBy(*_PAIR, "shift").orderBy("start_word")
+    return (
+        matched.withColumn("streak", F.col("start_word") - F.row_number().over(along))
+        .groupBy(*_PAIR, "shift", "streak")
+        .agg(F.min("start_word").alias("start_word"), (F.max("start_word") + length).alias("end_word"))
+        .selectExpr(
+            *(*_PAIR, "start_word", "end_word", "0 AS n_edits", "1D AS identity"),
+            *("start_word - shift AS source_start_word", "end_word - shift AS source_end_word"),
+        )
+    )
+
+
 def _winnow(
     seed_words: int, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for part in (batch[run] for batch in batches for run in runs(batch["text"])):
+    for part in in_runs(batches):
         words = Words(pc.utf8_lower(part["text"]))
         starts, hashes = words.grams(words.hashes(), seed_words)
         if len(hashes) < window:
@@ -200,15 +233,57 @@ def _chain(gap_cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     return in_batches(chains, _CHAINS)
 
 
-def _align(margin: int, cut: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(
+    cut: Callable, rest: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def passages(copy: dict, source: dict) -> Iterator[tuple]:
-        left, top = (max(side["places"][0] - margin, 0) for side in (copy, source))
+        left, top = copy["first"], source["first"]
         chain = [(x - left, y - top) for x, y in zip(copy["places"], source["places"])]
         found = align(*(memoryview(side["codes"]).cast("I") for side in (copy, source)), chain)
         for passage in cut([run._replace(x=run.x + left, y=run.y + top) for run in found]):
             yield copy["holder"], source["holder"], *passage
 
-    return in_batches((row for sides in rows_of(batches) for row in passages(*sides)), _PASSAGES)
+    def aligned() -> Iterator[tuple]:
+        for doc_id, chains in groupby(rows_of(batches), itemgetter(0)):
+            found, copies = [], []
+            for _, copy, source in chains:
+                found += passages(copy, source)
+                copies.append(copy)
+            by_span = {passage[2:4]: passage for passage in sorted(found, reverse=True)}
+            yield from ((*passage, None) for passage in by_span.values())
+            for start, digest in rest(copies, list(by_span)):
+                yield doc_id, None, start, *[None] * 5, digest
+
+    return in_batches(aligned(), _ALIGNED)
+
+
+def _unexplained_runs(
+    length: int, seed_words: int, window: int, copies: list[dict], spans: list[tuple[int, int]]
+) -> Iterator[tuple[int, bytes]]:
+    """The runs of ``length`` words with a matched seed in every window, yet not within ``spans``."""
+    around = {place: copy for copy in copies for place in copy["places"]}
+    places = sorted(around)
+    is_open = np.zeros(places[-1] + 1, bool)
+    for first, last in _merged((place, place + window) for place in places):
+        is_open[max(first - window + 1, 0) : max(last + seed_words - length, 0)] = True
+    for start, end in _merged(spans):
+        is_open[start : end - length + 1] = False
+    for start in np.flatnonzero(is_open).tolist():
+        copy = around[places[bisect_left(places, start)]]
+        offset = _CODE_BYTES * (start - copy["first"])
+        if len(codes := copy["codes"][offset : offset + _CODE_BYTES * length]) == _CODE_BYTES * length:
+            yield start, xxhash.xxh3_128_digest(codes)
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The spans, with those that overlap or touch made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
 
 
 def _cut_texts(batch: pa.Array, spans: pa.Array) -> pa.Array:
