@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import column, columns
-from tableferry.operators.skew import lookup
+from tableferry.functions.names import column
+from tableferry.operators.skew import fits_broadcast, salted_join
 from tableferry.paths import unique_name
+from tableferry.workspace import Saved, save
+
+# A Bloom filter of 64-bit words lets about one in a hundred other ids through, until it is full.
+_IDS_PER_FILTER_WORD, _MOST_FILTER_WORDS = 4, 1 << 21
 
 
 def text_of(name: str) -> Column:
@@ -29,6 +33,13 @@ def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_of(id_col).alias("doc_id"), valid_text_of(text_col).alias("text"))
 
 
+def join_by_id(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """An inner join on ``doc_id`` that shuffles hardly any text but those that match."""
+    listed = save(table)
+    candidates, _ = _sift(docs, "doc_id", listed)
+    return salted_join(candidates, listed.rows.hint("merge"), ["doc_id"], "inner")
+
+
 def with_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is a ``doc_id`` of ``ids``."""
     return _filter_by_ids(docs, id_col, ids, "left_semi")
@@ -40,7 +51,34 @@ def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
-    key = unique_name("id")
-    listed = ids.select(F.col("doc_id").alias(key))
-    joined = lookup(docs.withColumn(key, id_of(id_col)), listed, [key], how)
-    return joined.select(columns(docs.columns))
+    key, listed = unique_name("id"), save(ids.select("doc_id"))
+    keyed, wanted = docs.withColumn(key, id_of(id_col)), listed.rows.toDF(key)
+    if fits_broadcast(wanted):
+        return keyed.join(F.broadcast(wanted), key, how).drop(key)
+    candidates, unlisted = _sift(keyed, key, listed)
+    joined = salted_join(candidates, wanted, [key], how)
+    return (joined.unionByName(unlisted) if how == "left_anti" else joined).drop(key)
+
+
+def _sift(rows: DataFrame, key: str, listed: Saved) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be a listed ``doc_id``, and those whose key is surely not.
+
+    They are told apart where they are read, by a blocked Bloom filter of bounded size.
+    """
+    if listed.n_rows > 32 * _MOST_FILTER_WORDS:
+        return rows, rows.limit(0)
+    n_words = min(listed.n_rows // _IDS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    word_no, word = unique_name("word_no"), unique_name("word")
+
+    def place_of(name: str) -> Column:
+        return F.expr(f"shiftrightunsigned(xxhash64({name}), 18) % {n_words}")
+
+    def bits_of(name: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(xxhash64({name}) >> {at} & 63))" for at in (0, 6, 12))
+
+    words = listed.rows.groupBy(place_of("doc_id").alias(word_no)).agg(
+        F.expr(f"bit_or({bits_of('doc_id')}) AS {word}")
+    )
+    tested = rows.join(F.broadcast(words), place_of(key) == F.col(word_no), "left")
+    is_unlisted = F.expr(f"(({bits_of(key)}) & ~nvl({word}, 0)) <> 0")
+    return tested.where(~is_unlisted).drop(word_no, word), tested.where(is_unlisted).drop(word_no, word)

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
-from tableferry.llm.corpus import texts, valid_text_of, without_ids
+from tableferry.llm.corpus import join_by_id, texts, valid_text_of, without_ids
 from tableferry.operators.frames import union_all
-from tableferry.operators.skew import lookup, skew_join
+from tableferry.operators.skew import skew_join
 from tableferry.workspace import save
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
@@ -77,7 +77,7 @@ def find_contamination(
         .where("n_agreeing >= n_to_agree")
         .select("doc_id", "item_no")
     )
-    suspects = lookup(corpus, candidates, ["doc_id"], "inner")
+    suspects = join_by_id(corpus, candidates)
     return _verified(skew_join(suspects, known, ["item_no"], "inner"), threshold)
 
 

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
-from tableferry.llm.corpus import id_of, texts, valid_text_of
+from tableferry.llm.corpus import id_of, join_by_id, texts, valid_text_of
 from tableferry.llm.words import Words, in_runs, runs, xxh64
-from tableferry.operators.skew import lookup
 from tableferry.workspace import save
 
 _WORD_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 2, 3)
@@ -92,7 +91,7 @@ def train_quality_model(
         .agg(F.min("label").alias("label"))
     )
     examples = save(
-        lookup(texts(docs, id_col, text_col), verdicts, ["doc_id"], "inner").selectExpr(
+        join_by_id(texts(docs, id_col, text_col), verdicts).selectExpr(
             "xxhash64(doc_id, text) AS draw", "label", "octet_length(text) AS size", "text"
         )
     ).rows
