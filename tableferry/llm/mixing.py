@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns
 from tableferry.llm.corpus import id_of
 from tableferry.operators.numbering import numbered_within
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import salted_join
 from tableferry.paths import unique_name
 
 Weights = Mapping[str | None, float]
@@ -122,7 +122,9 @@ def mix_sources(
     places = schedule.where(F.col("coverage") >= least_coverage).select(
         F.struct("doc_id", "source").alias(key), F.col("position").alias(position)
     )
-    placed = lookup(docs.withColumn(key, _key(id_col, source_col)), places, [key], "inner")
+    keyed = docs.withColumn(key, _key(id_col, source_col))
+    # The schedule grows with the corpus, so it is never broadcast.
+    placed = salted_join(keyed, places.hint("merge"), [key], "inner")
     return placed.orderBy(position).select(columns(docs.columns))
 
 
