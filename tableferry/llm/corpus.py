@@ -81,4 +81,5 @@ def _sift(rows: DataFrame, key: str, listed: Saved) -> tuple[DataFrame, DataFram
     )
     tested = rows.join(F.broadcast(words), place_of(key) == F.col(word_no), "left")
     is_unlisted = F.expr(f"(({bits_of(key)}) & ~nvl({word}, 0)) <> 0")
-    return tested.where(~is_unlisted).drop(word_no, word), tested.where(is_unlisted).drop(word_no, word)
+    candidates, unlisted = tested.where(~is_unlisted), tested.where(is_unlisted)
+    return candidates.drop(word_no, word), unlisted.drop(word_no, word)

@@ -1,9 +1,9 @@
 """SimHash fingerprints, and permuted block tables that find all of them within a Hamming radius.
 
 The 64 bits are cut into blocks. Fingerprints that differ in at most ``radius`` bits agree in all
-but ``radius`` blocks, so there is one table for each choice of the blocks that lead, and such a pair
-meets in a bucket of at least one. More blocks mean more tables but longer keys; their number is
-chosen so that buckets stay small as the corpus grows, and never changes what is found.
+but ``radius`` blocks, so there is one table for each choice of the blocks that lead, and such a
+pair meets in a bucket of at least one. More blocks mean more tables but longer keys; their number
+is chosen so that buckets stay small as the corpus grows, and never changes what is found.
 """
 
 from __future__ import annotations

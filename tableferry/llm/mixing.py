@@ -2,8 +2,8 @@
 
 Each source's documents are shuffled and cut into blocks, and the mix takes one block per time slot.
 Block ``k`` of a source with the share ``w`` is released at ``floor(k / w)`` and due by
-``ceil((k + 1) / w)``. Every slot goes to the released block with the earliest deadline, so after any
-``t`` slots a source that has not run out is less than one block away from ``w * t``.
+``ceil((k + 1) / w)``. Every slot goes to the released block with the earliest deadline, so after
+any ``t`` slots a source that has not run out is less than one block away from ``w * t``.
 
 With whole-number weights the schedule repeats after their sum. Only that one period is worked out
 slot by slot; every block of the corpus finds its own slot by arithmetic and a join.
@@ -129,7 +129,8 @@ def mix_sources(
 
 
 def _key(id_col: str, source_col: str) -> Column:
-    return F.struct(id_of(id_col).alias("doc_id"), column(source_col).cast("string").alias("source"))
+    source = column(source_col).cast("string")
+    return F.struct(id_of(id_col).alias("doc_id"), source.alias("source"))
 
 
 def _release(block: str, share: str, period: int) -> str:

@@ -1,9 +1,10 @@
 """Group near copies by comparing their SimHash fingerprints exactly, tile against tile.
 
 Equal fingerprints are merged first. The others are dealt into tiles of one population count each.
-Fingerprints differ in at least as many bits as their population counts do, so two tiles whose counts
-are further apart than the radius are never brought together. A task compares the tiles of a pair
-with exclusive-or and bit counts, and passes on a spanning forest of the links, not all of them.
+Fingerprints differ in at least as many bits as their population counts do, so two tiles whose
+counts are further apart than the radius are never brought together. A task compares the tiles of a
+pair with exclusive-or and bit counts, and passes on a spanning forest of the links, not all of
+them.
 
 That alone takes quadratic time. A corpus that fills many sheets of tiles is therefore first cut
 into sheets by some bits, once for each of ``radius + 1`` disjoint sets of bits. Linked fingerprints
@@ -171,9 +172,9 @@ def _sheet_masks(radius: int, n_sheets: int) -> list[int]:
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile, partner in zip(batch["tile"], batch["partner"]):
-            strips = list(shrink_to_stars(_links(tile.values, partner.values, radius)))
-            if strips:
-                yield from shrink_to_stars([pa.concat_batches(strips).rename_columns(["src", "dst"])])
+            if strips := list(shrink_to_stars(_links(tile.values, partner.values, radius))):
+                forests = pa.concat_batches(strips).rename_columns(["src", "dst"])
+                yield from shrink_to_stars([forests])
 
 
 def _links(tile: pa.StructArray, partner: pa.StructArray, radius: int) -> Iterator[pa.RecordBatch]:

@@ -14,41 +14,22 @@ length is joined as a whole, which finds the verbatim repeats among that rest.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.functions.names import column
-from tableferry.llm.chaining import align, collinear_chains, passages_in
+from tableferry.llm import passage_tasks as tasks
+from tableferry.llm.chaining import passages_in
 from tableferry.llm.corpus import id_of, texts, valid_text_of
-from tableferry.llm.rows import in_batches, rows_of
-from tableferry.llm.words import Words, in_runs, runs
+from tableferry.llm.passage_tasks import CODE_BYTES, PAIR
 from tableferry.operators.skew import lookup, skew_join
 from tableferry.paths import unique_name
 from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import save, tidy, working_folder
 
-_PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
-_CHAINS = pa.schema({**_PAIR, "xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())})
-_MEASURES = ["start_word", "end_word", "source_start_word", "source_end_word", "n_edits"]
-_PASSAGES = pa.schema({**_PAIR, **dict.fromkeys(_MEASURES, pa.int32()), "identity": pa.float64()})
-# An aligned row is a passage, or else the start of a run whose ``digest`` is still to be joined.
-_ALIGNED = _PASSAGES.append(pa.field("digest", pa.binary()))
-# For alignment a word is shipped as so many bytes of its hash.
-_CODE_BYTES = 4
-
 
 def find_repeated_passages(
     docs: DataFrame,
@@ -65,8 +46,9 @@ def find_repeated_passages(
 
     Words lie between white space and are compared without case. A passage runs from ``start_word``
     to before ``end_word``, counted from 0, and has at least ``least_words``. Its ``identity``, the
-    share of equal words among those and its ``n_edits``, is at least ``least_identity``, and no more
-    than ``most_gap`` edits come in a row. Of several sources for the same words the lowest is named.
+    share of equal words among those and its ``n_edits``, is at least ``least_identity``, and no
+    more than ``most_gap`` edits come in a row. Of several sources for the same words the lowest is
+    named.
 
     Repeats within one document do not count. Null, empty and short texts and null ids give no
     passage, repeated rows count once, other columns are ignored, and no rows give no rows.
@@ -78,15 +60,16 @@ def find_repeated_passages(
     corpus = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
     matches = _matches(_shared_seeds(corpus, seed_words, window))
     # A lone match still joins another that is less than a passage further on in both texts.
-    chained = matches.mapInArrow(partial(_chain, 0.5 / least_words), from_arrow_schema(_CHAINS))
+    chain = partial(tasks.chain_matches, 0.5 / least_words)
+    chained = matches.mapInArrow(chain, from_arrow_schema(tasks.CHAINS))
     chains = save(chained.withColumn("chain_no", F.monotonically_increasing_id())).rows
     cut = partial(
         passages_in, least_words=least_words, least_identity=least_identity, most_gap=most_gap
     )
-    margin = 2 * least_words
-    rest = partial(_unexplained_runs, least_words, seed_words, window)
-    surrounded = _with_surroundings(chains, corpus, margin)
-    aligned = save(surrounded.mapInArrow(partial(_align, cut, rest), from_arrow_schema(_ALIGNED))).rows
+    rest = partial(tasks.unexplained_runs, least_words, seed_words, window)
+    surrounded = _with_surroundings(chains, corpus, margin=2 * least_words)
+    align = partial(tasks.align_chains, cut, rest)
+    aligned = save(surrounded.mapInArrow(align, from_arrow_schema(tasks.ALIGNED))).rows
     verbatim = _repeated_runs(aligned.where("digest IS NOT NULL"), least_words)
     return aligned.where("digest IS NULL").drop("digest").unionByName(verbatim)
 
@@ -106,7 +89,8 @@ def remove_repeated_passages(
     )
     marked = lookup(docs.withColumn(key, id_of(id_col)), by_document, [key])
     affected = F.when(F.col(spans).isNotNull(), valid_text_of(text_col))
-    remainder = F.coalesce(F.arrow_udf(_cut_texts, "string")(affected, spans), column(text_col))
+    cut_texts = F.arrow_udf(tasks.cut_texts, "string")
+    remainder = F.coalesce(cut_texts(affected, spans), column(text_col))
     return marked.select(
         [remainder.alias(name) if name == text_col else column(name) for name in docs.columns]
     )
@@ -116,9 +100,10 @@ def _shared_seeds(corpus: DataFrame, seed_words: int, window: int) -> DataFrame:
     """The ``places`` of each ``seed`` that several documents have, and the first that has it."""
     spark = corpus.sparkSession
     folder = str(working_folder(spark, "shared_seeds"))
-    winnow = partial(_winnow, seed_words, window)
+    winnow = partial(tasks.winnow, seed_words, window)
+    winnowed = corpus.mapInArrow(winnow, "seed bigint, doc_id bigint, places array<int>")
     with tidy():
-        seeds = save(corpus.mapInArrow(winnow, "seed bigint, doc_id bigint, places array<int>")).rows
+        seeds = save(winnowed).rows
         firsts = (
             seeds.groupBy("seed")
             .agg(F.min("doc_id").alias("source_doc_id"), F.count("*").alias("n_holders"))
@@ -141,28 +126,28 @@ def _matches(shared: DataFrame) -> DataFrame:
     paired = "transform(places, (x, n) -> array(x, origins[n % size(origins)]))"
     return (
         lookup(shared.where("doc_id > source_doc_id"), sources, ["seed"], "inner")
-        .selectExpr(*_PAIR, f"explode({paired}) AS anchor")
+        .selectExpr(*PAIR, f"explode({paired}) AS anchor")
         # Chaining costs far more per byte than Spark assumes when it merges small partitions.
-        .repartition(SHUFFLE_PARTITIONS.of(shared.sparkSession), *_PAIR)
-        .groupBy(*_PAIR)
+        .repartition(SHUFFLE_PARTITIONS.of(shared.sparkSession), *PAIR)
+        .groupBy(*PAIR)
         .agg(F.collect_set("anchor").alias("anchors"))
     )
 
 
 def _with_surroundings(chains: DataFrame, corpus: DataFrame, margin: int) -> DataFrame:
-    """Each chain with the words along it and ``margin`` more, from one join for both of its texts."""
-    coded = corpus.select(
-        F.col("doc_id").alias("holder"), F.arrow_udf(_word_codes, "binary")("text").alias("codes")
-    )
+    """Each chain with the words along it and ``margin`` more, from one join for both texts."""
+    word_codes = F.arrow_udf(tasks.word_codes, "binary")
+    coded = corpus.select(F.col("doc_id").alias("holder"), word_codes("text").alias("codes"))
     sides = chains.selectExpr(
         "doc_id", "chain_no", "stack(2, doc_id, xs, source_doc_id, ys) AS (holder, places)"
     )
     first = f"greatest(places[0] - {margin}, 0)"
     n_words = f"element_at(places, -1) + {margin} - {first}"
-    excerpt = f"substring(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * ({n_words})) codes"
+    excerpt = f"substring(codes, {CODE_BYTES} * {first} + 1, {CODE_BYTES} * ({n_words}))"
+    side = f"struct(holder, places, {first} AS first, {excerpt} AS codes) AS side"
     return (
         skew_join(sides, coded, ["holder"], "inner")
-        .selectExpr("doc_id", "chain_no", f"struct(holder, places, {first} AS first, {excerpt}) side")
+        .selectExpr("doc_id", "chain_no", side)
         .repartition("doc_id")
         .groupBy("doc_id", "chain_no")
         .agg(F.max("side").alias("copy"), F.min("side").alias("source"))
@@ -180,119 +165,14 @@ def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
         .where("doc_id > first.source_doc_id")
         .selectExpr("doc_id", "start_word", "first.*", "start_word - first.source_start AS shift")
     )
-    along = Window.partitionBy(*_PAIR, "shift").orderBy("start_word")
+    end_word = F.col("start_word") + length
+    along = Window.partitionBy(*PAIR, "shift").orderBy("start_word")
     return (
         matched.withColumn("streak", F.col("start_word") - F.row_number().over(along))
-        .groupBy(*_PAIR, "shift", "streak")
-        .agg(F.min("start_word").alias("start_word"), (F.max("start_word") + length).alias("end_word"))
+        .groupBy(*PAIR, "shift", "streak")
+        .agg(F.min("start_word").alias("start_word"), F.max(end_word).alias("end_word"))
         .selectExpr(
-            *(*_PAIR, "start_word", "end_word", "0 AS n_edits", "1D AS identity"),
+            *(*PAIR, "start_word", "end_word", "0 AS n_edits", "1D AS identity"),
             *("start_word - shift AS source_start_word", "end_word - shift AS source_end_word"),
         )
     )
-
-
-def _winnow(
-    seed_words: int, window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for part in in_runs(batches):
-        words = Words(pc.utf8_lower(part["text"]))
-        starts, hashes = words.grams(words.hashes(), seed_words)
-        if len(hashes) < window:
-            continue
-        rows = words.text_numbers()[starts]
-        lowest = sliding_window_view(hashes, window).argmin(axis=1)
-        within_text = np.flatnonzero(rows[: len(lowest)] == rows[window - 1 :])
-        picks = within_text + lowest[within_text]
-        picks = picks[np.diff(picks, prepend=-1) > 0]
-        picks = picks[np.argsort(hashes[picks], kind="stable")]
-        seeds, rows = hashes[picks].view(np.int64), rows[picks]
-        places = (starts[picks] - words.offsets[rows]).astype(np.int32)
-        heads = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(seeds, prepend=0))
-        listed = pa.ListArray.from_arrays(np.append(heads, len(picks)).astype(np.int32), places)
-        yield pa.record_batch(
-            {"seed": seeds[heads], "doc_id": part["doc_id"].take(rows[heads]), "places": listed}
-        )
-
-
-def _word_codes(batch: pa.Array) -> pa.Array:
-    coded = []
-    for run in runs(batch):
-        words = Words(pc.utf8_lower(batch[run]))
-        codes = words.hashes().astype(np.uint32)
-        coded += [each.tobytes() for each in np.split(codes, words.offsets[1:-1])]
-    return pa.array(coded, pa.binary())
-
-
-def _chain(gap_cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chains = (
-        (doc_id, source_doc_id, *zip(*chain))
-        for doc_id, source_doc_id, anchors in rows_of(batches)
-        for chain in collinear_chains(list(map(tuple, anchors)), gap_cost)
-    )
-    return in_batches(chains, _CHAINS)
-
-
-def _align(
-    cut: Callable, rest: Callable, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def passages(copy: dict, source: dict) -> Iterator[tuple]:
-        left, top = copy["first"], source["first"]
-        chain = [(x - left, y - top) for x, y in zip(copy["places"], source["places"])]
-        found = align(*(memoryview(side["codes"]).cast("I") for side in (copy, source)), chain)
-        for passage in cut([run._replace(x=run.x + left, y=run.y + top) for run in found]):
-            yield copy["holder"], source["holder"], *passage
-
-    def aligned() -> Iterator[tuple]:
-        for doc_id, chains in groupby(rows_of(batches), itemgetter(0)):
-            found, copies = [], []
-            for _, copy, source in chains:
-                found += passages(copy, source)
-                copies.append(copy)
-            by_span = {passage[2:4]: passage for passage in sorted(found, reverse=True)}
-            yield from ((*passage, None) for passage in by_span.values())
-            for start, digest in rest(copies, list(by_span)):
-                yield doc_id, None, start, *[None] * 5, digest
-
-    return in_batches(aligned(), _ALIGNED)
-
-
-def _unexplained_runs(
-    length: int, seed_words: int, window: int, copies: list[dict], spans: list[tuple[int, int]]
-) -> Iterator[tuple[int, bytes]]:
-    """The runs of ``length`` words with a matched seed in every window, yet not within ``spans``."""
-    around = {place: copy for copy in copies for place in copy["places"]}
-    places = sorted(around)
-    is_open = np.zeros(places[-1] + 1, bool)
-    for first, last in _merged((place, place + window) for place in places):
-        is_open[max(first - window + 1, 0) : max(last + seed_words - length, 0)] = True
-    for start, end in _merged(spans):
-        is_open[start : end - length + 1] = False
-    for start in np.flatnonzero(is_open).tolist():
-        copy = around[places[bisect_left(places, start)]]
-        offset = _CODE_BYTES * (start - copy["first"])
-        if len(codes := copy["codes"][offset : offset + _CODE_BYTES * length]) == _CODE_BYTES * length:
-            yield start, xxhash.xxh3_128_digest(codes)
-
-
-def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """The spans, with those that overlap or touch made one."""
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
-def _cut_texts(batch: pa.Array, spans: pa.Array) -> pa.Array:
-    remainders = []
-    for text, own in zip(batch.to_pylist(), spans.to_pylist()):
-        if own:
-            lead, *spaced_words = re.split(r"(?<!\S)(?=\S)", text, flags=re.ASCII)
-            for start, end in own:
-                spaced_words[start:end] = [""] * (end - start)
-            text = lead + "".join(spaced_words)
-        remainders.append(text)
-    return pa.array(remainders, pa.string())

@@ -80,8 +80,8 @@ def train_quality_model(
     a hash. The features are the ``n_features`` n-grams that most of those texts have, and at least
     two. A higher ``cost`` fits the labels more closely, noisy ones too.
 
-    Null ids and labels other than 0 and 1 are ignored, an id labelled both ways counts as bad, and a
-    null text is empty. A repeated row adds to the counts each time but is sampled once. Other
+    Null ids and labels other than 0 and 1 are ignored, an id labelled both ways counts as bad, and
+    a null text is empty. A repeated row adds to the counts each time but is sampled once. Other
     columns are not read, and without any label every text scores 0.5.
     """
     verdicts = (
@@ -209,7 +209,8 @@ def _sample(examples: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
 def _most_common_grams(sample: DataFrame, n_features: int) -> np.ndarray:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_runs(batches):
-            hashes, counts = np.unique(_distinct_pairs(*_grams(part["text"]))[1], return_counts=True)
+            _, once_per_text = _distinct_pairs(*_grams(part["text"]))
+            hashes, counts = np.unique(once_per_text, return_counts=True)
             yield pa.record_batch({"hash": hashes, "n_texts": counts})
 
     counted = sample.select("text").mapInArrow(count_grams, "hash bigint, n_texts bigint")
@@ -232,16 +233,20 @@ def _log_count_ratios(examples: DataFrame, hashes: np.ndarray) -> np.ndarray:
     return good - bad
 
 
-def _count_features(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    hashes: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     vocabulary, counts = Vocabulary(hashes), np.zeros((2, len(hashes)), np.int64)
     for part in in_runs(batches):
         rows, features = vocabulary.indicators(part["text"])
         np.add.at(counts.reshape(-1), part["label"].to_numpy()[rows] * len(hashes) + features, 1)
     labels, features = np.nonzero(counts)
-    yield pa.record_batch({"label": labels, "feature": features, "n_texts": counts[labels, features]})
+    yield pa.record_batch({"label": labels, "feature": features, "n_texts": counts[counts > 0]})
 
 
-def _list_features(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_features(
+    hashes: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(hashes)
     for part in in_runs(batches):
         rows, features = vocabulary.indicators(part["text"])

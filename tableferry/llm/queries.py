@@ -1,9 +1,9 @@
 """Ready-made jobs that apply the corpus operators to whole tables.
 
-Each takes a Spark session and a folder with the Parquet tables ``documents`` (doc_id, text, source),
-``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Files
-are written to a new folder under ``spark.checkpoint.dir``, whose path is logged. A constant ending in
-``_SQL`` states the same result for DuckDB.
+Each takes a Spark session and a folder with the Parquet tables ``documents`` (doc_id, text,
+source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url,
+html). Files are written to a new folder under ``spark.checkpoint.dir``, whose path is logged. A
+constant ending in ``_SQL`` states the same result for DuckDB.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, make the archives seekable, and describe each record as it is read back."""
+    """Archive the pages, make the archives seekable, and describe each record as read back."""
     folder = output_folder(spark, "archives")
     whole, seekable = folder / "whole", folder / "seekable"
     warc.write_archives(read_table(spark, data_dir, "pages"), whole)

@@ -53,8 +53,8 @@ def assign_shards(
     """``rows`` with their ``shard`` and a ``slot`` that counts from 0 within it, in key order.
 
     Rows with equal keys, null ones too, share a shard and take neighbouring slots in no fixed
-    order. Columns that are already named ``shard`` or ``slot`` are replaced; all others pass through
-    unchanged. No rows give no rows.
+    order. Columns that are already named ``shard`` or ``slot`` are replaced; all others pass
+    through unchanged. No rows give no rows.
     """
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     packed = rows.select(

@@ -39,6 +39,8 @@ _READ = pa.schema(
 _FILES_PER_TASK = 1_000_000
 _RUN_BYTES = 4 << 20
 
+_Encoded = tuple[int | None, np.ndarray]
+
 
 def write_token_files(
     docs: DataFrame,
@@ -124,7 +126,7 @@ def _file_uri(folder_uri: str, file_no: int) -> str:
 
 def _encode_documents(
     shared: Broadcast, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[int | None, np.ndarray]]:
+) -> Iterator[_Encoded]:
     # A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["definition"])
@@ -136,7 +138,7 @@ def _encode_documents(
 
 
 def _write_frames(
-    documents: Iterator[tuple[int | None, np.ndarray]], folder_uri: str, file_tokens: int, level: int
+    documents: Iterator[_Encoded], folder_uri: str, file_tokens: int, level: int
 ) -> Iterator[tuple]:
     for file_no, first in enumerate(documents, TaskContext.get().partitionId() * _FILES_PER_TASK):
         with new_file(_file_uri(folder_uri, file_no)) as stream:

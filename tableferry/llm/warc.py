@@ -82,7 +82,8 @@ def write_archives(
         .drop("lowest_id")
     )
     records = lookup(rows, responses, ["content"]).select(_record(datetime.now(UTC)))
-    write = partial(_write_streams, new_folder(pages.sparkSession, folder).uri, archive_bytes, level)
+    uri = new_folder(pages.sparkSession, folder).uri
+    write = partial(_write_streams, uri, archive_bytes, level)
     return save(records.mapInArrow(write, from_arrow_schema(_WRITTEN))).rows
 
 

@@ -26,7 +26,9 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
-def in_runs(batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+def in_runs(
+    batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Batches cut into the :func:`runs` of their ``text``."""
     return (batch[run] for batch in batches for run in runs(batch["text"], run_bytes))
 

@@ -14,7 +14,7 @@ LISTED = [None, 7, *range(0, 1000, 7)]
 
 
 @pytest.mark.parametrize("most_words", [1 << 21, 8, 1], ids=["sparse", "crowded", "useless"])
-def test_rows_are_chosen_exactly_however_full_the_filter_is(spark, as_if_huge, monkeypatch, most_words):
+def test_the_fullness_of_the_filter_changes_no_choice(spark, as_if_huge, monkeypatch, most_words):
     monkeypatch.setattr(corpus, "_MOST_FILTER_WORDS", most_words)
     docs, ids = documents(spark, ROWS), documents(spark, keys(LISTED), "doc_id bigint")
     listed = [row for row in ROWS if row[0] in LISTED[1:]]

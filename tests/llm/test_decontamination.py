@@ -38,7 +38,8 @@ def compared_one_by_one(docs: list[tuple], items: list[tuple], threshold: float)
 def test_no_match_is_lost_at_any_size_of_item_or_document(spark, either_join, threshold):
     leaks = []
     for size, item in ITEMS:
-        parts = (" ".join(item.split()[:length]) for length in range(size // 2, size, size // 40 + 1))
+        lengths = range(size // 2, size, size // 40 + 1)
+        parts = (" ".join(item.split()[:length]) for length in lengths)
         leaks += [item, item.upper().replace(" ", ",\n"), edited(item, 30), *parts]
     texts = [f"{prose(no, no % 4 * 40)} {leak}. {prose(-no, 9)}" for no, leak in enumerate(leaks)]
     docs = list(enumerate([*texts, f"{prose(1, 30_000)} {ITEMS[3][1]}", prose(2, 500)]))

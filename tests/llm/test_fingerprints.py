@@ -74,7 +74,8 @@ def test_the_tables_find_each_close_pair_exactly_once(spark, radius, cell_rows):
     search = {"radius": radius, "cell_rows": cell_rows, "fingerprint_col": "bits"}
 
     pairs = ((a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2))
-    assert rows_in(near_fingerprints(rows, **search)) == [each for each in pairs if each[2] <= radius]
+    close = [each for each in pairs if each[2] <= radius]
+    assert rows_in(near_fingerprints(rows, **search)) == close
     near = Counter(a for a in set(values) for b in values if distance(a, b) <= radius)
     assert rows_in(count_neighbours(rows, **search)) == sorted((a, n - 1) for a, n in near.items())
 

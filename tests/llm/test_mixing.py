@@ -63,7 +63,8 @@ def test_sources_go_on_in_proportion_when_another_has_run_out(spark, either_join
 def test_documents_come_out_whole_and_in_the_order_of_the_schedule(spark):
     rows = [(1, "a", ""), (1, "a", ""), (None, "a", "x" * 10**6), (2, None, None), (3, "a", "text")]
     docs, weights = documents(spark, rows, LAYOUT), {"a": 1, None: 1}
-    order = rows_in(mixing_schedule(docs.repartition(3), weights, block_docs=1), "position", "doc_id")
+    schedule = mixing_schedule(docs.repartition(3), weights, block_docs=1)
+    order = rows_in(schedule, "position", "doc_id")
     mixed = mix_sources(docs, weights, block_docs=1)
     assert rows_in(mixed) == rows_in(docs)
     assert list(dict.fromkeys(row.doc_id for row in mixed.collect())) == [each for _, each in order]

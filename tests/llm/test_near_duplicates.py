@@ -33,8 +33,8 @@ def lowest_reachable(fingerprints: dict[int, int], radius: int) -> dict[int, int
     for lowest in (doc_id for doc_id in sorted(fingerprints) if doc_id not in components):
         components[lowest], queue = lowest, [lowest]
         for reached in queue:
-            for other, fingerprint in fingerprints.items():
-                if other not in components and distance(fingerprints[reached], fingerprint) <= radius:
+            for other, bits in fingerprints.items():
+                if other not in components and distance(fingerprints[reached], bits) <= radius:
                     components[other] = lowest
                     queue.append(other)
     return components

@@ -29,7 +29,8 @@ def verbatim_repeats(docs: list[tuple], length: int = 50) -> set[tuple[int, int]
     for doc_id, text in sorted(docs):
         words = text.lower().split()
         for start in range(len(words) - length + 1):
-            if first_holders.setdefault(hash(tuple(words[start : start + length])), doc_id) < doc_id:
+            run = hash(tuple(words[start : start + length]))
+            if first_holders.setdefault(run, doc_id) < doc_id:
                 repeated.update((doc_id, place) for place in range(start, start + length))
     return repeated
 
@@ -42,7 +43,8 @@ def covered_words(found: list[tuple]) -> set[tuple[int, int]]:
 def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(anchors):
     best = {}
     for x, y in sorted(anchors):
-        inherited = (s - GAP_COST * (x - a + y - b) for (a, b), s in best.items() if a < x and b < y)
+        earlier = [(a, b) for a, b in best if a < x and b < y]
+        inherited = (best[a, b] - GAP_COST * (x - a + y - b) for a, b in earlier)
         best[x, y] = 1 + max([0, *inherited])
     chains = list(collinear_chains(anchors, GAP_COST))
     advanced = sum(chains[0][-1]) - sum(chains[0][0])

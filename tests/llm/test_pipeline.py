@@ -1,4 +1,4 @@
-"""Every stage of the pipeline acts on what the last one kept. The corpus is made up for the test."""
+"""Every stage of the pipeline acts on what the last one kept. The corpus is made up."""
 
 from __future__ import annotations
 

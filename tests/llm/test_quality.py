@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tableferry.llm import quality
-from tableferry.llm.quality import fit_hinge, keep_good_documents, quality_score, train_quality_model
+from tableferry.llm.quality import (
+    fit_hinge,
+    keep_good_documents,
+    quality_score,
+    train_quality_model,
+)
 from tableferry.llm.queries import quality_scores
 from tableferry.queries.data import read_tables
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -74,12 +80,12 @@ def test_dual_coordinate_descent_reaches_the_lowest_hinge_objective():
 
 @pytest.mark.parametrize("bound", [{"sample_rows": 7}, {"sample_bytes": 650}])
 def test_the_solver_sees_a_bounded_sample_and_the_counts_see_all(spark, monkeypatch, bound):
-    fitted = []
-    monkeypatch.setattr(quality, "fit_hinge", lambda *it: fitted.append(len(it[0])) or fit_hinge(*it))
+    monkeypatch.setattr(quality, "fit_hinge", solver := Mock(wraps=fit_hinge))
     docs = documents(spark, ((doc_id % 50, f"{doc_id % 50:0100}") for doc_id in range(500)))
     labels = documents(spark, ((doc_id, doc_id % 2) for doc_id in range(50)), LABELS)
     bounded, whole = train_quality_model(docs, labels, **bound), train_quality_model(docs, labels)
-    assert fitted == [7, 50] and np.array_equal(bounded.ratios, whole.ratios)
+    assert [len(call.args[0]) for call in solver.call_args_list] == [7, 50]
+    assert np.array_equal(bounded.ratios, whole.ratios)
 
 
 @pytest.mark.parametrize(("labels", "lean"), [([], 0), ([(1, 1)], 1), ([(1, 0)], -1)])

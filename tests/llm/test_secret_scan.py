@@ -68,7 +68,8 @@ def test_a_secret_at_the_end_of_a_long_text_is_found_once(spark, model):
     long, key = prose(1, 300_000), samples(3, 1)[1][0]
     found = spans_in(spark, model, [*ODD_TEXTS, *[f"{long} secret={key} {key}=="] * 2])
     at = len(long) + 8
-    assert found == [[]] * len(ODD_TEXTS) + [[("assign", at, at + 24), ("random", at + 25, at + 51)]] * 2
+    spans = [("assign", at, at + 24), ("random", at + 25, at + 51)]
+    assert found == [*[[]] * len(ODD_TEXTS), spans, spans]
 
 
 def test_no_rows_have_no_secrets(spark, model):

@@ -117,7 +117,8 @@ def test_a_task_that_is_lost_between_two_files_repeats_nothing(spark, tmp_path,
 
     monkeypatch.setattr(token_files, "FrameWriter", LostOnce)
     docs, folder = [(1, "a b"), (2, prose(1, 100)), (3, "c")], tmp_path / "tokens"
-    write_token_files(documents(spark, docs), folder, tokenizer_file(), end_id=END_ID, file_tokens=1)
+    table = documents(spark, docs)
+    write_token_files(table, folder, tokenizer_file(), end_id=END_ID, file_tokens=1)
     assert rows_in(read_token_files(spark, folder)) == as_read(docs)
     assert len(list(folder.glob("*tokens*"))) == 3
 

@@ -67,10 +67,10 @@ def test_a_damaged_archive_is_reported_and_leaves_nothing(spark, tmp_path):
     outcomes = warc.normalise_archives(spark, tmp_path, tmp_path / "out")
     assert outcomes.count() == len(archives)
     assert rows_in(outcomes.where("error IS NULL")) == [("sound.gz", 2, None)]
-    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["sound.gz", "sound.gz.idx"]
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"sound.gz", "sound.gz.idx"}
 
 
-def test_copies_of_a_large_payload_revisit_the_page_with_the_largest_id(spark, either_join, tmp_path):
+def test_copies_of_a_large_payload_revisit_the_largest_id(spark, either_join, tmp_path):
     large, small, long = "é" * 500, "é" * 499 + "x", prose(1, 300_000)
     pages = {
         (None, large): None,
