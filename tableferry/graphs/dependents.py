@@ -35,7 +35,7 @@ def dependents(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(large: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each pass follows only the edges to the nodes that the last one has reached or brought nearer.
+    """Each pass follows only the edges to nodes that the last has reached or brought nearer.
 
     A node with a single way on reaches a start only by that way, so such nodes take no pass at all.
     """

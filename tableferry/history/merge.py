@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +79,9 @@ class JobTable:
     """The job table as of the latest merge, on top of the ``planned`` jobs, which may grow.
 
     Each merge adds a folder in one step: the commits it has ``seen`` for the first time, the merged
-    ``jobs``, and the commits it has ``set_aside`` because their job is unknown. The first merge that
-    finds such a job among the planned ones takes it in, and applies the commits that waited for it.
+    ``jobs``, and the commits it has ``set_aside`` because their job is unknown. The first merge
+    that finds such a job among the planned ones takes it in, and applies the commits that waited
+    for it.
     """
 
     def __init__(self, spark: SparkSession, path: object, planned: DataFrame):
@@ -113,17 +116,22 @@ class JobTable:
         return n_fresh
 
     def _apply(
-        self, fresh: DataFrame, delivered: DataFrame, newcomers: DataFrame | None, folder: SharedPath
+        self,
+        fresh: DataFrame,
+        delivered: DataFrame,
+        newcomers: DataFrame | None,
+        folder: SharedPath,
     ) -> None:
         jobs, due = self._latest_jobs(), fresh
         if newcomers is not None:
             waiting = lookup(self._strays(), newcomers.select("job_id"), ["job_id"], "left_semi")
             jobs, due = union_all([jobs, newcomers]), fresh.union(waiting.select(fresh.columns))
         merged = apply_effects(jobs, commit_effects(due))
+        strays = partial(_of_unknown_jobs, delivered, fresh, jobs)
         side_by_side(
             self._spark,
             lambda: merged.write.parquet(str(folder / "jobs")),
-            lambda: _of_unknown_jobs(delivered, fresh, jobs).write.parquet(str(folder / "set_aside")),
+            lambda: strays().write.parquet(str(folder / "set_aside")),
         )
 
     def _strays(self) -> DataFrame:

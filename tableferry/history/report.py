@@ -23,8 +23,8 @@ def stage_report(jobs: DataFrame, stages: DataFrame | None = None, **more: Colum
     """One row per stage and target, limited to the recorded ``stages`` if they are given.
 
     Shards run side by side, so ``elapsed_s`` is that of the slowest while their rates add up.
-    ``eti_s`` is the estimated duration of the whole load and ``eta`` its estimated end. ``more`` are
-    further aggregates over the jobs.
+    ``eti_s`` is the estimated duration of the whole load and ``eta`` its estimated end. ``more``
+    are further aggregates over the jobs.
     """
     loads = jobs.groupBy(*LOAD).agg(
         F.min("started_at").alias("job_start"),

@@ -37,10 +37,11 @@ def tuning_advice(
       stays unless that is faster.
     * Priority: longer loads first, so that none is left running alone at the end of a stage.
 
-    ``needed_shards`` is the need whatever ``max_shards`` allows, and ``bounded_by`` names the bounds
-    on shards and batch size that the best settings lie beyond. ``basis`` says why the advised shards
-    are fewer than needed, if they are. ``attainable_s`` is the time without any of these limits: it
-    shows which keyless rules are worth finding a key for, and which are worth more workers.
+    ``needed_shards`` is the need whatever ``max_shards`` allows, and ``bounded_by`` names the
+    bounds on shards and batch size that the best settings lie beyond. ``basis`` says why the
+    advised shards are fewer than needed, if they are. ``attainable_s`` is the time without any of
+    these limits: it shows which keyless rules are worth finding a key for, and which are worth more
+    workers.
     """
     history, commit_s = side_by_side(
         rules.sparkSession,

@@ -40,8 +40,9 @@ _PLAIN_TYPES = {
 class Catalog(NamedTuple):
     """The relations of a fleet, and what to take from their description.
 
-    With ``columns``, targets have the catalog's layout and sources its templates; otherwise a target
-    has the columns of its source. With ``keys`` as well, targets enforce their declared keys.
+    With ``columns``, targets have the catalog's layout and sources its templates; otherwise a
+    target has the columns of its source. With ``keys`` as well, targets enforce their declared
+    keys.
     """
 
     tables: DataFrame
@@ -64,7 +65,8 @@ def open_tables(
     """
     spark = transfers.sparkSession
     available = catalog.tables.where(F.col("table_name").isin(list(sources)))
-    transfers = transfers.join(available.selectExpr("rel_id AS source_id", "table_name"), "source_id")
+    source_names = available.selectExpr("rel_id AS source_id", "table_name")
+    transfers = transfers.join(source_names, "source_id")
     rows, columns = side_by_side(spark, transfers.collect, lambda: _columns_of(transfers, catalog))
     declared = defaultdict(list)
     if catalog.keys is not None:

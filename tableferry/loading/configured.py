@@ -52,8 +52,8 @@ def plan_configured_stage(
     """Record pending jobs for every rule whose source table is named in ``sources``.
 
     The ledger continues the history that the stored jobs begin: its job ids lie above theirs, and
-    an incremental shard starts from the higher of its two cursors. Once the ledger has seen a target
-    emptied, the stored cursors no longer count.
+    an incremental shard starts from the higher of its two cursors. Once the ledger has seen a
+    target emptied, the stored cursors no longer count.
     """
     rules, jobs, *catalog = configuration
     (settings, tables), stored_cursors, last_job_id = side_by_side(
@@ -103,9 +103,9 @@ def _stored_cursors(
     incremental = configuration.rules.where("NOT truncate_first").join(
         available.selectExpr("rel_id AS source_id"), "source_id", "left_semi"
     )
-    jobs = with_calls_applied(configuration.jobs.join(incremental, "target_id", "left_semi"), ledger)
+    jobs = configuration.jobs.join(incremental, "target_id", "left_semi")
     cursors = defaultdict(dict)
-    for row in highest_cursors(jobs).collect():
+    for row in highest_cursors(with_calls_applied(jobs, ledger)).collect():
         cursors[row.target_id][row.shard] = row.lastseq
     return cursors
 

@@ -27,7 +27,8 @@ class _Counted(NamedTuple):
 class SharedCount:
     """The first load that needs its backlog also counts those of the loads that are expected.
 
-    A count serves a later load only if that load's cursors and the source's files are still the same.
+    A count serves a later load only if that load's cursors and the source's files are still the
+    same.
     """
 
     def __init__(self):
@@ -43,17 +44,20 @@ class SharedCount:
         files = set(source.inputFiles())
         with self._lock:
             if selection in self._expected and len(self._expected) > 1:
-                self._expected.remove(selection)
-                group = [selection, *self._expected[: _MOST_LOADS_PER_SCAN - 1]]
-                del self._expected[: _MOST_LOADS_PER_SCAN - 1]
                 # If one load's condition raises, every load counts alone and only that one fails.
                 with suppress(*SPARK_ERRORS):
-                    sound = [each for each in group if _can_select(source, each)]
-                    backlogs = _backlogs(source, sound)
-                    self._counted += [_Counted(s, files, backlogs[no]) for no, s in enumerate(sound)]
+                    self._count(source, files, selection)
         own = (each for each in self._counted if each.selection == selection)
         return next((each.backlog for each in own if each.files == files), None)
 
+    def _count(self, source: DataFrame, files: set[str], first: Selection) -> None:
+        self._expected.remove(first)
+        group = [first, *self._expected[: _MOST_LOADS_PER_SCAN - 1]]
+        del self._expected[: _MOST_LOADS_PER_SCAN - 1]
+        sound = [each for each in group if _can_select(source, each)]
+        backlogs = _backlogs(source, sound)
+        self._counted += [_Counted(each, files, backlogs[no]) for no, each in enumerate(sound)]
+
 
 def _can_select(source: DataFrame, selection: Selection) -> bool:
     try:

@@ -39,8 +39,8 @@ def verify(migration: Migration, rule: Rule, width: int) -> DataFrame:
     differs by more than the lack of exactly those.
     """
     rows, fitting = _offered(migration, rule, replaces_content=True)
-    is_pending = _is_pending(migration, rule)
-    return range_checksums(fitting.checked(rows), fitting.target.read(), rule.key, width, is_pending)
+    stored, is_pending = fitting.target.read(), _is_pending(migration, rule)
+    return range_checksums(fitting.checked(rows), stored, rule.key, width, is_pending)
 
 
 def backfill(migration: Migration, rule: Rule) -> BatchLabel:

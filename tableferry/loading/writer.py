@@ -36,8 +36,9 @@ class BatchWriter:
         self._progress, self._selection = progress, selection
         self._fitting, self._target, self._quarantine = fitting, fitting.target, quarantine
         self._in_target = selection if fitting.keeps(selection.key) else Selection()
-        self._rule, self._contested = progress.jobs[0].rule.runnable, fitting.contested(selection.key)
-        self._needs_staging = self._target.takes_over_files or self._rule.ordered or bool(quarantine)
+        self._rule = rule = progress.jobs[0].rule.runnable
+        self._contested = fitting.contested(selection.key)
+        self._needs_staging = self._target.takes_over_files or rule.ordered or bool(quarantine)
         self.committer = Committer(progress, self._target, quarantine, self._in_target)
 
     def write(self, pending: DataFrame, batches: Sequence[KeyRange]) -> None:
@@ -57,7 +58,7 @@ class BatchWriter:
                 waiting += reversed(self._attempt(pending, group))
 
     def _attempt(self, pending: DataFrame, batches: list[KeyRange]) -> list[list[KeyRange]]:
-        """Settle what one write can of these batches, and return the rest in groups to go on with."""
+        """Settle what one write can of these batches, and return the rest in further groups."""
         if len(batches) > 1 and self._fitting.refers_to_itself:
             return _halves(batches)
         try:

@@ -57,7 +57,7 @@ class WriteRecord:
         batch_no: int = 1,
         cursor: int | None = None,
     ) -> None:
-        """Save a batch that is in the target. With a ``cursor``, every shard is complete up to it."""
+        """Save a batch that is in the target. Every shard is complete up to a ``cursor``."""
         self._progress.add_changes(0, rows_updated, rows_deleted)
         for job in self._progress.jobs:
             n_rows, n_set_aside = (rows_inserted, rows_set_aside) if job.shard == 0 else (0, 0)

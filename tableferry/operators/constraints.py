@@ -89,7 +89,7 @@ class Fits(RowConstraint):
 
 @dataclass(frozen=True)
 class Converts(RowConstraint):
-    """The cast in the column's template must accept the value, as ``convert_and_flag`` has found."""
+    """The cast in the column's template must accept the value; see ``convert_and_flag``."""
 
     name: str
     column: str
@@ -115,9 +115,9 @@ class Check(RowConstraint):
 class Unique(Constraint):
     """No two rows may agree in all these columns. A null agrees with nothing.
 
-    ``keep_lowest`` names columns that decide, ahead of arrival, which of the rows of one turn passes.
-    In a load, a turn is the next batch of each shard that is called, and rows arrive by their key.
-    Rows that break an earlier constraint take no value away from others.
+    ``keep_lowest`` names columns that decide, ahead of arrival, which of the rows of one turn
+    passes. In a load, a turn is the next batch of each shard that is called, and rows arrive by
+    their key. Rows that break an earlier constraint take no value away from others.
     """
 
     name: str

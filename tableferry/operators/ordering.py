@@ -45,7 +45,8 @@ def partition_by_key(rows: DataFrame, key: str, within: Sequence[str] = ()) -> D
     task_rows = (n_light + sum(sizes.values())) / n_tasks
     widths = [math.ceil(sizes.get(end, 0) / task_rows) or 1 for end in (None, *cuts)] + [1]
     place = f"IF({value} IS NULL, 0, {_RANGE} + 1)"
-    first, width = (f"{array_sql(each)}[{place}]" for each in (accumulate(widths, initial=0), widths))
+    firsts = accumulate(widths, initial=0)
+    first, width = f"{array_sql(firsts)}[{place}]", f"{array_sql(widths)}[{place}]"
     # Unlike a random number, a round-robin partition stays the same when a task is run again.
     dealt = heavy.repartition(n_tasks).withColumn(_TIE_BREAK, F.spark_partition_id())
     partition = F.expr(f"int({first} + nvl({_TIE_BREAK}, 0) % {width})")

@@ -56,8 +56,8 @@ def range_checksums(
     this is the cheap way to verify a large load, and to find the few ranges worth a :func:`diff`.
     Keys may repeat. The source must have the target's columns with the same types.
 
-    ``is_pending`` marks source rows that are not due yet. It adds their number as ``n_pending``, and
-    ``has_drifted`` for the ranges that are equal neither with nor without them.
+    ``is_pending`` marks source rows that are not due yet. It adds their number as ``n_pending``,
+    and ``has_drifted`` for the ranges that are equal neither with nor without them.
     """
     row_hash = F.xxhash64(*(part for field in target.schema for part in _hashed_parts(field)))
     start = F.expr(f"try_subtract(bigint({quote(key)}), pmod(bigint({quote(key)}), {width}L))")

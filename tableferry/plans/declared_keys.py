@@ -49,7 +49,8 @@ def declared_constraints(
         name = f"key_{row.key_id}"
         if row.key_kind != FOREIGN:
             required = row.names if row.key_kind == PRIMARY else ()
-            return [*(NotNull(f"{name}_{each}", each) for each in required), Unique(name, row.names)]
+            not_null = [NotNull(f"{name}_{each}", each) for each in required]
+            return [*not_null, Unique(name, row.names)]
         if len(parent_key := primary_keys.get(row.ref_rel_id, ())) != len(row.names):
             raise InvalidConfig(f"key {row.key_id} refers to no primary key of these targets")
         return [ForeignKey(name, row.names, targets[row.ref_rel_id], parent_key)]

@@ -45,7 +45,7 @@ def configured_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_stage_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the keyed billing rules on three nights of one history: before, after and without growth."""
+    """Run the keyed billing rules on three nights of one history, as their sources grow."""
     folder = output_folder(spark, "nightly_stages")
     ledger = Ledger(spark, folder / "ledger")
     rules, jobs, tables = read_tables(spark, data_dir, "copy_rules", "copy_jobs", "catalog_tables")

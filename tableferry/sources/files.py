@@ -37,7 +37,9 @@ class FileSource(Source):
 
     @property
     def files_id(self) -> str | None:
-        return None if self.snapshot else repr((str(self.path), self.format, self.schema, self.options))
+        if self.snapshot:
+            return None
+        return repr((str(self.path), self.format, self.schema, self.options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:

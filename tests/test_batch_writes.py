@@ -1,8 +1,9 @@
-"""How batches are grouped into Spark writes: what that costs, and that it never changes a result."""
+"""How batches are grouped into Spark writes: what that costs, and that it changes no result."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -114,8 +115,7 @@ def test_rules_on_one_source_share_a_count_while_its_files_stay(bench, tmp_path,
     def deliver(first: int) -> None:
         bench.spark.range(first, first + 5).write.parquet(str(tmp_path / "old"), mode="append")
 
-    own_counts, shard_sizes = [], copier.shard_sizes
-    monkeypatch.setattr(copier, "shard_sizes", lambda *it: own_counts.append(it) or shard_sizes(*it))
+    monkeypatch.setattr(copier, "shard_sizes", own_count := Mock(wraps=copier.shard_sizes))
     deliver(1)
     bench.tables.sources["old"] = FileSource(tmp_path / "old")
     odd, whole = bench.target("odd", "id bigint"), bench.target("whole", "id bigint")
@@ -126,10 +126,10 @@ def test_rules_on_one_source_share_a_count_while_its_files_stay(bench, tmp_path,
         Rule("old", "whole"),
     ]
     stage = bench.run(bench.plan(rules).stage_id)
-    assert ([job.rows_total for job in stage.jobs], own_counts) == ([None, 1, 1, 1, 5], [])
+    assert [job.rows_total for job in stage.jobs] == [None, 1, 1, 1, 5] and not own_count.called
 
     empty = whole.empty
     monkeypatch.setattr(whole, "empty", lambda: deliver(6) or empty())
     bench.load(rules[1:])
     assert (rows_in(odd.read()), rows_in(whole.read())) == (keys(1, 3, 5), keys(range(1, 11)))
-    assert len(own_counts) == 1
+    assert own_count.call_count == 1

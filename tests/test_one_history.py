@@ -84,7 +84,8 @@ def test_stored_cursors_no_longer_count_after_a_refresh(fleet):
 
 
 def test_a_keyless_rule_is_frozen_as_configured_with_a_note(fleet):
-    assert fleet.run(5, (SOURCE_ID, 10, None, Decimal(1), 3, True, None, 2)) == [(10, "completed", 5)]
+    keyless = (SOURCE_ID, 10, None, Decimal(1), 3, True, None, 2)
+    assert fleet.run(5, keyless) == [(10, "completed", 5)]
     jobs = fleet.ledger.stage(1).jobs
     assert [(job.rule.shards, job.rule.batch_size) for job in jobs] == [(3, 2)] * 3
     assert [job.rows_done for job in jobs] == [5, 0, 0] and "no key" in jobs[0].note
@@ -169,7 +170,8 @@ def test_the_sample_nights_end_as_worked_out_shard_by_shard(spark, sample_tables
 
 
 def test_the_unfinished_sample_jobs_end_as_worked_out_one_by_one(spark, sample_tables):
-    unfinished = """FROM (FROM copy_jobs QUALIFY stage_id = max(stage_id) OVER (PARTITION BY target_id))
+    unfinished = """
+        FROM (FROM copy_jobs QUALIFY stage_id = max(stage_id) OVER (PARTITION BY target_id))
         JOIN copy_tasks USING (job_id, target_id) JOIN catalog_tables ON rel_id = source_id
         WHERE job_state <> 'completed' AND table_name LIKE 'src%'"""
     expected = []

@@ -99,6 +99,7 @@ def test_the_written_table_holds_exactly_the_changes_that_a_job_tells_of(
 ):
     monkeypatch.setattr("tableferry.queries.rules.output_folder", lambda _, name: tmp_path / name)
     changes = rows_in(ready_made_jobs()[job](spark, sample_tables).where(is_change), *told)
-    before, after = read_table(spark, sample_tables, table), spark.read.parquet(f"{tmp_path}/{table}")
+    before = read_table(spark, sample_tables, table)
+    after = spark.read.parquet(str(tmp_path / table))
     assert changes and rows_in(after.exceptAll(before).selectExpr(*stored)) == changes
     assert after.count() - before.count() == (len(changes) if table == "copy_rules" else 0)
