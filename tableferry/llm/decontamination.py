@@ -29,6 +29,8 @@ from tableferry.workspace import save
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 # A candidate shares at least this many signature values, so one common phrase does not make one.
 _LEAST_AGREEMENT = 2
+# A document is cut into shingles once for up to so many of its candidates.
+_BUNDLE_ITEMS = 256
 
 
 def find_contamination(
@@ -77,8 +79,12 @@ def find_contamination(
         .where("n_agreeing >= n_to_agree")
         .select("doc_id", "item_no")
     )
-    suspects = join_by_id(corpus, candidates)
-    return _verified(skew_join(suspects, known, ["item_no"], "inner"), threshold)
+    bundles = (
+        skew_join(save(candidates).rows, known, ["item_no"], "inner")
+        .groupBy("doc_id", "width", F.expr(f"item_no div {_BUNDLE_ITEMS} AS bundle_no"))
+        .agg(F.expr("collect_list(struct(item_id, item_words)) AS items"))
+    )
+    return _verified(join_by_id(corpus, bundles), threshold)
 
 
 def decontaminate(
@@ -134,16 +140,18 @@ def _document_signatures(corpus: DataFrame, width: int, partitions: Sequence[Row
     )
 
 
-def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+def _verified(suspects: DataFrame, threshold: float) -> DataFrame:
+    """Count the shingles that each of a document's ``items`` shares with it."""
+    shingled = f"struct(item.item_id AS item_id, {_shingles('item.item_words')} AS wanted)"
+    counted = """struct(item.item_id AS item_id, size(item.wanted) AS n_shingles,
+        size(array_intersect(held, item.wanted)) AS n_shared)"""
+    held = f"array_intersect({_shingles('words')}, flatten(items.wanted))"
     measured = (
-        pairs.withColumn("words", F.expr(_WORDS))
-        .withColumn("wanted", F.expr(_shingles("item_words")))
-        .selectExpr(
-            "doc_id",
-            "item_id",
-            "size(wanted) AS n_shingles",
-            f"size(array_intersect({_shingles('words')}, wanted)) AS n_shared",
-        )
+        suspects.withColumn("words", F.expr(_WORDS))
+        .withColumn("items", F.expr(f"transform(items, item -> {shingled})"))
+        # Passing through a generator keeps this from being worked out again for every item.
+        .withColumn("held", F.expr(f"explode(array({held}))"))
+        .selectExpr("doc_id", f"inline(transform(items, item -> {counted}))")
     )
     best = "max(struct(n_shared / n_shingles AS containment, n_shared, n_shingles)) AS best"
     return (
