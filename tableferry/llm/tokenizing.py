@@ -57,7 +57,7 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        joined = _SEPARATOR.join(["", *words.to_pylist(), ""])
+        joined = _SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""])
         ids = np.array(self._encode_text(joined), np.uint32)
         separators = np.flatnonzero(ids == self._separator_id)
         offsets = (separators - np.arange(len(separators))).astype(np.int32)

@@ -63,7 +63,7 @@ def test_an_alignment_holds_only_equal_words_and_none_twice(copy, source, anchor
 def test_passages_are_found_to_the_word_and_only_from_the_least_length(spark, either_join):
     passage, short = prose("passage", 50), prose("short", 49)
     texts = [planted(0, f"{passage} x {prose(1, 60)} {short}"), planted(1, short), prose(2, 300)]
-    texts += [f"{prose(no, no - 3)} {passage.upper()}{f' {no}' * (no % 2)}" for no in range(3, 40)]
+    texts += [f"{no} " * (no - 3) + passage.upper() + f" {no}" * (no % 2) for no in range(3, 40)]
     found = rows_in(find_repeated_passages(documents(spark, enumerate(texts))))
     assert found == [(no, 0, no - 3, no + 47, 100, 150, 0, 1) for no in range(3, 40)]
 
