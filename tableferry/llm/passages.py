@@ -25,7 +25,7 @@ from tableferry.llm import passage_tasks as tasks
 from tableferry.llm.chaining import passages_in
 from tableferry.llm.corpus import id_of, texts, valid_text_of
 from tableferry.llm.passage_tasks import CODE_BYTES, PAIR
-from tableferry.operators.skew import lookup, skew_join
+from tableferry.operators.skew import lookup, salted_join
 from tableferry.paths import unique_name
 from tableferry.settings import SHUFFLE_PARTITIONS
 from tableferry.workspace import save, tidy, working_folder
@@ -146,7 +146,7 @@ def _with_surroundings(chains: DataFrame, corpus: DataFrame, margin: int) -> Dat
     excerpt = f"substring(codes, {CODE_BYTES} * {first} + 1, {CODE_BYTES} * ({n_words}))"
     side = f"struct(holder, places, {first} AS first, {excerpt} AS codes) AS side"
     return (
-        skew_join(sides, coded, ["holder"], "inner")
+        salted_join(sides, coded.hint("merge"), ["holder"], "inner")
         .selectExpr("doc_id", "chain_no", side)
         .repartition("doc_id")
         .groupBy("doc_id", "chain_no")

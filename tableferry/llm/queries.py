@@ -31,6 +31,12 @@ from tableferry.workspace import output_folder
 N_SHARDS = 40
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, and how much of it."""
+    return find_contamination(*read_tables(spark, data_dir, "documents", "benchmark"))
+
+
 BENCHMARK_CONTAMINATION_SQL = r"""
     WITH items AS (
         SELECT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words,
@@ -55,11 +61,6 @@ BENCHMARK_CONTAMINATION_SQL = r"""
     GROUP BY doc_id, item_id, n_shingles HAVING 5 * count(*) >= 4 * n_shingles"""
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the documents that hold a benchmark item, and how much of it."""
-    return find_contamination(*read_tables(spark, data_dir, "documents", "benchmark"))
-
-
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards, and show where one more shard would put it."""
     content = text_of("text").cast("binary")
@@ -90,6 +91,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           IF(strlen(payload) >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+           IF(record_type = 'revisit', last_id, NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload,
+                 max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_id
+          FROM pages)"""
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in id order, and describe each as it is read back."""
     return tokenize_and_verify(read_table(spark, data_dir, "documents"))

@@ -9,7 +9,8 @@ import zlib
 import pytest
 
 from tableferry.llm import warc
-from tableferry.llm.queries import archived_pages
+from tableferry.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
+from tests.comparing import assert_matches_sql
 from tests.llm.corpora import documents, prose
 from tests.workbench import rows_in
 
@@ -113,3 +114,7 @@ def test_archives_roll_over_and_a_url_cannot_forge_a_header(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     documents(spark, [], LAYOUT).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_ready_made_job_matches_its_sql(spark, sample_tables):
+    assert_matches_sql(archived_pages(spark, sample_tables), ARCHIVED_PAGES_SQL, sample_tables)
