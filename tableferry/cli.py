@@ -17,6 +17,7 @@ from tableferry.queries import ready_made_jobs
 from tableferry.session import build_session
 from tableferry.streaming.loads import stream_rule
 from tableferry.targets import FolderTarget
+from tableferry.workspace import tidy
 
 JOBS_FAILED, REFUSED = 1, 2
 
@@ -100,11 +101,12 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 def job(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of tables."""
-    result = ready_made_jobs()[options.name](spark, options.data_dir)
-    if options.output is None:
-        result.show(options.rows)
-    else:
-        result.write.parquet(options.output)
+    with tidy():
+        result = ready_made_jobs()[options.name](spark, options.data_dir)
+        if options.output is None:
+            result.show(options.rows)
+        else:
+            result.write.parquet(options.output)
 
 
 def _print_jobs(jobs: Sequence[Job]) -> None:

@@ -124,8 +124,8 @@ class TableCopy:
         """Each shard's whole backlog. Its highest key bounds this call, should the source grow."""
         sizes = None
         if self._shared_count is not None:
-            source = self._tables.source(self.rule.source).read(self._spark)
-            sizes = self._shared_count.backlog(source, selection)
+            source = self._tables.source(self.rule.source)
+            sizes = self._shared_count.backlog(source, selection, pending)
         if sizes is None:
             sizes = [KeyRange(*row) for row in shard_sizes(pending, selection).collect()]
         backlog = {whole.shard: whole for whole in sizes}

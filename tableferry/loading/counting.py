@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import SPARK_ERRORS, LoadError
 from tableferry.operators.ranges import KeyRange
 from tableferry.operators.slicing import Selection, pending_rows
+from tableferry.sources.base import Source
 
 _MOST_LOADS_PER_SCAN = 32
 
@@ -39,23 +40,25 @@ class SharedCount:
     def expect(self, selection: Selection) -> None:
         self._expected.append(selection)
 
-    def backlog(self, source: DataFrame, selection: Selection) -> list[KeyRange] | None:
-        """Each shard's pending rows, or None if the load has to count them on its own."""
-        files = set(source.inputFiles())
+    def backlog(
+        self, source: Source, selection: Selection, pending: DataFrame
+    ) -> list[KeyRange] | None:
+        """The size of each shard's ``pending`` rows, or None if the load has to count them."""
         with self._lock:
             if selection in self._expected and len(self._expected) > 1:
                 # If one load's condition raises, every load counts alone and only that one fails.
                 with suppress(*SPARK_ERRORS):
-                    self._count(source, files, selection)
+                    self._count(source.read(pending.sparkSession), selection)
+        files = set(pending.inputFiles())
         own = (each for each in self._counted if each.selection == selection)
         return next((each.backlog for each in own if each.files == files), None)
 
-    def _count(self, source: DataFrame, files: set[str], first: Selection) -> None:
+    def _count(self, source: DataFrame, first: Selection) -> None:
         self._expected.remove(first)
         group = [first, *self._expected[: _MOST_LOADS_PER_SCAN - 1]]
         del self._expected[: _MOST_LOADS_PER_SCAN - 1]
         sound = [each for each in group if _can_select(source, each)]
-        backlogs = _backlogs(source, sound)
+        backlogs, files = _backlogs(source, sound), set(source.inputFiles())
         self._counted += [_Counted(each, files, backlogs[no]) for no, each in enumerate(sound)]
 
 
