@@ -100,14 +100,17 @@ def align_chains(
 def unexplained_runs(
     length: int, seed_words: int, window: int, copies: list[dict], spans: list[tuple[int, int]]
 ) -> Iterator[tuple[int, bytes]]:
-    """The runs of ``length`` words with a matched seed in every window, yet not in ``spans``."""
+    """The runs of ``length`` words with a matched seed in every window, yet not in ``spans``.
+
+    A run that juts out of a span by less than a seed is that passage with chance neighbours.
+    """
     around = {place: copy for copy in copies for place in copy["places"]}
     places = sorted(around)
     is_open = np.zeros(places[-1] + 1, bool)
     for first, last in _merged((place, place + window) for place in places):
         is_open[max(first - window + 1, 0) : max(last + seed_words - length, 0)] = True
     for start, end in _merged(spans):
-        is_open[start : end - length + 1] = False
+        is_open[max(start - seed_words + 1, 0) : end - length + seed_words] = False
     for start in np.flatnonzero(is_open).tolist():
         copy = around[places[bisect_left(places, start)]]
         offset, n_bytes = CODE_BYTES * (start - copy["first"]), CODE_BYTES * length
