@@ -110,7 +110,7 @@ def _shared_seeds(corpus: DataFrame, seed_words: int, window: int) -> DataFrame:
             .where("n_holders > 1")
             .drop("n_holders")
         )
-        shared = lookup(seeds, firsts, ["seed"], "inner")
+        shared = salted_join(seeds, firsts, ["seed"], "inner")
         shared.write.parquet(folder)
     return spark.read.schema(shared.schema).parquet(folder)
 
@@ -125,7 +125,7 @@ def _matches(shared: DataFrame) -> DataFrame:
     )
     paired = "transform(places, (x, n) -> array(x, origins[n % size(origins)]))"
     return (
-        lookup(shared.where("doc_id > source_doc_id"), sources, ["seed"], "inner")
+        salted_join(shared.where("doc_id > source_doc_id"), sources, ["seed"], "inner")
         .selectExpr(*PAIR, f"explode({paired}) AS anchor")
         # Chaining costs far more per byte than Spark assumes when it merges small partitions.
         .repartition(SHUFFLE_PARTITIONS.of(shared.sparkSession), *PAIR)
@@ -160,8 +160,9 @@ def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
     """Match each run with its first occurrence, and merge the matches that follow each other."""
     first = F.expr("min(struct(doc_id AS source_doc_id, start_word AS source_start)) AS first")
     firsts = unexplained.groupBy("digest").agg(first, F.max("doc_id").alias("last_doc_id"))
+    repeated = firsts.where("first.source_doc_id < last_doc_id")
     matched = (
-        lookup(unexplained, firsts.where("first.source_doc_id < last_doc_id"), ["digest"], "inner")
+        salted_join(unexplained, repeated, ["digest"], "inner")
         .where("doc_id > first.source_doc_id")
         .selectExpr("doc_id", "start_word", "first.*", "start_word - first.source_start AS shift")
     )
