@@ -28,7 +28,7 @@ from tableferry.graphs.walks import shrink_to_stars
 from tableferry.llm.corpus import id_of, text_of, with_ids, without_ids
 from tableferry.llm.fingerprints import BITS, as_bigints, block_masks, vote
 from tableferry.llm.words import Words, runs, xxh64
-from tableferry.operators.skew import lookup, skew_join
+from tableferry.operators.skew import salted_join, skew_join
 from tableferry.workspace import save
 
 _SHINGLE_SEED = 42
@@ -115,10 +115,11 @@ def link_fingerprints(
         partial(_compare_tiles, radius), "node bigint, root bigint"
     )
     components = connected_components(simple_edges(links.toDF("src", "dst")))
-    labels = lookup(distinct.rows, components, ["node"]).selectExpr(
+    labels = distinct.rows.join(components, "node", "left").selectExpr(
         "fingerprint", "nvl(component, node) AS component_id"
     )
-    return lookup(rows, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    labelled = salted_join(rows, labels, ["fingerprint"], "left")
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def tile_pairs(distinct: DataFrame, masks: list[int], radius: int, tile_rows: int) -> DataFrame:
