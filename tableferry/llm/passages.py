@@ -157,7 +157,11 @@ def _with_surroundings(chains: DataFrame, corpus: DataFrame, margin: int) -> Dat
 
 
 def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
-    """Match each run with its first occurrence, and merge the matches that follow each other."""
+    """Match each run with its first occurrence, and merge the matches that follow each other.
+
+    In periodic text every run matches the same first one. Of the matches that begin close together,
+    the first and the one that ends last cover the others, so only those two are kept.
+    """
     first = F.expr("min(struct(doc_id AS source_doc_id, start_word AS source_start)) AS first")
     firsts = unexplained.groupBy("digest").agg(first, F.max("doc_id").alias("last_doc_id"))
     matched = (
@@ -167,10 +171,15 @@ def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
     )
     end_word = F.col("start_word") + length
     along = Window.partitionBy(*PAIR, "shift").orderBy("start_word")
+    close = Window.partitionBy(*PAIR, F.expr(f"start_word div {length}"))
+    bounds = {"lowest": F.min("start_word").over(close), "highest": F.max("end_word").over(close)}
     return (
-        matched.withColumn("streak", F.col("start_word") - F.row_number().over(along))
+        matched.repartition(*PAIR)
+        .withColumn("streak", F.col("start_word") - F.row_number().over(along))
         .groupBy(*PAIR, "shift", "streak")
         .agg(F.min("start_word").alias("start_word"), F.max(end_word).alias("end_word"))
+        .withColumns(bounds)
+        .where("start_word = lowest OR end_word = highest")
         .selectExpr(
             *(*PAIR, "start_word", "end_word", "0 AS n_edits", "1D AS identity"),
             *("start_word - shift AS source_start_word", "end_word - shift AS source_end_word"),

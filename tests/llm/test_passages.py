@@ -95,6 +95,12 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_pieces(spark
     assert rows_in(found) == [(4, 3, 0, 60, 100, 160, 0, 1)]
 
 
+def test_periodic_text_is_covered_by_few_passages(spark):
+    docs = list(enumerate("again " * length for length in (30, 200, 1000)))
+    found = rows_in(find_repeated_passages(documents(spark, docs)))
+    assert covered_words(found) == verbatim_repeats(docs) and len(found) <= 40
+
+
 def test_later_occurrences_are_cut_and_all_else_stays_as_it_was(spark):
     passage, long = prose("passage", 80), prose("long", 100_000)
     untouched = [*enumerate(ODD_TEXTS), (None, passage), *[(10, f"{long} {passage}")] * 2]
