@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return skew_join(rows, table if fits_broadcast(table) else save(table).rows, on, how)
 
 
+def thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row per ``key``, null too, of each batch that a task reads.
+
+    On a stream ``dropDuplicates`` combines nothing before its shuffle. After this step even a key
+    with a third of all rows sends just one row per batch to the task that holds its state.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def _require_same_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
     left, right = ([side.schema[n].dataType.simpleString() for n in on] for side in (rows, table))
     if left != right:

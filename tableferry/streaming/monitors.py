@@ -16,7 +16,7 @@ from tableferry.functions.progress import overall_state, progress
 from tableferry.functions.times import epoch_micros, hour_start
 from tableferry.history.merge import commit_effects
 from tableferry.history.report import LOAD
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, thinned
 from tableferry.paths import SharedPath
 from tableferry.streaming.live_table import LiveTable
 from tableferry.streaming.runner import Trigger, start_stream
@@ -36,7 +36,7 @@ class ThroughputMonitor:
 
     def follow(self, commits: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         hours = (
-            commits.dropDuplicates(["commit_id"])
+            _once_each(commits)
             .groupBy(hour_start(F.col("committed_at")).alias("hour_start"))
             .agg(
                 F.expr("count_if(step = 'batch') AS n_batches"),
@@ -66,7 +66,7 @@ class ProgressMonitor:
         self._loads = LiveTable(spark, self._folder / "loads", schema, LOAD)
 
     def follow(self, commits: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
-        effects = commit_effects(commits.dropDuplicates(["commit_id"])).select(
+        effects = commit_effects(_once_each(commits, "job_id", "last_key", "elapsed_s")).select(
             "job_id", "rows_copied", "rows_counted", "last_state.state"
         )
         return start_stream(effects, self._update, self._folder / "checkpoint", trigger)
@@ -128,6 +128,11 @@ class StallMonitor:
         self._watched.replace(watched, F.lit(f"delivery_{delivery_no}"))
 
 
+def _once_each(commits: DataFrame, *further_columns: str) -> DataFrame:
+    needed = commits.select("commit_id", "step", "committed_at", "n_rows", *further_columns)
+    return thinned(needed, "commit_id").dropDuplicates(["commit_id"])
+
+
 def _progress_of(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     return (
         jobs.join(effects, "job_id", "left")

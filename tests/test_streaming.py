@@ -108,6 +108,21 @@ def test_hourly_totals_count_each_commit_once_however_late(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_copies_of_a_commit_do_not_all_reach_the_task_with_its_state(spark, tmp_path):
+    single = [commit(5, 1, "batch", 0, 100), commit(6, 1, "batch", 1, 7)]
+    copies = literal_frame(spark, single, SCHEMAS["copy_commits"]).selectExpr(
+        "*", "explode(sequence(1, IF(commit_id = 5, 50000, 1))) AS copy_no"
+    )
+    copies.drop("copy_no").write.parquet(str(tmp_path / "inbox"))
+    stream = FileSource(tmp_path / "inbox", schema=SCHEMAS["copy_commits"]).stream(spark)
+    monitor = ThroughputMonitor(spark, tmp_path / "monitor")
+    query = monitor.follow(stream, {"availableNow": True})
+    query.awaitTermination()
+    operators = {each.operatorName: each for each in query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 50
+    assert rows_in(monitor.read()) == [(HOUR, 2, 107, 0, 0)]
+
+
 def test_progress_follows_the_highest_commit_and_not_the_latest_delivery(spark, tmp_path):
     layout = "job_id long, stage_id long, target_id long, rows_done long, rows_total long"
     planned = [(1, 1, 1, 0, None), (2, 1, 1, 5, 20), (3, 1, 2, 0, None)]
