@@ -23,6 +23,7 @@ from tableferry.errors import FerryError, UnknownJob
 from tableferry.loading.job import COPY, Job, Stage
 from tableferry.paths import SharedPath, unique_name
 from tableferry.plans.rule import Rule
+from tableferry.workspace import require_shared
 
 _KEYLESS_NOTE = "the rule has no key, so shard 0 copies all rows in one unsorted batch"
 
@@ -64,6 +65,7 @@ class Ledger:
         rule without any shard gets one job all the same, on which its failure can be recorded. Job
         ids lie above the ledger's earlier ones and above ``after_job_id``.
         """
+        require_shared(self.spark, self.path)
         while True:
             stage = Stage(self.last_stage_id() + 1, [])
             earlier = self._planned(stage.stage_id - 1)["last_job_id"] if stage.stage_id > 1 else 0

@@ -42,6 +42,13 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def mounted(self) -> Path | None:
+        """The path as the operating system knows it; None on a distributed file system."""
+        if not self._is_mounted:
+            return None
+        return Path(self._system.pathToFile(self._hadoop_path).getPath())
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -64,8 +71,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> bool:
         """Make this file appear whole, or return false if it exists already."""
-        if self._is_mounted:
-            file = Path(self._system.pathToFile(self._hadoop_path).getPath())
+        if file := self.mounted:
             return _link_into_place(file, text)
         draft = self.parent / unique_name(".draft")
         stream = self._system.create(draft._hadoop_path, False)

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,23 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root)
 
 
+def require_shared(spark: SparkSession, folder: SharedPath) -> None:
+    """On a cluster, refuse a folder of this machine in which tasks do not see a new file."""
+    if is_local(spark) or folder.mounted is None:
+        return
+    with folder.draft_folder() as draft:
+        (draft / "probe").create_text("")
+        probe, n_tasks = (draft / "probe").mounted, spark.sparkContext.defaultParallelism
+
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"is_seen": [probe.exists()]}) for _ in batches)
+
+        answers = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(look, "is_seen boolean")
+        n_blind = answers.where("NOT is_seen").count()
+    if n_blind:
+        raise FerryError(f"{folder} is not shared: {n_blind} of {n_tasks} tasks cannot see it")
+
+
 def working_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path in the shared folder."""
     return shared_root(spark) / unique_name(label)

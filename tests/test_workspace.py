@@ -33,6 +33,16 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_on_a_cluster_a_ledger_must_lie_where_the_tasks_see_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tableferry.workspace.is_local", lambda spark: False)
+    assert Ledger(spark, tmp_path / "shared").open_stage([], {}).stage_id == 1
+    assert not list((tmp_path / "shared").glob("_draft*"))
+    # Like a path on a local disk, this one leads to another folder in every other process.
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(FerryError, match="not shared"):
+        Ledger(spark, "/proc/self/cwd/private").open_stage([], {})
+
+
 @pytest.fixture(params=["mounted", "through_hadoop"])
 def folder(request, spark, tmp_path) -> SharedPath:
     """The test's folder, also under a scheme that is handled like a distributed file system's."""
