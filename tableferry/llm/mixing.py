@@ -15,19 +15,23 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns
 from tableferry.llm.corpus import id_of
 from tableferry.operators.numbering import numbered_within
-from tableferry.operators.skew import salted_join
-from tableferry.paths import unique_name
+from tableferry.operators.ranges import with_range_no
+from tableferry.operators.skew import quantiles, skew_join
+from tableferry.settings import GROUP_ROWS, SHUFFLE_PARTITIONS
+from tableferry.workspace import save
 
 Weights = Mapping[str | None, float]
 
-# The longest period and the most sources. They bound all that is broadcast or collected here.
+# The longest period and the most sources. They bound the timetable, which is broadcast.
 MOST_SLOTS, MOST_SOURCES = 10_000, 2_000
+# The mix is cut into more stretches than there are tasks, so that these can be evened out.
+_STRETCHES_PER_TASK = 4
 
 
 def tempered_weights(
@@ -65,41 +69,19 @@ def mixing_schedule(
     equal in id and source, null ids too, are one document. Equal deadlines go to the source whose
     name sorts first. Texts and other columns are not read, and no rows give no rows.
     """
-    if block_docs < 1:
-        raise ValueError("a block must hold at least one document")
-    spark, shares = docs.sparkSession, _whole_shares(weights)
-    period = max(sum(shares.values()), 1)
-    turns = F.broadcast(_one_period(spark, list(shares.values())))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        joined = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["lane", "turn"])
-        return joined.withColumn("slot", F.expr(f"block div share * {period} + slot"))
-
-    keys = docs.select(_key(id_col, source_col).alias("key")).select("key.*").distinct()
-    drawn = keys.join(F.broadcast(_lanes(spark, shares)), F.expr("source <=> name")).select(
-        "doc_id", "source", "lane", "share", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    )
-    queued = numbered_within(drawn, "rank", by=["lane"], order=["draw", "doc_id"])
-    first_missing = F.expr(f"max(rank) div {block_docs} + 1 AS block")
-    ends = with_slot(queued.groupBy("lane", "share").agg(first_missing)).collect()
-
-    timed = with_slot(queued.withColumn("block", F.expr(f"rank div {block_docs}")))
-    listed = ", ".join(f"struct({end.slot}L, {end.share})" for end in ends)
-    supplied = (
-        f"aggregate(CAST(array({listed}) AS array<struct<until: bigint, weight: int>>), 0,"
-        " (total, each) -> total + IF(slot < each.until, each.weight, 0))"
-    )
-    placed = numbered_within(timed.drop("draw"), "position", by=[], order=["slot", "rank"])
-    return placed.selectExpr(
+    timetable = _Timetable(docs.sparkSession, weights, block_docs)
+    timed = timetable.enqueue(docs.select(_tickets(id_col, source_col, seed)))
+    kept = timed.select("doc_id", "source", "share", "block", "slot", "place", "coverage")
+    return numbered_within(kept, "position", by=[], order=["place"]).selectExpr(
         "doc_id",
         "source",
-        f"share / {period} AS target_share",
+        f"share / {timetable.period} AS target_share",
         "block",
-        f"{_release('block', 'share', period)} AS release",
-        f"{_deadline('block', 'share', period)} AS deadline",
+        f"{_release('block', 'share', timetable.period)} AS release",
+        f"{_deadline('block', 'share', timetable.period)} AS deadline",
         "slot",
         "position",
-        f"{supplied} / {period} AS coverage",
+        "coverage",
     )
 
 
@@ -108,29 +90,117 @@ def mix_sources(
     weights: Weights,
     *,
     least_coverage: float = 0.0,
+    block_docs: int = 8,
+    seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
-    **scheduling,
 ) -> DataFrame:
     """``docs``, with all their columns, sorted as :func:`mixing_schedule` says.
 
     The mix ends when its coverage falls below ``least_coverage``: with 1 as soon as a source runs
     out, and with 0 only when all have. Repeated rows stay, next to each other.
+
+    The schedule has a row per document, so joining it would shuffle all texts once more. Instead a
+    row looks up only the stretch of the mix that its draw falls into, and is ranked within that.
     """
-    schedule = mixing_schedule(docs, weights, id_col=id_col, source_col=source_col, **scheduling)
-    key, position = unique_name("key"), unique_name("position")
-    places = schedule.where(F.col("coverage") >= least_coverage).select(
-        F.struct("doc_id", "source").alias(key), F.col("position").alias(position)
+    timetable = _Timetable(docs.sparkSession, weights, block_docs)
+    rows = docs.select(
+        *_tickets(id_col, source_col, seed), F.struct(*columns(docs.columns)).alias("row")
+    )
+    n_stretches = _STRETCHES_PER_TASK * SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    timed = timetable.enqueue(rows).where(F.col("coverage") >= least_coverage)
+    # A task that is run again gives its rows the same salt, which a random one would not.
+    salt = F.when(F.col("is_heavy"), F.spark_partition_id())
+    queue = Window.partitionBy("stretch", "salt", "lane").orderBy("draw", "doc_id")
+    ranked = (
+        _with_piece(rows, _pieces(timed, n_stretches), n_stretches)
+        .withColumn("salt", salt)
+        .select("stretch", "salt", "lane", "share", "first_rank", "draw", "doc_id", "row")
+        .repartitionByRange("stretch", "salt")
+        .withColumn("rank", F.col("first_rank") + F.dense_rank().over(queue) - 1)
+    )
+    return timetable.with_slot(ranked).sortWithinPartitions("place").select("row.*")
+
+
+class _Timetable:
+    """One period of the schedule, from which every document works out its own slot."""
+
+    def __init__(self, spark: SparkSession, weights: Weights, block_docs: int):
+        if block_docs < 1:
+            raise ValueError("a block must hold at least one document")
+        shares = _whole_shares(weights)
+        self.period, self._block_docs = max(sum(shares.values()), 1), block_docs
+        self._lanes = F.broadcast(_lanes(spark, shares))
+        self._turns = F.broadcast(_one_period(spark, list(shares.values())))
+
+    def enqueue(self, tickets: DataFrame) -> DataFrame:
+        """Each document once, with its ``n_rows``, its ``rank`` in its source and its slot."""
+        counted = tickets.groupBy("doc_id", "source", "draw").agg(F.count("*").alias("n_rows"))
+        weighted = counted.join(self._lanes, F.expr("source <=> name")).drop("name")
+        queued = numbered_within(weighted, "rank", by=["lane"], order=["draw", "doc_id"])
+        beyond = F.expr(f"max(rank) + {self._block_docs} AS rank")
+        ends = self.with_slot(queued.groupBy("lane", "share").agg(beyond)).collect()
+        listed = ", ".join(f"struct({end.slot}L, {end.share})" for end in ends)
+        supplied = (
+            f"aggregate(CAST(array({listed}) AS array<struct<until: bigint, weight: int>>), 0,"
+            " (total, each) -> total + IF(slot < each.until, each.weight, 0))"
+        )
+        return self.with_slot(queued).withColumn("coverage", F.expr(f"{supplied} / {self.period}"))
+
+    def with_slot(self, ranked: DataFrame) -> DataFrame:
+        """Add the ``block`` and ``slot`` of each ``rank``, and a ``place`` that orders the mix."""
+        size = self._block_docs
+        return (
+            ranked.withColumn("block", F.expr(f"rank div {size}"))
+            .withColumn("turn", F.expr("block % share"))
+            .join(self._turns, ["lane", "turn"])
+            .withColumn("slot", F.expr(f"block div share * {self.period} + slot"))
+            .withColumn("place", F.expr(f"slot * {size} + rank % {size}"))
+        )
+
+
+def _tickets(id_col: str, source_col: str, seed: int) -> list[Column]:
+    """What tells documents apart, and the ``draw`` by which those of one source are shuffled."""
+    return [
+        id_of(id_col).alias("doc_id"),
+        column(source_col).cast("string").alias("source"),
+        F.xxhash64(F.lit(seed), id_of(id_col)).alias("draw"),
+    ]
+
+
+def _pieces(timed: DataFrame, n_stretches: int) -> DataFrame:
+    """For each stretch of the mix and each source in it, its ``lowest`` and ``highest`` draw.
+
+    A document with too many repeated rows for one task is a stretch of its own, which ``is_heavy``.
+    There are fewer of those than ``n_stretches``.
+    """
+    _, (cuts,) = quantiles(timed, ["place"], n_stretches)
+    n_rows = timed.agg(F.sum("n_rows")).first()[0] or 0
+    is_heavy = F.col("n_rows") > max(GROUP_ROWS.of(timed.sparkSession), n_rows // n_stretches)
+    heavy = [place for (place,) in timed.where(is_heavy).select("place").collect()]
+    ends = sorted({*cuts, *heavy, *(place - 1 for place in heavy)})
+    return (
+        with_range_no(timed, "stretch", "place", ends)
+        .groupBy("stretch", "source", "lane", "share")
+        .agg(
+            F.expr("min(struct(draw, doc_id)) AS lowest"),
+            F.expr("max(struct(draw, doc_id)) AS highest"),
+            F.min("rank").alias("first_rank"),
+            F.bool_or(is_heavy).alias("is_heavy"),
+        )
     )
-    keyed = docs.withColumn(key, _key(id_col, source_col))
-    # The schedule grows with the corpus, so it is never broadcast.
-    placed = salted_join(keyed, places.hint("merge"), [key], "inner")
-    return placed.orderBy(position).select(columns(docs.columns))
 
 
-def _key(id_col: str, source_col: str) -> Column:
-    source = column(source_col).cast("string")
-    return F.struct(id_of(id_col).alias("doc_id"), source.alias("source"))
+def _with_piece(rows: DataFrame, pieces: DataFrame, n_stretches: int) -> DataFrame:
+    """A range join on the draw, binned by its leading bits so that a row meets few pieces."""
+    shift = 64 - n_stretches.bit_length()
+    spanned = f"explode(sequence(lowest.draw >> {shift}, highest.draw >> {shift}))"
+    # Within a struct the null source equals itself.
+    cell = F.struct("source", "bin")
+    binned = pieces.withColumn("bin", F.expr(spanned)).withColumn("cell", cell)
+    asking = rows.withColumn("bin", F.expr(f"draw >> {shift}")).withColumn("cell", cell)
+    met = skew_join(asking, save(binned.drop("source", "bin")).rows, ["cell"], "inner")
+    return met.where("struct(draw, doc_id) BETWEEN lowest AND highest")
 
 
 def _release(block: str, share: str, period: int) -> str:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from tableferry import settings
 from tableferry.llm.mixing import mix_sources, mixing_schedule, tempered_weights
 from tableferry.llm.queries import source_mix
 from tests.llm.corpora import documents, runs_python
-from tests.workbench import keys, rows_in
+from tests.workbench import keys, plan_of, rows_in
 
 LAYOUT = "doc_id bigint, source string, text string"
 
@@ -70,6 +73,35 @@ def test_documents_come_out_whole_and_in_the_order_of_the_schedule(spark):
     assert list(dict.fromkeys(row.doc_id for row in mixed.collect())) == [each for _, each in order]
 
 
+def test_every_stretch_of_a_long_mix_follows_the_schedule(spark, either_join):
+    docs = corpus(spark, {"hot": 900, "small": 70, None: 200, "lone": 1, "unlisted": 9})
+    weights, scheduling = {"hot": 5, "small": 2, None: 3, "lone": 1}, {"block_docs": 3, "seed": 7}
+    schedule = mixing_schedule(docs, weights, **scheduling).where("coverage >= 0.5")
+    expected = [doc_id for _, doc_id in rows_in(schedule, "position", "doc_id")]
+    mixed = mix_sources(docs, weights, least_coverage=0.5, **scheduling)
+    assert [row.doc_id for row in mixed.collect()] == expected and 500 < len(expected) < 700
+
+
+def test_texts_are_shuffled_only_once(spark, sample_tables):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    mixed = mix_sources(docs, tempered_weights(docs))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(mixed), re.MULTILINE)) == 1
+    assert not runs_python(mixed)
+
+
+def test_a_row_that_repeats_very_often_is_spread_over_tasks_in_its_place(spark, configure):
+    configure(settings.GROUP_ROWS.name, 50)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(0, 3000, numPartitions=12).selectExpr(
+        "IF(id % 10 = 0, id, NULL) AS doc_id", "IF(id % 20 = 0, 'a', 'b') AS source"
+    )
+    order = rows_in(mixing_schedule(docs, {"a": 1, "b": 1}), "position", "doc_id")
+    mixed = mix_sources(docs, {"a": 1, "b": 1}).select("doc_id", F.spark_partition_id()).collect()
+    expected = [each for _, each in order for _ in range(2700 if each is None else 1)]
+    assert [doc_id for doc_id, _ in mixed] == expected
+    assert max(Counter(task for _, task in mixed).values()) < 1500
+
+
 def test_a_mix_can_end_while_it_still_has_its_target_weights(spark):
     docs = corpus(spark, {"hot": 300, "small": 20})
     mixed = mix_sources(docs, {"hot": 2, "small": 1}, least_coverage=1, block_docs=2)
