@@ -81,6 +81,20 @@ def align(copy: Sequence[int], source: Sequence[int], chain: Sequence[Point]) ->
     return found
 
 
+def bridged(
+    copy: Sequence[int], source: Sequence[int], alignment: list[Run], most_gap: int
+) -> list[Run]:
+    """The alignment with the equal words in its narrow gaps, which else would count as edits."""
+    found = alignment[:1]
+    for left, right in pairwise(alignment):
+        if 1 < _edits_between(left, right) <= most_gap:
+            x, y = left.x + left.length, left.y + left.length
+            equal = _equal_words(copy[x : right.x], source[y : right.y])
+            found += [Run(x + a, y + b, 1) for a, b in equal]
+        found.append(right)
+    return found
+
+
 def passages_in(
     alignment: list[Run], least_words: int, least_identity: float, most_gap: int
 ) -> Iterator[tuple[int, int, int, int, int, float]]:
@@ -110,6 +124,23 @@ def _edits_between(left: Run, right: Run) -> float:
     return max(skipped) if min(skipped) >= 0 else math.inf
 
 
+def _equal_words(copy: Sequence[int], source: Sequence[int]) -> tuple[Point, ...]:
+    """The most words that stay when one short text is made from another by the fewest edits."""
+    if set(copy).isdisjoint(source):
+        return ()
+    row = [(-y, 0, ()) for y in range(len(source) + 1)]
+    for x, word in enumerate(copy):
+        above, row = row, [(-x - 1, 0, ())]
+        for y, other in enumerate(source):
+            if word == other:
+                score, n_equal, points = above[y]
+                row.append((score, n_equal + 1, (*points, (x, y))))
+            else:
+                score, n_equal, points = max(above[y], above[y + 1], row[y])
+                row.append((score - 1, n_equal, points))
+    return row[-1][2]
+
+
 def _extend(copy: Sequence[int], source: Sequence[int]) -> list[tuple[int, int, int]]:
     """The runs of the best-scoring alignment of two beginnings, by greedy X-drop extension.
 

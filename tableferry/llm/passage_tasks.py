@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tableferry.llm.chaining import align, collinear_chains
+from tableferry.llm.chaining import align, bridged, collinear_chains
 from tableferry.llm.rows import in_batches, rows_of
 from tableferry.llm.words import Words, in_runs, runs
 
@@ -72,14 +72,15 @@ def chain_matches(gap_cost: float, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def align_chains(
-    cut: Callable, rest: Callable, batches: Iterator[pa.RecordBatch]
+    most_gap: int, cut: Callable, rest: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The passages and the unexplained runs of each document, whose chains arrive together."""
 
     def passages(copy: dict, source: dict) -> Iterator[tuple]:
         left, top = copy["first"], source["first"]
         chain = [(x - left, y - top) for x, y in zip(copy["places"], source["places"])]
-        found = align(*(memoryview(side["codes"]).cast("I") for side in (copy, source)), chain)
+        codes = [memoryview(side["codes"]).cast("I") for side in (copy, source)]
+        found = bridged(*codes, align(*codes, chain), most_gap)
         for passage in cut([run._replace(x=run.x + left, y=run.y + top) for run in found]):
             yield copy["holder"], source["holder"], *passage
 

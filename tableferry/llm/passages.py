@@ -1,7 +1,6 @@
 """Find and remove passages that repeat an earlier document, verbatim or with small edits.
 
-1. **Seed.** Of every ``window`` consecutive word k-mers, the one with the lowest hash is a seed, so
-   texts that share ``seed_words + window - 1`` words in a row always share a seed.
+1. **Seed.** Every word k-mer is a seed, with k so small that no allowed edits can spoil them all.
 2. **Join.** Each occurrence of a seed is matched with the lowest id that has it, not with all the
    others. A passage that a million documents share gives a million matches per seed.
 3. **Chain.** The matches of two documents are chained in order, with a cost for each gap.
@@ -24,6 +23,7 @@ from tableferry.functions.names import column
 from tableferry.llm import passage_tasks as tasks
 from tableferry.llm.chaining import passages_in
 from tableferry.llm.corpus import id_of, texts, valid_text_of
+from tableferry.llm.likeness import Likeness
 from tableferry.llm.passage_tasks import CODE_BYTES, PAIR
 from tableferry.operators.skew import lookup, salted_join
 from tableferry.paths import unique_name
@@ -37,8 +37,6 @@ def find_repeated_passages(
     least_words: int = 50,
     least_identity: float = 0.8,
     most_gap: int = 20,
-    seed_words: int = 8,
-    window: int = 16,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -53,10 +51,11 @@ def find_repeated_passages(
     Repeats within one document do not count. Null, empty and short texts and null ids give no
     passage, repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    if min(seed_words, window) < 1 or seed_words + window - 1 > least_words:
-        raise ValueError("a window of seeds must fit into the shortest passage")
+    if least_words < 1:
+        raise ValueError("a passage must have at least one word")
     if not 0 < least_identity <= 1 or most_gap < 0:
         raise ValueError("the identity must be above 0 and at most 1, and the gap not negative")
+    seed_words, window = Likeness(least_words, least_identity, most_gap).seed_words, 1
     corpus = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
     matches = _matches(_shared_seeds(corpus, seed_words, window))
     # A lone match still joins another that is less than a passage further on in both texts.
@@ -68,7 +67,7 @@ def find_repeated_passages(
     )
     rest = partial(tasks.unexplained_runs, least_words, seed_words, window)
     surrounded = _with_surroundings(chains, corpus, margin=2 * least_words)
-    align = partial(tasks.align_chains, cut, rest)
+    align = partial(tasks.align_chains, most_gap, cut, rest)
     aligned = save(surrounded.mapInArrow(align, from_arrow_schema(tasks.ALIGNED))).rows
     verbatim = _repeated_runs(aligned.where("digest IS NOT NULL"), least_words)
     return aligned.where("digest IS NULL").drop("digest").unionByName(verbatim)

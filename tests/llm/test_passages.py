@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import random
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given
@@ -95,6 +96,27 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_pieces(spark
     assert rows_in(found) == [(4, 3, 0, 60, 100, 160, 0, 1)]
 
 
+def scattered(words: list[str], n_edits: int, dice: random.Random) -> list[str]:
+    """The words with so many replaced, but none of the three at either end."""
+    places = dice.sample(range(3, len(words) - 3), n_edits)
+    return ["changed" if place in places else word for place, word in enumerate(words)]
+
+
+def test_short_passages_are_all_found_down_to_the_least_identity(spark):
+    # The passages and their edits are made up for the test.
+    dice, docs, expected = random.Random(1), [], []
+    for length, every, is_even in product(range(50, 101, 5), (5, 6, 8, 10), (True, False)):
+        no = len(docs)
+        words = [f"w{no}.{place}" for place in range(length)]
+        places = range(every - 1, length - 3, every)
+        evenly = ["changed" if place in places else word for place, word in enumerate(words)]
+        copy = evenly if is_even else scattered(words, length // every, dice)
+        docs += [(no, planted(no, " ".join(words))), (no + 1, " ".join(copy))]
+        expected.append((no + 1, no, 0, length, 100, 100 + length, copy.count("changed")))
+    found = rows_in(find_repeated_passages(documents(spark, docs)))
+    assert [row[:7] for row in found] == expected
+
+
 def test_periodic_text_is_covered_by_few_passages(spark):
     docs = list(enumerate("again " * length for length in (30, 200, 1000)))
     found = rows_in(find_repeated_passages(documents(spark, docs)))
