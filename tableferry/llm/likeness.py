@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 # An alignment only goes on past an edit for so many equal words, so a passage ends with a seed.
 _MOST_SEED_WORDS = 3
+_ROUNDING = 1e-6
 
 
 class Likeness(NamedTuple):
@@ -21,6 +25,32 @@ class Likeness(NamedTuple):
                 return n
         return 1
 
+    @property
+    def least_seeds(self) -> float:
+        """Every passage has at least so many places with a seed of its source."""
+        n = self.seed_words
+        return self._kept_share(n) * self.least_words - (n - 1) - _ROUNDING
+
+    def stretches(self, places: np.ndarray, in_source: bool = False) -> list[slice]:
+        """The parts of these ascending places whose seeds lie densely enough to make a passage.
+
+        No passage is made of these seeds and reaches beyond one part. In its source a passage may
+        be shorter, by the words that the copy has added.
+        """
+        if len(places) < self.least_seeds:
+            return []
+        n, share = self.seed_words, self._kept_share(self.seed_words)
+        least_words = self.least_words * (self.least_identity if in_source else 1) - _ROUNDING
+        firsts = np.arange(len(places))
+        lack = share * places - firsts
+        least_ahead = np.minimum.accumulate(lack[::-1])[::-1]
+        stops = np.searchsorted(least_ahead, lack + n * (1 - share) + _ROUNDING)
+        n_words = places[stops - 1] + n - places
+        fits = (n_words >= least_words) & (stops - firsts >= self.least_seeds)
+        firsts, stops = firsts[fits], np.maximum.accumulate(stops[fits])
+        heads = np.flatnonzero(firsts >= np.append(0, stops)[:-1]).tolist()
+        return [slice(firsts[a], stops[b - 1]) for a, b in pairwise([*heads, len(firsts)])]
+
     def _kept_share(self, seed_words: int) -> float:
         """An edit spoils no more seeds than a seed has words."""
         return 1 - seed_words * (1 - self.least_identity)

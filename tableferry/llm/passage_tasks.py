@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tableferry.llm.chaining import align, bridged, collinear_chains
+from tableferry.llm.chaining import collinear_chains
+from tableferry.llm.likeness import Likeness
 from tableferry.llm.rows import in_batches, rows_of
+from tableferry.llm.text_pairs import SeededText, shared_passages
 from tableferry.llm.words import Words, in_runs, runs
 
 PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
@@ -72,17 +74,16 @@ def chain_matches(gap_cost: float, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def align_chains(
-    most_gap: int, cut: Callable, rest: Callable, batches: Iterator[pa.RecordBatch]
+    likeness: Likeness, rest: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The passages and the unexplained runs of each document, whose chains arrive together."""
 
     def passages(copy: dict, source: dict) -> Iterator[tuple]:
         left, top = copy["first"], source["first"]
-        chain = [(x - left, y - top) for x, y in zip(copy["places"], source["places"])]
-        codes = [memoryview(side["codes"]).cast("I") for side in (copy, source)]
-        found = bridged(*codes, align(*codes, chain), most_gap)
-        for passage in cut([run._replace(x=run.x + left, y=run.y + top) for run in found]):
-            yield copy["holder"], source["holder"], *passage
+        pair = (SeededText(side["codes"], likeness.seed_words) for side in (copy, source))
+        for start, end, origin, stop, *closeness in shared_passages(*pair, likeness):
+            span = start + left, end + left, origin + top, stop + top
+            yield copy["holder"], source["holder"], *span, *closeness
 
     def aligned() -> Iterator[tuple]:
         for doc_id, chains in groupby(rows_of(batches), itemgetter(0)):

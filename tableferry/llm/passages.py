@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.functions.names import column
 from tableferry.llm import passage_tasks as tasks
-from tableferry.llm.chaining import passages_in
 from tableferry.llm.corpus import id_of, texts, valid_text_of
 from tableferry.llm.likeness import Likeness
 from tableferry.llm.passage_tasks import CODE_BYTES, PAIR
@@ -55,19 +54,17 @@ def find_repeated_passages(
         raise ValueError("a passage must have at least one word")
     if not 0 < least_identity <= 1 or most_gap < 0:
         raise ValueError("the identity must be above 0 and at most 1, and the gap not negative")
-    seed_words, window = Likeness(least_words, least_identity, most_gap).seed_words, 1
+    likeness = Likeness(least_words, least_identity, most_gap)
+    seed_words, window = likeness.seed_words, 1
     corpus = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
     matches = _matches(_shared_seeds(corpus, seed_words, window))
     # A lone match still joins another that is less than a passage further on in both texts.
     chain = partial(tasks.chain_matches, 0.5 / least_words)
     chained = matches.mapInArrow(chain, from_arrow_schema(tasks.CHAINS))
     chains = save(chained.withColumn("chain_no", F.monotonically_increasing_id())).rows
-    cut = partial(
-        passages_in, least_words=least_words, least_identity=least_identity, most_gap=most_gap
-    )
     rest = partial(tasks.unexplained_runs, least_words, seed_words, window)
     surrounded = _with_surroundings(chains, corpus, margin=2 * least_words)
-    align = partial(tasks.align_chains, most_gap, cut, rest)
+    align = partial(tasks.align_chains, likeness, rest)
     aligned = save(surrounded.mapInArrow(align, from_arrow_schema(tasks.ALIGNED))).rows
     verbatim = _repeated_runs(aligned.where("digest IS NOT NULL"), least_words)
     return aligned.where("digest IS NULL").drop("digest").unionByName(verbatim)

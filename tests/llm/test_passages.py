@@ -117,6 +117,18 @@ def test_short_passages_are_all_found_down_to_the_least_identity(spark):
     assert [row[:7] for row in found] == expected
 
 
+def test_a_passage_is_found_at_whichever_place_the_source_has_its_first_words(spark):
+    docs, expected = [], []
+    for no, times in zip(range(0, 12, 2), (2, 2, 2, 3, 4, 9)):
+        line, more = prose(("line", no), 30), prose(("more", no), 25)
+        docs += [(no, f"{line} " * times + more), (no + 1, f"{line} {more}")]
+        expected.append((no + 1, no, 0, 55, 30 * times - 30, 30 * times + 25, 0, 1))
+    lead, both, rest = prose("lead", 30), prose("both", 15), prose("rest", 40)
+    docs += [(20, f"{lead} {both} {prose('own', 8)} {both} {rest}"), (21, f"{lead} {both} {rest}")]
+    expected.append((21, 20, 30, 85, 53, 108, 0, 1))
+    assert rows_in(find_repeated_passages(documents(spark, docs))) == expected
+
+
 def test_periodic_text_is_covered_by_few_passages(spark):
     docs = list(enumerate("again " * length for length in (30, 200, 1000)))
     found = rows_in(find_repeated_passages(documents(spark, docs)))
