@@ -3,59 +3,52 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tableferry.llm.chaining import collinear_chains
 from tableferry.llm.likeness import Likeness
 from tableferry.llm.rows import in_batches, rows_of
 from tableferry.llm.text_pairs import SeededText, shared_passages
 from tableferry.llm.words import Words, in_runs, runs
 
 PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
-CHAINS = pa.schema({**PAIR, "xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())})
 _MEASURES = ["start_word", "end_word", "source_start_word", "source_end_word", "n_edits"]
-_PASSAGES = pa.schema({**PAIR, **dict.fromkeys(_MEASURES, pa.int32()), "identity": pa.float64()})
-# An aligned row is a passage, or else the start of a run whose ``digest`` is still to be joined.
-ALIGNED = _PASSAGES.append(pa.field("digest", pa.binary()))
-# For alignment a word is shipped as so many bytes of its hash.
-CODE_BYTES = 4
-
-
-def winnow(
-    seed_words: int, window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct seeds, with the places at which it has chosen them."""
+PASSAGES = pa.schema({**PAIR, **dict.fromkeys(_MEASURES, pa.int32()), "identity": pa.float64()})
+STRETCHES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "seeds": pa.list_(pa.int64()),
+        "n_holders": pa.int64(),
+        "open_spans": pa.list_(pa.list_(pa.int32())),
+    }
+)
+
+
+def seeds_of(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct seeds, with the places at which it has them."""
     for part in in_runs(batches):
         words = Words(pc.utf8_lower(part["text"]))
         starts, hashes = words.grams(words.hashes(), seed_words)
-        if len(hashes) < window:
+        if not len(hashes):
             continue
         rows = words.text_numbers()[starts]
-        lowest = sliding_window_view(hashes, window).argmin(axis=1)
-        within_text = np.flatnonzero(rows[: len(lowest)] == rows[window - 1 :])
-        picks = within_text + lowest[within_text]
-        picks = picks[np.diff(picks, prepend=-1) > 0]
-        picks = picks[np.argsort(hashes[picks], kind="stable")]
-        seeds, rows = hashes[picks].view(np.int64), rows[picks]
-        places = (starts[picks] - words.offsets[rows]).astype(np.int32)
+        order = np.lexsort((hashes, rows))
+        seeds = hashes[order].view(np.int64)
+        places = (starts[order] - words.offsets[rows]).astype(np.int32)
         heads = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(seeds, prepend=0))
-        listed = pa.ListArray.from_arrays(np.append(heads, len(picks)).astype(np.int32), places)
+        listed = pa.ListArray.from_arrays(np.append(heads, len(order)).astype(np.int32), places)
         yield pa.record_batch(
             {"seed": seeds[heads], "doc_id": part["doc_id"].take(rows[heads]), "places": listed}
         )
 
 
 def word_codes(batch: pa.Array) -> pa.Array:
-    """Each text as the codes of its words, from which Spark can cut any stretch."""
+    """Each text as the codes of its words, which are four bytes of their hashes."""
     coded = []
     for run in runs(batch):
         words = Words(pc.utf8_lower(batch[run]))
@@ -64,68 +57,98 @@ def word_codes(batch: pa.Array) -> pa.Array:
     return pa.array(coded, pa.binary())
 
 
-def chain_matches(gap_cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chains = (
-        (doc_id, source_doc_id, *zip(*chain))
-        for doc_id, source_doc_id, anchors in rows_of(batches)
-        for chain in collinear_chains(list(map(tuple, anchors)), gap_cost)
-    )
-    return in_batches(chains, CHAINS)
-
-
-def align_chains(
-    likeness: Likeness, rest: Callable, batches: Iterator[pa.RecordBatch]
+def find_stretches(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The stretches of each document, from the ``place``, ``seed`` and ``n_holders`` it shares."""
+
+    def stretches() -> Iterator[tuple]:
+        for batch in batches:
+            fields = [each.to_numpy() for each in batch["shared"].flatten().flatten()]
+            ends = np.cumsum(batch["shared"].value_lengths().to_numpy())
+            for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise([0, *ends])):
+                order = start + np.argsort(fields[0][start:end])
+                for stretch in _stretches(likeness, *(each[order] for each in fields)):
+                    yield doc_id, *stretch
+
+    return in_batches(stretches(), STRETCHES)
+
+
+def _stretches(
+    likeness: Likeness, places: np.ndarray, seeds: np.ndarray, n_holders: np.ndarray
+) -> Iterator[tuple]:
+    """For each level of frequency, where the seeds of that level and above could make a passage.
+
+    A stretch lists only its seeds of that very level. So both sides of a passage list its rarest
+    seed, while a frequent line is listed only among seeds that are as frequent. A stretch that is
+    too short for anything but a source has no open spans.
+    """
+    levels, n = np.frexp(n_holders)[1], likeness.seed_words
+    for level in np.unique(levels):
+        frequent = np.unique(places[levels >= level])
+        parts = likeness.stretches(frequent, in_source=True)
+        if not parts:
+            return
+        for dense in (frequent[part] for part in parts):
+            within = np.arange(*np.searchsorted(places, [dense[0], dense[-1] + 1]))
+            listed = within[levels[within] == level]
+            if len(listed):
+                spans = [s for part in likeness.stretches(dense) for s in _spans(dense[part], n)]
+                yield np.unique(seeds[listed]), n_holders[listed].max(), spans
+
+
+def _spans(places: np.ndarray, seed_words: int) -> list[list[int]]:
+    """The spans of the words that the seeds at these ascending places hold."""
+    lasts = np.flatnonzero(np.diff(places) > seed_words)
+    starts, ends = places[np.append(0, lasts + 1)], places[np.append(lasts, -1)] + seed_words
+    return np.column_stack([starts, ends]).tolist()
+
+
+def still_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches with a word in their ``open_spans`` that is in none of the ``explained``."""
+    for batch in batches:
+        is_open = []
+        for spans, explained in rows_of([batch.select(["open_spans", "explained"])]):
+            unexplained = np.ones(spans[-1][1], bool)
+            for start, end in explained or []:
+                unexplained[start:end] = False
+            is_open.append(any(unexplained[start:end].any() for start, end in spans))
+        yield batch.select(STRETCHES.names).filter(pa.array(is_open, pa.bool_()))
+
+
+def compare_texts(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The passages and the unexplained runs of each document, whose chains arrive together."""
-
-    def passages(copy: dict, source: dict) -> Iterator[tuple]:
-        left, top = copy["first"], source["first"]
-        pair = (SeededText(side["codes"], likeness.seed_words) for side in (copy, source))
-        for start, end, origin, stop, *closeness in shared_passages(*pair, likeness):
-            span = start + left, end + left, origin + top, stop + top
-            yield copy["holder"], source["holder"], *span, *closeness
-
-    def aligned() -> Iterator[tuple]:
-        for doc_id, chains in groupby(rows_of(batches), itemgetter(0)):
-            found, copies = [], []
-            for _, copy, source in chains:
-                found += passages(copy, source)
-                copies.append(copy)
-            by_span = {passage[2:4]: passage for passage in sorted(found, reverse=True)}
-            yield from ((*passage, None) for passage in by_span.values())
-            for start, digest in rest(copies, list(by_span)):
-                yield doc_id, None, start, *[None] * 5, digest
-
-    return in_batches(aligned(), ALIGNED)
-
-
-def unexplained_runs(
-    length: int, seed_words: int, window: int, copies: list[dict], spans: list[tuple[int, int]]
-) -> Iterator[tuple[int, bytes]]:
-    """The runs of ``length`` words with a matched seed in every window, yet not in ``spans``."""
-    around = {place: copy for copy in copies for place in copy["places"]}
-    places = sorted(around)
-    is_open = np.zeros(places[-1] + 1, bool)
-    for first, last in _merged((place, place + window) for place in places):
-        is_open[max(first - window + 1, 0) : max(last + seed_words - length, 0)] = True
-    for start, end in _merged(spans):
-        is_open[start : end - length + 1] = False
-    for start in np.flatnonzero(is_open).tolist():
-        copy = around[places[bisect_left(places, start)]]
-        offset, n_bytes = CODE_BYTES * (start - copy["first"]), CODE_BYTES * length
-        if len(codes := copy["codes"][offset : offset + n_bytes]) == n_bytes:
-            yield start, xxhash.xxh3_128_digest(codes)
-
-
-def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """The spans, with those that overlap or touch made one."""
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
+    """The passages of each document, whose own text arrives just before those of its sources."""
+
+    def passages(sides: Iterable[tuple]) -> Iterator[tuple]:
+        copies = {}
+        for doc_id, holder, codes in sides:
+            text = SeededText(codes, likeness.seed_words)
+            if holder == doc_id:
+                copies[codes] = text
+                continue
+            for copy in copies.values():
+                yield from ((doc_id, holder, *own) for own in shared_passages(copy, text, likeness))
+
+    documents = groupby(rows_of(batches), itemgetter(0))
+    return in_batches((row for _, own in documents for row in _telling(passages(own))), PASSAGES)
+
+
+def telling_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out the passages of each document, which arrive together, without losing a word."""
+    documents = groupby(rows_of(batches), itemgetter(0))
+    return in_batches((row for _, own in documents for row in _telling(own)), PASSAGES)
+
+
+def _telling(passages: Iterable[tuple]) -> Iterator[tuple]:
+    """Those of a document's passages that add words to the ones of lower sources or starts."""
+    ordered = sorted(passages, key=lambda row: (row[1], row[2], -row[3], row[6], row[4:]))
+    is_covered = np.zeros(max((row[3] for row in ordered), default=0), bool)
+    for row in ordered:
+        if not is_covered[row[2] : row[3]].all():
+            is_covered[row[2] : row[3]] = True
+            yield row
 
 
 def cut_texts(batch: pa.Array, spans: pa.Array) -> pa.Array:

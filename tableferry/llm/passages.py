@@ -1,14 +1,15 @@
 """Find and remove passages that repeat an earlier document, verbatim or with small edits.
 
 1. **Seed.** Every word k-mer is a seed, with k so small that no allowed edits can spoil them all.
-2. **Join.** Each occurrence of a seed is matched with the lowest id that has it, not with all the
-   others. A passage that a million documents share gives a million matches per seed.
-3. **Chain.** The matches of two documents are chained in order, with a cost for each gap.
-4. **Align.** The words around each chain are aligned, and what is long and close enough is kept.
-
-A passage is thus compared only with the first holders of its seeds, and each of those may hold too
-little of it. So wherever seeds match throughout but no passage is found, every run of the least
-length is joined as a whole, which finds the verbatim repeats among that rest.
+2. **Sift.** A passage keeps a known share of its seeds, so it lies in a stretch that is dense in
+   seeds which other documents have too. Each stretch is listed under its rarest seeds.
+3. **Join.** A stretch is matched with the lowest ids that list its seeds, not with all the others.
+   A passage that a million documents share gives a million pairs of documents.
+4. **Chain.** The seeds that a pair shares are chained in order, with a cost for each gap.
+5. **Align.** The words around each chain are aligned, and what is long and close enough is kept.
+
+The first holders of a seed may each hold too little of a passage. So the last three steps are
+repeated with ever more holders, until each stretch is explained or has no holder left.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.functions.names import column
 from tableferry.llm import passage_tasks as tasks
-from tableferry.llm.corpus import id_of, texts, valid_text_of
+from tableferry.llm.corpus import id_of, texts, valid_text_of, with_ids
 from tableferry.llm.likeness import Likeness
-from tableferry.llm.passage_tasks import CODE_BYTES, PAIR
+from tableferry.llm.passage_tasks import PAIR
 from tableferry.operators.skew import lookup, salted_join
 from tableferry.paths import unique_name
 from tableferry.settings import SHUFFLE_PARTITIONS
-from tableferry.workspace import save, tidy, working_folder
+from tableferry.workspace import read_together, save, tidy, working_folder
+
+# Each pass of the search takes so many times as many holders of a seed as the pass before.
+_GROWTH = 16
 
 
 def find_repeated_passages(
@@ -44,8 +48,9 @@ def find_repeated_passages(
     Words lie between white space and are compared without case. A passage runs from ``start_word``
     to before ``end_word``, counted from 0, and has at least ``least_words``. Its ``identity``, the
     share of equal words among those and its ``n_edits``, is at least ``least_identity``, and no
-    more than ``most_gap`` edits come in a row. Of several sources for the same words the lowest is
-    named.
+    more than ``most_gap`` edits come in a row. It ends where its alignment scores best, so one or
+    two equal words beyond a last edit are not part of it. Of the sources found for the same words
+    the lowest is named, and a passage that adds no word to those of lower sources is left out.
 
     Repeats within one document do not count. Null, empty and short texts and null ids give no
     passage, repeated rows count once, other columns are ignored, and no rows give no rows.
@@ -55,19 +60,13 @@ def find_repeated_passages(
     if not 0 < least_identity <= 1 or most_gap < 0:
         raise ValueError("the identity must be above 0 and at most 1, and the gap not negative")
     likeness = Likeness(least_words, least_identity, most_gap)
-    seed_words, window = likeness.seed_words, 1
     corpus = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    matches = _matches(_shared_seeds(corpus, seed_words, window))
-    # A lone match still joins another that is less than a passage further on in both texts.
-    chain = partial(tasks.chain_matches, 0.5 / least_words)
-    chained = matches.mapInArrow(chain, from_arrow_schema(tasks.CHAINS))
-    chains = save(chained.withColumn("chain_no", F.monotonically_increasing_id())).rows
-    rest = partial(tasks.unexplained_runs, least_words, seed_words, window)
-    surrounded = _with_surroundings(chains, corpus, margin=2 * least_words)
-    align = partial(tasks.align_chains, likeness, rest)
-    aligned = save(surrounded.mapInArrow(align, from_arrow_schema(tasks.ALIGNED))).rows
-    verbatim = _repeated_runs(aligned.where("digest IS NOT NULL"), least_words)
-    return aligned.where("digest IS NULL").drop("digest").unionByName(verbatim)
+    folder = str(working_folder(docs.sparkSession, "passages"))
+    with tidy():
+        found = _search(corpus, _stretches(corpus, likeness), likeness)
+        by_document = found.repartition("doc_id").sortWithinPartitions("doc_id")
+        by_document.mapInArrow(tasks.telling_passages, found.schema).write.parquet(folder)
+    return docs.sparkSession.read.schema(found.schema).parquet(folder)
 
 
 def remove_repeated_passages(
@@ -92,92 +91,79 @@ def remove_repeated_passages(
     )
 
 
-def _shared_seeds(corpus: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """The ``places`` of each ``seed`` that several documents have, and the first that has it."""
+def _stretches(corpus: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each stretch with its rarest ``seeds``, their most holders and the words to be explained."""
     spark = corpus.sparkSession
-    folder = str(working_folder(spark, "shared_seeds"))
-    winnow = partial(tasks.winnow, seed_words, window)
-    winnowed = corpus.mapInArrow(winnow, "seed bigint, doc_id bigint, places array<int>")
+    folder = str(working_folder(spark, "stretches"))
+    seeds_of = partial(tasks.seeds_of, likeness.seed_words)
+    seeded = corpus.mapInArrow(seeds_of, "seed bigint, doc_id bigint, places array<int>")
     with tidy():
-        seeds = save(winnowed).rows
-        firsts = (
-            seeds.groupBy("seed")
-            .agg(F.min("doc_id").alias("source_doc_id"), F.count("*").alias("n_holders"))
-            .where("n_holders > 1")
-            .drop("n_holders")
+        seeds = save(seeded).rows
+        counts = seeds.groupBy("seed").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+        stretches = (
+            lookup(seeds, counts, ["seed"], "inner")
+            .withColumn("place", F.explode("places"))
+            .repartition(SHUFFLE_PARTITIONS.of(spark), "doc_id")
+            .groupBy("doc_id")
+            .agg(F.expr("collect_list(struct(place, seed, n_holders)) AS shared"))
+            .where(F.size("shared") >= likeness.least_seeds)
+            .mapInArrow(partial(tasks.find_stretches, likeness), from_arrow_schema(tasks.STRETCHES))
         )
-        shared = lookup(seeds, firsts, ["seed"], "inner")
-        shared.write.parquet(folder)
-    return spark.read.schema(shared.schema).parquet(folder)
-
-
-def _matches(shared: DataFrame) -> DataFrame:
-    """For each two documents their matches, which are at most as many as the later one has words.
-
-    A seed's n-th place in the copy matches its n-th in the source, starting over if that has fewer.
-    """
-    sources = (
-        shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("places").alias("origins"))
-    )
-    paired = "transform(places, (x, n) -> array(x, origins[n % size(origins)]))"
-    return (
-        lookup(shared.where("doc_id > source_doc_id"), sources, ["seed"], "inner")
-        .selectExpr(*PAIR, f"explode({paired}) AS anchor")
-        # Chaining costs far more per byte than Spark assumes when it merges small partitions.
-        .repartition(SHUFFLE_PARTITIONS.of(shared.sparkSession), *PAIR)
-        .groupBy(*PAIR)
-        .agg(F.collect_set("anchor").alias("anchors"))
-    )
+        stretches.write.parquet(folder)
+    return spark.read.schema(stretches.schema).parquet(folder)
 
 
-def _with_surroundings(chains: DataFrame, corpus: DataFrame, margin: int) -> DataFrame:
-    """Each chain with the words along it and ``margin`` more, from one join for both texts."""
+def _search(corpus: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the document of each stretch with ever more sources, while the stretch is open."""
     word_codes = F.arrow_udf(tasks.word_codes, "binary")
-    coded = corpus.select(F.col("doc_id").alias("holder"), word_codes("text").alias("codes"))
-    sides = chains.selectExpr(
-        "doc_id", "chain_no", "stack(2, doc_id, xs, source_doc_id, ys) AS (holder, places)"
-    )
-    first = f"greatest(places[0] - {margin}, 0)"
-    n_words = f"element_at(places, -1) + {margin} - {first}"
-    excerpt = f"substring(codes, {CODE_BYTES} * {first} + 1, {CODE_BYTES} * ({n_words}))"
-    side = f"struct(holder, places, {first} AS first, {excerpt} AS codes) AS side"
+    involved = with_ids(corpus, "doc_id", stretches.select("doc_id").distinct())
+    codes = word_codes("text").alias("codes")
+    coded = save(involved.select(F.col("doc_id").alias("holder"), codes)).rows
+    unexplained, n_holders = stretches.where("size(open_spans) > 0"), 1
+    compared, found = [], []
+    while True:
+        pairs = _pairs(unexplained, stretches, n_holders)
+        if compared:
+            pairs = pairs.join(read_together(compared), list(PAIR), "left_anti")
+        compared.append(save(pairs))
+        found.append(save(_compare(compared[-1].rows, coded, likeness)))
+        passages = read_together(found)
+        # One of the holders of a stretch's seeds is its own document.
+        rest = save(_still_open(unexplained.where(f"n_holders > {n_holders + 1}"), passages))
+        if not rest.n_rows:
+            return passages
+        unexplained, n_holders = rest.rows, n_holders * _GROWTH
+
+
+def _pairs(unexplained: DataFrame, stretches: DataFrame, n_holders: int) -> DataFrame:
+    """Each unexplained document with the earlier ones among the first holders of its seeds."""
+    wanted = unexplained.selectExpr("doc_id", "explode(seeds) AS seed")
+    holders = stretches.selectExpr("doc_id AS source_doc_id", "explode(seeds) AS seed")
+    if n_holders == 1:
+        firsts = holders.groupBy("seed").agg(F.min("source_doc_id").alias("source_doc_id"))
+    else:
+        rank = F.dense_rank().over(Window.partitionBy("seed").orderBy("source_doc_id"))
+        holders = lookup(holders, wanted.select("seed").distinct(), ["seed"], "inner")
+        firsts = holders.withColumn("rank", rank).where(f"rank <= {n_holders}").drop("rank")
+    matched = lookup(wanted, firsts, ["seed"], "inner")
+    return matched.where("source_doc_id < doc_id").select(*PAIR).distinct()
+
+
+def _compare(pairs: DataFrame, coded: DataFrame, likeness: Likeness) -> DataFrame:
+    """The passages of the pairs, from one join that brings a copy's text once for all its pairs."""
+    copies = pairs.selectExpr("doc_id", "doc_id AS holder").distinct()
+    sides = copies.union(pairs.select(*PAIR))
     return (
         salted_join(sides, coded.hint("merge"), ["holder"], "inner")
-        .selectExpr("doc_id", "chain_no", side)
-        .repartition("doc_id")
-        .groupBy("doc_id", "chain_no")
-        .agg(F.max("side").alias("copy"), F.min("side").alias("source"))
-        .sortWithinPartitions("doc_id")
-        .drop("chain_no")
+        .select("doc_id", "holder", "codes")
+        # Aligning costs far more per byte than Spark assumes when it merges small partitions.
+        .repartition(SHUFFLE_PARTITIONS.of(pairs.sparkSession), "doc_id")
+        .sortWithinPartitions("doc_id", F.desc("holder"))
+        .mapInArrow(partial(tasks.compare_texts, likeness), from_arrow_schema(tasks.PASSAGES))
     )
 
 
-def _repeated_runs(unexplained: DataFrame, length: int) -> DataFrame:
-    """Match each run with its first occurrence, and merge the matches that follow each other.
-
-    In periodic text every run matches the same first one. Of the matches that begin close together,
-    the first and the one that ends last cover the others, so only those two are kept.
-    """
-    first = F.expr("min(struct(doc_id AS source_doc_id, start_word AS source_start)) AS first")
-    firsts = unexplained.groupBy("digest").agg(first, F.max("doc_id").alias("last_doc_id"))
-    matched = (
-        lookup(unexplained, firsts.where("first.source_doc_id < last_doc_id"), ["digest"], "inner")
-        .where("doc_id > first.source_doc_id")
-        .selectExpr("doc_id", "start_word", "first.*", "start_word - first.source_start AS shift")
-    )
-    end_word = F.col("start_word") + length
-    along = Window.partitionBy(*PAIR, "shift").orderBy("start_word")
-    close = Window.partitionBy(*PAIR, F.expr(f"start_word div {length}"))
-    bounds = {"lowest": F.min("start_word").over(close), "highest": F.max("end_word").over(close)}
-    return (
-        matched.repartition(*PAIR)
-        .withColumn("streak", F.col("start_word") - F.row_number().over(along))
-        .groupBy(*PAIR, "shift", "streak")
-        .agg(F.min("start_word").alias("start_word"), F.max(end_word).alias("end_word"))
-        .withColumns(bounds)
-        .where("start_word = lowest OR end_word = highest")
-        .selectExpr(
-            *(*PAIR, "start_word", "end_word", "0 AS n_edits", "1D AS identity"),
-            *("start_word - shift AS source_start_word", "end_word - shift AS source_end_word"),
-        )
-    )
+def _still_open(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    spans = F.expr("collect_set(array(start_word, end_word)) AS explained")
+    marked = lookup(stretches, found.groupBy("doc_id").agg(spans), ["doc_id"])
+    return marked.mapInArrow(tasks.still_open, stretches.schema)

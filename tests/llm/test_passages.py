@@ -129,6 +129,16 @@ def test_a_passage_is_found_at_whichever_place_the_source_has_its_first_words(sp
     assert rows_in(find_repeated_passages(documents(spark, docs))) == expected
 
 
+@pytest.mark.parametrize("n_earlier", [3, 120])
+def test_an_edited_passage_is_found_behind_all_holders_of_its_pieces(spark, either_join, n_earlier):
+    # The passage and its edit are made up for the test.
+    words = prose("passage", 60).split()
+    texts = [planted(no, " ".join(words[no % 3 * 10 :][:40])) for no in range(n_earlier)]
+    texts += [planted(-1, " ".join(words)), " ".join([*words[:30], "changed", *words[31:]])]
+    found = find_repeated_passages(documents(spark, enumerate(texts)))
+    assert rows_in(found) == [(n_earlier + 1, n_earlier, 0, 60, 100, 160, 1, 59 / 60)]
+
+
 def test_periodic_text_is_covered_by_few_passages(spark):
     docs = list(enumerate("again " * length for length in (30, 200, 1000)))
     found = rows_in(find_repeated_passages(documents(spark, docs)))
