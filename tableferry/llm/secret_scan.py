@@ -59,13 +59,20 @@ class SecretModel:
 
 
 def train_secret_model(
-    samples: DataFrame, *, order: int = 2, text_col: str = "text", label_col: str = "is_random"
+    samples: DataFrame,
+    *,
+    order: int = 2,
+    text_col: str = "text",
+    label_col: str = "is_random",
+    weight_col: str | None = None,
 ) -> SecretModel:
     """Count which character follows which ``order`` characters, in all samples of either label.
 
     Rare contexts back off to shorter ones. Null labels and texts are ignored, as are characters
     that no token holds; repeated samples count each time. A label without samples has a uniform
     model. What is collected is bounded by the alphabet, however many samples there are.
+
+    With a ``weight_col`` each sample counts by its weight, and not at all if that is null.
     """
     if order not in (0, 1, 2):
         raise ValueError("the order must be 0, 1 or 2")
@@ -73,11 +80,12 @@ def train_secret_model(
     padded = samples.select(
         column(label_col).cast("boolean").cast("int").alias("label"),
         F.concat(F.lit(_START * order), cleaned).cast("binary").alias("padded"),
-    ).where(f"label IS NOT NULL AND length(padded) > {order}")
+        (column(weight_col) if weight_col else F.lit(1)).cast("double").alias("weight"),
+    ).where(f"label IS NOT NULL AND weight > 0 AND length(padded) > {order}")
     seen = (
         padded.withColumn("start", F.expr(f"explode(sequence(1, length(padded) - {order}))"))
         .groupBy("label", F.expr(f"substring(padded, start, {order + 1}) AS gram"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .toArrow()
     )
     codes = np.frombuffer(b"".join(seen["gram"].to_pylist()).translate(_CODES), np.uint8)

@@ -51,6 +51,14 @@ def test_the_ratio_is_that_of_the_smoothed_counts(spark):
     assert model.log_likelihood_ratio("") == 0
 
 
+def test_a_weight_counts_as_so_many_repeats(spark):
+    rows = [("aab", True, 3), ("ba", False, 2), ("bb", False, None)]
+    weighted = documents(spark, rows, f"{LAYOUT}, times int")
+    repeated = documents(spark, [row[:2] for row in rows for _ in range(row[2] or 0)], LAYOUT)
+    found = train_secret_model(weighted, weight_col="times").log_ratios
+    assert (found == train_secret_model(repeated).log_ratios).all()
+
+
 def test_the_known_forms_are_matched_whatever_the_model(spark):
     digits = "0123456789abcdef" * 2
     cases = {
