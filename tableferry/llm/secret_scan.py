@@ -102,6 +102,7 @@ def secret_spans(
     *,
     least_length: int = 16,
     least_log_ratio: float = 20.0,
+    whole_matches: bool = False,
 ) -> Column:
     """The ``kind``, ``start`` and exclusive ``end`` of each secret of a text, in code points.
 
@@ -109,6 +110,8 @@ def secret_spans(
     ``least_length`` characters that none of them covers is added as :data:`RANDOM` if its
     log-likelihood ratio reaches ``least_log_ratio``. Spans are sorted by start, and ties in that
     order of kinds. The result depends on the text alone, and is empty for a null or empty one.
+
+    The span of an assignment is its value, or with ``whole_matches`` runs from its keyword on.
     """
     shared = spark.sparkContext.broadcast(model.log_ratios)
     tokens = f"[{_TOKEN_CHARACTERS}]{{{least_length},}}={{0,2}}"
@@ -118,7 +121,8 @@ def secret_spans(
         found, judge = [[] for _ in range(len(batch))], SecretModel(shared.value)
         for kind, (pattern, group, least) in FORMS.items():
             for row, matches in _matches(batch, pattern):
-                found[row] += [(kind, *m.span(group)) for m in matches if len(m[group]) >= least]
+                passing = (match for match in matches if len(match[group]) >= least)
+                found[row] += [(kind, *m.span(0 if whole_matches else group)) for m in passing]
         for row, matches in _matches(batch, tokens):
             random = (m for m in matches if judge.log_likelihood_ratio(m[0]) >= least_log_ratio)
             found[row] += [(RANDOM, *match.span()) for match in random]
