@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tableferry.llm import passages, text_pairs
 from tableferry.llm.chaining import align, collinear_chains
+from tableferry.llm.likeness import Likeness
+from tableferry.llm.passage_tasks import compare_texts, word_codes
 from tableferry.llm.passages import find_repeated_passages, remove_repeated_passages
 from tableferry.llm.queries import repeated_passages
+from tableferry.llm.rows import rows_of
 from tests.comparing import run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.workbench import rows_in
 
 GAP_COST = 1 / 16
+LIKENESS = Likeness(50, 0.8, 20)
 WORDS = st.lists(st.integers(0, 2), min_size=1, max_size=40)
 
 
@@ -145,6 +152,58 @@ def test_periodic_text_is_covered_by_few_passages(spark):
     assert covered_words(found) == verbatim_repeats(docs) and len(found) <= 40
 
 
+def passages_of_pair(source: tuple[int, str], copy: tuple[int, str]) -> list[tuple]:
+    holders, texts = zip(copy, source)
+    sides = {"doc_id": [copy[0]] * 2, "holder": holders, "codes": word_codes(pa.array(texts))}
+    return list(rows_of(compare_texts(LIKENESS, [pa.record_batch(sides)])))
+
+
+def test_a_common_line_among_chance_seeds_is_not_compared_with_their_holders(spark, monkeypatch):
+    line, phrases = prose("line", 12), [prose(("phrase", no), 3) for no in range(900)]
+    texts = [planted(no, phrase, 2, 2) + f" {prose(no, 60)}" for no, phrase in enumerate(phrases)]
+    texts += [f" own{no} ".join([line, *phrases[no::75]]) for no in range(75)]
+    texts += [f" other{no} ".join([line, *phrases[no * 12 :][:12]]) for no in range(75)]
+    n_pairs, compare = [], passages._compare
+
+    def counting(pairs, *rest):
+        n_pairs.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(passages, "_compare", counting)
+    assert find_repeated_passages(documents(spark, enumerate(texts))).isEmpty()
+    assert sum(n_pairs) < 150
+
+
+def test_runs_of_one_word_that_are_too_short_are_not_aligned(monkeypatch):
+    chains = []
+    monkeypatch.setattr(text_pairs, "align", lambda *given: chains.append(given) or align(*given))
+    assert passages_of_pair((0, "again " * 45), (1, "again " * 600)) == []
+    assert len(chains) == 0
+
+
+def test_the_search_covers_what_comparing_all_pairs_covers(spark):
+    # The lines and their edits are made up for the test. Some lines are rare and some frequent.
+    dice, docs = random.Random(2), []
+    lines = [[f"w{no}.{place}" for place in range(dice.randint(12, 45))] for no in range(30)]
+    for no in range(160):
+        chosen = dice.choices(lines, [1 / rank for rank in range(1, 31)], k=5)
+        words = [word for line in chosen for word in scattered(line, dice.randint(0, 2), dice)]
+        docs.append(((no - 80) * 2**56, " ".join(words)))
+    expected = [row for pair in combinations(docs, 2) for row in passages_of_pair(*pair)]
+    found = rows_in(find_repeated_passages(documents(spark, docs)))
+    assert covered_words(found) == covered_words(expected)
+
+
+@given(st.sets(st.integers(0, 69)))
+def test_the_seeds_lacking_at_a_place_are_the_fewest_of_any_passage_through_it(places):
+    lacking = np.full(70, np.inf)
+    for first, last in combinations(range(70), 2):
+        if (n_words := last + 3 - first) >= 50:
+            lack = 0.4 * n_words - 2 - sum(first <= place <= last for place in places)
+            lacking[first : last + 1] = np.minimum(lacking[first : last + 1], lack)
+    assert LIKENESS.lacking(np.array([*places], int), 70) == pytest.approx(lacking, abs=1e-3)
+
+
 def test_later_occurrences_are_cut_and_all_else_stays_as_it_was(spark):
     passage, long = prose("passage", 80), prose("long", 100_000)
     untouched = [*enumerate(ODD_TEXTS), (None, passage), *[(10, f"{long} {passage}")] * 2]
