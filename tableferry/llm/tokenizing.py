@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tableferry.llm.words import Words
 
@@ -19,12 +22,30 @@ _SEPARATOR = "\n"
 # Tells tokenizers that keep white space, or merge across it, from those that do neither.
 _PROBE = " One two,\tof the  3 4\n\nfive's\x0b's\x0c\r\n. . é ́ in New York "
 
+# The first steps of CLIP's tokenizer. All that they do to these letters is to lower them and to cut
+# them from any of these marks that follow.
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
+_STEM, _WORD_END = f"^[{_LETTERS}]+$", "</w>"
+
 
 class Encoder:
     """Gives the ids that a tokenizer gives for whole texts, without special tokens or truncation.
 
     If the tokenizer drops white space, a text's ids are those of its words one after the other.
-    A bounded table of known words then answers most of them, several times faster.
+    A bounded table of known words then answers most of them, several times faster. If it also drops
+    case and cuts off punctuation, ``Word``, ``word,`` and ``word.`` share one entry of that table.
     """
 
     def __init__(self, definition: str):
@@ -35,8 +56,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        self._separator_id = None
+        self._separator_id = self._stems = None
         if self._drops_white_space():
+            if _StemEncoder.suits(self._tokenizer):
+                self._stems = _StemEncoder(self._tokenizer)
             self._tokenizer.add_special_tokens([_SEPARATOR])
             self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
 
@@ -45,8 +68,8 @@ class Encoder:
             return pa.array(map(self._encode_text, texts.to_pylist()), _IDS)
         words = Words(texts)
         distinct, places = words.vocabulary()
-        by_word = self._look_up(distinct.cast(self._words.type)).take(places)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        look_up = self._look_up_in_parts if self._stems else self._look_up
+        return _joined(look_up(distinct.cast(self._words.type)).take(places), words.offsets)
 
     def _drops_white_space(self) -> bool:
         by_word = [each for word in _PROBE.split() for each in self._encode_text(word)]
@@ -63,6 +86,20 @@ class Encoder:
         offsets = (separators - np.arange(len(separators))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, ids[ids != self._separator_id])
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_stem = np.zeros(len(words), bool)
+        if self._stems:
+            is_stem = pc.match_substring_regex(words, _STEM).to_numpy(zero_copy_only=False)
+        ids = [self._encode_words(call) for call in _calls(words.filter(~is_stem))]
+        ids += [self._stems.encode(call) for call in _calls(words.filter(is_stem))]
+        places = np.argsort(np.argsort(is_stem, kind="stable"), kind="stable")
+        return pa.chunked_array(ids, _IDS).combine_chunks().take(places)
+
+    def _look_up_in_parts(self, words: pa.Array) -> pa.ListArray:
+        parts = _stems_and_rests(words).dictionary_encode()
+        by_part = self._look_up(parts.dictionary).take(parts.indices)
+        return _joined(by_part, np.arange(0, len(parts) + 1, 2))
+
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > _MOST_KNOWN_WORDS:
             # Frequent words were met early, so the older half is the more useful one.
@@ -73,9 +110,60 @@ class Encoder:
         rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         self._words, self._ids = (
             pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, *map(self._encode_words, calls)]),
+            pa.concat_arrays([self._ids, self._encode_new(new)]),
         )
         return self._ids.take(rows)
+
+
+class _StemEncoder:
+    """A tokenizer without those of its costly steps that leave lower-case letters alone."""
+
+    def __init__(self, whole: Tokenizer):
+        self._tokenizer = Tokenizer(whole.model)
+        steps = [pre_tokenizers.CharDelimiterSplit(" "), whole.pre_tokenizer[1]]
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[*vocabulary.values()]] = [each.endswith(_WORD_END) for each in vocabulary]
+
+    @staticmethod
+    def suits(whole: Tokenizer) -> bool:
+        """Whether it prepares texts as CLIP does, and marks the last token of every stem."""
+        definition = json.loads(whole.to_str())
+        steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+        in_a_word = re.compile(f"[{_LETTERS}]*[{re.escape(_MARKS)}]*")
+        letters = whole.encode(" ".join(_LETTERS), add_special_tokens=False).tokens
+        return (
+            (definition["normalizer"] or {}).get("normalizers") == _CLIP_NORMALIZERS
+            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and steps[0] == _CLIP_SPLIT
+            and not any(in_a_word.fullmatch(each["content"]) for each in definition["added_tokens"])
+            and sum(token.endswith(_WORD_END) for token in letters) == len(_LETTERS)
+        )
+
+    def encode(self, stems: pa.Array) -> pa.ListArray:
+        joined = " ".join(stems.to_numpy(zero_copy_only=False))
+        ids = np.array(self._tokenizer.encode_batch_fast([joined])[0].ids, np.uint32)
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids)
+
+
+def _stems_and_rests(words: pa.Array) -> pa.Array:
+    """Two parts a word: its lowered letters and the marks after them, or nothing and itself."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    has_stem = pc.match_substring_regex(stems, _STEM)
+    words = pc.if_else(has_stem, pc.utf8_lower(words), words)
+    cuts = np.append(0, np.cumsum(pc.binary_length(words).to_numpy())).repeat(2)[:-1]
+    cuts[1::2] += pc.if_else(has_stem, pc.binary_length(stems), 0).to_numpy()
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+
+
+def _calls(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+
+
+def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """One list for all those between two offsets."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

@@ -62,6 +62,28 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts):
     assert encoded == [plain_ids(text, name) for text in texts]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_the_marks_after_it():
+    stems, marks = ["ferry", "überfahrt", "travesía"], ["", ",", ".", "?!"]
+    words = [stem + mark for stem in stems for mark in marks]
+    text = " ".join(case(word) for word in words for case in (str.lower, str.title, str.upper))
+    fresh = tokenizing.Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    assert fresh.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
+    assert sorted(fresh._words.to_pylist()) == sorted(stems + marks)
+
+
+def test_words_are_cut_only_where_the_tokenizer_cuts_them():
+    signs = [*map(chr, range(256)), *"İſΣ\u030c\u0338"]
+    texts = [" ".join(f"{a}{b} J{a}{b} {a}s{b}." for b in signs) for a in signs]
+    assert encoder(TOKENIZER).encode(pa.array(texts)).to_pylist() == [*map(plain_ids, texts)]
+
+
+def test_a_token_that_was_added_to_the_tokenizer_is_found_within_words():
+    extended, text = Tokenizer.from_file(tokenizer_file()), "Ferry etc. ferryboat, etc"
+    extended.add_tokens(["etc.", "ryb"])
+    encoded = tokenizing.Encoder(extended.to_str()).encode(pa.array([text]))
+    assert encoded.to_pylist() == [extended.encode(text, add_special_tokens=False).ids]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MOST_KNOWN_WORDS", 40)
     for text in (prose(seed % 3, 600) for seed in range(5)):
