@@ -181,6 +181,74 @@ def test_runs_of_one_word_that_are_too_short_are_not_aligned(monkeypatch):
     assert len(chains) == 0
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch) -> list[tuple]:
+    """The pairs whose texts a search brings together."""
+    seen, compare = [], passages._compare
+
+    def recording(pairs, *rest):
+        seen.extend(rows_in(pairs))
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(passages, "_compare", recording)
+    return seen
+
+
+def test_tables_that_only_have_the_same_cells_are_not_compared(spark, compared_pairs):
+    texts = [" | ".join(f"cell{no * step % 101}" for no in range(101)) for step in range(1, 90)]
+    assert find_repeated_passages(documents(spark, enumerate(texts))).isEmpty()
+    assert compared_pairs == []
+
+
+def test_a_source_of_common_lines_that_lie_far_apart_is_not_compared(spark, compared_pairs):
+    lines = [" ".join(f"w{no}.{place}" for place in range(15)) for no in range(12)]
+    texts = [f"{lines[no % 6]} {prose(no, 22)} {lines[no % 6 + 6]}" for no in range(6 * 70)]
+    assert find_repeated_passages(documents(spark, enumerate([*texts, " ".join(lines)]))).isEmpty()
+    assert {source for doc_id, source in compared_pairs if doc_id == len(texts)} <= set(range(6))
+
+
+def test_sources_that_only_hold_what_is_explained_are_not_compared(spark, compared_pairs):
+    first, line, last = "again " * 100, " ".join(f"w{place}" for place in range(25)), " more" * 100
+    texts = [f"own{no} {run}" for run in (first, last) for no in range(70)]
+    texts += [planted(no, line) for no in range(70)] + [first + line + last]
+    found = rows_in(find_repeated_passages(documents(spark, enumerate(texts))))
+    assert [row[:4] for row in found[-2:]] == [(210, 0, 0, 100), (210, 70, 125, 225)]
+    assert {source for doc_id, source in compared_pairs if doc_id == 210} == {0, 70, 140}
+
+
+def test_runs_of_one_word_are_aligned_only_where_no_lower_source_explains_them(monkeypatch):
+    chains = []
+    monkeypatch.setattr(text_pairs, "align", lambda *given: chains.append(given) or align(*given))
+    texts = ["again " * 80 + "other " * 30 + "more " * 30, "again " * 80 + "more " * 30]
+    copy, source = word_codes(pa.array(texts)).to_pylist()
+
+    def found(*sources: tuple) -> list[tuple]:
+        sides = [(9, 9, copy, None, None), *((9, *each) for each in sources)]
+        batch = pa.record_batch([*zip(*sides)], ["doc_id", "holder", "codes", "start", "end"])
+        return [row[:4] for row in rows_of(compare_texts(LIKENESS, [batch]))]
+
+    assert found((1, None, 0, 80), (2, source, None, None)) == [] and chains == []
+    assert found((2, source, None, None), (3, None, 0, 80)) == [(9, 2, 0, 80)]
+
+
+@pytest.mark.parametrize("identity", [0.5, 0.7, 0.8, 0.9, 1])
+def test_no_passage_is_ruled_out_by_the_edits_that_its_missing_seeds_prove(identity):
+    # The edits are made up for the test: words are changed, or words of the source are dropped.
+    dice, likeness = random.Random(3), Likeness(50, identity, 20)
+    for _ in range(2000):
+        n_steps, n = dice.randrange(50, 120, 10), likeness.seed_words
+        edits = dice.choices(dice.choice(["c", "d", "cd"]), k=round(n_steps * (1 - identity)))
+        steps = dice.sample(edits + ["="] * (n_steps - len(edits)), n_steps)
+        starts = [at for at, step in enumerate(steps) if step != "d"]
+        seeds = np.flatnonzero([steps[at : at + n] == ["="] * n for at in starts])
+        if len(starts) >= 50:
+            n_more = dice.randrange(5)
+            given = np.delete(seeds, dice.sample(range(len(seeds)), n_more))
+            assert likeness.allows(given, n_more)
+            excess = likeness.excess_edits(given, len(starts))[seeds]
+            assert (excess <= n_more * likeness.edits_per_seed).all()
+
+
 def test_the_search_covers_what_comparing_all_pairs_covers(spark):
     # The lines and their edits are made up for the test. Some lines are rare and some frequent.
     dice, docs = random.Random(2), []
