@@ -11,8 +11,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tableferry import settings
 from tableferry.llm import passages, text_pairs
 from tableferry.llm.chaining import align, collinear_chains
+from tableferry.llm.holders import reachable_spans
 from tableferry.llm.likeness import Likeness
 from tableferry.llm.passage_tasks import compare_texts, word_codes
 from tableferry.llm.passages import find_repeated_passages, remove_repeated_passages
@@ -231,6 +233,64 @@ def test_runs_of_one_word_are_aligned_only_where_no_lower_source_explains_them(m
     assert found((2, source, None, None), (3, None, 0, 80)) == [(9, 2, 0, 80)]
 
 
+def test_a_common_line_near_a_common_passage_does_not_pair_all_its_holders(spark, compared_pairs):
+    line, passage = prose("line", 12), prose("passage", 70)
+    own = [" ".join(f"w{no}.{place}" for place in range(25)) for no in range(100)]
+    texts = [f"{line} {between} {passage}" for between in own]
+    found = rows_in(find_repeated_passages(documents(spark, enumerate(texts))))
+    assert found == [(no, 0, 37, 107, 37, 107, 0, 1) for no in range(1, 100)]
+    assert sorted(compared_pairs) == [(no, 0) for no in range(1, 100)]
+
+
+def test_late_holders_are_found_however_small_the_tiles_are(spark, configure):
+    configure(settings.TILE_ROWS.name, 7)
+    words = prose("passage", 60).split()
+    texts = [planted(no, " ".join(words[no % 2 * 20 :][:40])) for no in range(140)]
+    texts += [f"own{no} {' '.join(words)}" for no in range(30)]
+    found = rows_in(find_repeated_passages(documents(spark, enumerate(texts))))
+    assert found == [(no, 140, 1, 61, 1, 61, 0, 1) for no in range(141, 170)]
+
+
+def test_a_repeated_line_with_too_many_edits_is_not_aligned_with_every_repeat(monkeypatch):
+    # The line and its edits are made up for the test.
+    chains = []
+    monkeypatch.setattr(text_pairs, "align", lambda *given: chains.append(given) or align(*given))
+
+    def repeated(*changed: int) -> str:
+        return "".join("changed " if place in changed else f"w{place} " for place in range(25)) * 20
+
+    assert passages_of_pair((0, repeated()), (1, repeated(3, 4, 10, 11, 17, 18))) == []
+    assert len(chains) == 0
+    found = passages_of_pair((0, repeated()), (1, repeated(5, 10, 11, 17, 18)))
+    assert found == [(1, 0, 0, 500, 0, 500, 100, 0.8)]
+
+
+@pytest.mark.parametrize("likeness", [LIKENESS, Likeness(20, 0.6, 7), Likeness(12, 0.9, 0)])
+def test_every_passage_lies_in_a_span_that_the_words_of_its_source_allow(likeness):
+    # The texts are made up for the test: equal parts alternate with more or less edited ones.
+    dice, n_found = random.Random(4), 0
+    for _ in range(300):
+        copy, source = [], []
+        for no in range(5):
+            times, share = dice.choice([1, 1, 1, 30]), no % 2 * dice.random()
+            for word in (100 * no + place // times for place in range(dice.randint(5, 50))):
+                source.append(word)
+                copy += dice.choice([[], [999], [word, 999]]) if dice.random() < share else [word]
+
+        def held(n: int, copy=copy, source=source) -> np.ndarray:
+            ours, theirs = ([*zip(*(text[at:] for at in range(n)))] for text in (copy, source))
+            return np.array([[theirs.count(gram) for gram in ours]])
+
+        n, codes = likeness.seed_words, [np.array(text, np.uint32) for text in (copy, source)]
+        _, starts, ends = reachable_spans(codes[0], held(1), held(2) > 0, held(n) > 0, likeness)
+        pair = (text_pairs.SeededText(each.tobytes(), n) for each in codes)
+        unexplained = np.zeros(len(copy), bool)
+        for start, end, *_ in text_pairs.shared_passages(*pair, likeness, unexplained):
+            assert ((starts <= start) & (end <= ends)).any()
+            n_found += 1
+    assert n_found > 100
+
+
 @pytest.mark.parametrize("identity", [0.5, 0.7, 0.8, 0.9, 1])
 def test_no_passage_is_ruled_out_by_the_edits_that_its_missing_seeds_prove(identity):
     # The edits are made up for the test: words are changed, or words of the source are dropped.
